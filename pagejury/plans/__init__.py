@@ -3,3 +3,5 @@
 A query that stores tables takes ``out_dir``; without one it writes to a scratch folder. Each
 ``*_sql`` module restates its neighbour's queries in DuckDB SQL, and the tests compare the two.
 """
+
+AREAS = ("traffic", "targets", "texts", "judging", "models", "verdicts", "audits", "ledger")
