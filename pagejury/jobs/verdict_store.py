@@ -27,8 +27,9 @@ class VerdictStore:
         warehouse: Warehouse,
         initial: DataFrame | None = None,
         keys: Sequence[str] = BY_TITLE,
-        name: str = schemas.VERDICT_STORE.name,
+        name: str | None = None,
     ) -> None:
+        name = name or f"verdicts_by_{'_and_'.join(keys)}"
         self._table = warehouse.keyed(schemas.VERDICT_STORE.named(name), keys, initial)
 
     def read(self) -> DataFrame:

@@ -4,4 +4,23 @@ A query that stores tables takes ``out_dir``; without one it writes to a scratch
 ``*_sql`` module restates its neighbour's queries in DuckDB SQL, and the tests compare the two.
 """
 
-AREAS = ("traffic", "targets", "texts", "judging", "models", "verdicts", "audits", "ledger")
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+AREAS = "traffic targets texts judging models verdicts audits ledger steps".split()
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of every area, by its name."""
+    modules = [import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from pagejury.functions.filenames import month_start
 from pagejury.operators.views import dated_lines
-from pagejury.schemas import PAGEVIEW_FILE_DDL
+from pagejury.schemas import PAGEVIEW_FILE_DDL, TableSpec
+from pagejury.sources.tables import empty_frame
 
 # The files know no quoting: a title may well begin with a quotation mark.
 _FILE_FORMAT = {"sep": " ", "quote": "", "nullValue": "null"}
@@ -40,9 +41,8 @@ def combine_months(spark: SparkSession, files: Iterable[tuple[str, str]]) -> Dat
     """The lines of files with any name, each given as a pair of ``YYYYMM`` stamp and path."""
     reader = spark.read.schema(PAGEVIEW_FILE_DDL).options(**_FILE_FORMAT)
     months = [reader.csv(path).withColumn("ds", month_start(F.lit(stamp))) for stamp, path in files]
-    if not months:
-        raise ValueError("No page-view files were given")
-    return reduce(DataFrame.unionByName, months).where(F.col("ds").isNotNull())
+    no_lines = empty_frame(spark, TableSpec("lines", f"{PAGEVIEW_FILE_DDL}, ds date"))
+    return reduce(DataFrame.unionByName, months, no_lines).where("ds IS NOT NULL")
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:

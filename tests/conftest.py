@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import pytest
 
 from pagejury.session import build_session, setting
 from pagejury.sources.warehouse import Warehouse
-from tests.helpers import table_folder
+from tests.awkward_tables import write_awkward_tables
+from tests.helpers import table_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,22 +30,39 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
-def data_dir(request):
-    """The sample tables, and their copy with extra nulls and repeats."""
-    return table_folder(request.param)
+@contextmanager
+def planned_as_if_large(spark):
+    """Nothing is broadcast unasked, and shuffles keep all their partitions."""
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+def as_if_large(spark):
+    with planned_as_if_large(spark):
+        yield
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def any_tables(request, spark, awkward_tables, tmp_path_factory):
+    """Each kind of raw tables in turn. The awkward ones get the plans that large tables would."""
+    if request.param == "sample":
+        yield table_folder("sf0.01")
+    elif request.param == "empty":
+        yield write_tables(tmp_path_factory.mktemp("empty"))
+    else:
+        with planned_as_if_large(spark):
+            yield awkward_tables
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Plan as for large tables: nothing is broadcast and shuffles keep all their partitions."""
-    with (
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-    ):
-        yield
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))

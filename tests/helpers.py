@@ -11,17 +11,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pagejury import schemas
 
 
 def table_folder(name):
-    folder = Path(os.environ["TEST_DATA_DIR"]) / name
-    if name == "odd" and not folder.exists():
-        pytest.skip("TEST_DATA_DIR has no folder of odd tables")
-    return str(folder)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 def arrow_table(spec, records):

@@ -2,38 +2,35 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from pagejury.plans import AREAS
-from tests.helpers import assert_matches_sql, table_folder, write_tables
+from pagejury.plans import named_queries
+from tests.helpers import assert_matches_sql
 
+QUERIES = named_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 
-def stated_queries():
-    for area in AREAS:
-        queries = vars(import_module(f"pagejury.plans.{area}"))
-        for name, statement in vars(import_module(f"pagejury.plans.{area}_sql")).items():
-            if name.isupper() and callable(queries.get(name.lower())):
-                yield pytest.param(queries[name.lower()], statement, id=name.lower())
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, any_tables):
+    """The selected comparisons. On small tables they mostly wait, so several run at once."""
 
-each_query = pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, any_tables), any_tables, STATEMENTS[name])
 
+    items = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        names = dict.fromkeys(item.callspec.params["name"] for item in items)
+        return {name: pool.submit(compare, name) for name in names}
 
-@each_query
-def test_on_the_sample_tables(spark, query, statement):
-    folder = table_folder("sf0.01")
-    assert_matches_sql(query(spark, folder), folder, statement)
 
-
-@each_query
-def test_on_odd_tables_planned_as_if_large(spark, as_if_large, query, statement):
-    folder = table_folder("odd")
-    assert_matches_sql(query(spark, folder), folder, statement)
-
-
-@each_query
-def test_on_empty_tables(spark, tmp_path, query, statement):
-    folder = write_tables(tmp_path)
-    assert_matches_sql(query(spark, folder), folder, statement)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
