@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 AMOUNT_TYPE = "decimal(38,0)"
 
 _LIMB = Decimal(10**24)
+_GREATEST_HIGH = 10**14 - 1
 
 
 def is_amount(text: Column) -> Column:
@@ -42,9 +43,10 @@ def limbs(amount: Column) -> tuple[Column, Column]:
 def from_limbs(high: Column, low: Column) -> Column:
     """The amount that summed limbs stand for, null limbs as 0. Null beyond 38 digits."""
     low = F.coalesce(low, zero())
-    # One unit moves to the low limb first: the high part alone may be just too large to fit.
-    unit = F.signum(high).cast("int")
-    joined = F.try_add(F.try_multiply(high - unit, F.lit(_LIMB)), low + unit * _LIMB)
+    # The high limb alone may not fit although the whole does, so its excess meets the low first.
+    fitting = F.greatest(F.least(high, F.lit(_GREATEST_HIGH)), F.lit(-_GREATEST_HIGH))
+    rest = F.try_add(F.try_multiply(high - fitting, F.lit(_LIMB)), low)
+    joined = F.try_add(F.try_multiply(fitting, F.lit(_LIMB)), rest)
     return F.when(high != 0, joined).otherwise(low)
 
 

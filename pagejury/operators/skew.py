@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 10_000
@@ -38,19 +38,22 @@ def lookup(
 
     partitions = shuffle_partitions(facts.sparkSession)
     slice_count = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(4 * partitions))
+    # Keys are counted by their hash, which is short and treats null like any other key.
+    key_hash = F.xxhash64(key)
     hot_keys = F.broadcast(
-        facts.groupBy(key)
+        facts.groupBy(key_hash.alias("_hot_key"))
         .count()
         .where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"), key)
+        .orderBy(F.desc("count"), "_hot_key")
         .limit(partitions)
-        .select(key, slice_count.alias("_slices"))
+        .select("_hot_key", slice_count.alias("_slices"))
     )
+
+    def with_slice(rows: DataFrame, slice_no: Column) -> DataFrame:
+        marked = rows.join(hot_keys, key_hash == F.col("_hot_key"), "left")
+        return marked.select(*rows.columns, slice_no.alias("_slice"))
+
     slices = F.coalesce("_slices", F.lit(1))
-    sliced = facts.join(hot_keys, key, "left").select(
-        *facts.columns, F.pmod(F.xxhash64(spread_by), slices).alias("_slice")
-    )
-    repeated = table.join(hot_keys, key, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
-    )
+    sliced = with_slice(facts, F.pmod(F.xxhash64(spread_by), slices))
+    repeated = with_slice(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     return sliced.join(repeated, [key, "_slice"], how).drop("_slice")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ def theme_report(
 
 
 def _cluster(rationales: DataFrame, themes: int, seed: int) -> DataFrame:
-    """Add each rationale's ``theme``, by k-means on TF-IDF vectors of length 1."""
+    """Add each rationale's ``theme``, by bisecting k-means on TF-IDF vectors of length 1."""
     wordless = rationales.where("size(terms) = 0").withColumn("theme", F.lit(0))
     worded = rationales.where("size(terms) > 0")
     if worded.isEmpty():
@@ -56,7 +56,7 @@ def _cluster(rationales: DataFrame, themes: int, seed: int) -> DataFrame:
     counts = HashingTF(numFeatures=_HASHED_TERMS, inputCol="terms", outputCol="tf").transform(worded)
     weights = IDF(inputCol="tf", outputCol="weights").fit(counts).transform(counts)
     vectors = Normalizer(inputCol="weights", outputCol="features").transform(weights)
-    clustered = KMeans(k=themes, seed=seed, maxIter=10).fit(vectors).transform(vectors)
+    clustered = BisectingKMeans(k=themes, seed=seed, maxIter=6).fit(vectors).transform(vectors)
     theme = (F.col("prediction") + 1).alias("theme")
     return wordless.unionByName(clustered.select(*rationales.columns, theme))
 
