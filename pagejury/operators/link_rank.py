@@ -11,12 +11,13 @@ from pagejury.functions.wikitext import link_targets
 from pagejury.operators.categories import ARTICLE_NAMESPACE
 from pagejury.operators.dump import current_pages
 from pagejury.operators.skew import lookup
-from pagejury.scratch import cached, pin
+from pagejury.scratch import pin
 
 DAMPING = 0.85
 ITERATIONS = 20
 
-_STEPS_PER_WRITE = 4
+# Steps that are written together share one shuffle of the links.
+_STEPS_PER_WRITE = 5
 
 
 def linking_articles(parsed: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def link_rank(
     articles = pin(articles)
     links = pin(_links(articles))
     units = articles.selectExpr("page_id", "0 AS step", "1D AS flow")
-    flows = units.unionByName(_follow(links, units, iterations, damping))
+    flows = _follow(links, units, iterations, damping)
     totals = dict(flows.groupBy("step").sum("flow").collect())
     weights = _even_shares([totals.get(step, 0.0) for step in range(iterations + 1)])[::-1]
 
@@ -65,26 +66,23 @@ def _links(articles: DataFrame) -> DataFrame:
 
 
 def _follow(links: DataFrame, start: DataFrame, steps: int, damping: float) -> DataFrame:
-    """What arrives at each article after each ``step``, from 1 to ``steps``."""
+    """What is at each article after each ``step``, from 0 to ``steps``."""
     # An article has no more links than its text can hold, so its list is bounded.
-    outgoing = links.groupBy(F.col("source").alias("page_id")).agg(
-        F.collect_list("target").alias("targets")
-    )
-    stored, unstored, latest = start.limit(0), [], start
-    with cached(outgoing):
-        for step in range(1, steps + 1):
-            share = damping * F.col("flow") / F.size("targets")
-            latest = (
-                outgoing.join(latest.hint("shuffle_hash"), "page_id")
-                .select(F.explode("targets").alias("page_id"), share.alias("flow"))
-                .groupBy("page_id")
-                .agg(F.lit(step).alias("step"), F.sum("flow").alias("flow"))
-            )
-            unstored.append(latest)
-            if len(unstored) == _STEPS_PER_WRITE or step == steps:
-                written = pin(reduce(DataFrame.unionByName, unstored))
-                stored, unstored = stored.unionByName(written), []
-                latest = written.where(F.col("step") == step)
+    sources = links.groupBy(F.col("source").alias("page_id"))
+    outgoing = pin(sources.agg(F.collect_list("target").alias("targets")))
+    stored, unstored, latest = start, [], start
+    for step in range(1, steps + 1):
+        latest = (
+            outgoing.join(latest, "page_id")
+            .selectExpr("explode(targets) AS page_id", "flow / size(targets) AS share")
+            .groupBy("page_id")
+            .agg(F.expr(f"{damping} * sum(share) AS flow"))
+        )
+        unstored.append(latest.withColumn("step", F.lit(step)))
+        if len(unstored) == _STEPS_PER_WRITE or step == steps:
+            written = pin(reduce(DataFrame.union, unstored))
+            stored, unstored = stored.unionByName(written), []
+            latest = written.where(f"step = {step}")
     return stored
 
 

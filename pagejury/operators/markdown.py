@@ -6,6 +6,7 @@ comments, images and category tags have no meaning outside the wiki and are drop
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from functools import reduce
 
@@ -75,65 +76,60 @@ def _convert_tables(text: Column) -> Column:
     return F.array_join(converted, "")
 
 
-# The steps in order, each with a string that a text must contain for the step to be worth running.
-_STEPS: list[tuple[str, Rewrite]] = [
-    ("<nowiki>", _protect_literals),
-    (
-        "<",
-        _replacing(
-            (r"(?s)<!--.*?(?:-->|\z)", ""),
-            (r"(?is)<(ref|includeonly|gallery)\b[^<>]*+(?<!/)>.*?</\1\s*+>", ""),
-            (r"(?i)</?(?:ref\w*+|noinclude|onlyinclude|nowiki|div|span)\b[^<>]*+>", ""),
-        ),
-    ),
-    ("{{", _drop_templates),
-    ("__", _replacing((r"__[A-Z]++__", ""))),
-    ("#", _replacing((r"(?i)\A\s*+#REDIRECT\s*+:?\s*+", "Redirect to "))),
-    (
-        "",
-        _replacing(
-            (r"(?m)(?:^|\G)[*#:](?=[*#:])", "    "),
-            (r"(?m)^( *+)\* *+", "$1- "),
-            (r"[\\*_`]", r"\\$0"),
-        ),
-    ),
-    ("#", _replacing((r"(?m)^( *+)# *+", r"$1\1. "))),
-    (":", _replacing((r"(?m)^( *+): *+", "$1> "))),
-    (";", _replacing((r"(?m)^; *+(.*\S)", "**$1**"))),
-    ("----", _replacing((r"(?m)^-{4,}+", "\n---"))),
-    (
-        "=",
-        _replacing(
-            (r"(?m)^=(?!.++(?<==) *+$|.*= ++$)", r"\\="),
-            (r"(?m)^(={1,6}) *+(.+?) *+\1 *+$", "$1 $2"),
-            (r"(?m)(?:^|\G)=", "#"),
-        ),
-    ),
-    ("''", _replacing(("'''''(?!')", "***"), ("'''(?!')", "**"), ("''", "*"))),
-    (
-        "://",
-        _replacing(
-            (r"\[(\w++://[^\s\[\]]++) ++([^\[\]]++)\]", "[$2](<$1>)"),
-            (r"\[(\w++://[^\s\[\]]++)\](?!\()", "<$1>"),
-        ),
-    ),
-    (
-        "[[",
-        _replacing(
-            (r"(?i)\[\[(?:category|file|image):(?:[^\[\]]++|\[\[[^\[\]]*+\]\])*+\]\]", ""),
-            (r"\[\[:?([^\[\]|]++)\|([^\[\]]++)\]\]", "[$2](<./$1>)"),
-            (r"\[\[:?([^\[\]|]++)\|?\]\]", "[$1](<./$1>)"),
-        ),
-    ),
-    ("{|", _convert_tables),
+def _swapping(*pairs: tuple[str, str]) -> Rewrite:
+    """Like ``_replacing`` for literal strings, which is several times cheaper."""
+    return lambda text: reduce(lambda done, pair: F.replace(done, *map(F.lit, pair)), pairs, text)
+
+
+_drop_tags = _replacing(
+    (r"(?s)<!--.*?(?:-->|(?=\n\z))", ""),
+    (r"(?is)<(ref|includeonly|gallery)\b[^<>]*+(?<!/)>.*?</\1\s*+>", ""),
+    (r"(?i)</?(?:ref\w*+|noinclude|onlyinclude|nowiki|div|span)\b[^<>]*+>", ""),
+)
+_indent_lists = _replacing((r"[*#:](?<=\n.|\G.)(?=[*#:])", "    "))
+_convert_headings = _replacing(
+    (r"\n=(?!.+= *+\n)", "\n\\\\="),
+    (r"\n(={1,6}) *+(.+?) *+\1 *+(?=\n)", "\n$1 $2"),
+    (r"=(?<=\n=|\G=)", "#"),
+)
+_convert_web_links = _replacing(
+    (r"\[(\w++://[^\s\[\]]++) ++([^\[\]]++)\]", "[$2](<$1>)"),
+    (r"\[(\w++://[^\s\[\]]++)\](?!\()", "<$1>"),
+)
+_drop_embeddings = _replacing(
+    (r"\[\[(?i:category|file|image):(?:[^\[\]]++|\[\[[^\[\]]*+\]\])*+\]\]", "")
+)
+
+# The steps in order, each after the strings of which a text must hold one to need that step.
+# They see the text between two added line breaks, so every line starts and ends with one.
+_STEPS: list[tuple[list[str], Rewrite]] = [
+    (["<nowiki>"], _protect_literals),
+    (["<"], _drop_tags),
+    (["{{"], _drop_templates),
+    (["__"], _replacing((r"__[A-Z]++__", ""))),
+    (["\n#"], _replacing((r"(?i)\A\s++#REDIRECT\s*+:?\s*+", "\nRedirect to "))),
+    ([f"\n{outer}{inner}" for outer in "*#:" for inner in "*#:"], _indent_lists),
+    (["*"], _replacing((r"\n( *+)\* *+", "\n$1- "))),
+    (["\n#", " #"], _replacing((r"\n( *+)# *+", "\n$1\\1. "))),
+    (["\n:", " :"], _replacing((r"\n( *+): *+", "\n$1> "))),
+    (list("\\*_`"), _swapping(*((mark, f"\\{mark}") for mark in "\\*_`"))),
+    (["\n;"], _replacing((r"\n; *+(.*\S)", "\n**$1**"))),
+    (["\n----"], _replacing((r"\n-{4,}+", "\n\n---"))),
+    (["\n="], _convert_headings),
+    (["''"], _swapping(("'''", "**"), ("''", "*"))),
+    (["://"], _convert_web_links),
+    ([":"], _drop_embeddings),
+    (["|"], _replacing((r"\[\[:?([^\[\]|]++)\|([^\[\]]++)\]\]", "[$2](<./$1>)"))),
+    (["[["], _replacing((r"\[\[:?([^\[\]|]++)\|?\]\]", "[$1](<./$1>)"))),
+    (["\n{|"], _convert_tables),
 ]
 
 
 def with_markdown(pages: DataFrame, source: str = "body", name: str = "markdown_text") -> DataFrame:
     """Add the Markdown of a column of wiki text. Null stays null, and no text is cut short."""
-    text = F.col(name)
-    converted = pages.withColumn(name, F.col(source))
-    for trigger, rewrite in _STEPS:
-        step = F.when(text.contains(trigger), rewrite(text)).otherwise(text)
-        converted = converted.withColumn(name, step)
-    return converted
+    text, line_break = F.col(name), F.lit("\n")
+    converted = pages.withColumn(name, F.concat(line_break, source, line_break))
+    for triggers, rewrite in _STEPS:
+        is_needed = reduce(operator.or_, map(text.contains, triggers))
+        converted = converted.withColumn(name, F.when(is_needed, rewrite(text)).otherwise(text))
+    return converted.withColumn(name, F.substr(text, F.lit(2), F.length(text) - 2))

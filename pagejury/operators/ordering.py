@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pagejury.operators.skew import shuffle_partitions
 from pagejury.scratch import pin
 
 _BLOCK = "_block"
@@ -34,8 +35,9 @@ class OrderedGroups:
         ranges = rows.repartitionByRange(*keys, *order_by)
         blocks = pin(ranges.withColumn(_BLOCK, F.spark_partition_id()))
         # Only the first group of a block can continue an earlier block.
-        firsts = blocks.where(F.col(_BLOCK) > 0).groupBy(_BLOCK).agg(F.min(_group(keys)))
-        return cls(blocks, firsts.toDF(_BLOCK, _GROUP).select(_GROUP), keys, order_by)
+        firsts = blocks.groupBy(_BLOCK).agg(F.min(_group(keys)).alias(_GROUP)).select(_GROUP)
+        is_one_block = len(blocks.inputFiles()) <= 1
+        return cls(blocks, firsts.limit(0) if is_one_block else firsts, keys, order_by)
 
     @property
     def rows(self) -> DataFrame:
@@ -77,7 +79,9 @@ class OrderedGroups:
         self, summary: DataFrame, carried: Column, columns: dict[str, Column]
     ) -> OrderedGroups:
         carry = summary.select(_GROUP, _BLOCK, carried.alias("_carried"))
-        grouped = self.blocks.withColumn(_GROUP, _group(self.keys))
+        # Hashing as few values as there are tasks would give some tasks several blocks.
+        tasks = shuffle_partitions(self.blocks.sparkSession)
+        grouped = self.blocks.repartitionById(tasks, _BLOCK).withColumn(_GROUP, _group(self.keys))
         joined = grouped.join(F.broadcast(carry), [_GROUP, _BLOCK], "left")
         return replace(self, blocks=joined.withColumns(columns).drop(_GROUP, "_carried"))
 

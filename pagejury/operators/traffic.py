@@ -18,7 +18,7 @@ _RANK_ACCURACY = 2000
 
 
 def daily_views(lines: DataFrame) -> DataFrame:
-    """Views per page and ``day``, unpacked from the ``view_sequence`` of clean lines.
+    """Per page and month, the list of its ``days``' views, from the clean lines' sequences.
 
     A damaged sequence is ignored whole, and so is an entry for a day that its month lacks.
     """
@@ -27,26 +27,26 @@ def daily_views(lines: DataFrame) -> DataFrame:
         "ds",
         F.explode(F.regexp_extract_all("view_sequence", F.lit(_DAY_ENTRY), 0)).alias("entry"),
     )
+    # One row per month, not per day, keeps the aggregate and its shuffle a tenth of the size.
+    sums = ", ".join(f"sum(if(day = {ord('A') + day}, views, 0))" for day in range(31))
     return (
-        entries.withColumn("day", F.date_add("ds", F.ascii("entry") - ord("A")))
-        .where(F.col("day") <= F.last_day("ds"))
-        .groupBy("page_id", "day")
-        .agg(F.sum(F.substr("entry", F.lit(2)).cast("long")).alias("view_count"))
+        entries.selectExpr("*", "ascii(entry) AS day", "bigint(substr(entry, 2)) AS views")
+        .groupBy("page_id", "ds")
+        .agg(F.expr(f"slice(array({sums}), 1, day(last_day(ds))) AS days"))
     )
 
 
 def busiest_days(daily: DataFrame) -> DataFrame:
     """Each viewed page's total, its number of active days, and its earliest busiest day."""
-    return (
-        daily.where("view_count > 0")
-        .groupBy("page_id")
-        .agg(
-            F.sum("view_count").alias("daily_total"),
-            F.count("*").cast("int").alias("active_days"),
-            F.min_by("day", F.struct(-F.col("view_count"), "day")).alias("peak_day"),
-            F.max("view_count").alias("peak_views"),
-        )
+    months = daily.withColumn("peak", F.array_max("days"))
+    peak_day = F.expr("date_add(ds, int(array_position(days, peak)) - 1)")
+    pages = months.groupBy("page_id").agg(
+        F.expr("sum(aggregate(days, 0L, (total, views) -> total + views)) AS daily_total"),
+        F.expr("int(sum(size(array_remove(days, 0L)))) AS active_days"),
+        F.min_by(peak_day, F.struct(-F.col("peak"), "ds")).alias("peak_day"),
+        F.max("peak").alias("peak_views"),
     )
+    return pages.where("daily_total > 0")
 
 
 def pages_viewed(lines: DataFrame) -> DataFrame:

@@ -18,8 +18,7 @@ JDBC_BATCH_ROWS = 5000
 
 def empty_frame(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """No rows, with the table's columns and types."""
-    nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in spec.schema]
-    return spark.range(0, numPartitions=1).selectExpr(*nulls).limit(0)
+    return spark.read.schema(spec.ddl).parquet().limit(0)
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -35,8 +34,9 @@ class Table(ABC):
     spark: SparkSession
     spec: TableSpec
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        return conform(self._load(), self.spec)
+        """The table's rows, with the declared columns in their order."""
 
     def read_or_empty(self) -> DataFrame:
         """The table, or no rows if it has never been written."""
@@ -63,9 +63,6 @@ class Table(ABC):
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Replace the partitions that occur in ``rows`` and keep the others."""
 
-    @abstractmethod
-    def _load(self) -> DataFrame: ...
-
     @abstractmethod
     def _save(self, writer: DataFrameWriter, mode: str) -> None: ...
 
@@ -77,6 +74,10 @@ class Table(ABC):
 class ParquetTable(Table):
     path: str
 
+    def read(self) -> DataFrame:
+        rows = self.spark.read.schema(self.spec.ddl).load(self.path, "parquet")
+        return rows.select(self.spec.columns) if self.spec.partition_by else rows
+
     def read_or_empty(self) -> DataFrame:
         present = storage.exists(self.spark, self.path)
         return self.read() if present else empty_frame(self.spark, self.spec)
@@ -85,9 +86,6 @@ class ParquetTable(Table):
         self._save(self._writer(rows).option("partitionOverwriteMode", "dynamic"), "overwrite")
         return self.read()
 
-    def _load(self) -> DataFrame:
-        return self.spark.read.schema(self.spec.ddl).parquet(self.path)
-
     def _save(self, writer: DataFrameWriter, mode: str) -> None:
         if mode == "overwrite":
             storage.require_replaceable(self.spark, self.path)
@@ -102,17 +100,17 @@ class CatalogTable(Table):
     def name(self) -> str:
         return f"{self.database}.{self.spec.name}"
 
+    def read(self) -> DataFrame:
+        return conform(self.spark.table(self.name), self.spec)
+
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
         self.ensure()
         # Inserts go by position, and the catalog keeps partition columns last.
-        ordered = conform(rows, self.spec).select(self._load().columns)
+        ordered = conform(rows, self.spec).select(self.spark.table(self.name).columns)
         with setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             ordered.write.insertInto(self.name, overwrite=True)
         return self.read()
 
-    def _load(self) -> DataFrame:
-        return self.spark.table(self.name)
-
     def _save(self, writer: DataFrameWriter, mode: str) -> None:
         writer.saveAsTable(self.name, mode=mode, partitionBy=list(self.spec.partition_by))
 
@@ -129,6 +127,9 @@ class JdbcTable(Table):
         batching = {"batchsize": str(JDBC_BATCH_ROWS), "fetchsize": str(JDBC_BATCH_ROWS)}
         return {"url": self.url, "dbtable": self.spec.name, **batching, **self.options}
 
+    def read(self) -> DataFrame:
+        return conform(self.spark.read.load(format="jdbc", **self.connection), self.spec)
+
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Spark cannot delete single rows over JDBC, so this rewrites the whole table."""
         rows = pin(conform(rows, self.spec))
@@ -136,8 +137,5 @@ class JdbcTable(Table):
         kept = pin(self.read_or_empty().join(replaced, replaced.columns, "left_anti"))
         return self.replace(kept.unionByName(rows))
 
-    def _load(self) -> DataFrame:
-        return self.spark.read.load(format="jdbc", **self.connection)
-
     def _save(self, writer: DataFrameWriter, mode: str) -> None:
         writer.save(format="jdbc", mode=mode, **self.connection)
