@@ -46,7 +46,7 @@ class Judge:
             {"model": model, "request_hash": fingerprint}
         )
         log = warehouse.log(schemas.RAW_REPLIES)
-        reusable = self._reusable_replies(log)
+        reusable = self._reusable_replies(log, requests)
         first_new = log.next_id()
         for share in self._shares(requests.join(reusable, _REQUEST_KEY, "left_anti")):
             log.append(infer(share, self.model))
@@ -55,8 +55,12 @@ class Judge:
         new = log.read(range(first_new, log.next_id()))
         return check_replies(new.unionByName(latest_per_key(reused, _REQUEST_KEY, ["batch"])))
 
-    def _reusable_replies(self, log: BatchLog) -> DataFrame:
-        stored = log.read()
+    def _reusable_replies(self, log: BatchLog, requests: DataFrame) -> DataFrame:
+        """The batches that answer any of the requests. Of the others only the keys are read."""
+        if not log.ids():
+            return log.read()
+        answering = log.read().join(requests, _REQUEST_KEY, "left_semi")
+        stored = log.read(answering.agg(F.collect_set("batch")).first()[0])
         return valid_replies(stored).select(stored.columns) if self.retry_failed else stored
 
     def _shares(self, requests: DataFrame) -> Iterator[DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagejury import schemas
-from pagejury.jobs.verdict_store import VerdictStore
+from pagejury.jobs.verdict_store import ServingDatabase, VerdictStore
 from pagejury.operators.replies import (
     REPLY_ORDER,
     check_replies,
@@ -54,7 +54,9 @@ def record_runs(warehouse: Warehouse, wiki: Warehouse, replies: DataFrame) -> Da
     return table.replace_partitions(upsert(recorded, known, order_by=keys, keys=keys))
 
 
-def publish(warehouse: Warehouse, wanted: DataFrame, serving: VerdictStore) -> DataFrame:
+def publish(
+    warehouse: Warehouse, wanted: DataFrame, serving: VerdictStore | ServingDatabase
+) -> DataFrame:
     """Write only what ``serving`` lacks of the ``wanted`` verdicts, and return those changes."""
     table = warehouse.table(schemas.VERDICT_CHANGES)
     changes = table.replace(pending_changes(serving.read(), wanted))

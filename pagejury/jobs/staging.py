@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagejury import schemas
-from pagejury.operators.staging import PAGEVIEW_PREFIX, pageview_keys, plan_staging
+from pagejury.operators.staging import PAGEVIEW_FOLDER, pageview_keys, plan_staging
 from pagejury.sources import storage
 from pagejury.sources.files import copy_files, list_files
 from pagejury.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ def stage_files(
 ) -> DataFrame:
     """Record the staging plan and, unless this is a dry run, copy the files that it loads."""
     spark = warehouse.spark
-    stored = pageview_keys(list_files(spark, f"{store_dir}/{PAGEVIEW_PREFIX}"))
+    stored = pageview_keys(list_files(spark, f"{store_dir}/{PAGEVIEW_FOLDER}"))
     plan = warehouse.table(schemas.STAGING_PLAN).replace(staging_plan(spark, download_dir, stored))
     if not dry_run:
         destination = F.concat(F.lit(f"{storage.qualified(spark, store_dir)}/"), "dest_key")

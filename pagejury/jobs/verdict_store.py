@@ -1,14 +1,19 @@
-"""The table of current verdicts."""
+"""The table of current verdicts, in the warehouse or in a database that serves them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagejury import schemas
+from pagejury.functions.hashing import surrogate_id
+from pagejury.operators.ranking import latest_per_key
 from pagejury.operators.upsert import changed_rows
+from pagejury.sources.database import Connect, upsert_rows
+from pagejury.sources.tables import Table
 from pagejury.sources.warehouse import Warehouse
 
 BY_TITLE = ("title",)
@@ -48,3 +53,19 @@ class VerdictStore:
         change_kind = F.when(is_fresh, F.col("change_kind")).otherwise("kept")
         rows = self._table.read()
         return rows.select(*schemas.VERDICTS.columns, change_kind.alias("change_kind"))
+
+
+@dataclass(frozen=True)
+class ServingDatabase:
+    """A database's verdict table, unique by title: read as ``table``, written through ``connect``."""
+
+    table: Table
+    connect: Connect
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def upsert(self, verdicts: DataFrame, order_by: Sequence[str]) -> None:
+        latest = latest_per_key(verdicts, BY_TITLE, order_by)
+        rows = latest.withColumn("id", surrogate_id(*BY_TITLE)).select(self.table.spec.columns)
+        upsert_rows(rows, self.connect, self.table.spec.name, BY_TITLE)

@@ -37,7 +37,7 @@ def linked_pages(categorylinks: DataFrame, linktarget: DataFrame, category: str)
     ids = [row.lt_id for row in named.take(_MAX_PUSHED_IDS + 1)]
     if len(ids) <= _MAX_PUSHED_IDS:
         return links.where(F.col("lt_id").isin(ids)).select("page_id")
-    return lookup(links, named, "lt_id", spread_by="page_id").select("page_id")
+    return lookup(links, named, ["lt_id"], spread_by="page_id").select("page_id")
 
 
 def members_of(
@@ -53,7 +53,7 @@ def category_members(
 ) -> DataFrame:
     """The articles directly in every category, with readable names for both."""
     names = linktarget.select("lt_id", decode_title(F.col("lt_title")).alias("category"))
-    named_links = lookup(links_of_type(categorylinks), names, "lt_id", spread_by="page_id")
+    named_links = lookup(links_of_type(categorylinks), names, ["lt_id"], spread_by="page_id")
     return named_links.join(articles(pages), "page_id").select(
         "lt_id", "page_id", "category", display_title().alias("display_title")
     )
@@ -64,7 +64,7 @@ def subcategory_edges(
 ) -> DataFrame:
     """The category graph, as the titles ``parent`` and ``category``."""
     parents = _titles(linktarget).withColumnRenamed("category", "parent")
-    links = lookup(links_of_type(categorylinks, "subcat"), parents, "lt_id", spread_by="page_id")
+    links = lookup(links_of_type(categorylinks, "subcat"), parents, ["lt_id"], spread_by="page_id")
     children = articles(pages, CATEGORY_NAMESPACE).withColumnRenamed("page_title", "category")
     return links.join(children, "page_id").select("parent", "category")
 
@@ -99,7 +99,7 @@ def members_below(
     """The articles in ``root`` or any category below it, with the least ``depth`` of those."""
     tree = descendants(subcategory_edges(categorylinks, linktarget, pages), root)
     depths = _titles(linktarget).join(tree, "category").select("lt_id", "depth")
-    links = lookup(links_of_type(categorylinks), pin(depths), "lt_id", spread_by="page_id")
+    links = lookup(links_of_type(categorylinks), pin(depths), ["lt_id"], spread_by="page_id")
     nearest = links.groupBy("page_id").agg(F.min("depth").alias("depth"))
     return nearest.join(articles(pages), "page_id", "left_semi")
 

@@ -12,6 +12,7 @@ from pagejury.functions.text import display_title, loose_title
 from pagejury.operators.dump import current_pages, select_pages
 from pagejury.operators.enrichment import summary_bodies
 from pagejury.operators.replies import REPLY_ORDER, VALID, check_replies, once_each
+from pagejury.operators.skew import lookup
 from pagejury.operators.verdicts import subject_pages
 
 
@@ -30,8 +31,8 @@ def target_coverage(
     """
     ids = targets.select("page_id")
     titles = targets.select("page_id", "page_title", display_title().alias("title"))
-    target_replies = check_replies(replies.join(ids, "page_id", "left_semi"))
-    target_news = news.join(ids, "page_id", "left_semi").select("page_id", "id").distinct()
+    target_replies = check_replies(lookup(replies, ids, ["page_id"], spread_by="reply_id"))
+    target_news = lookup(news.select("page_id", "id"), ids, ["page_id"], spread_by="id").distinct()
     evidence = [
         targets.select("page_id", "view_count"),
         summary_bodies(summaries).join(titles, "page_title").select("page_id", "page_title"),
@@ -60,7 +61,8 @@ def pending_judgements(
 ) -> DataFrame:
     """The pages and dimensions for which ``model`` has no valid reply yet, with its attempts."""
     pages = bodies.select("page_id", display_title().alias("title"))
-    asked = replies.where(F.col("model") == model).join(pages, "page_id", "left_semi")
+    asked = replies.where(F.col("model") == model)
+    asked = lookup(asked, pages.select("page_id"), ["page_id"], spread_by="reply_id")
     attempts = (
         once_each(check_replies(asked), "page_id", "dimension", "replied_at", "status")
         .groupBy("page_id", "dimension")

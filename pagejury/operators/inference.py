@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -69,24 +69,33 @@ def infer(requests: DataFrame, model: Model) -> DataFrame:
     def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         backend = model.backend_factory()
         for batch in batches:
-            calls = [_call(backend, model, messages) for messages in batch["messages"].to_pylist()]
+            answers = [_call(backend, model, sent) for sent in batch["messages"].to_pandas()]
             answered = batch.drop_columns(["messages"])
-            for field, values in zip(_ANSWER_TYPE, pa.array(calls, _ANSWER_TYPE).flatten()):
+            for field, values in zip(_ANSWER_TYPE, _as_arrow(answers).flatten()):
                 answered = answered.append_column(field, values)
             yield answered
 
     return queue.mapInArrow(answer_all, schema)
 
 
-def _call(backend: Backend, model: Model, messages: list[dict[str, str]]) -> pa.StructScalar:
-    """One answer. It is converted here so that a malformed one, too, fails only its own row."""
+def _call(backend: Backend, model: Model, messages: Iterable[dict[str, str]]) -> tuple:
+    """Content, log-probabilities and error of one call."""
+    limits = model.max_tokens, model.timeout_s
     try:
-        content, logprobs = backend(
-            ChatRequest(model.name, messages, ANSWER_JSON_SCHEMA, model.max_tokens, model.timeout_s)
-        )
-        return pa.scalar((content, logprobs, None), _ANSWER_TYPE)
+        request = ChatRequest(model.name, list(messages), ANSWER_JSON_SCHEMA, *limits)
+        return *backend(request), None
     except Exception as error:
-        return pa.scalar((None, None, repr(error)), _ANSWER_TYPE)
+        return None, None, repr(error)
     finally:
         if model.pause_s:
             time.sleep(model.pause_s)
+
+
+def _as_arrow(answers: list[tuple]) -> pa.StructArray:
+    """Convert in bulk. If that fails, halve until the malformed answers stand alone, as errors."""
+    try:
+        return pa.array(answers, _ANSWER_TYPE)
+    except (TypeError, ValueError, OverflowError) as error:
+        if half := len(answers) // 2:
+            return pa.concat_arrays([_as_arrow(answers[:half]), _as_arrow(answers[half:])])
+        return pa.array([(None, None, ascii(error))], _ANSWER_TYPE)

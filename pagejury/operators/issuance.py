@@ -56,7 +56,7 @@ def first_issuance(requests: DataFrame, supply: DataFrame) -> DataFrame:
         .when(F.col("seq") > F.col("first_seq"), F.col("first_amount"))
         .otherwise(zero())
     )
-    decided = lookup(valid, tokens, "token_id", spread_by="seq", how="left").select(
+    decided = lookup(valid, tokens, ["token_id"], spread_by="seq", how="left").select(
         *requests.columns,
         supply_before.alias("supply_before"),
         F.when(supply_before == 0, "accepted").otherwise("rejected").alias("decision"),

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagejury.functions.hashing import data_split
 from pagejury.functions.verdicts import verdict_status
 from pagejury.operators.replies import latest_replies, once_each, to_verdict, valid_replies
+from pagejury.operators.skew import lookup
+from pagejury.scratch import pin
 
 # Each hand label with the verdict tier that agrees with it.
 TIER_OF_LABEL = {"canceled": "flagged", "undetermined": "warning", "safe": "clear"}
 
 CONFIDENCE_BINS = 10
 
+# How many labelled replies it takes for a rate to count as much as the coarser one behind it.
+_PRIOR_REPLIES = 20
+
 
 def hand_flags(exemplars: DataFrame) -> DataFrame:
     """The ``hand_flag`` of the titles whose labels are all ``canceled`` or all ``safe``."""
@@ -60,11 +66,10 @@ def exemplar_agreement(replies: DataFrame, exemplars: DataFrame) -> DataFrame:
 
 def accuracy_by_confidence(valid: DataFrame, exemplars: DataFrame) -> DataFrame:
     """Per model and tenth of confidence, how often a reply's flag equals the hand flag."""
-    tenth = F.least(F.floor(F.col("confidence") * CONFIDENCE_BINS), F.lit(CONFIDENCE_BINS - 1))
     # Summing per title first keeps a much-asked subject from being a hot key in the join.
     per_title = (
         once_each(valid, "title", "model", "is_toxic", "confidence")
-        .groupBy("title", "model", "is_toxic", tenth.cast("int").alias("confidence_bin"))
+        .groupBy("title", "model", "is_toxic", _confidence_bin())
         .agg(F.count("*").alias("replies"), F.sum("confidence").alias("confidence"))
     )
     replies = F.sum("replies")
@@ -79,3 +84,38 @@ def accuracy_by_confidence(valid: DataFrame, exemplars: DataFrame) -> DataFrame:
             (F.sum("confidence") / replies).alias("mean_confidence"),
         )
     )
+
+
+def calibrated_flags(valid: DataFrame, exemplars: DataFrame) -> DataFrame:
+    """The chance that a person would flag each reply's subject, given what its model said.
+
+    That is the rate of hand flags among the training replies with the same flag, model and tenth
+    of confidence. Each of these splits is drawn towards the rate before it, so that a thin cell
+    borrows from its neighbours. Without both classes to learn from, the chance is 0.5.
+    """
+    inputs = ["is_toxic", "model", "confidence_bin"]
+    replies = pin(once_each(valid.select("*", _confidence_bin()), "title", *inputs))
+    labelled = lookup(replies, hand_flags(exemplars), ["title"], spread_by="reply_id", how="left")
+    labelled = labelled.withColumn("data_split", data_split("title", F.col("hand_flag")))
+    cells = labelled.groupBy(*inputs).agg(
+        F.expr("count_if(data_split = 'train') AS seen"),
+        F.expr("count_if(data_split = 'train' AND hand_flag) AS flagged"),
+    )
+    # There are twenty cells per model.
+    cells = pin(cells)
+    seen, flagged = cells.agg(F.sum("seen"), F.sum("flagged")).first()
+    rate = F.lit(0.5)
+    if flagged not in (0, seen):
+        rate = F.lit(flagged / seen)
+        for depth in range(len(inputs)):
+            alike = Window.partitionBy(*inputs[: depth + 1])
+            hits, size = F.sum("flagged").over(alike), F.sum("seen").over(alike)
+            rate = (hits + _PRIOR_REPLIES * rate) / (size + _PRIOR_REPLIES)
+    rates = cells.select(*inputs, rate.alias("flag_probability"))
+    scored = lookup(labelled, rates, inputs, spread_by="reply_id")
+    return scored.select("reply_id", "title", "data_split", "hand_flag", "flag_probability")
+
+
+def _confidence_bin() -> Column:
+    tenth = F.least(F.floor(F.col("confidence") * CONFIDENCE_BINS), F.lit(CONFIDENCE_BINS - 1))
+    return tenth.cast("int").alias("confidence_bin")

@@ -1,4 +1,4 @@
-"""Cheap classifiers that are trained on what is already known and score everything else.
+"""Cheap text classifiers that are trained on what is already known and score everything else.
 
 A fixed quarter of the labelled subjects is held out, so every result can be checked on rows that
 the model has not seen.
@@ -9,14 +9,11 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagejury.functions.hashing import data_split
 from pagejury.functions.text import display_title, words
-from pagejury.operators.labels import hand_flags
-from pagejury.operators.replies import once_each
-from pagejury.operators.skew import lookup
 from pagejury.scratch import pin
 
 HASHED_FEATURES = 1 << 16
@@ -25,7 +22,6 @@ _MAX_ITERATIONS = 30
 _TOLERANCE = 1e-4
 # The weight of the penalty on the coefficients, in training rows: it fades as the data grows.
 _PRIOR_ROWS = 0.5
-_CONFIDENCE_STEPS = (0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99)
 
 
 def flag_scores(bodies: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -60,20 +56,6 @@ def member_scores(texts: DataFrame, linked: DataFrame) -> DataFrame:
     return classify(examples, "is_member", "member_score")
 
 
-def calibrated_flags(valid: DataFrame, exemplars: DataFrame) -> DataFrame:
-    """The chance that a person would flag each reply's subject, given what its model said."""
-    replies = pin(once_each(valid, "title", "model", "is_toxic", "confidence"))
-    labelled = lookup(replies, hand_flags(exemplars), "title", spread_by="reply_id", how="left")
-    examples = labelled.select(
-        "reply_id",
-        "title",
-        data_split("title", F.col("hand_flag")).alias("data_split"),
-        "hand_flag",
-        _answer_terms().alias("terms"),
-    )
-    return classify(examples, "hand_flag", "flag_probability")
-
-
 def classify(examples: DataFrame, label: str, score: str) -> DataFrame:
     """Replace ``terms`` by a logistic regression's probability of the boolean ``label``.
 
@@ -94,13 +76,3 @@ def classify(examples: DataFrame, label: str, score: str) -> DataFrame:
     )
     scored = learner.fit(training).transform(vectors)
     return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias(score))
-
-
-def _answer_terms() -> Column:
-    """The flag with its side of each confidence step, once for its model and once for all.
-
-    The shared terms carry a model for which there are few labels.
-    """
-    sides = [f"concat(is_toxic, ' {step} ', confidence >= {step})" for step in _CONFIDENCE_STEPS]
-    shared = F.expr(f"array({', '.join(sides)})")
-    return F.concat(shared, F.transform(shared, lambda term: F.concat_ws(" ", term, "model")))

@@ -95,7 +95,7 @@ def reconcile_with_verdicts(log: DataFrame, verdicts: DataFrame) -> DataFrame:
     tokens = log.select("subject", single_token().alias("token_id")).dropna().distinct()
     supplies = total_supply(flatten_transfers(log)).select("token_id", "supply")
     issued = (
-        lookup(tokens, supplies, "token_id", spread_by="subject")
+        lookup(tokens, supplies, ["token_id"], spread_by="subject")
         .groupBy("subject")
         .agg(exact_sum(F.col("supply")).alias("total"), F.every(F.isnotnull("supply")).alias("fits"))
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pagejury.functions.amounts import from_limbs, limbs, negated, sign_of_limbs
 from pagejury.operators.ledger import flatten_transfers, legs, single_token
 from pagejury.operators.ordering import OrderedGroups
+from pagejury.operators.skew import lookup
+from pagejury.scratch import pin
 
 POSITION = ["account", "token_id"]
 
@@ -15,8 +17,7 @@ POSITION = ["account", "token_id"]
 def overdrafts(movements: DataFrame) -> DataFrame:
     """The accounts whose balance in a token is ever negative, which reveals missing log rows."""
     held = legs(movements).where("account IS NOT NULL")
-    steps = held.groupBy(*POSITION, "seq").agg(*_limb_sums(F.col("change"), "change"))
-    running = _with_running_balance(steps)
+    running = _with_running_balance(held.select(*POSITION, "seq", "change"))
     overdrawn_at = F.when(F.col("is_overdrawn"), F.col("seq"))
     beyond_range = F.bool_or(F.col("is_overdrawn") & F.isnull("balance"))
     accounts = running.groupBy(*POSITION).agg(
@@ -37,13 +38,15 @@ def holdings_at_request(log: DataFrame) -> DataFrame:
     requests = log.where("kind = 'request'").select(
         "seq", F.lower("recipient").alias("asker"), single_token().alias("token_id")
     )
-    probes = (
+    probes = pin(
         requests.dropna()
         .distinct()
         .selectExpr("seq", "token_id", "explode(array(asker, NULL)) AS account", "true AS is_probe")
     )
-    changes = legs(flatten_transfers(log))
-    steps = changes.groupBy(*POSITION, "seq").agg(*_limb_sums(F.col("change"), "change"))
+    # Positions that nobody asks about are dropped by their hash; a collision only costs work.
+    position = F.xxhash64(*POSITION).alias("position")
+    changes = legs(flatten_transfers(log)).select(*POSITION, "seq", "change", position)
+    steps = lookup(changes, probes.select(position).distinct(), ["position"], spread_by="seq")
     running = _with_running_balance(steps.unionByName(probes, allowMissingColumns=True))
     is_supply = F.isnull("account")
     answers = (
@@ -111,8 +114,8 @@ def _limb_sums(amount: Column, name: str) -> list[Column]:
 
 
 def _with_running_balance(steps: DataFrame) -> DataFrame:
-    """Add the ``balance`` after each step of a position, and whether it ``is_overdrawn``."""
-    change_high, change_low = map(F.col, _limbs_of("change"))
+    """Add the position's ``balance`` after each ``seq``, and whether it ``is_overdrawn``."""
+    change_high, change_low = limbs(F.col("change"))
     groups = OrderedGroups.of(steps, POSITION, ["seq"])
     high, low = F.col("high"), F.col("low")
     return groups.with_running_sums(high=change_high, low=change_low).rows.withColumns(

@@ -61,7 +61,7 @@ def link_rank(
 def _links(articles: DataFrame) -> DataFrame:
     mentions = articles.selectExpr("page_id AS source", "explode(links) AS title")
     titles = articles.selectExpr("title", "page_id AS target")
-    links = lookup(mentions, titles, "title", spread_by="source")
+    links = lookup(mentions, titles, ["title"], spread_by="source")
     return links.where("source <> target").select("source", "target")
 
 

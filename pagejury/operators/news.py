@@ -16,7 +16,7 @@ def classify_news(feed: DataFrame, pages: DataFrame) -> DataFrame:
     # Unknown ids are normally few, so the texts are not shuffled a second time to meet them.
     unknown = feed.select("page_id").distinct().join(pages, "page_id", "left_anti")
     marks = pin(unknown.withColumn("is_unknown", F.lit(True)))
-    entries = lookup(feed.dropDuplicates(["id"]), marks, "page_id", spread_by="id", how="left")
+    entries = lookup(feed.dropDuplicates(["id"]), marks, ["page_id"], spread_by="id", how="left")
     has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in _REQUIRED_FIELDS))
     status = F.when(has_null, "null_field").when(F.col("is_unknown"), "unknown_page")
     return entries.select(*feed.columns, status.otherwise("loaded").alias("load_status"))

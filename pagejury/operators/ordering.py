@@ -22,7 +22,7 @@ _GROUP = "_group"
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys``, in rising ``order_by``, which must be unique within a group."""
+    """Rows grouped by ``keys``, in rising ``order_by``. Rows that tie share a block."""
 
     blocks: DataFrame
     split_groups: DataFrame
@@ -44,9 +44,9 @@ class OrderedGroups:
         return self.blocks.drop(_BLOCK)
 
     def with_running_sums(self, **values: Column) -> OrderedGroups:
-        """Add, under each name, the sum of a value up to and including the row; nulls count 0."""
+        """Add, under each name, the sum of a value up to the row and its ties; nulls count 0."""
         earlier = self._across_blocks().rowsBetween(Window.unboundedPreceding, -1)
-        so_far = self._within_block().rowsBetween(Window.unboundedPreceding, 0)
+        so_far = self._within_block()
         totals = self._summarise(*(F.sum(value).alias(name) for name, value in values.items()))
         carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in values))
         sums = {
@@ -89,7 +89,7 @@ class OrderedGroups:
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], name: str
 ) -> DataFrame:
-    """Number each group's rows from 1, or all rows if there are no keys."""
+    """Number each group's rows from 1, or all rows without keys. The order must have no ties."""
     groups = OrderedGroups.of(rows, keys, order_by)
     return groups.with_running_sums(**{name: F.lit(1)}).rows
 

@@ -43,7 +43,8 @@ def _first_hops(dump: DataFrame) -> DataFrame:
     redirects = dump.where("redirect_title IS NOT NULL").selectExpr(
         "page_id", "redirect_title AS title"
     )
-    return lookup(redirects, destinations, "title", spread_by="page_id", how="left").selectExpr(
+    hops = lookup(redirects, destinations, ["title"], spread_by="page_id", how="left")
+    return hops.selectExpr(
         "page_id",
         "reached",
         "1L AS hops",
@@ -53,6 +54,6 @@ def _first_hops(dump: DataFrame) -> DataFrame:
 
 def _jump(unsettled: DataFrame, progress: DataFrame) -> DataFrame:
     onward = progress.selectExpr("page_id AS reached", "struct(reached, hops, resolution) AS next")
-    return lookup(unsettled, onward, "reached", spread_by="page_id").selectExpr(
+    return lookup(unsettled, onward, ["reached"], spread_by="page_id").selectExpr(
         "page_id", "next.reached", "hops + next.hops AS hops", "next.resolution"
     )

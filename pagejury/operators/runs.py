@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pagejury.operators.ordering import OrderedGroups
 from pagejury.operators.replies import REPLY_ORDER, STATUSES, VALID, latest_replies, once_each
+from pagejury.operators.skew import lookup
 from pagejury.scratch import pin
 
 RUN = ["instance_id", "model", "dimension"]
@@ -46,10 +47,11 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -
     Spark's own ``median`` gathers a group's values in one task; this ranks them in parallel.
     """
     present = rows.where(F.isnotnull(column))
-    values = OrderedGroups.of(present.groupBy(*keys, column).count(), keys, [column])
-    sizes = values.rows.groupBy(*keys).agg(F.sum("count").alias("size"))
+    sizes = pin(present.groupBy(*keys).agg(F.count("*").alias("size")))
+    counts = lookup(present.groupBy(*keys, column).count(), sizes, keys, spread_by=column)
+    values = OrderedGroups.of(counts, keys, [column])
     ranked = values.with_running_sums(rank=F.col("count")).rows
-    middle = ranked.join(sizes, list(keys)).where("2 * rank >= size AND 2 * (rank - count) <= size")
+    middle = ranked.where("2 * rank >= size AND 2 * (rank - count) <= size")
     return middle.groupBy(*keys).agg(F.avg(column).alias(name))
 
 
@@ -79,7 +81,7 @@ def run_drift(valid: DataFrame) -> DataFrame:
     series = Window.partitionBy("model", "dimension").orderBy("instance_id")
     runs = results.select(*RUN).distinct().withColumn("next_id", F.lead("instance_id").over(series))
     # Every result appears in its own run and, as the earlier one, in the next.
-    sides = results.join(runs, RUN).selectExpr(
+    sides = lookup(results, pin(runs), RUN, spread_by="page_id").selectExpr(
         "model",
         "dimension",
         "page_id",

@@ -44,7 +44,7 @@ def search_many(verdicts: DataFrame, terms: DataFrame, dimension: str | None = N
         .withColumn("size", F.explode(F.expr("filter(sizes, n -> n <= length(typed))")))
         .select(F.left("typed", "size").alias("start"), "id", "title", "canceled")
     )
-    matches = lookup(offers, wanted, "start", spread_by="id")
+    matches = lookup(offers, wanted, ["start"], spread_by="id")
     return matches.select("term", "id", "title", "canceled")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +23,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup(
     facts: DataFrame,
     table: DataFrame,
-    key: str,
+    keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """An inner or left join on ``key`` that stays balanced when one key holds much of ``facts``.
+    """An inner or left join on ``keys`` that stays balanced when one key holds much of ``facts``.
 
     A small ``table`` is broadcast by Spark. Otherwise the facts of each hot key are cut into
     slices by the column ``spread_by``, and only those keys' rows of ``table`` are repeated, once
@@ -34,12 +36,12 @@ def lookup(
     are partitions, which bounds the list of hot keys; all other keys join as usual.
     """
     if fits_broadcast(table):
-        return facts.join(table, key, how)
+        return facts.join(table, list(keys), how)
 
     partitions = shuffle_partitions(facts.sparkSession)
     slice_count = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(4 * partitions))
     # Keys are counted by their hash, which is short and treats null like any other key.
-    key_hash = F.xxhash64(key)
+    key_hash = F.xxhash64(*keys)
     hot_keys = F.broadcast(
         facts.groupBy(key_hash.alias("_hot_key"))
         .count()
@@ -56,4 +58,4 @@ def lookup(
     slices = F.coalesce("_slices", F.lit(1))
     sliced = with_slice(facts, F.pmod(F.xxhash64(spread_by), slices))
     repeated = with_slice(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced.join(repeated, [key, "_slice"], how).drop("_slice")
+    return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")

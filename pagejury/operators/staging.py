@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from pagejury.functions.filenames import base_name, canonical_key
 
-PAGEVIEW_PREFIX = "pageviews/"
+PAGEVIEW_FOLDER = "pageviews"
 
 
 def pageview_keys(manifest: DataFrame) -> DataFrame:
     """Add the ``dest_key`` of each listed page-view file."""
     name = base_name(F.col("path"))
-    return manifest.withColumn("dest_key", F.concat(F.lit(PAGEVIEW_PREFIX), name))
+    return manifest.withColumn("dest_key", F.concat(F.lit(f"{PAGEVIEW_FOLDER}/"), name))
 
 
 def pending_files(manifest: DataFrame, stored: DataFrame) -> DataFrame:

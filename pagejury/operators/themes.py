@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase
+
 from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
@@ -25,8 +27,8 @@ def theme_report(
     Themes are shared by all dimensions, so that those can be compared. Verdicts whose rationale
     has no words of substance form theme 0, so every flagged verdict is counted.
     """
-    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
-    terms = F.array_except(words(F.coalesce("rationale", F.lit(""))), stop_words)
+    stop_words = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), *ascii_lowercase])
+    terms = F.array_except(words(F.coalesce("rationale", F.lit(""))), words(F.lit(stop_words)))
     rationales = flagged(verdicts).select(
         dimension_label().alias("dimension"), "rationale", terms.alias("terms")
     )

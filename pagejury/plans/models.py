@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagejury import schemas
 from pagejury.operators import labels, runs, votes
-from pagejury.operators.learning import calibrated_flags
 from pagejury.operators.replies import check_replies, locate_flag, once_each
 from pagejury.plans.inputs import Inputs
 from pagejury.sources.warehouse import Warehouse
@@ -69,4 +68,4 @@ def confidence_against_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_calibrated_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every reply's flag and raw confidence into a probability, by the hand labels."""
     inputs = Inputs(spark, data_dir)
-    return calibrated_flags(inputs.valid_replies(), inputs.read(schemas.EXEMPLARS))
+    return labels.calibrated_flags(inputs.valid_replies(), inputs.read(schemas.EXEMPLARS))

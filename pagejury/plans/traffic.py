@@ -37,7 +37,9 @@ def backfill_late_pageviews(
     warehouse = Warehouse.at(spark, out_dir)
     lines = Inputs(spark, data_dir).dated_lines()
     on_time = F.col("arrived_at") < F.lit(cutoff).cast("timestamp_ntz")
-    pageviews.add_pageviews(warehouse, 0, lines.where(on_time))
+    if not warehouse.log(schemas.VIEW_LOADS).ids():
+        pageviews.load_months(warehouse, lines.where(on_time))
+        pageviews.rebuild_totals(warehouse)
     return pageviews.backfill(warehouse, 1, lines.where(~on_time))
 
 

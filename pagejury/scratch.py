@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +13,23 @@ from pagejury.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[ExitStack | None] = ContextVar("short_lived", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    return storage.make_temporary_folder(spark, _shared_root(spark), f"{label}-{uuid.uuid4().hex}")
+    folder = storage.TemporaryFolder(spark, _shared_root(spark), label)
+    if clean_ups := _short_lived.get():
+        clean_ups.callback(folder.remove_now)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Let the scratch folders made within a ``with`` block end with it, as an endless job must."""
+    with ExitStack() as clean_ups:
+        clean_ups.callback(_short_lived.reset, _short_lived.set(clean_ups))
+        yield
 
 
 def pin(rows: DataFrame) -> DataFrame:

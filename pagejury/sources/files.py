@@ -9,22 +9,21 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from pagejury.schemas import TableSpec
 from pagejury.sources import storage
-from pagejury.sources.tables import empty_frame
 
-_MANIFEST = TableSpec("manifest", "path string, length bigint, modificationTime timestamp")
+_MANIFEST = pa.struct(
+    {"path": pa.string(), "length": pa.int64(), "modificationTime": pa.timestamp("ms", "UTC")}
+)
 
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """The files directly in ``folder``, unopened. A missing folder has none.
+    """A manifest of the files directly in ``folder``, unopened. A missing folder has none.
 
-    Like every Spark source this skips empty files, and names that begin with ``.`` or ``_``.
+    This asks the file system just as Spark's ``binaryFile`` source does. Unlike that, it keeps
+    empty files and names that begin with ``.`` or ``_``.
     """
-    if not storage.exists(spark, folder):
-        return empty_frame(spark, _MANIFEST)
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=glob)
-    return files.select(_MANIFEST.columns)
+    files = pa.array(storage.file_details(spark, f"{folder}/{glob}"), _MANIFEST)
+    return spark.createDataFrame(pa.Table.from_struct_array(files))
 
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:

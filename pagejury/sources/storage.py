@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -13,6 +14,20 @@ SUCCESS_MARKER = "_SUCCESS"
 _SPARK_OUTPUT = re.compile(r"part-|[_.]|\w+=")
 
 
+class TemporaryFolder:
+    """A newly made folder with a random name, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self._system, self._folder = resolve(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._folder)
+        self._system.deleteOnExit(self._folder)
+        self.path = self._system.makeQualified(self._folder).toString()
+
+    def remove_now(self) -> None:
+        self._system.delete(self._folder, True)
+        self._system.cancelDeleteOnExit(self._folder)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = resolve(spark, path)
     return system.exists(target)
@@ -30,22 +45,22 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(target) or ()]
 
 
+def file_details(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """Path, length and modification time in milliseconds of the files that match a glob pattern."""
+    system, target = resolve(spark, pattern)
+    return [
+        (status.getPath().toString(), status.getLen(), status.getModificationTime())
+        for status in system.globStatus(target) or ()
+        if status.isFile()
+    ]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Leave an empty marker file, unless something is there already."""
     system, target = resolve(spark, path)
     system.createNewFile(target)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create the new folder ``name``, which is removed again when the application ends."""
-    system, target = resolve(spark, f"{parent}/{name}")
-    if system.exists(target):
-        raise FileExistsError(target.toString())
-    system.mkdirs(target)
-    system.deleteOnExit(target)
-    return system.makeQualified(target).toString()
-
-
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but earlier Spark output, as a mistyped one would."""
     system, target = resolve(spark, path)

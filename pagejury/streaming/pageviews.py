@@ -24,7 +24,8 @@ def stream_pageviews(
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        add_pageviews(warehouse, batch_id, batch)
+        # Negative load ids cannot be mistaken for those of a backfill.
+        add_pageviews(warehouse, -1 - batch_id, batch)
         rebuild_targets(warehouse, wiki, selection)
 
     return start(warehouse, "pageviews", lines, load, interval)

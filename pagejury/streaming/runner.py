@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pagejury.schemas import TableSpec
+from pagejury.scratch import short_lived_scratch
 from pagejury.sources.warehouse import Warehouse
 
 
@@ -34,9 +35,14 @@ def start(
     With an ``interval`` such as ``"10 minutes"`` the query keeps running. Without one it works
     off what has arrived and ends, which suits a daily schedule.
     """
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch():
+            handle(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle_and_tidy_up)
         .outputMode(output_mode)
         .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
         .trigger(**trigger)

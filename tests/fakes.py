@@ -1,4 +1,4 @@
-"""A made-up model and summary service that note every call in a file."""
+"""A made-up model, summary service and database connection that note every call in a file."""
 
 from __future__ import annotations
 
@@ -40,3 +40,24 @@ def fake_summaries(notes, summaries):
         return summaries[title]
 
     return fetched_summaries(lambda: fetch, concurrency=2)
+
+
+def fake_connection(notes):
+    """Opens connections that note each statement with its values, once it is committed."""
+
+    class Connection(list):
+        def cursor(self):
+            return self
+
+        def executemany(self, statement, records):
+            self.extend(json.dumps([statement, values]) + "\n" for values in records)
+
+        def commit(self):
+            with notes.open("a") as file:
+                file.writelines(self)
+            self.clear()
+
+        def close(self):
+            self.clear()
+
+    return Connection

@@ -133,8 +133,9 @@ def test_the_coming_month_has_no_actual_views(spark):
 
 def test_themes_separate_unrelated_rationales(spark):
     # Made-up rationales about nobody.
-    rationales = [f"The {deed} {n}" for deed in ("ballots were rigged", "funds vanished") for n in "xyz"]
-    records = [verdict(str(n), rationale=text) for n, text in enumerate([*rationales * 5, None, "a"])]
+    deeds, times = ("ballots were rigged", "funds vanished"), ("today", "twice", "lately")
+    rationales = [f"The {deed} {when}" for deed in deeds for when in times] * 5 + [None, "a"]
+    records = [verdict(str(number), rationale=text) for number, text in enumerate(rationales)]
     stored = frame(spark, schemas.VERDICTS, [*records, verdict("clear", False)])
     themes = rows(theme_report(stored, themes=2, terms_per_theme=2), "top_terms", "verdict_count")
     assert_rows(themes, [([], 2), (["ballots", "rigged"], 15), (["funds", "vanished"], 15)])

@@ -49,7 +49,7 @@ def test_ordered_groups_equal_plain_windows(events, keys):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_equals_a_join_and_spreads_the_hot_key(spark, events, how):
     names = frame(spark, "key string, name string", [("hot", "x"), ("a", "y"), ("a", "z")])
-    joined = lookup(events, names, "key", spread_by="step", how=how, rows_per_slice=50)
+    joined = lookup(events, names, ["key"], spread_by="step", how=how, rows_per_slice=50)
     assert rows(joined) == rows(events.join(names, "key", how))
     assert largest_share(joined.withColumn("task", F.spark_partition_id()), "task") < 0.3
 

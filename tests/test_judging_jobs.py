@@ -5,19 +5,20 @@ from __future__ import annotations
 import time
 from datetime import date
 
+import duckdb
 import pytest
 
 from pagejury import schemas
 from pagejury.jobs import judging, replies
 from pagejury.jobs.refresh import full_refresh
-from pagejury.jobs.verdict_store import VerdictStore
+from pagejury.jobs.verdict_store import ServingDatabase, VerdictStore
 from pagejury.operators.enrichment import build_context
 from pagejury.plans.judging import build_model_requests
 from pagejury.plans.steps_sql import BUILD_MESSAGES
 from pagejury.plans.targets_sql import TOP_TARGETS
 from pagejury.sources.commits import BatchLog
 from pagejury.sources.warehouse import Warehouse
-from tests.fakes import fake_judge, fake_summaries, noted_calls
+from tests.fakes import fake_connection, fake_judge, fake_summaries, noted_calls
 from tests.helpers import answer, assert_rows, frame, reply, rows, sql_rows, verdict, write_tables
 
 
@@ -152,6 +153,23 @@ def test_publishing_again_finds_nothing_to_change(spark, warehouse):
     assert rows(serving.read().where("title < 'D'"), "id") == [(f"id of {t}",) for t in "ABC"]
 
 
+def test_a_database_is_sent_only_the_changes_and_keeps_its_ids(spark, warehouse, notes):
+    table = warehouse.table(schemas.VERDICTS)
+    table.replace(frame(spark, schemas.VERDICTS, map(verdict, "AB")))
+    wanted = frame(spark, schemas.VERDICTS, [verdict("A"), verdict("B", None), verdict("O'Dee")])
+    replies.publish(warehouse, wanted, ServingDatabase(table, fake_connection(notes)))
+
+    sent = noted_calls(notes)
+    with duckdb.connect() as sql:
+        sql.execute(f"CREATE TABLE verdicts ({schemas.VERDICTS.ddl}, UNIQUE (title))")
+        sql.execute(f"INSERT INTO verdicts FROM '{table.path}/*.parquet'")
+        for statement, values in sent:
+            sql.execute(statement.replace("%s", "?"), values)
+        after = sql.sql("SELECT title, canceled, id LIKE 'id of %' FROM verdicts").fetchall()
+    assert len(sent) == 2
+    assert_rows(after, [("A", True, True), ("B", None, True), ("O'Dee", True, False)])
+
+
 def test_the_request_queue_numbers_each_dimension_without_gaps(spark, awkward_tables):
     queue = build_model_requests(spark, awkward_tables)
     statement = f"SELECT *, 2048 FROM ({BUILD_MESSAGES}) SEMI JOIN ({TOP_TARGETS}) USING (page_id)"

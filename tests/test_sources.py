@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from pagejury import schemas
 from pagejury.functions.replies import ANSWER_JSON_SCHEMA
-from pagejury.scratch import pin
+from pagejury.scratch import pin, short_lived_scratch
 from pagejury.session import setting
-from pagejury.sources import commits, web
+from pagejury.sources import commits, storage, web
 from pagejury.sources.dump import read_dump_index, read_dump_pages
 from pagejury.sources.exemplars import read_exemplars
 from pagejury.sources.json_lines import export_json, read_json
@@ -156,6 +156,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in pin(spark.range(3)).inputFiles())
 
 
+def test_short_lived_scratch_removes_only_its_own_folders(spark):
+    before = pin(spark.range(3))
+    with short_lived_scratch():
+        within = pin(spark.range(3))
+    after = pin(spark.range(3))
+    left = [storage.exists(spark, table.inputFiles()[0]) for table in (before, within, after)]
+    assert left == [True, False, True]
+
+
 @pytest.fixture
 def respond(monkeypatch):
     """Answer every web request with a made-up body, and record the requests."""
