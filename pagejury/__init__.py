@@ -4,8 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # The few functions that run on executors travel with their tasks, so that the package need not
 # be installed on the cluster.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -75,7 +75,7 @@ STORE = (
 
 
 class Commands:
-    """A decorator that makes a function a command, named after it and described by its docstring."""
+    """A decorator that makes a function a command, with the function's name and docstring."""
 
     def __init__(self) -> None:
         self._handlers: list[tuple[Handler, Sequence[Option]]] = []

@@ -10,7 +10,7 @@ from pagejury.operators import dump, enrichment
 from pagejury.operators.enrichment import SummaryService
 from pagejury.operators.markdown import with_markdown
 from pagejury.operators.news import classify_news
-from pagejury.scratch import cached, pin
+from pagejury.scratch import pin
 from pagejury.sources.dump import read_dump_index
 from pagejury.sources.warehouse import Warehouse
 
@@ -32,11 +32,10 @@ def load_index(warehouse: Warehouse, path: str, drop_colon_titles: bool = False)
 def load_dump(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Replace the table of current pages, and set the invalid records aside."""
     is_invalid = F.isnull("page_id")
-    parsed = dump.parse_pages(records).withColumn("page_xml", F.when(is_invalid, F.col("page_xml")))
-    with cached(parsed):
-        warehouse.table(schemas.REJECTED_RECORDS).replace(parsed.where(is_invalid))
-        pages = dump.current_pages(parsed, *schemas.CURRENT_PAGES.columns[1:])
-        return warehouse.table(schemas.CURRENT_PAGES).replace(pages)
+    xml_if_invalid = F.when(is_invalid, F.col("page_xml"))
+    parsed = pin(dump.parse_pages(records).withColumn("page_xml", xml_if_invalid))
+    warehouse.table(schemas.REJECTED_RECORDS).replace(parsed.where(is_invalid))
+    return warehouse.table(schemas.CURRENT_PAGES).replace(dump.drop_superseded(parsed))
 
 
 def convert_to_markdown(warehouse: Warehouse, pages: DataFrame) -> DataFrame:

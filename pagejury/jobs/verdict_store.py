@@ -57,7 +57,7 @@ class VerdictStore:
 
 @dataclass(frozen=True)
 class ServingDatabase:
-    """A database's verdict table, unique by title: read as ``table``, written through ``connect``."""
+    """A database's verdicts, unique by title: read as ``table``, written through ``connect``."""
 
     table: Table
     connect: Connect

@@ -9,6 +9,8 @@ from pagejury.functions.text import display_title, non_empty
 from pagejury.operators.categories import ARTICLE_NAMESPACE
 from pagejury.operators.parsing import with_parsed
 from pagejury.operators.ranking import latest_per_key
+from pagejury.operators.skew import lookup
+from pagejury.scratch import pin
 
 # Numbers are read as text, so that a bad one makes a null rather than an ill-formed record.
 _PAGE_SCHEMA = (
@@ -50,6 +52,18 @@ def current_pages(parsed: DataFrame, *columns: Column | str) -> DataFrame:
     return latest_per_key(valid, ["page_id"], ["record_no"]).drop("record_no")
 
 
+def drop_superseded(parsed: DataFrame) -> DataFrame:
+    """Each page's last valid record, for ``parsed`` records that are stored and cheap to reread.
+
+    Few pages are recorded twice, so their list can normally be broadcast and no text is shuffled.
+    """
+    valid = parsed.where("page_id IS NOT NULL")
+    pages = valid.groupBy("page_id").agg(F.max("record_no").alias("last"), F.count("*").alias("n"))
+    repeated = pin(pages.where("n > 1").drop("n"))
+    marked = lookup(valid, repeated, ["page_id"], spread_by="record_no", how="left")
+    return marked.where("last IS NULL OR record_no = last").drop("last")
+
+
 def select_pages(records: DataFrame, wanted: DataFrame) -> DataFrame:
     """Parse only the valid records of the ``wanted`` pages.
 

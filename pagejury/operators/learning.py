@@ -16,8 +16,7 @@ from pagejury.functions.hashing import data_split
 from pagejury.functions.text import display_title, words
 from pagejury.scratch import pin
 
-HASHED_FEATURES = 1 << 16
-
+_FEATURES = 1 << 16
 _MAX_ITERATIONS = 30
 _TOLERANCE = 1e-4
 # The weight of the penalty on the coefficients, in training rows: it fades as the data grows.
@@ -63,10 +62,10 @@ def classify(examples: DataFrame, label: str, score: str) -> DataFrame:
     there is nothing to learn, and every score is 0.5.
     """
     kept = [name for name in examples.columns if name != "terms"]
-    hashing = HashingTF(numFeatures=HASHED_FEATURES, binary=True, inputCol="terms", outputCol="seen")
+    hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="terms", outputCol="seen")
     hashed = pin(hashing.transform(examples).drop("terms"))
     vectors = Normalizer(inputCol="seen", outputCol="features").transform(hashed)
-    training = vectors.where("data_split = 'train'").withColumn("label", F.col(label).cast("double"))
+    training = vectors.where("data_split = 'train'").selectExpr("*", f"double({label}) AS label")
     size, positives = training.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, size):
         return hashed.select(*kept, F.lit(0.5).alias(score))

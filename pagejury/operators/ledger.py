@@ -97,7 +97,7 @@ def reconcile_with_verdicts(log: DataFrame, verdicts: DataFrame) -> DataFrame:
     issued = (
         lookup(tokens, supplies, ["token_id"], spread_by="subject")
         .groupBy("subject")
-        .agg(exact_sum(F.col("supply")).alias("total"), F.every(F.isnotnull("supply")).alias("fits"))
+        .agg(exact_sum(F.col("supply")).alias("total"), F.expr("every(supply IS NOT NULL) AS fits"))
     )
     judged = verdicts.selectExpr("title AS subject", "id AS verdict_id", "canceled")
     supply = F.when(F.isnull("fits"), zero()).when(F.col("fits"), F.col("total"))

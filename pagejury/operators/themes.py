@@ -55,7 +55,8 @@ def _cluster(rationales: DataFrame, themes: int, seed: int) -> DataFrame:
     worded = rationales.where("size(terms) > 0")
     if worded.isEmpty():
         return wordless
-    counts = HashingTF(numFeatures=_HASHED_TERMS, inputCol="terms", outputCol="tf").transform(worded)
+    hashing = HashingTF(numFeatures=_HASHED_TERMS, inputCol="terms", outputCol="tf")
+    counts = hashing.transform(worded)
     weights = IDF(inputCol="tf", outputCol="weights").fit(counts).transform(counts)
     vectors = Normalizer(inputCol="weights", outputCol="features").transform(weights)
     clustered = BisectingKMeans(k=themes, seed=seed, maxIter=6).fit(vectors).transform(vectors)

@@ -63,7 +63,7 @@ def add_to_months(stored: DataFrame, late: DataFrame) -> DataFrame:
 
 
 def affected_pages(totals: DataFrame, months: DataFrame) -> DataFrame:
-    """How the result of ``add_to_months`` will change the stored totals, per page that it adds to."""
+    """How the result of ``add_to_months`` will change the total of each page that it adds to."""
     added = (
         months.where("added_views IS NOT NULL")
         .groupBy("page_id")

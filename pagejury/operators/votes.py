@@ -104,10 +104,9 @@ def _flag_probability(weights: Column) -> Column:
 
 
 def _accuracies(patterns: DataFrame, weights: Column) -> DataFrame:
-    """The expected share of each model's votes that are right, with one right and one wrong added."""
-    votes = patterns.select(
-        "item_count", _flag_probability(weights).alias("p"), F.inline(F.arrays_zip("models", "flags"))
-    )
+    """The expected share of right votes per model, after adding one right and one wrong."""
+    weighed = patterns.withColumn("p", _flag_probability(weights))
+    votes = weighed.selectExpr("item_count", "p", "inline(arrays_zip(models, flags))")
     return votes.groupBy(F.col("models").alias("model")).agg(
         F.expr("sum(item_count) AS vote_count"),
         F.expr("(1 + sum(item_count * if(flags, p, 1 - p))) / (2 + sum(item_count)) AS accuracy"),

@@ -48,7 +48,8 @@ def reconcile_dump_with_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page at which every redirect ends, or that it is broken or loops."""
-    return redirects.resolve_redirects(Inputs(spark, data_dir).dump_pages("title", "redirect_title"))
+    pages = Inputs(spark, data_dir).dump_pages("title", "redirect_title")
+    return redirects.resolve_redirects(pages)
 
 
 def article_link_rank(

@@ -133,7 +133,7 @@ def test_reconciliation(spark, any_tables, pages, select):
     problems = {
         "not_in_index": pages.keys() - indexed,
         "index_only": indexed - pages.keys(),
-        "index_title_differs": {p for p, title in entries if p in pages and pages[p].title != title},
+        "index_title_differs": {p for p, name in entries if p in pages and pages[p].title != name},
         "not_in_dump": articles.keys() - pages.keys(),
         "deleted": pages.keys() - known,
         "moved": {p for p in articles.keys() & pages.keys() if articles[p] != pages[p].title},

@@ -117,7 +117,8 @@ def test_the_forecast_never_sees_the_held_out_month(spark, months):
     latest = max(months, default=1)
     forecasts = rows(forecast_views(monthly))
     previous = latest - 1 if latest - 1 in months else 0
-    expected = [(p, date(2024, latest, 1), p * previous, p * latest) for p in range(9) if months[1:]]
+    pages = range(9) if len(months) > 1 else []
+    expected = [(page, date(2024, latest, 1), page * previous, page * latest) for page in pages]
     assert [row[:4] for row in forecasts] == expected
     assert all(0 <= row[4] < math.inf for row in forecasts)
 
@@ -142,6 +143,7 @@ def test_themes_separate_unrelated_rationales(spark):
 
 
 def test_every_flagged_verdict_has_a_theme(spark, any_tables):
-    statement = "SELECT coalesce(dimension, 'unknown'), count(*) FROM verdicts WHERE canceled GROUP BY 1"
+    statement = """
+        SELECT coalesce(dimension, 'unknown'), count(*) FROM verdicts WHERE canceled GROUP BY 1"""
     themes = verdicts.rationale_themes(spark, any_tables)
     assert_rows(themes.groupBy("dimension").sum("verdict_count"), sql_rows(any_tables, statement))

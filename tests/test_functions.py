@@ -50,7 +50,11 @@ def test_a_file_name_gives_its_month(spark):
 
 
 def test_a_dump_key_leaves_out_the_date(spark):
-    keys = {"/a-b/wiki-20240101-pages-index.txt": "wiki-pages-index.txt", "a-b.txt": None, "--": "-"}
+    keys = {
+        "/a-b/wiki-20240101-pages-index.txt": "wiki-pages-index.txt",
+        "a-b.txt": None,
+        "--": "-",
+    }
     assert evaluate(spark, filenames.canonical_key, keys) == keys
 
 

@@ -176,5 +176,5 @@ def test_the_request_queue_numbers_each_dimension_without_gaps(spark, awkward_ta
     expected = sql_rows(awkward_tables, statement)
     assert_rows(queue.drop("queue_position"), expected)
     places = range(1, len(expected) // 3 + 1)
-    numbered = [(dimension, place) for dimension in {row[1] for row in expected} for place in places]
+    numbered = [(name, place) for name in {row[1] for row in expected} for place in places]
     assert_rows(queue.select("dimension", "queue_position"), numbered)

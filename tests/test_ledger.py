@@ -55,7 +55,7 @@ def test_a_token_is_issued_only_while_its_supply_is_zero(spark, warehouse):
     grown = log(spark, *records, request_row(70, "b", 1, "new"))
     assert rows(issue_tokens(warehouse, grown), *columns) == [*decisions, (70, 5000, "rejected")]
     minted = ledger.balances(warehouse.read(schemas.ISSUED_MINTS))
-    assert rows(minted, "account", "token_id", "balance") == [("a", "burned", 6), ("a", "new", 5000)]
+    assert rows(minted.drop("received", "sent")) == [("a", "burned", 6), ("a", "new", 5000)]
     assert (5, "held", "Held", 50) in rows(warehouse.read(schemas.REJECTED_REQUESTS))
 
 

@@ -143,7 +143,8 @@ def test_a_keyed_table_is_the_same_across_snapshots(spark, warehouse, monkeypatc
 def test_a_commit_that_fails_leaves_the_table_as_it_was(spark, warehouse):
     table = warehouse.keyed(schemas.TOTAL_VIEWS, ["page_id"])
     table.commit(frame(spark, schemas.TOTAL_VIEWS, [(1, 1)]))
-    failing = spark.range(8).selectExpr("id AS page_id", "if(id < 7, 2, raise_error('x')) view_count")
+    views = "if(id < 7, 2, raise_error('stop')) AS view_count"
+    failing = spark.range(8).selectExpr("id AS page_id", views)
     with pytest.raises(PySparkException):
         table.commit(failing)
     assert rows(table.read()) == [(1, 1, 0)]
@@ -186,7 +187,8 @@ def test_the_chat_client_sends_schema_and_limits(respond):
     calls = respond({"message": {"content": "{}"}, "logprobs": [{"token": "{", "logprob": -0.5}]})
     messages = [{"role": "user", "content": "a made-up message"}]
     backend = web.OllamaBackend("http://models.example/")
-    assert backend(web.ChatRequest("m", messages, ANSWER_JSON_SCHEMA, 7, 9)) == ("{}", [("{", -0.5)])
+    request = web.ChatRequest("m", messages, ANSWER_JSON_SCHEMA, max_tokens=7, timeout_s=9)
+    assert backend(request) == ("{}", [("{", -0.5)])
     [(call, timeout)] = calls
     sent = json.loads(call.data)
     assert (call.full_url, timeout) == ("http://models.example/api/chat", 9)

@@ -137,7 +137,7 @@ def test_hourly_health_counts_each_reply_once(warehouse, deliver):
 
 
 def test_balances_count_each_transfer_once(warehouse, deliver):
-    first = [ledger_row(5, "a", "b", 30), ledger_row(6, "b", None, 10), ledger_row(7, "a", "b", "x")]
+    first = [ledger_row(5, "a", "b", 30), ledger_row(6, "b", None, 10), ledger_row(7, "a", "b", -1)]
     second = [*first, ledger_row(1, None, "A", 100), request_row(8, "a", 1)]
 
     def start(log):
