@@ -25,6 +25,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pagejury").setLevel(logging.INFO)
-    result = args.run(build_session(dict(args.conf)), args)
+    result = args.handler(build_session(dict(args.conf)), args)
     if result is not None and args.show:
         result.show(args.show, truncate=80)

@@ -91,7 +91,7 @@ class Commands:
         for handler, options in self._handlers:
             name = handler.__name__.replace("_", "-")
             parser = subparsers.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-            parser.set_defaults(run=handler)
+            parser.set_defaults(handler=handler)
             for add in (*options, *COMMON):
                 add(parser)
 

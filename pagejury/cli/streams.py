@@ -28,47 +28,53 @@ def _arrivals(spark: SparkSession, args: Args, spec: schemas.TableSpec) -> DataF
 
 
 @command(*STREAM, DATA, *SELECTION)
-def stream_pageviews(spark: SparkSession, args: Args) -> None:
+def stream_pageviews(spark: SparkSession, args: Args) -> DataFrame:
     """Keep monthly sums, totals and targets current as page-view files arrive."""
     lines = read_pageview_stream(spark, args.folder, args.files_per_batch)
     tables, wiki = warehouse(spark, args), options.inputs(spark, args)
     query = pageviews.stream_pageviews(tables, wiki, lines, options.selection(args), args.interval)
     wait_for([query])
+    return tables.table(schemas.TARGETS).read_or_empty()
 
 
 @command(*STREAM, *JUDGE, *STORE)
-def stream_summaries(spark: SparkSession, args: Args) -> None:
+def stream_summaries(spark: SparkSession, args: Args) -> DataFrame:
     """Judge summaries as they arrive."""
     contexts = build_context(summary_bodies(_arrivals(spark, args, schemas.PAGE_SUMMARIES)))
     judge, store = options.judge(args), options.store(spark, args)
     query = verdicts.stream_verdicts(warehouse(spark, args), contexts, judge, store, args.interval)
     wait_for([query])
+    return store.read()
 
 
 @command(*STREAM, *STORE)
-def stream_replies(spark: SparkSession, args: Args) -> None:
+def stream_replies(spark: SparkSession, args: Args) -> DataFrame:
     """Upsert raw model replies as they arrive."""
     replies, store = _arrivals(spark, args, schemas.MODEL_REPLIES), options.store(spark, args)
     wait_for([verdicts.stream_replies(warehouse(spark, args), replies, store, args.interval)])
+    return store.read()
 
 
 @command(*STREAM)
-def stream_reply_health(spark: SparkSession, args: Args) -> None:
+def stream_reply_health(spark: SparkSession, args: Args) -> DataFrame:
     """Count replies, failures and flags per model and hour as replies arrive."""
     replies = _arrivals(spark, args, schemas.MODEL_REPLIES)
     wait_for([verdicts.stream_reply_health(warehouse(spark, args), replies, args.interval)])
+    return verdicts.reply_health_table(warehouse(spark, args)).read()
 
 
 @command(*STREAM)
-def stream_balances(spark: SparkSession, args: Args) -> None:
+def stream_balances(spark: SparkSession, args: Args) -> DataFrame:
     """Keep balances and supplies current as ledger rows arrive."""
     log = _arrivals(spark, args, schemas.LEDGER_LOG)
     wait_for(ledger.stream_balances(warehouse(spark, args), log, args.interval))
+    return ledger.balance_table(warehouse(spark, args)).read()
 
 
 @command(*STREAM, DATA)
-def stream_issue_requests(spark: SparkSession, args: Args) -> None:
+def stream_issue_requests(spark: SparkSession, args: Args) -> DataFrame:
     """Decide issue requests as they arrive, against the supplies of the exported ledger."""
     opening = opening_supplies(options.inputs(spark, args).read(schemas.LEDGER_LOG))
     log = _arrivals(spark, args, schemas.LEDGER_LOG)
     wait_for([ledger.stream_issue_requests(warehouse(spark, args), log, opening, args.interval)])
+    return warehouse(spark, args).log(schemas.ISSUE_DECISIONS).read()

@@ -10,6 +10,12 @@ NO_TITLE = "Unknown"
 NO_VALUE = "N/A"
 NO_DIMENSION = "unknown"
 
+# The wording of the judging log.
+LOG_ENTRY = "%s: %s (confidence: %s)\nRationale: %s%s\n\n"
+LOG_REMEDY = "\nPenance: "
+LOG_FLAGGED = "Canceled"
+LOG_UNFLAGGED = "Not Canceled"
+
 
 def verdict_status() -> Column:
     """The display tier: ``flagged``, else ``warning`` if a remedy is suggested, else ``clear``."""
@@ -24,11 +30,11 @@ def dimension_label() -> Column:
 def render_verdict() -> Column:
     """The verdict's block in the judging log. Only a flagged verdict shows its remedy."""
     confidence = F.col("confidence")
-    remedy = F.when(F.col("canceled"), F.concat(F.lit("\nPenance: "), "penance"))
+    remedy = F.when(F.col("canceled"), F.concat(F.lit(LOG_REMEDY), "penance"))
     return F.format_string(
-        "%s: %s (confidence: %s)\nRationale: %s%s\n\n",
+        LOG_ENTRY,
         "title",
-        F.when(F.col("canceled"), "Canceled").otherwise("Not Canceled"),
+        F.when(F.col("canceled"), LOG_FLAGGED).otherwise(LOG_UNFLAGGED),
         F.when(confidence.isNull(), NO_VALUE).otherwise(F.format_string("%.2f", confidence)),
         F.coalesce("rationale", F.lit(NO_VALUE)),
         F.coalesce(remedy, F.lit("")),

@@ -30,7 +30,10 @@ def recorded_summaries(answers: DataFrame) -> SummaryService:
 def fetched_summaries(
     fetcher_factory: Callable[[], Fetcher], concurrency: int = 4
 ) -> SummaryService:
-    """A service that asks a fetcher for each title, in ``concurrency`` tasks at a time."""
+    """A service that asks a fetcher for each title, in ``concurrency`` tasks at a time.
+
+    All answers are stored before any is used, so a table that they replace stays whole meanwhile.
+    """
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fetch = fetcher_factory()
@@ -49,7 +52,7 @@ def fetched_summaries(
 
     def service(titles: DataFrame) -> DataFrame:
         spread = titles.repartition(concurrency, "page_title")
-        return spread.mapInArrow(fetch_all, PAGE_SUMMARIES.ddl)
+        return pin(spread.mapInArrow(fetch_all, PAGE_SUMMARIES.ddl))
 
     return service
 

@@ -62,9 +62,9 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but earlier Spark output, as a mistyped one would."""
+    """Refuse a path that is neither new nor earlier Spark output, as a mistyped one would be."""
     system, target = resolve(spark, path)
-    if not system.exists(target):
+    if not system.exists(target) or exists(spark, f"{path}/{SUCCESS_MARKER}"):
         return
     for status in system.listStatus(target):
         name = status.getPath().getName()

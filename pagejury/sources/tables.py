@@ -18,7 +18,7 @@ JDBC_BATCH_ROWS = 5000
 
 def empty_frame(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """No rows, with the table's columns and types."""
-    return spark.read.schema(spec.ddl).parquet().limit(0)
+    return spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{spec.ddl}>>))").limit(0)
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:

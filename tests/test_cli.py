@@ -24,29 +24,57 @@ def data(spark, tmp_path):
     )
 
 
-def test_from_files_to_a_searchable_store(warehouse, data, tmp_path, monkeypatch, capsys):
+@pytest.fixture
+def run(warehouse, capsys):
+    """Run a command on the warehouse and return what it shows."""
+
+    def run_line(line):
+        main([*line.split(), "--warehouse", warehouse.location])
+        return capsys.readouterr().out
+
+    return run_line
+
+
+@pytest.fixture
+def files(tmp_path):
     (tmp_path / "views").write_text("en A 1 app 5 A5\nen B 2 app 3 A3\n")
     (tmp_path / "dump.xml").write_text(f"<mediawiki>{page_xml(2, 'Bo', 'dumped')}</mediawiki>")
-    (tmp_path / "prompts.yaml").write_text('tact: {system: s, task: "t\\n"}\nother: {}\n')
+    (tmp_path / "index.txt").write_text("10:2:Bo\n")
+    return tmp_path
+
+
+@pytest.fixture
+def model(tmp_path, monkeypatch):
+    """The options for a made-up model."""
+    prompts = tmp_path / "prompts.yaml"
+    prompts.write_text('tact: {system: s, task: "t\\n"}\nother: {}\n')
     backend = fake_judge(tmp_path / "calls").model.backend_factory()
     monkeypatch.setattr(options, "OllamaBackend", lambda url: backend)
+    return f"--model m --model-url unused --prompts {prompts} --dimension tact --pause 0"
 
-    def run(line):
-        main([*line.split(), "--warehouse", warehouse.location])
 
-    run(f"load-pageviews --file 202401={tmp_path}/views --data {data}")
-    run(f"extract-texts {tmp_path}/dump.xml")
-    run(f"enrich --dump {tmp_path}/dump.xml --data {data}")
-    model = f"--model m --model-url unused --prompts {tmp_path}/prompts.yaml --dimension tact"
-    run(f"judge {model} --pause 0 --data {data} --initial {data}")
-    assert rows(warehouse.read(schemas.TARGET_TEXTS)) == [(2, "dumped")]
+def test_from_files_to_a_searchable_store(warehouse, run, files, data, model):
+    run(f"load-pageviews --file 202401={files}/views --data {data}")
+    assert "dumped" in run(f"extract-texts {files}/dump.xml")
+    run(f"enrich --dump {files}/dump.xml --data {data}")
+    run(f"judge {model} --data {data} --initial {data}")
     judged = VerdictStore(warehouse).read().where("dimension = 'tact'")
     assert rows(judged, "title", "rationale") == [("Ada Lin", "bad"), ("Bo", "dumped")]
-
-    capsys.readouterr()
-    run("search a")
-    shown = capsys.readouterr().out
+    shown = run("search a")
     assert "Ada Lin" in shown and "acb" in shown and "dumped" not in shown
+    assert "Ada Lin" in run("pick --dimension tact")
+
+
+def test_a_refresh_reports_before_and_after(run, files, data, model):
+    shown = run(f"refresh --file 202401={files}/views --run monday --data {data} {model}")
+    assert "before" in shown and "after" in shown
+
+
+def test_the_dump_and_its_index_are_loaded(warehouse, run, files):
+    run(f"load-index {files}/index.txt")
+    run(f"load-dump {files}/dump.xml --markdown")
+    assert rows(warehouse.read(schemas.DUMP_INDEX)) == [(10, 2, "Bo")]
+    assert rows(warehouse.read(schemas.PAGE_TEXTS)) == [(2, "dumped", "dumped")]
 
 
 def test_a_named_query_takes_typed_parameters(spark, data, tmp_path):

@@ -6,7 +6,9 @@ import bz2
 import io
 import json
 import random
+import re
 from datetime import date
+from itertools import pairwise
 from urllib.parse import parse_qs, urlparse
 
 import pytest
@@ -79,6 +81,21 @@ def test_one_dump_of_many_streams_is_read_whole_by_many_tasks(spark, tmp_path, s
     assert len({task for _, _, task in found}) > 5
 
 
+@pytest.mark.parametrize("name", ["dump.xml.bz2", "dump.xml"])
+@pytest.mark.parametrize("separator", ["", "\n"])
+def test_a_split_may_fall_anywhere_in_a_closing_tag(spark, tmp_path, name, separator):
+    records = [page_xml(number, "T" * (number % 5), "text") for number in range(36)]
+    text = separator.join(records).encode()
+    ends = [match.start() for match in re.finditer(b"</page>", text)]
+    cuts = [0, *(end + place - 2 for place, end in enumerate(ends[1::3])), len(text)]
+    streams = [bz2.compress(text[start:end]) for start, end in pairwise(cuts)]
+    (tmp_path / name).write_bytes(b"".join(streams) if name.endswith("bz2") else text)
+
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "53"):
+        found = sorted(rows(read_dump_pages(spark, str(tmp_path / name))))
+    assert [xml for _, xml in found] == records
+
+
 def test_an_export_replaces_the_earlier_one_and_keeps_nulls(spark, tmp_path):
     spec, folder = schemas.TableSpec("rows", "text string, value double"), str(tmp_path / "out")
     records = [('"a"\\\r\n\u2028🎻 ', 0.1), ("", None), (None, 1e-300)]
