@@ -29,7 +29,7 @@ from pagejury.sources.pageviews import combine_months, read_pageviews
 command = options.Commands()
 
 DUMP_FILE = option("dump", help="the XML dump, plain or bzip2")
-PAGEVIEW_FILES = (
+PAGEVIEW_FILES = options.group(
     option("paths", nargs="*", help="page-view files, or folders of them"),
     options.pairs("--file", "YYYYMM=PATH", "instead: a file of any name, with its month"),
 )
@@ -59,7 +59,7 @@ def stage(spark: SparkSession, args: Args) -> DataFrame:
 
 
 @command(
-    *PAGEVIEW_FILES, option("--project", help="count only this wiki"), WAREHOUSE, DATA, *SELECTION
+    PAGEVIEW_FILES, option("--project", help="count only this wiki"), WAREHOUSE, DATA, SELECTION
 )
 def load_pageviews(spark: SparkSession, args: Args) -> DataFrame:
     """Replace the months of the given files, then rebuild totals and targets."""
@@ -70,7 +70,7 @@ def load_pageviews(spark: SparkSession, args: Args) -> DataFrame:
 
 
 @command(
-    *PAGEVIEW_FILES,
+    PAGEVIEW_FILES,
     option("--load-id", type=int, required=True, help="such as today's date; an id counts once"),
     WAREHOUSE,
 )
@@ -83,7 +83,7 @@ def backfill(spark: SparkSession, args: Args) -> DataFrame:
     option("--table", default=schemas.TARGETS.name, help="the table to replace"),
     WAREHOUSE,
     DATA,
-    *SELECTION,
+    SELECTION,
 )
 def select_targets(spark: SparkSession, args: Args) -> DataFrame:
     """Rebuild a target table from the stored totals."""
@@ -121,7 +121,7 @@ def load_exemplars(spark: SparkSession, args: Args) -> DataFrame:
     return table.replace(read_exemplars(spark, args.labels))
 
 
-@command(option("--dump", help="an XML dump to fall back on"), WAREHOUSE, DATA, *SUMMARIES)
+@command(option("--dump", help="an XML dump to fall back on"), WAREHOUSE, DATA, SUMMARIES)
 def enrich(spark: SparkSession, args: Args) -> DataFrame:
     """Fetch and store a text for every stored target."""
     records = read_dump_pages(spark, args.dump) if args.dump else None
@@ -129,7 +129,7 @@ def enrich(spark: SparkSession, args: Args) -> DataFrame:
     return texts.enrich_targets(warehouse(spark, args), inputs(spark, args), service, records)
 
 
-@command(WAREHOUSE, DATA, *JUDGE, *STORE)
+@command(WAREHOUSE, DATA, JUDGE, STORE)
 def judge(spark: SparkSession, args: Args) -> DataFrame:
     """Judge the stored targets with a model and upsert the verdicts."""
     store = options.store(spark, args)
@@ -137,7 +137,7 @@ def judge(spark: SparkSession, args: Args) -> DataFrame:
     return store.read_with_changes().groupBy("change_kind").count()
 
 
-@command(WAREHOUSE, DATA, *JUDGE)
+@command(WAREHOUSE, DATA, JUDGE)
 def try_out(spark: SparkSession, args: Args) -> DataFrame:
     """Judge the stored targets together with their stored news, leaving the verdicts alone."""
     tables = warehouse(spark, args)
@@ -147,14 +147,14 @@ def try_out(spark: SparkSession, args: Args) -> DataFrame:
 
 
 @command(
-    *PAGEVIEW_FILES,
+    PAGEVIEW_FILES,
     option("--run", required=True, help="such as today's date; the same name resumes"),
     WAREHOUSE,
     DATA,
-    *SELECTION,
-    *SUMMARIES,
-    *JUDGE,
-    *STORE,
+    SELECTION,
+    SUMMARIES,
+    JUDGE,
+    STORE,
 )
 def refresh(spark: SparkSession, args: Args) -> DataFrame:
     """Run everything from page-view files to verdicts."""

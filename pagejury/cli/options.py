@@ -31,6 +31,10 @@ def option(*names: str, **settings: Any) -> Option:
     return lambda parser: parser.add_argument(*names, **settings)
 
 
+def group(*members: Option) -> Option:
+    return lambda parser: [add(parser) for add in members]
+
+
 def pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -43,22 +47,25 @@ def pairs(name: str, metavar: str, description: str) -> Option:
     return option(name, type=pair, action="append", default=[], metavar=metavar, help=description)
 
 
-COMMON = (
+COMMON = group(
     pairs("--conf", "KEY=VALUE", "a Spark setting"),
     option("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print"),
 )
 WAREHOUSE = option("--warehouse", required=True, help="where the jobs keep their tables")
-DATA = option("--data", required=True, help="the raw tables: a folder, catalog:<db> or a JDBC URL")
-SELECTION = (
+DATA = group(
+    option("--data", required=True, help="the raw tables: a folder, catalog:<db> or a JDBC URL"),
+    pairs("--jdbc", "TABLE.OPTION=VALUE", "a JDBC option, such as the column to read in parts by"),
+)
+SELECTION = group(
     option("--category", default=Selection.category, help="the category of the targets"),
     option("--top-n", type=int, default=Selection.top_n, help="how many targets to keep"),
     option("--entity-type", type=int, default=Selection.entity_type, help="the targets' tag"),
 )
-SUMMARIES = (
+SUMMARIES = group(
     option("--summary-api", metavar="URL", help="a wiki's api.php (default: recorded summaries)"),
     option("--user-agent", default="pagejury", help="how to introduce oneself to that wiki"),
 )
-JUDGE = (
+JUDGE = group(
     option("--model", required=True, help="the model's name"),
     option("--model-url", required=True, help="an Ollama server that the executors can reach"),
     option("--prompts", required=True, type=Path, help="YAML: system and task per dimension"),
@@ -68,7 +75,7 @@ JUDGE = (
     option("--calls-per-commit", type=int, default=Judge.calls_per_commit, help="calls per save"),
     option("--retry-failed", action="store_true", help="ask again where a stored reply is invalid"),
 )
-STORE = (
+STORE = group(
     option("--initial", metavar="LOCATION", help="holds a table 'verdicts' to start a new store"),
     option("--by-dimension", action="store_true", help="keep a verdict per title and dimension"),
 )
@@ -92,8 +99,7 @@ class Commands:
             name = handler.__name__.replace("_", "-")
             parser = subparsers.add_parser(name, help=handler.__doc__, description=handler.__doc__)
             parser.set_defaults(handler=handler)
-            for add in (*options, *COMMON):
-                add(parser)
+            group(*options, COMMON)(parser)
 
 
 def warehouse(spark: SparkSession, args: Args) -> Warehouse:
@@ -101,7 +107,11 @@ def warehouse(spark: SparkSession, args: Args) -> Warehouse:
 
 
 def inputs(spark: SparkSession, args: Args) -> Inputs:
-    return Inputs(spark, args.data)
+    jdbc_options: dict[str, dict[str, str]] = {}
+    for name, value in args.jdbc:
+        table, _, key = name.partition(".")
+        jdbc_options.setdefault(table, {})[key] = value
+    return Inputs(spark, args.data, jdbc_options)
 
 
 def selection(args: Args) -> Selection:

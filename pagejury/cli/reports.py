@@ -7,13 +7,16 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagejury import schemas
 from pagejury.cli import options
 from pagejury.cli.options import DATA, STORE, WAREHOUSE, Args, option, store
 from pagejury.functions.hashing import DEFAULT_SEED
-from pagejury.operators import verdicts
+from pagejury.operators import ledger, verdicts
 from pagejury.operators.search import search_titles
 from pagejury.plans import named_queries
+from pagejury.scratch import pin
 from pagejury.sources.json_lines import export_json
+from pagejury.sources.warehouse import Warehouse
 
 command = options.Commands()
 
@@ -25,7 +28,7 @@ DIMENSION = option("--dimension", help="only this dimension")
     option("--literal", action="store_true", help="take the term as it is"),
     DIMENSION,
     WAREHOUSE,
-    *STORE,
+    STORE,
 )
 def search(spark: SparkSession, args: Args) -> DataFrame:
     """Find stored verdicts by the start of their title."""
@@ -33,29 +36,42 @@ def search(spark: SparkSession, args: Args) -> DataFrame:
     return verdicts.public_columns(found)
 
 
-@command(option("--seed", type=int, default=DEFAULT_SEED), DIMENSION, WAREHOUSE, *STORE)
+@command(option("--seed", type=int, default=DEFAULT_SEED), DIMENSION, WAREHOUSE, STORE)
 def pick(spark: SparkSession, args: Args) -> DataFrame:
     """Draw one flagged verdict per dimension."""
     return verdicts.pick_flagged(store(spark, args).read(), args.seed, args.dimension)
 
 
-@command(WAREHOUSE, *STORE)
+@command(WAREHOUSE, STORE)
 def statistics(spark: SparkSession, args: Args) -> DataFrame:
     """Count the stored verdicts."""
     return verdicts.statistics(store(spark, args).read())
 
 
-@command(option("folder", help="the folder to write"), WAREHOUSE, *STORE)
+@command(option("folder", help="the folder to write"), WAREHOUSE, STORE)
 def export(spark: SparkSession, args: Args) -> None:
     """Export the public fields of the stored verdicts as JSON lines."""
     export_json(verdicts.public_columns(store(spark, args).read()), args.folder)
 
 
+@command(option("location", help="a folder, catalog:<db> or a JDBC URL"), WAREHOUSE, STORE)
+def copy_verdicts(spark: SparkSession, args: Args) -> DataFrame:
+    """Replace the plain table 'verdicts' by the store, for named queries and other readers."""
+    table = Warehouse(spark, args.location).table(schemas.VERDICTS)
+    return table.replace(pin(store(spark, args).read()))
+
+
+@command(option("token", help="the token's id"), option("--account", help="an address"), DATA)
+def holding(spark: SparkSession, args: Args) -> DataFrame:
+    """Show a token's supply and an account's balance in it."""
+    return ledger.holding(options.inputs(spark, args).movements(), args.token, args.account)
+
+
 @command(
     option("name", choices=list(named_queries()), metavar="name", help="one of: %(choices)s"),
     options.pairs("--set", "PARAMETER=VALUE", "a parameter of the query, such as out_dir"),
     option("--output", help="a new folder for the whole result, as Parquet"),
-    DATA,
+    option("--data", required=True, help="the raw tables: a folder or catalog:<db>"),
 )
 def query(spark: SparkSession, args: Args) -> DataFrame:
     """Run a named query over the raw tables."""

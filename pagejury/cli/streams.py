@@ -15,7 +15,7 @@ from pagejury.streaming.runner import read_stream, wait_for
 
 command = options.Commands()
 
-STREAM = (
+STREAM = options.group(
     option("folder", help="the folder in which files arrive"),
     option("--files-per-batch", type=int, help="the most files to take in at once"),
     option("--interval", help="keep running, such as every '10 minutes' (default: catch up, end)"),
@@ -27,7 +27,7 @@ def _arrivals(spark: SparkSession, args: Args, spec: schemas.TableSpec) -> DataF
     return read_stream(spark, args.folder, spec, args.files_per_batch)
 
 
-@command(*STREAM, DATA, *SELECTION)
+@command(STREAM, DATA, SELECTION)
 def stream_pageviews(spark: SparkSession, args: Args) -> DataFrame:
     """Keep monthly sums, totals and targets current as page-view files arrive."""
     lines = read_pageview_stream(spark, args.folder, args.files_per_batch)
@@ -37,7 +37,7 @@ def stream_pageviews(spark: SparkSession, args: Args) -> DataFrame:
     return tables.table(schemas.TARGETS).read_or_empty()
 
 
-@command(*STREAM, *JUDGE, *STORE)
+@command(STREAM, JUDGE, STORE)
 def stream_summaries(spark: SparkSession, args: Args) -> DataFrame:
     """Judge summaries as they arrive."""
     contexts = build_context(summary_bodies(_arrivals(spark, args, schemas.PAGE_SUMMARIES)))
@@ -47,7 +47,7 @@ def stream_summaries(spark: SparkSession, args: Args) -> DataFrame:
     return store.read()
 
 
-@command(*STREAM, *STORE)
+@command(STREAM, STORE)
 def stream_replies(spark: SparkSession, args: Args) -> DataFrame:
     """Upsert raw model replies as they arrive."""
     replies, store = _arrivals(spark, args, schemas.MODEL_REPLIES), options.store(spark, args)
@@ -55,7 +55,7 @@ def stream_replies(spark: SparkSession, args: Args) -> DataFrame:
     return store.read()
 
 
-@command(*STREAM)
+@command(STREAM)
 def stream_reply_health(spark: SparkSession, args: Args) -> DataFrame:
     """Count replies, failures and flags per model and hour as replies arrive."""
     replies = _arrivals(spark, args, schemas.MODEL_REPLIES)
@@ -63,7 +63,7 @@ def stream_reply_health(spark: SparkSession, args: Args) -> DataFrame:
     return verdicts.reply_health_table(warehouse(spark, args)).read()
 
 
-@command(*STREAM)
+@command(STREAM)
 def stream_balances(spark: SparkSession, args: Args) -> DataFrame:
     """Keep balances and supplies current as ledger rows arrive."""
     log = _arrivals(spark, args, schemas.LEDGER_LOG)
@@ -71,7 +71,7 @@ def stream_balances(spark: SparkSession, args: Args) -> DataFrame:
     return ledger.balance_table(warehouse(spark, args)).read()
 
 
-@command(*STREAM, DATA)
+@command(STREAM, DATA)
 def stream_issue_requests(spark: SparkSession, args: Args) -> DataFrame:
     """Decide issue requests as they arrive, against the supplies of the exported ledger."""
     opening = opening_supplies(options.inputs(spark, args).read(schemas.LEDGER_LOG))

@@ -59,40 +59,28 @@ def refresh_targets(
     return rebuild_targets(warehouse, wiki, selection)
 
 
-def add_pageviews(warehouse: Warehouse, load_id: int, lines: DataFrame) -> None:
-    """Add dated lines to the stored months and totals, once per ``load_id``."""
-    _prepare_load(warehouse, load_id, lines)
-    _apply_loads(warehouse)
-
-
 def backfill(warehouse: Warehouse, load_id: int, lines: DataFrame) -> DataFrame:
-    """``add_pageviews``, with a stored report of how it changes each page's total."""
-    months = _prepare_load(warehouse, load_id, lines)
-    totals = warehouse.table(schemas.TOTAL_VIEWS).read_or_empty()
-    changes = views.affected_pages(totals, months)
-    report = warehouse.log(schemas.BACKFILL_REPORTS).write(load_id, changes)
-    _apply_loads(warehouse)
-    return report.drop("batch")
-
+    """Add dated lines to the stored months and totals, once per ``load_id``.
 
-def _prepare_load(warehouse: Warehouse, load_id: int, lines: DataFrame) -> DataFrame:
-    """Log the new content of the touched months.
-
-    Adding to a table cannot safely be repeated after a stop, but copying these months over it can.
+    Adding to a table cannot safely be repeated after a stop, but copying over it can. So the new
+    content of the touched months is logged first, together with the report that is returned: how
+    each page's total changes.
     """
-    _apply_loads(warehouse, except_id=load_id)
-    late = views.monthly_views(views.clean_pageviews(lines))
-    loads = warehouse.log(schemas.VIEW_LOADS)
+    loads, reports = warehouse.log(schemas.VIEW_LOADS), warehouse.log(schemas.BACKFILL_REPORTS)
+
+    def finish_logged_loads() -> None:
+        for unfinished in sorted(set(loads.ids()) - set(loads.ids(_APPLIED_MARKER))):
+            months = loads.read([unfinished])
+            totals = warehouse.table(schemas.TOTAL_VIEWS).read_or_empty()
+            reports.write(unfinished, views.affected_pages(totals, months))
+            warehouse.table(schemas.MONTHLY_VIEWS).replace_partitions(months)
+            rebuild_totals(warehouse)
+            storage.touch(warehouse.spark, f"{loads.folder(unfinished)}/{_APPLIED_MARKER}")
+
+    finish_logged_loads()
     if load_id not in loads.ids():
         stored = warehouse.table(schemas.MONTHLY_VIEWS).read_or_empty()
+        late = views.monthly_views(views.clean_pageviews(lines))
         loads.write(load_id, views.add_to_months(stored, late))
-    return loads.read([load_id])
-
-
-def _apply_loads(warehouse: Warehouse, except_id: int | None = None) -> None:
-    """Bring the tables up to date with every logged load that was not seen through."""
-    loads = warehouse.log(schemas.VIEW_LOADS)
-    for load_id in sorted(set(loads.ids()) - {except_id, *loads.ids(_APPLIED_MARKER)}):
-        warehouse.table(schemas.MONTHLY_VIEWS).replace_partitions(loads.read([load_id]))
-        rebuild_totals(warehouse)
-        storage.touch(warehouse.spark, f"{loads.folder(load_id)}/{_APPLIED_MARKER}")
+        finish_logged_loads()
+    return reports.read([load_id]).drop("batch")

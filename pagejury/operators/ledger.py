@@ -90,6 +90,15 @@ def total_supply(movements: DataFrame) -> DataFrame:
     )
 
 
+def holding(movements: DataFrame, token_id: str, account: str | None = None) -> DataFrame:
+    """One row: a token's ``supply`` and, if asked, an account's ``balance``; 0 if never seen."""
+    change = F.col("change")
+    sums = [exact_sum(F.when(F.isnotnull("account"), change)).alias("supply")]
+    if account is not None:
+        sums.append(exact_sum(F.when(F.col("account") == account.lower(), change)).alias("balance"))
+    return legs(movements.where(F.col("token_id") == token_id.lower())).agg(*sums)
+
+
 def reconcile_with_verdicts(log: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Flagged subjects without a supply, and supplies on subjects that are not flagged."""
     tokens = log.select("subject", single_token().alias("token_id")).dropna().distinct()

@@ -47,15 +47,19 @@ def view_sum() -> Column:
     return F.zeroifnull(F.sum("view_count")).alias("view_count")
 
 
+def in_months_of(views: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows in the months that occur in ``others``, as a filter that skips the other months."""
+    return views.where(F.col("ds").isin(others.agg(F.collect_set("ds")).first()[0]))
+
+
 def add_to_months(stored: DataFrame, late: DataFrame) -> DataFrame:
     """The new content of the months that ``late`` touches, both being monthly views.
 
     ``added_views`` is a row's share from ``late``, and null where it had none.
     """
     late = pin(late)
-    months = late.agg(F.collect_set("ds")).first()[0]
     return (
-        stored.where(F.col("ds").isin(months))
+        in_months_of(stored, late)
         .unionByName(late.withColumn("added_views", F.col("view_count")), allowMissingColumns=True)
         .groupBy("ds", "page_id")
         .agg(view_sum(), F.sum("added_views").alias("added_views"))

@@ -91,6 +91,7 @@ STAGING_PLAN = TableSpec(
 MONTHLY_VIEWS = TableSpec("monthly_views", "ds date, page_id bigint, view_count bigint", ("ds",))
 TOTAL_VIEWS = TableSpec("total_views", "page_id bigint, view_count bigint")
 PROJECT_VIEWS = TableSpec("project_views", f"{TOTAL_VIEWS.ddl}, month_count int")
+STREAMED_VIEWS = TableSpec("streamed_views", MONTHLY_VIEWS.ddl)
 VIEW_LOADS = TableSpec("view_loads", f"{MONTHLY_VIEWS.ddl}, added_views bigint")
 BACKFILL_REPORTS = TableSpec(
     "backfill_reports",

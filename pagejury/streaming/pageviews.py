@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pagejury.jobs.pageviews import add_pageviews, rebuild_targets
+from pagejury import schemas
+from pagejury.jobs.pageviews import refresh_targets
 from pagejury.operators.targets import Selection
+from pagejury.operators.views import clean_pageviews, in_months_of, monthly_views
 from pagejury.sources.warehouse import Warehouse
 from pagejury.streaming.runner import start
 
@@ -18,14 +20,15 @@ def stream_pageviews(
     selection: Selection = Selection(),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Add each batch of dated lines to the months that it touches and rank the targets anew.
+    """Reload the months that each batch of dated lines touches, and rank the targets anew.
 
-    No file is too late, and a second file for a month adds to it.
+    A month is the sum of all that the stream has seen of it. So no file is too late, a second file
+    adds to its month, and a file that a batch job has loaded before does not count twice.
     """
+    sums = warehouse.log(schemas.STREAMED_VIEWS)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        # Negative load ids cannot be mistaken for those of a backfill.
-        add_pageviews(warehouse, -1 - batch_id, batch)
-        rebuild_targets(warehouse, wiki, selection)
+        arrived = sums.write(batch_id, monthly_views(clean_pageviews(batch)))
+        refresh_targets(warehouse, wiki, in_months_of(sums.read(), arrived), selection)
 
     return start(warehouse, "pageviews", lines, load, interval)

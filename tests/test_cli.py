@@ -63,6 +63,7 @@ def test_from_files_to_a_searchable_store(warehouse, run, files, data, model):
     shown = run("search a")
     assert "Ada Lin" in shown and "acb" in shown and "dumped" not in shown
     assert "Ada Lin" in run("pick --dimension tact")
+    assert "Ada Lin" in run(f"copy-verdicts {files}/served")
 
 
 def test_a_refresh_reports_before_and_after(run, files, data, model):
@@ -85,5 +86,10 @@ def test_a_named_query_takes_typed_parameters(spark, data, tmp_path):
         main([*line.split(), "--set", "colour=red"])
 
 
+def test_jdbc_options_go_to_their_table(spark):
+    args = build_parser().parse_args("holding t --data jdbc:x --jdbc ledger_log.a.b=1=2".split())
+    assert options.inputs(spark, args).table(schemas.LEDGER_LOG).connection["a.b"] == "1=2"
+
+
 def test_help_lists_the_commands():
     assert "stream-balances" in build_parser().format_help()

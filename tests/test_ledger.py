@@ -59,6 +59,14 @@ def test_a_token_is_issued_only_while_its_supply_is_zero(spark, warehouse):
     assert (5, "held", "Held", 50) in rows(warehouse.read(schemas.REJECTED_REQUESTS))
 
 
+def test_a_holding_that_was_never_seen_is_zero(spark):
+    records = [ledger_row(1, None, "a", 100), ledger_row(2, "a", None, 50)]
+    movements = ledger.flatten_transfers(log(spark, *records, ledger_row(3, "a", "b", 20)))
+    assert rows(ledger.holding(movements, "T", "A")) == [(50, 30)]
+    assert rows(ledger.holding(movements, "t", "nobody")) == [(50, 0)]
+    assert rows(ledger.holding(movements, "nothing")) == [(0,)]
+
+
 def test_only_a_sum_that_does_not_fit_is_null(spark):
     mints = [ledger_row(seq, None, "a", LARGEST) for seq in (1, 2)]
     records = log(spark, *mints, ledger_row(3, "a", None, LARGEST, day=2), request_row(4, "a", 1))

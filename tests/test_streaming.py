@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pagejury import schemas
+from pagejury.jobs.pageviews import load_months
 from pagejury.jobs.verdict_store import VerdictStore
 from pagejury.operators.enrichment import build_context, summary_bodies
 from pagejury.session import setting
-from pagejury.sources.pageviews import read_pageview_stream
+from pagejury.sources.pageviews import read_pageview_stream, read_pageviews
 from pagejury.sources.warehouse import Warehouse
 from pagejury.streaming import ledger, pageviews, runner, verdicts
 from tests.fakes import fake_judge, noted_calls
@@ -73,7 +74,7 @@ def deliver(spark, inbox, with_a_crash):
     return run
 
 
-def test_late_and_second_page_view_files(spark, warehouse, inbox, tmp_path, with_a_crash):
+def test_each_page_view_file_counts_once(spark, warehouse, inbox, tmp_path, with_a_crash):
     wiki = write_tables(
         tmp_path / "wiki",
         wiki_page=[(1, 0, "A"), (2, 0, "B")],
@@ -86,6 +87,7 @@ def test_late_and_second_page_view_files(spark, warehouse, inbox, tmp_path, with
         return [pageviews.stream_pageviews(warehouse, Warehouse(spark, wiki), lines)]
 
     (inbox / "pageviews-202402-user.csv").write_text("en A 1 app 5 A5\n")
+    load_months(warehouse, read_pageviews(spark, str(inbox)))
     with_a_crash(pageviews, start)
     (inbox / "pageviews-202401-user.csv").write_text("en B 2 app 3 A3\n")
     (inbox / "pageviews-20240229-user.csv").write_text("en A 1 app 2 A2\n")
