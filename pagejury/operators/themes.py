@@ -1,38 +1,37 @@
-"""What subjects are flagged for: clusters of the flagged verdicts' rationales."""
+"""What subjects are flagged for: themes in the rationales of flagged verdicts."""
 
 from __future__ import annotations
 
+import json
 from string import ascii_lowercase
 
-from pyspark.ml.clustering import BisectingKMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagejury.functions.hashing import DEFAULT_SEED
 from pagejury.functions.text import words
 from pagejury.functions.verdicts import dimension_label
 from pagejury.operators.ranking import top_per_group
 from pagejury.operators.verdicts import flagged
 from pagejury.scratch import pin
 
-_HASHED_TERMS = 1 << 14
+VOCABULARY_SIZE = 1000
 
 
-def theme_report(
-    verdicts: DataFrame, themes: int = 8, terms_per_theme: int = 5, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def theme_report(verdicts: DataFrame, themes: int = 8, terms_per_theme: int = 5) -> DataFrame:
     """Per dimension and theme: its telling words, its number and share of verdicts, an example.
 
     Themes are shared by all dimensions, so that those can be compared. Verdicts whose rationale
-    has no words of substance form theme 0, so every flagged verdict is counted.
+    fits none form theme 0, so every flagged verdict is counted.
     """
     stop_words = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), *ascii_lowercase])
     terms = F.array_except(words(F.coalesce("rationale", F.lit(""))), words(F.lit(stop_words)))
-    rationales = flagged(verdicts).select(
-        dimension_label().alias("dimension"), "rationale", terms.alias("terms")
-    )
-    themed = pin(_cluster(pin(rationales), themes, seed))
+    columns = dimension_label().alias("dimension"), "rationale", terms.alias("terms")
+    rationales = pin(flagged(verdicts).select(*columns))
+    themed = pin(rationales.withColumn("theme", _nearest_theme(rationales, themes)))
 
     shortest = F.min_by("rationale", F.struct(F.length("rationale"), "rationale"))
     sizes = themed.groupBy("dimension", "theme").agg(
@@ -49,19 +48,43 @@ def theme_report(
     )
 
 
-def _cluster(rationales: DataFrame, themes: int, seed: int) -> DataFrame:
-    """Add each rationale's ``theme``, by bisecting k-means on TF-IDF vectors of length 1."""
-    wordless = rationales.where("size(terms) = 0").withColumn("theme", F.lit(0))
-    worded = rationales.where("size(terms) > 0")
-    if worded.isEmpty():
-        return wordless
-    hashing = HashingTF(numFeatures=_HASHED_TERMS, inputCol="terms", outputCol="tf")
-    counts = hashing.transform(worded)
-    weights = IDF(inputCol="tf", outputCol="weights").fit(counts).transform(counts)
-    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weights)
-    clustered = BisectingKMeans(k=themes, seed=seed, maxIter=6).fit(vectors).transform(vectors)
-    theme = (F.col("prediction") + 1).alias("theme")
-    return wordless.unionByName(clustered.select(*rationales.columns, theme))
+def _nearest_theme(rationales: DataFrame, themes: int) -> Column:
+    """Learn the themes from how often common words occur together, which takes two passes."""
+    frequent = rationales.select(F.explode("terms").alias("term")).groupBy("term").count()
+    commonest = frequent.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)
+    vocabulary = [row.term for row in commonest]
+    if not vocabulary:
+        return F.lit(0)
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
+    vectors = MLUtils.convertVectorColumnsFromML(counter.transform(rationales).select("counts"))
+    profiles = _word_profiles(RowMatrix(vectors).computeGramianMatrix().toArray(), themes)
+
+    by_term = json.dumps(dict(zip(vocabulary, profiles.T.tolist())))
+    weights = F.from_json(F.lit(by_term), "map<string, array<double>>")
+    scores = F.aggregate(
+        F.array_compact(F.transform("terms", lambda term: weights[term])),
+        F.array_repeat(F.lit(0.0), len(profiles)),
+        lambda totals, added: F.zip_with(totals, added, lambda total, weight: total + weight),
+    )
+    # A score of 0 in front stands for theme 0, and wins only if no other is positive.
+    scores = F.array_prepend(scores, 0.0)
+    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+
+
+def _word_profiles(together: np.ndarray, themes: int) -> np.ndarray:
+    """One unit vector per theme: the words of the rationales that hold the theme's anchor word.
+
+    Each anchor is the word that best explains what the earlier anchors leave unexplained. Unlike
+    k-means this has no random start that could end in a poor result.
+    """
+    unexplained, profiles = together.copy(), []
+    while len(profiles) < themes and (usable := np.flatnonzero(unexplained.diagonal() > 0.5)).size:
+        gains = (unexplained[usable] ** 2).sum(axis=1) / unexplained.diagonal()[usable]
+        anchor = usable[gains.argmax()]
+        profiles.append(together[anchor] / np.linalg.norm(together[anchor]))
+        explained = unexplained[anchor]
+        unexplained = unexplained - np.outer(explained, explained) / explained[anchor]
+    return np.array(profiles)
 
 
 def _top_terms(themed: DataFrame, count: int) -> DataFrame:
