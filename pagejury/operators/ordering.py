@@ -22,7 +22,10 @@ _GROUP = "_group"
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys``, in rising ``order_by``. Rows that tie share a block."""
+    """Rows grouped by ``keys``, in rising ``order_by``. Rows that tie share a block.
+
+    ``split_groups`` is the part of ``blocks`` whose groups may span several blocks.
+    """
 
     blocks: DataFrame
     split_groups: DataFrame
@@ -33,15 +36,20 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> OrderedGroups:
         # Spark samples the range bounds anew for each reading, so the blocks have to be stored.
         ranges = rows.repartitionByRange(*keys, *order_by)
-        blocks = pin(ranges.withColumn(_BLOCK, F.spark_partition_id()))
+        stored = pin(ranges.withColumn(_BLOCK, F.spark_partition_id()))
+        # Within a struct, null keys equal each other.
+        group = F.struct(*(keys or [F.lit(0)])).alias(_GROUP)
+        grouped = stored.select("*", group)
+        if len(stored.inputFiles()) <= 1:
+            return cls(grouped, grouped.limit(0), keys, order_by)
         # Only the first group of a block can continue an earlier block.
-        firsts = blocks.groupBy(_BLOCK).agg(F.min(_group(keys)).alias(_GROUP)).select(_GROUP)
-        is_one_block = len(blocks.inputFiles()) <= 1
-        return cls(blocks, firsts.limit(0) if is_one_block else firsts, keys, order_by)
+        firsts = grouped.groupBy(_BLOCK).agg(F.min(_GROUP).alias(_GROUP)).select(_GROUP)
+        split_groups = grouped.join(F.broadcast(firsts), _GROUP, "left_semi")
+        return cls(_one_task_per_block(stored).select("*", group), split_groups, keys, order_by)
 
     @property
     def rows(self) -> DataFrame:
-        return self.blocks.drop(_BLOCK)
+        return self.blocks.drop(_BLOCK, _GROUP)
 
     def with_running_sums(self, **values: Column) -> OrderedGroups:
         """Add, under each name, the sum of a value up to the row and its ties; nulls count 0."""
@@ -71,19 +79,19 @@ class OrderedGroups:
 
     def _summarise(self, *aggregates: Column) -> DataFrame:
         """Aggregates per block of the split groups: at most two rows per block."""
-        grouped = self.blocks.withColumn(_GROUP, _group(self.keys))
-        split = grouped.join(F.broadcast(self.split_groups), _GROUP, "left_semi")
-        return split.groupBy(_GROUP, _BLOCK).agg(*aggregates)
+        return self.split_groups.groupBy(_GROUP, _BLOCK).agg(*aggregates)
 
     def _extend(
         self, summary: DataFrame, carried: Column, columns: dict[str, Column]
     ) -> OrderedGroups:
-        carry = summary.select(_GROUP, _BLOCK, carried.alias("_carried"))
-        # Hashing as few values as there are tasks would give some tasks several blocks.
-        tasks = shuffle_partitions(self.blocks.sparkSession)
-        grouped = self.blocks.repartitionById(tasks, _BLOCK).withColumn(_GROUP, _group(self.keys))
-        joined = grouped.join(F.broadcast(carry), [_GROUP, _BLOCK], "left")
-        return replace(self, blocks=joined.withColumns(columns).drop(_GROUP, "_carried"))
+        """Add ``columns``, which may use what a group's earlier blocks have ``_carried`` over."""
+        carry = F.broadcast(summary.select(_GROUP, _BLOCK, carried.alias("_carried")))
+
+        def extended(rows: DataFrame) -> DataFrame:
+            return rows.join(carry, [_GROUP, _BLOCK], "left").withColumns(columns).drop("_carried")
+
+        split_groups = extended(_one_task_per_block(self.split_groups))
+        return replace(self, blocks=extended(self.blocks), split_groups=split_groups)
 
 
 def number_rows(
@@ -94,6 +102,6 @@ def number_rows(
     return groups.with_running_sums(**{name: F.lit(1)}).rows
 
 
-def _group(keys: Sequence[str]) -> Column:
-    """The keys as one value, in which nulls equal each other."""
-    return F.struct(*keys) if keys else F.struct(F.lit(0))
+def _one_task_per_block(rows: DataFrame) -> DataFrame:
+    """Hashing as few values as there are tasks would give some tasks several blocks."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), _BLOCK)
