@@ -1,4 +1,4 @@
-"""Exact arithmetic on token amounts.
+"""Exact arithmetic on token amounts, from Spark SQL text to Spark SQL text.
 
 An amount may use all 38 digits of a Spark decimal, so a plain sum can overflow on its way to a
 result that fits, depending on the order of the rows. Amounts are therefore added up as two limbs,
@@ -8,54 +8,44 @@ becomes null.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 AMOUNT_TYPE = "decimal(38,0)"
 
-_LIMB = Decimal(10**24)
+_LIMB = f"{10**24}BD"
 _GREATEST_HIGH = 10**14 - 1
 
 
-def is_amount(text: Column) -> Column:
+def is_amount(text: str) -> str:
     """Whether a text is an unsigned number of at most 38 digits. False for null."""
-    return text.rlike(r"\A[0-9]{1,38}\z").eqNullSafe(True)
-
-
-def zero() -> Column:
-    return F.lit(0).cast(AMOUNT_TYPE)
+    return f"((length({text}) BETWEEN 1 AND 38 AND btrim({text}, '0123456789') = '') IS TRUE)"
 
 
-def negated(amount: Column) -> Column:
-    """Spark's unary minus keeps only 34 digits; subtraction keeps them all."""
-    return zero() - amount
+def negated(amount: str) -> str:
+    """Spark's unary minus, like its ``abs``, keeps only 34 digits; subtraction keeps them all."""
+    return f"(0 - {amount})"
 
 
-def limbs(amount: Column) -> tuple[Column, Column]:
+def limbs(amount: str) -> tuple[str, str]:
     """The high and low limb. An everyday amount has no high limb and needs no division."""
-    is_large = ~amount.between(-_LIMB, _LIMB)
-    high = F.when(is_large, F.call_function("div", amount, F.lit(_LIMB)).cast(AMOUNT_TYPE))
-    return high, F.when(is_large, amount % _LIMB).otherwise(amount)
+    is_large = f"{amount} > {_LIMB} OR {amount} < -{_LIMB}"
+    high = f"if({is_large}, CAST({amount} DIV {_LIMB} AS {AMOUNT_TYPE}), NULL)"
+    return high, f"if({is_large}, {amount} % {_LIMB}, {amount})"
 
 
-def from_limbs(high: Column, low: Column) -> Column:
+def from_limbs(high: str, low: str) -> str:
     """The amount that summed limbs stand for, null limbs as 0. Null beyond 38 digits."""
-    low = F.coalesce(low, zero())
+    low = f"coalesce({low}, 0)"
     # The high limb alone may not fit although the whole does, so its excess meets the low first.
-    fitting = F.greatest(F.least(high, F.lit(_GREATEST_HIGH)), F.lit(-_GREATEST_HIGH))
-    rest = F.try_add(F.try_multiply(high - fitting, F.lit(_LIMB)), low)
-    joined = F.try_add(F.try_multiply(fitting, F.lit(_LIMB)), rest)
-    return F.when(high != 0, joined).otherwise(low)
+    fitting = f"greatest(least({high}, {_GREATEST_HIGH}), -{_GREATEST_HIGH})"
+    rest = f"try_add(try_multiply({high} - {fitting}, {_LIMB}), {low})"
+    return f"if({high} <> 0, try_add(try_multiply({fitting}, {_LIMB}), {rest}), {low})"
 
 
-def sign_of_limbs(high: Column, low: Column) -> Column:
+def sign_of_limbs(high: str, low: str) -> str:
     """The sign of that amount, which is known even where the amount does not fit."""
-    return F.signum(F.coalesce(from_limbs(high, low), high))
+    return f"signum(coalesce({from_limbs(high, low)}, {high}))"
 
 
-def exact_sum(amount: Column) -> Column:
+def exact_sum(amount: str) -> str:
     """An aggregate: the sum of the non-null amounts, 0 without any, null beyond 38 digits."""
     high, low = limbs(amount)
-    return from_limbs(F.sum(high), F.sum(low))
+    return from_limbs(f"sum({high})", f"sum({low})")

@@ -1,7 +1,12 @@
-"""Reading a model's answer: its JSON content and its token log-probabilities."""
+"""Reading a model's answer: its JSON content and its token log-probabilities.
+
+The functions take the names of columns.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,58 +29,64 @@ ANSWER_JSON_SCHEMA = {
 # Where the flag's value usually is among the generated tokens, counted from 0.
 FLAG_TOKEN_INDEX = 6
 
-_VARIANT_TYPES = {"boolean": "BOOLEAN", "string": "STRING", "null": "VOID"}
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+# Spark's names for the JSON types.
+_VARIANT_TYPES = {"boolean": "'BOOLEAN'", "string": "'STRING'", "null": "'VOID'"}
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'corrupt')"
+)
 
 
-def parse_object(content: Column) -> Column:
-    """The answer's keys as variants, or null unless the content is exactly one JSON object.
+def parse_object(content: str) -> Column:
+    """The answer's keys as variants, or null unless the column holds exactly one JSON object.
 
     Spark's parsers ignore whatever follows the first value. So the content is put in a list
     before an end mark that it cannot imitate, its own hash, and the mark must come second.
     """
-    mark = F.xxhash64(content).cast("string")
-    framed = F.concat(F.lit('{"items":['), content, F.lit(',{"_end":"'), mark, F.lit('"}]}'))
+    mark = f"string(xxhash64({content}))"
+    framed = f"""concat('{{"items":[', {content}, ',{{"_end":"', {mark}, '"}}]}}')"""
     keys = ", ".join(f"{key} variant" for key in ANSWER_TYPES)
     schema = f"items array<struct<{keys}, _end string>>, corrupt string"
-
-    def only_item(frame: Column) -> Column:
-        complete = frame["corrupt"].isNull() & (F.get(frame["items"], 1)["_end"] == mark)
-        return F.when(complete, F.get(frame["items"], 0))
-
-    return F.transform(F.array(F.from_json(framed, schema, _STRICT_JSON)), only_item)[0]
+    return F.expr(
+        f"""transform(
+                array(from_json({framed}, '{schema}', {_STRICT_JSON})),
+                frame -> if(frame.corrupt IS NULL AND get(frame.items, 1)._end = {mark},
+                            get(frame.items, 0), NULL))[0]"""
+    )
 
 
-def has_answer_types(parsed: Column) -> Column:
+def has_answer_types(parsed: str) -> Column:
     """Whether every key of a parsed object is present with its JSON type. Nothing is coerced."""
-    matches = F.lit(True)
-    for key, types in ANSWER_TYPES.items():
-        matches &= F.schema_of_variant(parsed[key]).isin([_VARIANT_TYPES[t] for t in types])
-    return matches.eqNullSafe(True)
+    tests = [
+        f"schema_of_variant({parsed}.{key}) IN ({', '.join(map(_VARIANT_TYPES.get, types))})"
+        for key, types in ANSWER_TYPES.items()
+    ]
+    return F.expr(f"({' AND '.join(tests)}) IS TRUE")
 
 
-def answer_values(parsed: Column) -> dict[str, Column]:
+def answer_values(parsed: str) -> dict[str, Column]:
     """The decoded value of each key of a parsed object."""
-    return {key: parsed[key].try_cast(types[0]) for key, types in ANSWER_TYPES.items()}
+    return {
+        key: F.expr(f"try_cast({parsed}.{key} AS {kind})")
+        for key, (kind, *_) in ANSWER_TYPES.items()
+    }
 
 
-def token_confidence(logprobs: Column, index: Column | int = FLAG_TOKEN_INDEX) -> Column:
+def token_confidence(logprobs: str, index: Column | int = FLAG_TOKEN_INDEX) -> Column:
     """The probability that the model gave to one of its tokens; null if there is no such token."""
-    return F.exp(F.get(logprobs["logprob"], index))
+    return F.exp(F.get(f"{logprobs}.logprob", index))
 
 
-def bare_tokens(logprobs: Column) -> Column:
+def bare_tokens(logprobs: str) -> Column:
     """The generated tokens without white space, a null token as an empty one."""
-    return F.transform(
-        logprobs["token"], lambda token: F.translate(F.coalesce(token, F.lit("")), " \t\r\n", "")
-    )
+
+    def bare(token: Column) -> Column:
+        return reduce(F.replace, map(F.lit, " \t\r\n"), F.coalesce(token, F.lit("")))
+
+    return F.transform(f"{logprobs}.token", bare)
 
 
-def flag_token_index(tokens: Column) -> Column:
+def flag_token_index(tokens: str) -> Column:
     """The place, from 0, of the first boolean among ``bare_tokens`` that follows the flag's key."""
 
     def is_flag(token: Column, index: Column) -> Column:

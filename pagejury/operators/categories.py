@@ -87,7 +87,7 @@ def descendants(edges: DataFrame, root: str) -> DataFrame:
         frontier = reader.parquet(level).selectExpr("category AS parent")
         if frontier.isEmpty():
             break
-        steps = edges.join(frontier, "parent", "left_semi")
+        steps = lookup(edges, frontier, ["parent"], spread_by="category")
 
     start = spark.range(1).select(F.lit(root).alias("category"), F.lit(0).alias("depth"))
     return start.unionByName(reader.parquet(folder), allowMissingColumns=True)

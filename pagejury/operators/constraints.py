@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Gives the table of a name.
@@ -21,8 +21,8 @@ class NotNull:
     columns: Sequence[str]
 
     def check(self, read: Reader) -> DataFrame:
-        nulls = {name: F.count("*") - F.count(name) for name in self.columns}
-        return _report(read(self.table), self.table, "not_null", nulls, F.count("*"))
+        nulls = {name: f"count_if(`{name}` IS NULL)" for name in self.columns}
+        return _report(read(self.table), self.table, "not_null", nulls, "count(*)")
 
 
 @dataclass(frozen=True)
@@ -34,9 +34,9 @@ class Unique:
 
     def check(self, read: Reader) -> DataFrame:
         values = read(self.table).groupBy(*self.columns).agg(F.count("*").alias("_rows"))
-        filled = reduce(lambda left, right: left & right, map(F.isnotnull, self.columns))
-        repeats = {",".join(self.columns): F.sum(F.when(filled, F.col("_rows") - 1))}
-        return _report(values, self.table, "unique", repeats, F.sum("_rows"))
+        filled = " AND ".join(f"`{name}` IS NOT NULL" for name in self.columns)
+        repeats = {",".join(self.columns): f"sum(_rows - 1) FILTER (WHERE {filled})"}
+        return _report(values, self.table, "unique", repeats, "sum(_rows)")
 
 
 @dataclass(frozen=True)
@@ -50,15 +50,15 @@ class ForeignKey:
 
     def check(self, read: Reader) -> DataFrame:
         # An aggregate over both tables rather than a join: a hot value is counted before it moves.
-        uses = read(self.table).select(F.col(self.column).alias("key"), F.lit(1).alias("use"))
-        known = read(self.parent).select(self.parent_column, F.lit(0))
+        uses = read(self.table).selectExpr(f"`{self.column}` AS key", "1 AS use")
+        known = read(self.parent).selectExpr(f"`{self.parent_column}`", "0")
         values = (
             uses.union(known)
             .groupBy("key")
-            .agg(F.sum("use").alias("_rows"), (F.min("use") > 0).alias("is_orphan"))
+            .agg(F.expr("sum(use) AS _rows"), F.expr("min(use) > 0 AS is_orphan"))
         )
-        orphans = {self.column: F.expr("sum(_rows) FILTER (WHERE is_orphan AND key IS NOT NULL)")}
-        return _report(values, self.table, "foreign_key", orphans, F.sum("_rows"))
+        orphans = {self.column: "sum(_rows) FILTER (WHERE is_orphan AND key IS NOT NULL)"}
+        return _report(values, self.table, "foreign_key", orphans, "sum(_rows)")
 
 
 Rule = NotNull | Unique | ForeignKey
@@ -72,16 +72,15 @@ def check_constraints(read: Reader, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _report(
-    rows: DataFrame, table: str, kind: str, violations: Mapping[str, Column], row_count: Column
+    rows: DataFrame, table: str, kind: str, violations: Mapping[str, str], row_count: str
 ) -> DataFrame:
-    counts = F.map_from_arrays(
-        F.lit(list(violations)), F.array(*map(F.zeroifnull, violations.values()))
-    )
-    totals = rows.agg(counts.alias("counts"), F.zeroifnull(row_count).alias("row_count"))
-    return totals.select("row_count", F.explode("counts")).select(
+    """One row per entry of ``violations``. Its values, and ``row_count``, are SQL aggregates."""
+    counts = [f"coalesce({count}, 0) AS `{name}`" for name, count in violations.items()]
+    totals = rows.selectExpr(f"coalesce({row_count}, 0) AS row_count", *counts)
+    return totals.unpivot("row_count", None, "column_name", "violations").select(
         F.lit(table).alias("table_name"),
-        F.col("key").alias("column_name"),
+        "column_name",
         F.lit(kind).alias("rule_kind"),
-        F.col("value").alias("violations"),
+        "violations",
         "row_count",
     )

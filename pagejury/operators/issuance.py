@@ -5,27 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagejury.functions.amounts import AMOUNT_TYPE, is_amount, zero
-from pagejury.operators.ledger import single_token
+from pagejury.functions.amounts import AMOUNT_TYPE, is_amount
+from pagejury.operators.ledger import SINGLE_TOKEN
 from pagejury.operators.skew import lookup
 
 
 def issue_requests(log: DataFrame) -> DataFrame:
     """Each request once. ``token_id``, ``recipient`` and ``amount`` are null if it is invalid."""
-    amount = F.get("amounts", 0)
     is_valid = (
-        F.isnotnull("recipient")
-        & single_token().isNotNull()
-        & (F.array_size("amounts") == 1)
-        & is_amount(amount)
+        f"recipient IS NOT NULL AND {SINGLE_TOKEN} IS NOT NULL "
+        f"AND array_size(amounts) = 1 AND {is_amount('get(amounts, 0)')}"
     )
-    requests = log.where("kind = 'request'").select(
+    checked = log.where("kind = 'request'").selectExpr("*", f"{is_valid} AS is_valid")
+    requests = checked.selectExpr(
         "seq",
         "logged_at",
         "subject",
-        F.when(is_valid, single_token()).alias("token_id"),
-        F.when(is_valid, F.lower("recipient")).alias("recipient"),
-        F.when(is_valid, amount.try_cast(AMOUNT_TYPE)).alias("amount"),
+        f"if(is_valid, {SINGLE_TOKEN}, NULL) AS token_id",
+        "if(is_valid, lower(recipient), NULL) AS recipient",
+        f"if(is_valid, try_cast(get(amounts, 0) AS {AMOUNT_TYPE}), NULL) AS amount",
     )
     return requests.distinct()
 
@@ -54,7 +52,7 @@ def first_issuance(requests: DataFrame, supply: DataFrame) -> DataFrame:
     supply_before = (
         F.when(F.col("circulates"), F.col("opening_supply"))
         .when(F.col("seq") > F.col("first_seq"), F.col("first_amount"))
-        .otherwise(zero())
+        .otherwise(0)
     )
     decided = lookup(valid, tokens, ["token_id"], spread_by="seq", how="left").select(
         *requests.columns,

@@ -9,13 +9,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagejury.functions.amounts import AMOUNT_TYPE, exact_sum, is_amount, negated, zero
+from pagejury.functions.amounts import AMOUNT_TYPE, exact_sum, is_amount, negated
 from pagejury.operators.skew import lookup
 
+# The token of a log row that lists exactly one, else null.
+SINGLE_TOKEN = "if(array_size(ids) = 1, lower(get(ids, 0)), NULL)"
+
+_REJECTION = f"""
+    CASE WHEN sender IS NULL AND recipient IS NULL THEN 'no_address'
+         WHEN ids IS NULL OR amounts IS NULL THEN 'no_list'
+         WHEN size(ids) <> size(amounts) THEN 'uneven_lists'
+         WHEN exists(ids, id -> id IS NULL) THEN 'null_id'
+         WHEN NOT forall(amounts, amount -> {is_amount("amount")}) THEN 'bad_amount' END"""
+
 
 def rejected_transfers(log: DataFrame) -> DataFrame:
     """Each invalid transfer once, with its ``reason``. None is ever kept in part."""
-    transfers = log.where("kind = 'transfer'").withColumn("reason", _rejection())
+    transfers = log.where("kind = 'transfer'").selectExpr("*", f"{_REJECTION} AS reason")
     return transfers.where("reason IS NOT NULL").distinct()
 
 
@@ -24,10 +34,8 @@ def flatten_transfers(log: DataFrame) -> DataFrame:
 
     Repeated rows count once, in a table or a stream.
     """
-    valid = log.where((F.col("kind") == "transfer") & _rejection().isNull())
-    entries = valid.dropDuplicates(["seq"]).selectExpr(
-        "*", "posexplode(arrays_zip(ids, amounts)) AS (entry_no, entry)"
-    )
+    valid = log.where(f"kind = 'transfer' AND {_REJECTION} IS NULL").dropDuplicates(["seq"])
+    entries = valid.selectExpr("*", "posexplode(arrays_zip(ids, amounts)) AS (entry_no, entry)")
     return entries.selectExpr(
         "seq",
         "entry_no",
@@ -39,11 +47,6 @@ def flatten_transfers(log: DataFrame) -> DataFrame:
     )
 
 
-def single_token() -> Column:
-    """The token of a log row that lists exactly one, else null."""
-    return F.when(F.array_size("ids") == 1, F.lower(F.get("ids", 0)))
-
-
 def legs(movements: DataFrame) -> DataFrame:
     """Both sides of each movement: an ``account``, what it received or sent, and the net change."""
     sides = movements.selectExpr(
@@ -53,81 +56,62 @@ def legs(movements: DataFrame) -> DataFrame:
         "sender IS NOT NULL AND recipient IS NOT NULL AS between_accounts",
         "stack(2, recipient, amount, NULL, sender, NULL, amount) AS (account, received, sent)",
     )
-    return sides.withColumn("change", F.coalesce("received", negated(F.col("sent"))))
+    return sides.selectExpr("*", f"coalesce(received, {negated('sent')}) AS change")
 
 
 def balances(movements: DataFrame) -> DataFrame:
     """What every account has received, has sent and holds of every token that it has touched."""
-    return (
-        legs(movements)
-        .where("account IS NOT NULL")
-        .groupBy("account", "token_id")
-        .agg(
-            exact_sum(F.col("received")).alias("received"),
-            exact_sum(F.col("sent")).alias("sent"),
-            exact_sum(F.col("change")).alias("balance"),
-        )
-    )
+    held = legs(movements).where("account IS NOT NULL").groupBy("account", "token_id")
+    return held.agg(*_exact_sums(received="received", sent="sent", balance="change"))
 
 
 def positions(movements: DataFrame) -> DataFrame:
     """The ``balance`` and ``last_seq`` of every account, the null account too, in every token."""
-    return (
-        legs(movements)
-        .groupBy("account", "token_id")
-        .agg(exact_sum(F.col("change")).alias("balance"), F.max("seq").alias("last_seq"))
-    )
+    held = legs(movements).groupBy("account", "token_id")
+    return held.agg(*_exact_sums(balance="change"), F.max("seq").alias("last_seq"))
 
 
 def total_supply(movements: DataFrame) -> DataFrame:
     """What has been minted and burned of every token, and the ``supply`` that remains."""
-    minted = F.when(F.isnull("sender"), F.col("amount"))
-    burned = F.when(F.isnull("recipient"), F.col("amount"))
-    return movements.groupBy("token_id").agg(
-        exact_sum(minted).alias("minted"),
-        exact_sum(burned).alias("burned"),
-        exact_sum(F.coalesce(minted, negated(burned))).alias("supply"),
+    flows = movements.selectExpr(
+        "token_id",
+        "if(sender IS NULL, amount, 0) AS minted",
+        "if(recipient IS NULL, amount, 0) AS burned",
     )
+    sums = _exact_sums(minted="minted", burned="burned", supply="(minted - burned)")
+    return flows.groupBy("token_id").agg(*sums)
 
 
 def holding(movements: DataFrame, token_id: str, account: str | None = None) -> DataFrame:
     """One row: a token's ``supply`` and, if asked, an account's ``balance``; 0 if never seen."""
-    change = F.col("change")
-    sums = [exact_sum(F.when(F.isnotnull("account"), change)).alias("supply")]
-    if account is not None:
-        sums.append(exact_sum(F.when(F.col("account") == account.lower(), change)).alias("balance"))
-    return legs(movements.where(F.col("token_id") == token_id.lower())).agg(*sums)
+    held = legs(movements.where(F.col("token_id") == token_id.lower())).where("account IS NOT NULL")
+    if account is None:
+        return held.agg(*_exact_sums(supply="change"))
+    own = F.when(F.col("account") == account.lower(), F.col("change"))
+    return held.withColumn("own", own).agg(*_exact_sums(supply="change", balance="own"))
 
 
 def reconcile_with_verdicts(log: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Flagged subjects without a supply, and supplies on subjects that are not flagged."""
-    tokens = log.select("subject", single_token().alias("token_id")).dropna().distinct()
+    tokens = log.selectExpr("subject", f"{SINGLE_TOKEN} AS token_id").dropna().distinct()
     supplies = total_supply(flatten_transfers(log)).select("token_id", "supply")
     issued = (
         lookup(tokens, supplies, ["token_id"], spread_by="subject")
         .groupBy("subject")
-        .agg(exact_sum(F.col("supply")).alias("total"), F.expr("every(supply IS NOT NULL) AS fits"))
+        .agg(*_exact_sums(total="supply"), F.expr("every(supply IS NOT NULL) AS fits"))
     )
     judged = verdicts.selectExpr("title AS subject", "id AS verdict_id", "canceled")
-    supply = F.when(F.isnull("fits"), zero()).when(F.col("fits"), F.col("total"))
-    finding = F.expr(
-        """CASE WHEN supply <=> 0 THEN if(canceled, 'not_issued', NULL)
-                WHEN verdict_id IS NULL THEN 'no_verdict'
-                WHEN canceled IS NOT TRUE THEN 'not_flagged' END"""
-    )
+    finding = """
+        CASE WHEN supply <=> 0 THEN if(canceled, 'not_issued', NULL)
+             WHEN verdict_id IS NULL THEN 'no_verdict'
+             WHEN canceled IS NOT TRUE THEN 'not_flagged' END"""
     return (
         issued.join(judged, "subject", "full")
-        .withColumn("supply", supply)
-        .select("subject", finding.alias("finding"), "supply", "verdict_id")
+        .selectExpr("*", "CASE WHEN fits IS NULL THEN 0 WHEN fits THEN total END AS supply")
+        .selectExpr("subject", f"{finding} AS finding", "supply", "verdict_id")
         .where("finding IS NOT NULL")
     )
 
 
-def _rejection() -> Column:
-    return (
-        F.when(F.isnull("sender") & F.isnull("recipient"), "no_address")
-        .when(F.isnull("ids") | F.isnull("amounts"), "no_list")
-        .when(F.size("ids") != F.size("amounts"), "uneven_lists")
-        .when(F.exists("ids", F.isnull), "null_id")
-        .when(~F.forall("amounts", is_amount), "bad_amount")
-    )
+def _exact_sums(**amounts: str) -> list[Column]:
+    return [F.expr(f"{exact_sum(amount)} AS {name}") for name, amount in amounts.items()]

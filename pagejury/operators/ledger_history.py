@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagejury.functions.amounts import from_limbs, limbs, negated, sign_of_limbs
-from pagejury.operators.ledger import flatten_transfers, legs, single_token
+from pagejury.operators.ledger import SINGLE_TOKEN, flatten_transfers, legs
 from pagejury.operators.ordering import OrderedGroups
 from pagejury.operators.skew import lookup
 from pagejury.scratch import pin
@@ -18,13 +18,11 @@ def overdrafts(movements: DataFrame) -> DataFrame:
     """The accounts whose balance in a token is ever negative, which reveals missing log rows."""
     held = legs(movements).where("account IS NOT NULL")
     running = _with_running_balance(held.select(*POSITION, "seq", "change"))
-    overdrawn_at = F.when(F.col("is_overdrawn"), F.col("seq"))
-    beyond_range = F.bool_or(F.col("is_overdrawn") & F.isnull("balance"))
     accounts = running.groupBy(*POSITION).agg(
-        F.min(overdrawn_at).alias("first_seq"),
-        F.min_by("balance", overdrawn_at).alias("first_balance"),
-        F.when(~beyond_range, F.min("balance")).alias("lowest_balance"),
-        F.max_by("balance", "seq").alias("final_balance"),
+        F.expr("min(seq) FILTER (WHERE is_overdrawn) AS first_seq"),
+        F.expr("min_by(balance, seq) FILTER (WHERE is_overdrawn) AS first_balance"),
+        F.expr("if(any(is_overdrawn AND balance IS NULL), NULL, min(balance)) AS lowest_balance"),
+        F.expr("max_by(balance, seq) AS final_balance"),
     )
     return accounts.where("first_seq IS NOT NULL")
 
@@ -35,11 +33,10 @@ def holdings_at_request(log: DataFrame) -> DataFrame:
     This is an as-of join without the join: each request is slipped in among the movements as two
     changes of nothing, to its recipient and to the null account, and reads off the running sums.
     """
-    requests = log.where("kind = 'request'").select(
-        "seq", F.lower("recipient").alias("asker"), single_token().alias("token_id")
-    )
     probes = pin(
-        requests.dropna()
+        log.where("kind = 'request'")
+        .selectExpr("seq", "lower(recipient) AS asker", f"{SINGLE_TOKEN} AS token_id")
+        .dropna()
         .distinct()
         .selectExpr("seq", "token_id", "explode(array(asker, NULL)) AS account", "true AS is_probe")
     )
@@ -47,15 +44,14 @@ def holdings_at_request(log: DataFrame) -> DataFrame:
     position = F.xxhash64(*POSITION).alias("position")
     changes = legs(flatten_transfers(log)).select(*POSITION, "seq", "change", position)
     steps = lookup(changes, probes.select(position).distinct(), ["position"], spread_by="seq")
-    running = _with_running_balance(steps.unionByName(probes, allowMissingColumns=True))
-    is_supply = F.isnull("account")
     answers = (
-        running.where("is_probe")
+        _with_running_balance(steps.unionByName(probes, allowMissingColumns=True))
+        .where("is_probe")
         .groupBy("seq", "token_id")
         .agg(
-            F.max("account").alias("account"),
-            F.max(F.when(~is_supply, F.col("balance"))).alias("balance"),
-            F.max(F.when(is_supply, negated(F.col("balance")))).alias("supply"),
+            F.expr("max(account) AS account"),
+            F.expr("max(balance) FILTER (WHERE account IS NOT NULL) AS balance"),
+            F.expr(f"max({negated('balance')}) FILTER (WHERE account IS NULL) AS supply"),
         )
     )
     return answers.select("seq", "account", "token_id", "balance", "supply")
@@ -66,42 +62,38 @@ def daily_history(movements: DataFrame) -> DataFrame:
 
     Movements are summed per day first, so no window here is longer than the calendar.
     """
-    is_supply = F.isnull("account")
     flows = {
-        "minted": F.when(is_supply, F.col("sent")),
-        "burned": F.when(is_supply, F.col("received")),
-        "transferred": F.when(F.col("between_accounts"), F.col("received")),
+        "minted": "if(account IS NULL, sent, NULL)",
+        "burned": "if(account IS NULL, received, NULL)",
+        "transferred": "if(between_accounts, received, NULL)",
     }
-    sums = [limb for name, flow in flows.items() for limb in _limb_sums(flow, name)]
+    amounts = {**flows, "gained": "if(account IS NULL, NULL, change)"}
     account_days = (
         legs(movements)
         .groupBy(*POSITION, F.to_date("logged_at").alias("ledger_date"))
-        .agg(*sums, *_limb_sums(F.col("change"), "change"))
+        .agg(*_limb_sums({name: limbs(amount) for name, amount in amounts.items()}))
     )
 
-    by_account = Window.partitionBy(*POSITION).orderBy("ledger_date")
-    balance_sign = sign_of_limbs(*(F.sum(limb).over(by_account) for limb in _limbs_of("change")))
+    def gained_so_far(window: str) -> list[str]:
+        return [f"sum({limb}) {window}" for limb in _limbs_of("gained")]
+
+    by_account = "OVER (PARTITION BY account, token_id ORDER BY ledger_date)"
     token_days = (
-        account_days.withColumn("holds", (~is_supply & (balance_sign > 0)).cast("int"))
-        .withColumn("new_holders", F.col("holds") - F.lag("holds", 1, 0).over(by_account))
+        account_days.selectExpr("*", f"int({sign_of_limbs(*gained_so_far(by_account))} > 0) AS has")
+        .selectExpr("*", f"has - lag(has, 1, 0) {by_account} AS new_holders")
         .groupBy("token_id", "ledger_date")
         .agg(
             F.sum("new_holders").alias("new_holders"),
-            *(F.sum(limb).alias(limb) for name in flows for limb in _limbs_of(name)),
+            *_limb_sums({name: _limbs_of(name) for name in amounts}),
         )
     )
-
-    by_token = Window.partitionBy("token_id").orderBy("ledger_date")
-    supply = [
-        F.sum(F.zeroifnull(minted) - F.zeroifnull(burned)).over(by_token)
-        for minted, burned in zip(_limbs_of("minted"), _limbs_of("burned"))
-    ]
-    return token_days.select(
+    by_token = "OVER (PARTITION BY token_id ORDER BY ledger_date)"
+    return token_days.selectExpr(
         "token_id",
         "ledger_date",
-        *(from_limbs(*map(F.col, _limbs_of(name))).alias(name) for name in flows),
-        from_limbs(*supply).alias("closing_supply"),
-        F.sum("new_holders").over(by_token).alias("holder_count"),
+        *(f"{from_limbs(*_limbs_of(name))} AS {name}" for name in flows),
+        f"{from_limbs(*gained_so_far(by_token))} AS closing_supply",
+        f"sum(new_holders) {by_token} AS holder_count",
     )
 
 
@@ -109,15 +101,21 @@ def _limbs_of(name: str) -> tuple[str, str]:
     return f"{name}_high", f"{name}_low"
 
 
-def _limb_sums(amount: Column, name: str) -> list[Column]:
-    return [F.sum(limb).alias(alias) for limb, alias in zip(limbs(amount), _limbs_of(name))]
+def _limb_sums(amounts: dict[str, tuple[str, str]]) -> list[Column]:
+    """Sum each pair of limbs into the columns ``_limbs_of`` its name."""
+    return [
+        F.expr(f"sum({limb}) AS {column}")
+        for name, pair in amounts.items()
+        for limb, column in zip(pair, _limbs_of(name))
+    ]
 
 
 def _with_running_balance(steps: DataFrame) -> DataFrame:
     """Add the position's ``balance`` after each ``seq``, and whether it ``is_overdrawn``."""
-    change_high, change_low = limbs(F.col("change"))
-    groups = OrderedGroups.of(steps, POSITION, ["seq"])
-    high, low = F.col("high"), F.col("low")
-    return groups.with_running_sums(high=change_high, low=change_low).rows.withColumns(
-        {"balance": from_limbs(high, low), "is_overdrawn": sign_of_limbs(high, low) < 0}
+    high, low = map(F.expr, limbs("change"))
+    running = OrderedGroups.of(steps, POSITION, ["seq"]).with_running_sums(high=high, low=low)
+    return running.rows.selectExpr(
+        "*",
+        f"{from_limbs('high', 'low')} AS balance",
+        f"{sign_of_limbs('high', 'low')} < 0 AS is_overdrawn",
     )

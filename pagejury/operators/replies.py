@@ -23,19 +23,18 @@ def check_replies(replies: DataFrame, flag_index: int = answer.FLAG_TOKEN_INDEX)
     The values are the four keys of the answer and ``confidence``. This works row by row, on
     streams too, and leaves repeated deliveries in.
     """
-    parsed = F.col("_answer")
     status = (
         F.when(F.isnotnull("error"), "call_failed")
-        .when(parsed.isNull(), "bad_json")
-        .when(~answer.has_answer_types(parsed), "bad_fields")
+        .when(F.isnull("_answer"), "bad_json")
+        .when(~answer.has_answer_types("_answer"), "bad_fields")
         .when(F.isnull("confidence"), "no_confidence")
         .otherwise(VALID)
     )
-    confidence = answer.token_confidence(F.col("logprobs"), flag_index)
+    confidence = answer.token_confidence("logprobs", flag_index)
     rows = replies.withColumns({"title": display_title(), "confidence": confidence})
-    rows = with_parsed(rows, "_answer", answer.parse_object(F.col("content")))
+    rows = with_parsed(rows, "_answer", answer.parse_object("content"))
     rows = with_parsed(rows, "status", status)
-    values = {**answer.answer_values(parsed), "confidence": F.col("confidence")}
+    values = {**answer.answer_values("_answer"), "confidence": F.col("confidence")}
     is_valid = F.col("status") == VALID
     masked = {name: F.when(is_valid, value) for name, value in values.items()}
     return rows.withColumns(masked).drop("_answer")
@@ -75,9 +74,9 @@ def locate_flag(valid: DataFrame) -> DataFrame:
     """Add where the flag's token really is, its confidence, and whether that is unexpected."""
     index = F.col("flag_index")
     return (
-        valid.withColumn("_tokens", answer.bare_tokens(F.col("logprobs")))
-        .withColumn("flag_index", answer.flag_token_index(F.col("_tokens")))
-        .withColumn("flag_confidence", answer.token_confidence(F.col("logprobs"), index))
+        valid.withColumn("_tokens", answer.bare_tokens("logprobs"))
+        .withColumn("flag_index", answer.flag_token_index("_tokens"))
+        .withColumn("flag_confidence", answer.token_confidence("logprobs", index))
         .withColumn("misplaced", ~index.eqNullSafe(answer.FLAG_TOKEN_INDEX))
         .drop("_tokens")
     )

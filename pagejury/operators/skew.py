@@ -1,4 +1,4 @@
-"""A join for rows that crowd on a few keys."""
+"""Keeping tasks of similar size."""
 
 from __future__ import annotations
 
@@ -9,15 +9,29 @@ from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 10_000
 
+_TINY_TABLE_BYTES = 1 << 19
+_SMALLEST_SPLIT_BYTES = 1 << 22
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= threshold
+
+
+def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly work on each row, spread a table too small to be scanned in parallel."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = _TINY_TABLE_BYTES < estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores, key) if is_small else rows
 
 
 def lookup(

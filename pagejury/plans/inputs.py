@@ -9,6 +9,7 @@ from pagejury.jobs.pageviews import read_members
 from pagejury.operators import dump, enrichment, ledger, replies, views
 from pagejury.operators.dump_index import parse_index
 from pagejury.operators.news import collect_news
+from pagejury.operators.skew import over_all_cores
 from pagejury.operators.targets import DEFAULT_CATEGORY, Selection, attach_views, top_targets
 from pagejury.operators.verdicts import with_subject_views
 from pagejury.scratch import pin
@@ -61,8 +62,12 @@ class Inputs(Warehouse):
         contexts = enrichment.build_context(self.target_bodies())
         return collect_news(contexts, self.read(schemas.NEWS_ENTRIES))
 
+    def dump_records(self) -> DataFrame:
+        """The raw records, for jobs that will parse them all."""
+        return over_all_cores(self.read(schemas.DUMP_PAGES), "record_no")
+
     def parsed_dump(self) -> DataFrame:
-        return dump.parse_pages(self.read(schemas.DUMP_PAGES))
+        return dump.parse_pages(self.dump_records())
 
     def dump_pages(self, *columns: Column | str) -> DataFrame:
         return dump.current_pages(self.parsed_dump(), *columns)

@@ -21,8 +21,7 @@ from pagejury.sources.warehouse import Warehouse
 
 def load_dump_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the whole dump into a stored table with the current text of every page."""
-    records = Inputs(spark, data_dir).read(schemas.DUMP_PAGES)
-    return texts.load_dump(Warehouse.at(spark, out_dir), records)
+    return texts.load_dump(Warehouse.at(spark, out_dir), Inputs(spark, data_dir).dump_records())
 
 
 def dump_text_to_markdown(

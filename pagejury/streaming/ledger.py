@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagejury import schemas
@@ -38,7 +37,8 @@ def stream_balances(
         with cached(positions):
             balance_table(warehouse).commit(positions.where("account IS NOT NULL"))
             unheld = positions.where("account IS NULL")
-            supply_table(warehouse).commit(unheld.withColumn("supply", negated(F.col("balance"))))
+            supplies = unheld.selectExpr("token_id", f"{negated('balance')} AS supply")
+            supply_table(warehouse).commit(supplies)
 
     def reject(batch: DataFrame, _: int) -> None:
         rejected = ledger.rejected_transfers(batch)

@@ -116,9 +116,8 @@ def test_sums_are_exact_even_if_they_overflow_on_the_way(spark):
         [12345678901234567890123456789012345678, -1],
     ]
     records = [(key, Decimal(value)) for key, values in enumerate(groups) for value in values]
-    amount = F.col("amount")
-    table = frame(spark, "key int, amount decimal(38,0)", records)
-    sums = table.groupBy("key").agg(exact_sum(amount), exact_sum(negated(amount)))
+    table = frame(spark, "key int, a decimal(38,0)", records)
+    sums = table.groupBy("key").agg(F.expr(exact_sum("a")), F.expr(exact_sum(negated("a"))))
     assert rows(sums.toDF("key", "plus", "minus")) == [
         (key, total, -total) if abs(total := sum(values)) <= LARGEST else (key, None, None)
         for key, values in enumerate(groups)
