@@ -64,6 +64,7 @@ SELECTION = group(
 SUMMARIES = group(
     option("--summary-api", metavar="URL", help="a wiki's api.php (default: recorded summaries)"),
     option("--user-agent", default="pagejury", help="how to introduce oneself to that wiki"),
+    option("--lookups", type=int, default=4, help="how many summaries to fetch at once"),
 )
 JUDGE = group(
     option("--model", required=True, help="the model's name"),
@@ -121,7 +122,8 @@ def selection(args: Args) -> Selection:
 def summaries(spark: SparkSession, args: Args) -> SummaryService:
     if args.summary_api is None:
         return inputs(spark, args).summary_service()
-    return fetched_summaries(partial(MediaWikiFetcher, args.summary_api, args.user_agent))
+    fetcher = partial(MediaWikiFetcher, args.summary_api, args.user_agent)
+    return fetched_summaries(fetcher, args.lookups)
 
 
 def judge(args: Args) -> Judge:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import inspect
 import json
+import random
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagejury import schemas
 from pagejury.cli import options
 from pagejury.cli.options import DATA, STORE, WAREHOUSE, Args, option, store
-from pagejury.functions.hashing import DEFAULT_SEED
 from pagejury.operators import ledger, verdicts
 from pagejury.operators.search import search_titles
 from pagejury.plans import named_queries
@@ -36,10 +36,11 @@ def search(spark: SparkSession, args: Args) -> DataFrame:
     return verdicts.public_columns(found)
 
 
-@command(option("--seed", type=int, default=DEFAULT_SEED), DIMENSION, WAREHOUSE, STORE)
+@command(option("--seed", type=int, help="make the draw repeatable"), DIMENSION, WAREHOUSE, STORE)
 def pick(spark: SparkSession, args: Args) -> DataFrame:
     """Draw one flagged verdict per dimension."""
-    return verdicts.pick_flagged(store(spark, args).read(), args.seed, args.dimension)
+    seed = random.getrandbits(32) if args.seed is None else args.seed
+    return verdicts.pick_flagged(store(spark, args).read(), seed, args.dimension)
 
 
 @command(WAREHOUSE, STORE)

@@ -9,9 +9,10 @@ from pagejury.cli import options
 from pagejury.cli.options import DATA, JUDGE, SELECTION, STORE, WAREHOUSE, Args, option, warehouse
 from pagejury.jobs.ledger import opening_supplies
 from pagejury.operators.enrichment import build_context, summary_bodies
+from pagejury.sources.arrivals import read_stream
 from pagejury.sources.pageviews import read_pageview_stream
 from pagejury.streaming import ledger, pageviews, verdicts
-from pagejury.streaming.runner import read_stream, wait_for
+from pagejury.streaming.runner import wait_for
 
 command = options.Commands()
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from pagejury.operators.enrichment import build_context, inference_inputs
 from pagejury.operators.inference import Model, build_requests, infer
 from pagejury.operators.ranking import latest_per_key
 from pagejury.operators.replies import check_replies, split_failures, to_verdict, valid_replies
-from pagejury.scratch import scratch_folder
+from pagejury.scratch import pin
 from pagejury.sources.commits import BatchLog
 from pagejury.sources.warehouse import Warehouse
 
@@ -63,19 +63,14 @@ class Judge:
         stored = log.read(answering.agg(F.collect_set("batch")).first()[0])
         return valid_replies(stored).select(stored.columns) if self.retry_failed else stored
 
-    def _shares(self, requests: DataFrame) -> Iterator[DataFrame]:
+    def _shares(self, requests: DataFrame) -> Iterable[DataFrame]:
         """All the requests, in random shares of one commit each."""
         count = math.ceil(requests.count() / self.calls_per_commit) if self.calls_per_commit else 1
         if count <= 1:
-            yield from [requests] * count
-            return
-        spark = requests.sparkSession
-        folder = scratch_folder(spark, "queue")
+            return [requests] if count else []
         queue = requests.withColumn("share", F.pmod("request_hash", F.lit(count)))
-        queue.hint("rebalance", "share").write.parquet(folder, "append", partitionBy="share")
-        queue = spark.read.schema(queue.schema).parquet(folder)
-        for share in range(count):
-            yield queue.where(F.col("share") == share).drop("share")
+        queue = pin(queue.hint("rebalance", "share"), partition_by="share")
+        return (queue.where(F.col("share") == share).drop("share") for share in range(count))
 
 
 def judge_contexts(warehouse: Warehouse, contexts: DataFrame, judge: Judge) -> DataFrame:

@@ -9,18 +9,33 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Rewrite = Callable[[Column], Column]
 
+_MARKS = ["\\", "*", "_", "`"]
+
+
+class Step(NamedTuple):
+    """A rewrite, which is skipped for a text that holds none of its ``triggers``."""
+
+    triggers: list[str]
+    rewrite: Rewrite
+
 
 def _replacing(*rules: tuple[str, str]) -> Rewrite:
     """A rewrite that applies pairs of pattern and replacement in turn."""
     return lambda text: reduce(lambda done, rule: F.regexp_replace(done, *rule), rules, text)
 
 
+def _swapping(*pairs: tuple[str, str]) -> Rewrite:
+    """Like ``_replacing`` for literal strings, which need no pattern matching."""
+    return lambda text: reduce(lambda done, pair: F.replace(done, *map(F.lit, pair)), pairs, text)
+
+
 def _protect_literals(text: Column) -> Column:
     """Write the markup characters within ``<nowiki>`` as entities, which no later step touches."""
     as_entities = _replacing(*((rf"\{mark}", f"&#{ord(mark)};") for mark in "#'*:<=[]{|}"))
@@ -53,12 +68,12 @@ def _drop_templates(text: Column) -> Column:
 
 
 _table_rows = _replacing(
-    (r"(?m)^\{\|.*+|\n\|\+.*+|\n\|\}", ""),
-    (r"\s*+\n?(?<=\n)[|!](?!-) *+| *+(?:\|\||!!) *+", " | "),
-    (r"\n(?!\|-)", " "),
-    (r"\n\|-[^|\n]*+", "\n"),
-    (r"\A\s++|(?<=\n)\s++|\s++\z", ""),
-    (r"(?m)$", " |"),
+    (r"(?m)^\{\|.*+|\n\|\+.*+|\n\|\}", ""),  # opening line, caption and closing line
+    (r" *+(?:\n[|!](?!-)|\|\||!!) *+", " | "),  # the start of a cell
+    (r"\n(?!\|-)", " "),  # a line break within a cell
+    (r"\n\|-[^|\n]*+", "\n"),  # the start of a row
+    (r"\A\s++|(?<=\n)\s++|\s++\z", ""),  # empty rows
+    (r"(?m)$", " |"),  # the end of a row
 )
 
 
@@ -76,60 +91,63 @@ def _convert_tables(text: Column) -> Column:
     return F.array_join(converted, "")
 
 
-def _swapping(*pairs: tuple[str, str]) -> Rewrite:
-    """Like ``_replacing`` for literal strings, which is several times cheaper."""
-    return lambda text: reduce(lambda done, pair: F.replace(done, *map(F.lit, pair)), pairs, text)
-
-
-_drop_tags = _replacing(
-    (r"(?s)<!--.*?(?:-->|(?=\n\z))", ""),
-    (r"(?is)<(ref|includeonly|gallery)\b[^<>]*+(?<!/)>.*?</\1\s*+>", ""),
-    (r"(?i)</?(?:ref\w*+|noinclude|onlyinclude|nowiki|div|span)\b[^<>]*+>", ""),
-)
-_indent_lists = _replacing((r"[*#:](?<=\n.|\G.)(?=[*#:])", "    "))
-_convert_headings = _replacing(
-    (r"\n=(?!.+= *+\n)", "\n\\\\="),
-    (r"\n(={1,6}) *+(.+?) *+\1 *+(?=\n)", "\n$1 $2"),
-    (r"=(?<=\n=|\G=)", "#"),
-)
-_convert_web_links = _replacing(
-    (r"\[(\w++://[^\s\[\]]++) ++([^\[\]]++)\]", "[$2](<$1>)"),
-    (r"\[(\w++://[^\s\[\]]++)\](?!\()", "<$1>"),
-)
-_drop_embeddings = _replacing(
-    (r"\[\[(?i:category|file|image):(?:[^\[\]]++|\[\[[^\[\]]*+\]\])*+\]\]", "")
-)
-
-# The steps in order, each after the strings of which a text must hold one to need that step.
-# They see the text between two added line breaks, so every line starts and ends with one.
-_STEPS: list[tuple[list[str], Rewrite]] = [
-    (["<nowiki>"], _protect_literals),
-    (["<"], _drop_tags),
-    (["{{"], _drop_templates),
-    (["__"], _replacing((r"__[A-Z]++__", ""))),
-    (["\n#"], _replacing((r"(?i)\A\s++#REDIRECT\s*+:?\s*+", "\nRedirect to "))),
-    ([f"\n{outer}{inner}" for outer in "*#:" for inner in "*#:"], _indent_lists),
-    (["*"], _replacing((r"\n( *+)\* *+", "\n$1- "))),
-    (["\n#", " #"], _replacing((r"\n( *+)# *+", "\n$1\\1. "))),
-    (["\n:", " :"], _replacing((r"\n( *+): *+", "\n$1> "))),
-    (list("\\*_`"), _swapping(*((mark, f"\\{mark}") for mark in "\\*_`"))),
-    (["\n;"], _replacing((r"\n; *+(.*\S)", "\n**$1**"))),
-    (["\n----"], _replacing((r"\n-{4,}+", "\n\n---"))),
-    (["\n="], _convert_headings),
-    (["''"], _swapping(("'''", "**"), ("''", "*"))),
-    (["://"], _convert_web_links),
-    ([":"], _drop_embeddings),
-    (["|"], _replacing((r"\[\[:?([^\[\]|]++)\|([^\[\]]++)\]\]", "[$2](<./$1>)"))),
-    (["[["], _replacing((r"\[\[:?([^\[\]|]++)\|?\]\]", "[$1](<./$1>)"))),
-    (["\n{|"], _convert_tables),
-]
+# The steps see the text between two added line breaks, so every line starts and ends with one.
+# Their order matters: lists and escapes must be done before headings and emphasis write # and *.
+_STEPS = {
+    "literal passages": Step(["<nowiki>"], _protect_literals),
+    "comments, footnotes and layout tags": Step(
+        ["<"],
+        _replacing(
+            (r"(?s)<!--.*?(?:-->|(?=\n\z))", ""),
+            (r"(?is)<(ref|includeonly|gallery)\b[^<>]*+(?<!/)>.*?</\1\s*+>", ""),
+            (r"(?i)</?(?:ref\w*+|noinclude|onlyinclude|nowiki|div|span)\b[^<>]*+>", ""),
+        ),
+    ),
+    "templates": Step(["{{"], _drop_templates),
+    "switches such as __TOC__": Step(["__"], _replacing((r"__[A-Z]++__", ""))),
+    "redirects": Step(["\n#"], _replacing((r"(?i)\A\s++#REDIRECT\s*+:?\s*+", "\nRedirect to "))),
+    "outer list markers, as indentation": Step(
+        [f"\n{outer}{inner}" for outer in "*#:" for inner in "*#:"],
+        _replacing((r"[*#:](?<=\n.|\G.)(?=[*#:])", "    ")),
+    ),
+    "bullets": Step(["*"], _replacing((r"\n( *+)\* *+", "\n$1- "))),
+    "numbered items": Step(["\n#", " #"], _replacing((r"\n(?<pad> *+)# *+", "\n${pad}1. "))),
+    "indented lines": Step(["\n:", " :"], _replacing((r"\n( *+): *+", "\n$1> "))),
+    "Markdown's own marks": Step(_MARKS, _swapping(*((mark, f"\\{mark}") for mark in _MARKS))),
+    "defined terms": Step(["\n;"], _replacing((r"\n; *+(.*\S)", "\n**$1**"))),
+    "horizontal rules": Step(["\n----"], _replacing((r"\n-{4,}+", "\n\n---"))),
+    "headings": Step(
+        ["\n="],
+        _replacing(
+            (r"\n=(?!.+= *+\n)", "\n\\\\="),  # not closed, so no heading
+            (r"\n(={1,6}) *+(.+?) *+\1 *+(?=\n)", "\n$1 $2"),  # the closing signs go
+            (r"=(?<=\n=|\G=)", "#"),  # each opening sign becomes #
+        ),
+    ),
+    "emphasis": Step(["''"], _swapping(("'''", "**"), ("''", "*"))),
+    "web links": Step(
+        ["://"],
+        _replacing(
+            (r"\[(\w++://[^\s\[\]]++) ++([^\[\]]++)\]", "[$2](<$1>)"),
+            (r"\[(\w++://[^\s\[\]]++)\](?!\()", "<$1>"),
+        ),
+    ),
+    "category tags, and images with their captions": Step(
+        [":"], _replacing((r"\[\[(?i:category|file|image):(?:[^\[\]]|\[\[[^\[\]]*+\]\])*+\]\]", ""))
+    ),
+    "labelled links": Step(
+        ["|"], _replacing((r"\[\[:?([^\[\]|]++)\|([^\[\]]++)\]\]", "[$2](<./$1>)"))
+    ),
+    "plain links": Step(["[["], _replacing((r"\[\[:?([^\[\]|]++)\|?\]\]", "[$1](<./$1>)"))),
+    "tables": Step(["\n{|"], _convert_tables),
+}
 
 
 def with_markdown(pages: DataFrame, source: str = "body", name: str = "markdown_text") -> DataFrame:
     """Add the Markdown of a column of wiki text. Null stays null, and no text is cut short."""
     text, line_break = F.col(name), F.lit("\n")
     converted = pages.withColumn(name, F.concat(line_break, source, line_break))
-    for triggers, rewrite in _STEPS:
+    for triggers, rewrite in _STEPS.values():
         is_needed = reduce(operator.or_, map(text.contains, triggers))
         converted = converted.withColumn(name, F.when(is_needed, rewrite(text)).otherwise(text))
     return converted.withColumn(name, F.substr(text, F.lit(2), F.length(text) - 2))

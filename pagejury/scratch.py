@@ -32,7 +32,7 @@ def short_lived_scratch() -> Iterator[None]:
         yield
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now, into a scratch table, and return that table.
 
     This cuts lineage, and it gives the planner the true size of the rows, by which it decides
@@ -40,7 +40,7 @@ def pin(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "pinned")
-    rows.write.mode("append").parquet(path)
+    rows.write.parquet(path, mode="append", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pagejury.functions.filenames import month_start
 from pagejury.operators.views import dated_lines
 from pagejury.schemas import PAGEVIEW_FILE_DDL, TableSpec
+from pagejury.sources.arrivals import arrivals
 from pagejury.sources.tables import empty_frame
 
 # The files know no quoting: a title may well begin with a quotation mark.
@@ -31,10 +32,7 @@ def read_pageview_stream(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Like ``read_pageviews``, for files as they arrive in ``folder``, oldest first."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _scan(reader, folder)
+    return _scan(arrivals(spark, files_per_batch), folder)
 
 
 def combine_months(spark: SparkSession, files: Iterable[tuple[str, str]]) -> DataFrame:

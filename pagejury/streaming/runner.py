@@ -1,27 +1,16 @@
-"""What all streams share: a file source, a checkpoint in the warehouse and a trigger."""
+"""What all streams share: a checkpoint in the warehouse and a trigger."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pagejury.schemas import TableSpec
 from pagejury.scratch import short_lived_scratch
 from pagejury.sources.warehouse import Warehouse
 
 
-def read_stream(
-    spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of Parquet files as they arrive in ``folder``, oldest first."""
-    reader = spark.readStream.schema(spec.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 def start(
     warehouse: Warehouse,
     name: str,

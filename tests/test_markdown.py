@@ -28,6 +28,7 @@ CASES = {
         'x\n{| class="t"\n|-\n! a !! b\n|-\n| [[C|c]] || d\n|- id="r"\n| e\n| f\n|}\ny',
         "x\n| a | b |\n| --- | --- |\n| [c](<./C>) | d |\n| e | f |\ny",
     ),
+    "long caption": ("[[File:A.png|" + "word " * 40_000 + "]]b", "b"),
     "long": ("''a'' {{b}} [[c]] " * 20_000, "*a*  [c](<./c>) " * 20_000),
 }
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from pagejury.jobs.pageviews import load_months
 from pagejury.jobs.verdict_store import VerdictStore
 from pagejury.operators.enrichment import build_context, summary_bodies
 from pagejury.session import setting
+from pagejury.sources.arrivals import read_stream
 from pagejury.sources.pageviews import read_pageview_stream, read_pageviews
 from pagejury.sources.warehouse import Warehouse
 from pagejury.streaming import ledger, pageviews, runner, verdicts
@@ -63,7 +65,7 @@ def deliver(spark, inbox, with_a_crash):
 
     def run(module, start, spec, first, second):
         def start_on_inbox():
-            return start(runner.read_stream(spark, str(inbox), spec))
+            return start(read_stream(spark, str(inbox), spec))
 
         with setting(spark, "spark.sql.shuffle.partitions", "2"):
             pq.write_table(arrow_table(spec, first), inbox / "first.parquet")
@@ -90,6 +92,8 @@ def test_each_page_view_file_counts_once(spark, warehouse, inbox, tmp_path, with
     load_months(warehouse, read_pageviews(spark, str(inbox)))
     with_a_crash(pageviews, start)
     (inbox / "pageviews-202401-user.csv").write_text("en B 2 app 3 A3\n")
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(inbox / "pageviews-202401-user.csv", (long_ago, long_ago))
     (inbox / "pageviews-20240229-user.csv").write_text("en A 1 app 2 A2\n")
     (inbox / "pageviews-202413-user.csv").write_text("en A 1 app 100 A100\n")
     runner.wait_for(start())
