@@ -77,20 +77,15 @@ def token_confidence(logprobs: str, index: Column | int = FLAG_TOKEN_INDEX) -> C
     return F.exp(F.get(f"{logprobs}.logprob", index))
 
 
-def bare_tokens(logprobs: str) -> Column:
-    """The generated tokens without white space, a null token as an empty one."""
-
-    def bare(token: Column) -> Column:
-        return reduce(F.replace, map(F.lit, " \t\r\n"), F.coalesce(token, F.lit("")))
-
-    return F.transform(f"{logprobs}.token", bare)
-
-
-def flag_token_index(tokens: str) -> Column:
-    """The place, from 0, of the first boolean among ``bare_tokens`` that follows the flag's key."""
-
-    def is_flag(token: Column, index: Column) -> Column:
-        before = F.array_join(F.slice(tokens, 1, index), "")
-        return token.isin("true", "false") & before.endswith('"is_toxic":')
-
-    return (F.nullifzero(F.array_position(F.transform(tokens, is_flag), True)) - 1).cast("int")
+def flag_token_index(logprobs: str) -> Column:
+    """The place, from 0, of the first boolean token after the flag's key, ignoring white space."""
+
+    def bare(text: str) -> str:
+        return reduce("replace({}, '{}')".format, " \t\r\n", text)
+
+    before = f"array_join(slice({logprobs}.token, 1, place), '')"
+    is_flag = f"""
+        contains(token, 'e') AND {bare("token")} IN ('true', 'false')
+        AND endswith({bare(before)}, '"is_toxic":')"""
+    found = f"array_position(transform({logprobs}.token, (token, place) -> {is_flag}), true)"
+    return F.expr(f"int(nullifzero({found}) - 1)")

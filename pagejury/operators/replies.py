@@ -74,9 +74,7 @@ def locate_flag(valid: DataFrame) -> DataFrame:
     """Add where the flag's token really is, its confidence, and whether that is unexpected."""
     index = F.col("flag_index")
     return (
-        valid.withColumn("_tokens", answer.bare_tokens("logprobs"))
-        .withColumn("flag_index", answer.flag_token_index("_tokens"))
+        valid.withColumn("flag_index", answer.flag_token_index("logprobs"))
         .withColumn("flag_confidence", answer.token_confidence("logprobs", index))
         .withColumn("misplaced", ~index.eqNullSafe(answer.FLAG_TOKEN_INDEX))
-        .drop("_tokens")
     )
