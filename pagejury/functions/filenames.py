@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 _NAME_START = "pageviews-"
 _NAME_END = r"-user\.(?:bz2|csv)"
 _MONTH = r"(?!0000)[0-9]{4}(?:0[1-9]|1[0-2])"
+_YEAR_AT = len(_NAME_START) + 1
+_MONTH_AT = _YEAR_AT + 4
 
 
 def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def names_a_month(file_name: Column) -> Column:
-    """Whether this is the name of a page-view file whose stamp begins with a real month."""
-    return file_name.rlike(rf"\A{_NAME_START}{_MONTH}[0-9]*{_NAME_END}\z")
+def names_a_month(column: str) -> Column:
+    """Whether a column holds the name of a page-view file whose stamp begins with a real month."""
+    return F.col(column).rlike(rf"\A{_NAME_START}{_MONTH}[0-9]*{_NAME_END}\z")
 
 
 def file_stamp(file_name: Column) -> Column:
@@ -34,9 +36,11 @@ def month_start(stamp: Column) -> Column:
     return F.when(is_month, F.make_date(year, month, F.lit(1)))
 
 
-def named_month(file_name: Column) -> Column:
+def named_month(column: str) -> Column:
     """The month of a name that passed ``names_a_month``, read by position rather than pattern."""
-    return month_start(F.substring(file_name, len(_NAME_START) + 1, 6))
+    year = f"try_cast(substr({column}, {_YEAR_AT}, 4) AS INT)"
+    month = f"try_cast(substr({column}, {_MONTH_AT}, 2) AS INT)"
+    return F.expr(f"add_months(DATE '2000-01-01', 12 * ({year} - 2000) + {month} - 1)")
 
 
 def canonical_key(path: Column) -> Column:

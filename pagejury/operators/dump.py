@@ -14,7 +14,7 @@ from pagejury.scratch import pin
 
 # Numbers are read as text, so that a bad one makes a null rather than an ill-formed record.
 _PAGE_SCHEMA = (
-    "title string, ns string, id string, redirect struct<_title:string>, "
+    "title string, ns string, id array<string>, redirect struct<_title:string>, "
     "revision array<struct<id:string, text:string>>, _corrupt string"
 )
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_corrupt"}
@@ -25,7 +25,7 @@ def parse_pages(records: DataFrame) -> DataFrame:
     """Add each record's page fields and last revision. An invalid one has a null ``page_id``."""
     return with_parsed(records, "_page", _parsed_page()).select(
         *records.columns,
-        F.when(F.isnull("_page._corrupt"), F.col("_page.id").try_cast("long")).alias("page_id"),
+        F.when(F.isnull("_page._corrupt"), _own_id(F.col("_page"))).alias("page_id"),
         "_page.title",
         F.col("_page.ns").try_cast("int").alias("page_namespace"),
         F.col("_page.redirect._title").alias("redirect_title"),
@@ -71,7 +71,7 @@ def select_pages(records: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     page_id = F.coalesce(
         F.regexp_extract("page_xml", _USUAL_HEADER, 1).try_cast("long"),
-        _parsed_page()["id"].try_cast("long"),
+        _own_id(_parsed_page()),
     )
     matches = with_parsed(records, "page_id", page_id).join(wanted, "page_id", "left_semi")
     return parse_pages(matches.drop("page_id")).where("page_id IS NOT NULL")
@@ -109,3 +109,8 @@ def reconcile(dump: DataFrame, index: DataFrame, pages: DataFrame) -> DataFrame:
 
 def _parsed_page() -> Column:
     return F.from_xml("page_xml", _PAGE_SCHEMA, _XML_OPTIONS)
+
+
+def _own_id(page: Column) -> Column:
+    """The first id directly under ``<page>``, which is the one that the header shows."""
+    return F.get(page["id"], 0).try_cast("long")

@@ -13,8 +13,7 @@ _LINE_FIELDS = ("project", "page_title", "page_id", "access_method", "view_count
 
 def dated_lines(lines: DataFrame) -> DataFrame:
     """The lines whose ``file_name`` gives a month, with that month as ``ds``."""
-    file_name = F.col("file_name")
-    return lines.where(names_a_month(file_name)).withColumn("ds", named_month(file_name))
+    return lines.where(names_a_month("file_name")).withColumn("ds", named_month("file_name"))
 
 
 def clean_pageviews(lines: DataFrame, project: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -15,6 +16,8 @@ from pagejury.sources import storage
 
 JDBC_BATCH_ROWS = 5000
 
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+
 
 def empty_frame(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """No rows, with the table's columns and types."""
@@ -56,7 +59,9 @@ class Table(ABC):
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the rows whose keys are not stored yet, so that a repeated load adds nothing."""
         unseen = rows.join(self.read_or_empty(), list(keys), "left_anti")
-        self._save(self._writer(unseen), "append")
+        # Under the default attempt id, Hadoop would also commit the leftovers of a killed job.
+        attempt = uuid.uuid4().int % 2**31
+        self._save(self._writer(unseen).option(_ATTEMPT_OPTION, attempt), "append")
         return self.read()
 
     @abstractmethod

@@ -172,7 +172,7 @@ def test_unusual_records(spark, warehouse):
         page_xml(2, "Blanked", "old", ""),
         page_xml(3, "Blank", " \n", namespace="x", redirect=""),
         "<page><revision><id>8</id><text>a<![CDATA[<b>]]></text></revision><id>4</id></page>",
-        "<page><id>5</id><revision><text>old</text></revision><revision/></page>",
+        "<page><id>5</id><id>6</id><revision><text>old</text></revision><revision/></page>",
         "<page><revision><id>6</id></revision></page>",
         page_xml("7.0", "No integer"),
         page_xml(1, "Bare", "x").replace(">x<", ">a & b<"),

@@ -33,6 +33,9 @@ def test_a_file_name_gives_its_month(spark):
         "pageviews-20241299-user.csv": date(2024, 12, 1),
         "pageviews-202413-user.bz2": None,
         "pageviews-202400-user.bz2": None,
+        "pageviews-099912-user.bz2": date(999, 12, 1),
+        "pageviews-+20401-user.bz2": None,
+        "pageviews-20241 -user.bz2": None,
         "pageviews-20241-user.bz2": None,
         "pageviews-202401-user.bz2.tmp": None,
         "pageviews-202401-user.bz2\n": None,
@@ -43,8 +46,8 @@ def test_a_file_name_gives_its_month(spark):
     def by_pattern(name):
         return filenames.month_start(filenames.file_stamp(name))
 
-    def by_position(name):
-        return F.when(filenames.names_a_month(name), filenames.named_month(name))
+    def by_position(_):
+        return F.when(filenames.names_a_month("value"), filenames.named_month("value"))
 
     assert evaluate(spark, by_pattern, months) == evaluate(spark, by_position, months) == months
 

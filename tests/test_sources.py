@@ -9,8 +9,10 @@ import random
 import re
 from datetime import date
 from itertools import pairwise
+from pathlib import Path
 from urllib.parse import parse_qs, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from pagejury.sources.json_lines import export_json, read_json
 from pagejury.sources.pageviews import combine_months, read_pageviews
 from pagejury.sources.warehouse import Warehouse
 from tests.awkward_tables import page_xml
-from tests.helpers import assert_rows, frame, rows
+from tests.helpers import arrow_table, assert_rows, frame, rows
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
@@ -136,6 +138,14 @@ def test_tables_behave_alike_in_a_folder_and_the_catalog(spark, warehouse, kind)
     assert rows(table.read()) == [] and table.read().schema == schemas.MONTHLY_VIEWS.schema
 
 
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, warehouse):
+    table = warehouse.table(schemas.TOTAL_VIEWS)
+    finished_task = Path(table.path, "_temporary/0/task_202501010000_0001_m_000000")
+    finished_task.mkdir(parents=True)
+    pq.write_table(arrow_table(table.spec, [(1, 7)]), finished_task / "part-00000.parquet")
+    assert rows(table.append_new(frame(spark, table.spec, [(1, 7)]), ["page_id"])) == [(1, 7)]
+
+
 def test_a_database_table_gets_its_own_options(spark):
     options = {"wiki_page": {"partitionColumn": "page_id", "batchsize": "10"}}
     database = Warehouse(spark, "jdbc:example://host/wiki", options)
