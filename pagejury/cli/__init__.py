@@ -11,6 +11,7 @@ from pagejury.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand for each command of the three modules."""
     parser = argparse.ArgumentParser(
         prog="pagejury", description="Rank wiki pages, judge their subjects and keep the verdicts."
     )

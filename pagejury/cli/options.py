@@ -28,10 +28,12 @@ Handler = Callable[[SparkSession, Args], DataFrame | None]
 
 
 def option(*names: str, **settings: Any) -> Option:
+    """An argument, described as for ``add_argument``."""
     return lambda parser: parser.add_argument(*names, **settings)
 
 
 def group(*members: Option) -> Option:
+    """Several options as one."""
     return lambda parser: [add(parser) for add in members]
 
 
@@ -71,6 +73,9 @@ JUDGE = group(
     option("--model-url", required=True, help="an Ollama server that the executors can reach"),
     option("--prompts", required=True, type=Path, help="YAML: system and task per dimension"),
     option("--dimension", action="append", help="a dimension to judge (default: all of the file)"),
+    option("--max-tokens", type=int, default=Model.max_tokens, help="the longest answer"),
+    option("--timeout", type=float, default=Model.timeout_s, help="seconds to wait for an answer"),
+    option("--flag-index", type=int, default=Model.flag_index, help="the flag's token, from 0"),
     option("--pause", type=float, default=0.5, help="seconds that a caller waits after a call"),
     option("--concurrency", type=int, default=1, help="how many calls to make at once"),
     option("--calls-per-commit", type=int, default=Judge.calls_per_commit, help="calls per save"),
@@ -130,13 +135,17 @@ def judge(args: Args) -> Judge:
     prompts = yaml.safe_load(args.prompts.read_text(encoding="utf-8"))
     if unknown := set(args.dimension or ()) - set(prompts):
         raise SystemExit(f"{args.prompts} has no prompts for {', '.join(sorted(unknown))}")
-    backend = partial(OllamaBackend, args.model_url)
-    return Judge(
-        Model(args.model, backend, pause_s=args.pause, concurrency=args.concurrency),
-        {name: Prompt(**prompts[name]) for name in args.dimension or prompts},
-        args.calls_per_commit,
-        args.retry_failed,
+    model = Model(
+        args.model,
+        partial(OllamaBackend, args.model_url),
+        max_tokens=args.max_tokens,
+        timeout_s=args.timeout,
+        pause_s=args.pause,
+        concurrency=args.concurrency,
+        flag_index=args.flag_index,
     )
+    chosen = {name: Prompt(**prompts[name]) for name in args.dimension or prompts}
+    return Judge(model, chosen, args.calls_per_commit, args.retry_failed)
 
 
 def store(spark: SparkSession, args: Args) -> VerdictStore:

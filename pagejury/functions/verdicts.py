@@ -24,6 +24,7 @@ def verdict_status() -> Column:
 
 
 def dimension_label() -> Column:
+    """The dimension under which reports list a verdict."""
     return F.coalesce("dimension", F.lit(NO_DIMENSION))
 
 

@@ -15,7 +15,7 @@ from pagejury.jobs.verdict_store import VerdictStore
 from pagejury.operators.enrichment import build_context, inference_inputs
 from pagejury.operators.inference import Model, build_requests, infer
 from pagejury.operators.ranking import latest_per_key
-from pagejury.operators.replies import check_replies, split_failures, to_verdict, valid_replies
+from pagejury.operators.replies import check_replies, split_failures, to_verdict
 from pagejury.scratch import pin
 from pagejury.sources.commits import BatchLog
 from pagejury.sources.warehouse import Warehouse
@@ -53,7 +53,8 @@ class Judge:
 
         reused = reusable.join(requests, _REQUEST_KEY, "left_semi")
         new = log.read(range(first_new, log.next_id()))
-        return check_replies(new.unionByName(latest_per_key(reused, _REQUEST_KEY, ["batch"])))
+        replies = new.unionByName(latest_per_key(reused, _REQUEST_KEY, ["batch"]))
+        return check_replies(replies, self.model.flag_index)
 
     def _reusable_replies(self, log: BatchLog, requests: DataFrame) -> DataFrame:
         """The batches that answer any of the requests. Of the others only the keys are read."""
@@ -61,7 +62,10 @@ class Judge:
             return log.read()
         answering = log.read().join(requests, _REQUEST_KEY, "left_semi")
         stored = log.read(answering.agg(F.collect_set("batch")).first()[0])
-        return valid_replies(stored).select(stored.columns) if self.retry_failed else stored
+        if not self.retry_failed:
+            return stored
+        valid, _ = split_failures(check_replies(stored, self.model.flag_index))
+        return valid.select(stored.columns)
 
     def _shares(self, requests: DataFrame) -> Iterable[DataFrame]:
         """All the requests, in random shares of one commit each."""

@@ -23,6 +23,7 @@ def load_months(warehouse: Warehouse, lines: DataFrame, project: str | None = No
 
 
 def rebuild_totals(warehouse: Warehouse) -> DataFrame:
+    """Replace the totals by the sums of all stored months."""
     monthly = warehouse.read(schemas.MONTHLY_VIEWS)
     return warehouse.table(schemas.TOTAL_VIEWS).replace(views.total_views(monthly))
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from pagejury.functions.hashing import DEFAULT_SEED, seeded_draw
 from pagejury.functions.prompts import Prompt, build_messages, render_context
-from pagejury.functions.replies import ANSWER_JSON_SCHEMA
+from pagejury.functions.replies import ANSWER_JSON_SCHEMA, FLAG_TOKEN_INDEX
 from pagejury.schemas import ANSWER_DDL
 from pagejury.sources.web import Backend, ChatRequest
 
@@ -30,6 +30,7 @@ class Model:
 
     Each of ``concurrency`` tasks, by default one per core, makes its own backend and calls it
     for one request after the other, waiting ``pause_s`` after each. ``seed`` fixes the order.
+    ``flag_index`` is the place at which this model's tokenizer puts the flag's value.
     """
 
     name: str
@@ -39,6 +40,7 @@ class Model:
     pause_s: float = 0.0
     concurrency: int | None = None
     seed: int = DEFAULT_SEED
+    flag_index: int = FLAG_TOKEN_INDEX
 
 
 def build_requests(contexts: DataFrame, prompts: Mapping[str, Prompt]) -> DataFrame:

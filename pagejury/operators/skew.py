@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +15,18 @@ _SMALLEST_SPLIT_BYTES = 1 << 22
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many partitions a shuffle is written, before any are merged."""
+    return _sql_conf(spark).numShufflePartitions()
 
 
 def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which for a stored table rests on the size of its files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= _sql_conf(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
 def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
@@ -73,3 +75,8 @@ def lookup(
     sliced = with_slice(facts, F.pmod(F.xxhash64(spread_by), slices))
     repeated = with_slice(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
+
+
+def _sql_conf(spark: SparkSession) -> JavaObject:
+    """The session's settings as the planner reads them, with units and fallbacks resolved."""
+    return spark._jsparkSession.sessionState().conf()

@@ -21,6 +21,7 @@ def in_dimension(verdicts: DataFrame, dimension: str | None) -> DataFrame:
 
 
 def flagged(verdicts: DataFrame, dimension: str | None = None) -> DataFrame:
+    """The verdicts whose flag is true, of one dimension or of all."""
     return in_dimension(verdicts, dimension).where("canceled")
 
 
@@ -76,6 +77,7 @@ def verdict_ratios(counts: DataFrame) -> DataFrame:
 
 
 def statistics(verdicts: DataFrame, *by: str) -> DataFrame:
+    """Counts and ratios, per group or in one row for all verdicts."""
     return verdict_ratios(verdict_counts(verdicts, *by))
 
 

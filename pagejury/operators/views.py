@@ -43,6 +43,7 @@ def total_views_with_months(views: DataFrame) -> DataFrame:
 
 
 def view_sum() -> Column:
+    """An aggregate: the views of a group, a null count as 0."""
     return F.zeroifnull(F.sum("view_count")).alias("view_count")
 
 

@@ -7,12 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# These must be given before the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply only where the cluster has no setting of its own.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs the next aggregate a shuffle.
@@ -26,7 +28,7 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and the cluster's own configuration override the defaults."""
+    """Start a session, or join the running one. ``settings`` override all of the above."""
     builder = SparkSession.builder.appName("pagejury")
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in DEFAULT_SETTINGS.items():

@@ -77,6 +77,8 @@ class Table(ABC):
 
 @dataclass(frozen=True)
 class ParquetTable(Table):
+    """A Parquet file, or a folder of them."""
+
     path: str
 
     def read(self) -> DataFrame:
@@ -99,6 +101,8 @@ class ParquetTable(Table):
 
 @dataclass(frozen=True)
 class CatalogTable(Table):
+    """A table in a database of the session's catalog."""
+
     database: str
 
     @property

@@ -17,10 +17,12 @@ from pagejury.streaming.runner import start
 
 
 def balance_table(warehouse: Warehouse) -> KeyedTable:
+    """The balance of every account in every token, as of the last batch."""
     return warehouse.keyed(schemas.BALANCES, ["account", "token_id"])
 
 
 def supply_table(warehouse: Warehouse) -> KeyedTable:
+    """The supply of every token that was minted or burned, as of the last batch."""
     return warehouse.keyed(schemas.SUPPLIES, ["token_id"])
 
 

@@ -53,6 +53,7 @@ def stream_replies(
 
 
 def reply_health_table(warehouse: Warehouse) -> KeyedTable:
+    """Replies, failures and flags per model and hour, as of the last batch."""
     return warehouse.keyed(schemas.REPLY_HEALTH, ["model", "hour_start"])
 
 
