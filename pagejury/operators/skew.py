@@ -43,6 +43,7 @@ def lookup(
     spread_by: str,
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join on ``keys`` that stays balanced when one key holds much of ``facts``.
 
@@ -50,26 +51,34 @@ def lookup(
     slices by the column ``spread_by``, and only those keys' rows of ``table`` are repeated, once
     per slice. There can be no more keys that outweigh an average shuffle partition than there
     are partitions, which bounds the list of hot keys; all other keys join as usual.
+
+    The keys are counted once, now, unless the caller has their ``count`` in ``key_counts``.
     """
     if fits_broadcast(table):
         return facts.join(table, list(keys), how)
 
-    partitions = shuffle_partitions(facts.sparkSession)
-    slice_count = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(4 * partitions))
     # Keys are counted by their hash, which is short and treats null like any other key.
     key_hash = F.xxhash64(*keys)
-    hot_keys = F.broadcast(
-        facts.groupBy(key_hash.alias("_hot_key"))
-        .count()
-        .where(F.col("count") > rows_per_slice)
+    if key_counts is None:
+        counts = facts.groupBy(key_hash.alias("_hot_key")).count()
+    else:
+        counts = key_counts.select(key_hash.alias("_hot_key"), "count")
+    partitions = shuffle_partitions(facts.sparkSession)
+    slice_count = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(4 * partitions))
+    heaviest = (
+        counts.where(F.col("count") > rows_per_slice)
         .orderBy(F.desc("count"), "_hot_key")
         .limit(partitions)
         .select("_hot_key", slice_count.alias("_slices"))
+        .toArrow()
     )
+    if not heaviest.num_rows:
+        return facts.join(table, list(keys), how)
+    hot_keys = F.broadcast(facts.sparkSession.createDataFrame(heaviest))
 
     def with_slice(rows: DataFrame, slice_no: Column) -> DataFrame:
         marked = rows.join(hot_keys, key_hash == F.col("_hot_key"), "left")
-        return marked.select(*rows.columns, slice_no.alias("_slice"))
+        return marked.withColumn("_slice", slice_no).drop("_hot_key", "_slices")
 
     slices = F.coalesce("_slices", F.lit(1))
     sliced = with_slice(facts, F.pmod(F.xxhash64(spread_by), slices))

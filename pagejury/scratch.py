@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagejury.session import setting
 from pagejury.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _short_lived: ContextVar[ExitStack | None] = ContextVar("short_lived", default=None)
 
@@ -25,22 +28,27 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def short_lived_scratch() -> Iterator[None]:
-    """Let the scratch folders made within a ``with`` block end with it, as an endless job must."""
+def short_lived_scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Let the scratch folders made within a ``with`` block end with it.
+
+    The block is given ``keep``, a ``pin`` for the results that must outlive it.
+    """
+    keep = partial(copy_context().run, pin)
     with ExitStack() as clean_ups:
         clean_ups.callback(_short_lived.reset, _short_lived.set(clean_ups))
-        yield
+        yield keep
 
 
 def pin(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now, into a scratch table, and return that table.
 
-    This cuts lineage, and it gives the planner the true size of the rows, by which it decides
-    whether to broadcast them.
+    This cuts lineage and frees the shuffle files behind the rows. It also gives the planner their
+    true size, by which it decides whether to broadcast them.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "pinned")
-    rows.write.parquet(path, mode="append", partitionBy=partition_by)
+    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(path, mode="append", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
