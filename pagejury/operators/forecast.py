@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagejury.scratch import pin
-
-HISTORY_MONTHS = 12
-TRAINING_MONTHS = 2
+from pagejury.scratch import pin, short_lived_scratch
 
 # The logarithm of the greatest count that a 64-bit integer holds, near enough.
 _MAX_LOG_VIEWS = 43.0
@@ -20,8 +17,9 @@ def forecast_views(monthly: DataFrame, hold_out: bool = True) -> DataFrame:
     """``predicted_views`` in the month ``ds`` for every page with views in an earlier one.
 
     ``ds`` is the latest month, of which nothing is used but to show its ``actual_views``; without
-    ``hold_out`` it is the month to come. One linear model on the logarithms serves all pages. With
-    a single earlier month there is nothing to learn, and that month is the forecast.
+    ``hold_out`` it is the month to come. One linear model on the logarithms serves all pages. It
+    learns every earlier month from the last, mean, least and greatest of all months before that.
+    With a single earlier month there is nothing to learn, and that month is the forecast.
     """
     monthly = pin(monthly)
     first, last = monthly.agg(F.min("ds"), F.max("ds")).first()
@@ -30,48 +28,36 @@ def forecast_views(monthly: DataFrame, hold_out: bool = True) -> DataFrame:
     ds = F.add_months(F.lit(last).cast("date"), ahead)
 
     aged = monthly.withColumn("age", F.months_between(ds, "ds").cast("int"))
-    ages = range(min(max(span, 1), HISTORY_MONTHS + TRAINING_MONTHS) + 1)
-    by_age = F.array(*(F.expr(f"sum(if(age = {age}, view_count, 0))") for age in ages))
-    pages = aged.groupBy("page_id").agg(by_age.alias("views"), F.max("age").alias("oldest"))
-    pages = pages.where("oldest > 0")
-
-    log_forecast = _fit(pages, span) if span > 1 else _log_views(1)
+    months = _with_history(aged, max(span, 1))
+    log_forecast = _fit(months.where("age > 0")) if span > 1 else F.col("history")[0]
     bounded = F.least(F.greatest(log_forecast, F.lit(0.0)), F.lit(_MAX_LOG_VIEWS))
-    return pages.select(
+    return months.where("age = 0").select(
         "page_id",
         ds.alias("ds"),
-        F.col("views")[1].alias("previous_views"),
-        F.when(F.lit(hold_out), F.col("views")[0]).alias("actual_views"),
+        "previous_views",
+        F.when(F.lit(hold_out), F.col("views")).alias("actual_views"),
         F.expm1(bounded).alias("predicted_views"),
     )
 
 
-def _fit(pages: DataFrame, span: int) -> Column:
-    """Learn to predict the last few known months, and return the model as an expression."""
-    lessons = [
-        F.struct(
-            F.lit(age).alias("age"),
-            _log_views(age).alias("label"),
-            F.array(*_features(age, span)).alias("features"),
-        )
-        for age in range(1, min(TRAINING_MONTHS, span - 1) + 1)
-    ]
-    examples = (
-        pages.select("oldest", F.inline(F.array(*lessons)))
-        .where("oldest > age")
-        .select("label", array_to_vector(F.col("features")).alias("features"))
-    )
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(pin(examples))
-    terms = zip(model.coefficients.toArray().tolist(), _features(0, span))
-    return sum((weight * feature for weight, feature in terms), F.lit(model.intercept))
-
-
-def _features(age: int, span: int) -> list[Column]:
-    """The last, mean, least and greatest of the months before the one ``age`` months ago."""
-    earlier = [_log_views(past) for past in range(age + 1, min(age + HISTORY_MONTHS, span) + 1)]
-    history = F.array(*earlier)
-    return [earlier[0], sum(earlier) / len(earlier), F.array_min(history), F.array_max(history)]
-
-
-def _log_views(age: int) -> Column:
-    return F.expr(f"log1p(greatest(views[{age}], 0))")
+def _with_history(aged: DataFrame, span: int) -> DataFrame:
+    """Every month after a page's first, with running statistics of all the months before it."""
+    by_age = F.array(*(F.expr(f"sum(if(age = {age}, view_count, 0))") for age in range(span + 1)))
+    pages = aged.groupBy("page_id").agg(by_age.alias("by_age"), F.max("age").alias("oldest"))
+    months = pages.select("page_id", "oldest", F.posexplode("by_age").alias("age", "views"))
+    in_time = Window.partitionBy("page_id").orderBy(F.desc("age"))
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    history = (of("log_views").over(earlier) for of in (F.last, F.avg, F.min, F.max))
+    running = {"history": F.array(*history), "previous_views": F.last("views").over(earlier)}
+    logged = months.withColumn("log_views", F.expr("log1p(greatest(views, 0))"))
+    return logged.withColumns(running).where("age < oldest")
+
+
+def _fit(months: DataFrame) -> Column:
+    """Learn to predict months from their histories, and return the model as an expression."""
+    examples = months.select("log_views", array_to_vector(F.col("history")).alias("features"))
+    regression = LinearRegression(labelCol="log_views", solver="normal", regParam=1e-3)
+    with short_lived_scratch():
+        model = regression.fit(pin(examples))
+    weights = enumerate(model.coefficients.toArray().tolist())
+    return sum((weight * F.col("history")[at] for at, weight in weights), F.lit(model.intercept))

@@ -6,7 +6,7 @@ import json
 from string import ascii_lowercase
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, Window
@@ -14,24 +14,28 @@ from pyspark.sql import functions as F
 
 from pagejury.functions.text import words
 from pagejury.functions.verdicts import dimension_label
-from pagejury.operators.ranking import top_per_group
+from pagejury.operators.ranking import latest_per_key, top_per_group
+from pagejury.operators.skew import lookup
 from pagejury.operators.verdicts import flagged
-from pagejury.scratch import pin
+from pagejury.scratch import pin, short_lived_scratch
 
-VOCABULARY_SIZE = 1000
+# All words are hashed into so many buckets for a first sketch of the themes.
+_SKETCH_BUCKETS = 1024
 
 
 def theme_report(verdicts: DataFrame, themes: int = 8, terms_per_theme: int = 5) -> DataFrame:
     """Per dimension and theme: its telling words, its number and share of verdicts, an example.
 
-    Themes are shared by all dimensions, so that those can be compared. Verdicts whose rationale
-    fits none form theme 0, so every flagged verdict is counted.
+    Themes are shared by all dimensions, so that those can be compared. Every word counts,
+    however rare. Verdicts whose rationale fits no theme form theme 0, so all flagged are counted.
     """
     stop_words = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), *ascii_lowercase])
     terms = F.array_except(words(F.coalesce("rationale", F.lit(""))), words(F.lit(stop_words)))
     columns = dimension_label().alias("dimension"), "rationale", terms.alias("terms")
-    rationales = pin(flagged(verdicts).select(*columns))
-    themed = pin(rationales.withColumn("theme", _nearest_theme(rationales, themes)))
+    with short_lived_scratch() as keep:
+        rationales = pin(flagged(verdicts).select(*columns))
+        sketch = {"theme": _sketch(rationales, themes), "row": F.monotonically_increasing_id()}
+        themed = keep(_to_nearest_theme(pin(rationales.withColumns(sketch))))
 
     shortest = F.min_by("rationale", F.struct(F.length("rationale"), "rationale"))
     sizes = themed.groupBy("dimension", "theme").agg(
@@ -48,21 +52,33 @@ def theme_report(verdicts: DataFrame, themes: int = 8, terms_per_theme: int = 5)
     )
 
 
-def _nearest_theme(rationales: DataFrame, themes: int) -> Column:
-    """Learn the themes from how often common words occur together, which takes two passes."""
-    frequent = rationales.select(F.explode("terms").alias("term")).groupBy("term").count()
-    commonest = frequent.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)
-    vocabulary = [row.term for row in commonest]
-    if not vocabulary:
+def _to_nearest_theme(sketched: DataFrame) -> DataFrame:
+    """Weigh each theme's words in a table, and give every rationale the theme that it fits best."""
+    uses = sketched.select("row", "theme", F.explode("terms").alias("term"))
+    counts = pin(uses.where("theme > 0").groupBy("theme", "term").count())
+    lengths = counts.groupBy("theme").agg(F.sqrt(F.sum(F.pow("count", 2))).alias("length"))
+    weights = counts.join(F.broadcast(lengths), "theme")
+    fits = lookup(uses.drop("theme"), weights, ["term"], spread_by="row").groupBy("row", "theme")
+    scores = fits.agg(F.sum(F.col("count") / F.col("length")).alias("score"))
+    best = latest_per_key(scores, ["row"], ["score", "theme"])
+    return sketched.drop("theme").join(best, "row", "left").fillna(0, "theme")
+
+
+def _sketch(rationales: DataFrame, themes: int) -> Column:
+    """A first theme for each rationale, from how often its hashed words occur together."""
+    if rationales.where("size(terms) > 0").isEmpty():
         return F.lit(0)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
-    vectors = MLUtils.convertVectorColumnsFromML(counter.transform(rationales).select("counts"))
+    buckets = F.expr(f"transform(terms, term -> int(pmod(xxhash64(term), {_SKETCH_BUCKETS})))")
+    names = [str(bucket) for bucket in range(_SKETCH_BUCKETS)]
+    counter = CountVectorizerModel.from_vocabulary(names, "buckets", "counts")
+    counted = counter.transform(rationales.select(buckets.cast("array<string>").alias("buckets")))
+    units = Normalizer(inputCol="counts", outputCol="unit").transform(counted)
+    vectors = MLUtils.convertVectorColumnsFromML(units.select("unit"))
     profiles = _word_profiles(RowMatrix(vectors).computeGramianMatrix().toArray(), themes)
 
-    by_term = json.dumps(dict(zip(vocabulary, profiles.T.tolist())))
-    weights = F.from_json(F.lit(by_term), "map<string, array<double>>")
+    weights = F.from_json(F.lit(json.dumps(profiles.T.tolist())), "array<array<double>>")
     scores = F.aggregate(
-        F.array_compact(F.transform("terms", lambda term: weights[term])),
+        F.transform(buckets, lambda bucket: weights[bucket]),
         F.array_repeat(F.lit(0.0), len(profiles)),
         lambda totals, added: F.zip_with(totals, added, lambda total, weight: total + weight),
     )
@@ -78,7 +94,7 @@ def _word_profiles(together: np.ndarray, themes: int) -> np.ndarray:
     k-means this has no random start that could end in a poor result.
     """
     unexplained, profiles = together.copy(), []
-    while len(profiles) < themes and (usable := np.flatnonzero(unexplained.diagonal() > 0.5)).size:
+    while len(profiles) < themes and (usable := np.flatnonzero(unexplained.diagonal() > 1e-4)).size:
         gains = (unexplained[usable] ** 2).sum(axis=1) / unexplained.diagonal()[usable]
         anchor = usable[gains.argmax()]
         profiles.append(together[anchor] / np.linalg.norm(together[anchor]))

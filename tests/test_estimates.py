@@ -6,6 +6,7 @@ import hashlib
 import math
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -127,6 +128,16 @@ def test_the_forecast_never_sees_the_held_out_month(spark, months):
     assert_rows(changed.select("page_id", "predicted_views"), [row[::4] for row in forecasts])
 
 
+def test_a_month_long_ago_moves_the_forecast(spark):
+    months = [date(2022 + month // 12, month % 12 + 1, 1) for month in range(24)]
+    records = [(ds, page, page * 9 + ds.month % 5) for ds in months for page in range(9)]
+    monthly = frame(spark, schemas.MONTHLY_VIEWS, records)
+    burst = F.when(F.col("ds") == months[2], 10**6).otherwise(F.col("view_count"))
+    changed = forecast_views(monthly.withColumn("view_count", burst))
+    pairs = zip(rows(forecast_views(monthly)), rows(changed), strict=True)
+    assert any(abs(before[4] - after[4]) > 0.1 for before, after in pairs)
+
+
 def test_the_coming_month_has_no_actual_views(spark):
     monthly = frame(spark, schemas.MONTHLY_VIEWS, [(date(2024, 12, 1), 1, 5)])
     assert_rows(forecast_views(monthly, hold_out=False), [(1, date(2025, 1, 1), 5, None, 5.0)])
@@ -142,6 +153,14 @@ def test_themes_separate_unrelated_rationales(spark):
     assert_rows(themes, [([], 2), (["ballots", "rigged"], 15), (["funds", "vanished"], 15)])
 
 
+def test_rare_words_make_a_theme_of_their_own(spark):
+    common = [" ".join(map("".join, product(start, *["abcdefg"] * 3))) for start in "wxyz"]
+    rationales = common * 30 + ["quince medlar loquat"] * 20
+    records = [verdict(str(number), rationale=text) for number, text in enumerate(rationales)]
+    report = theme_report(frame(spark, schemas.VERDICTS, records)).where("theme > 0")
+    assert rows(report, "verdict_count") == [(20,), *[(30,)] * 4]
+
+
 def test_every_flagged_verdict_has_a_theme(spark, any_tables):
     statement = """
         SELECT coalesce(dimension, 'unknown'), count(*) FROM verdicts WHERE canceled GROUP BY 1"""
