@@ -1,7 +1,8 @@
 """Converting wiki markup to Markdown with Spark's own string functions.
 
-Headings, emphasis, links, lists, tables and redirects are converted. Templates, footnotes,
-comments, images and category tags have no meaning outside the wiki and are dropped.
+Headings, emphasis, links, lists, tables and redirects are converted. Formulas and code are kept
+as they are, and templates give way to their arguments. Footnotes, comments, images and category
+tags have no meaning outside the wiki and are dropped.
 """
 
 from __future__ import annotations
@@ -17,6 +18,12 @@ from pyspark.sql import functions as F
 Rewrite = Callable[[Column], Column]
 
 _MARKS = ["\\", "*", "_", "`"]
+_ADDRESS = r"://[^\s\[\]<>|]++"
+_INNERMOST_TEMPLATE = r"\{\{(?:[^{}]++|\{(?!\{)|\}(?!\}))*+\}\}"
+_ARGUMENT = r"\|((?:\[\[[^\[\]]*+\]\]|[^|])*+)"
+_VERBATIM = r"(?is)<(math|code|pre|source|syntaxhighlight)\b[^<>]*+>(.*?)</\1\s*+>"
+# XML cannot hold a null character, so it can mark the passages that are set aside.
+_SET_ASIDE = r"\x00[0-9A-F]++\x00"
 
 
 class Step(NamedTuple):
@@ -46,25 +53,59 @@ def _protect_literals(text: Column) -> Column:
     return F.array_join(inside_only, "")
 
 
-def _drop_templates(text: Column) -> Column:
-    """Keep what lies outside all ``{{...}}``, however deeply they nest, and any unclosed one."""
-
-    def step(state: Column, piece: Column) -> Column:
-        depth = state["depth"] + F.when(piece == "{{", 1).when(piece == "}}", -1).otherwise(0)
-        outside = (state["depth"] == 0) & (depth <= 0)
-        place = state["place"] + F.length(piece)
-        return F.struct(
-            F.when(outside, F.concat(state["kept"], piece)).otherwise(state["kept"]).alias("kept"),
-            F.greatest(depth, F.lit(0)).alias("depth"),
-            place.alias("place"),
-            F.when(depth <= 0, place).otherwise(state["closed_at"]).alias("closed_at"),
-        )
-
-    pieces = F.regexp_extract_all(text, F.lit(r"\{\{|\}\}|[^{}]++|[{}]"), 0)
-    start = F.expr("named_struct('kept', '', 'depth', 0, 'place', 1, 'closed_at', 1)")
-    return F.aggregate(
-        pieces, start, step, lambda end: F.concat(end["kept"], F.substr(text, end["closed_at"]))
+def _unchanged(text: Column) -> Column:
+    return text
+
+
+def _around(pattern: str, inside: Rewrite = _unchanged, outside: Rewrite = _unchanged) -> Rewrite:
+    """A rewrite that treats the matches of a pattern and the text between them apart."""
+
+    def rewrite(text: Column) -> Column:
+        matches = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), inside)
+        between = F.transform(F.split(text, pattern), outside)
+        return F.array_join(F.zip_with(between, matches, lambda a, b: F.concat_ws("", a, b)), "")
+
+    return rewrite
+
+
+def _set_aside(element: Column) -> Column:
+    """A formula or code in its final form, as hex digits, which no later step touches."""
+    tag, content = (F.regexp_extract(element, _VERBATIM, group) for group in (1, 2))
+    fence = F.when(F.lower(tag) == "math", "$").when(F.lower(tag) == "code", "`")
+    fence = fence.otherwise("\n```\n")
+    return F.concat(F.lit("\0"), F.hex(F.concat(fence, content, fence)), F.lit("\0"))
+
+
+def _put_back(digits: Column) -> Column:
+    return F.unhex(F.btrim(digits, F.lit("\0"))).cast("string")
+
+
+def _arguments(template: Column) -> Column:
+    """The values of an inline template, or a list of the entries of one that spans lines."""
+    # The first argument of a language template is a code, which readers do not see.
+    call = F.regexp_replace(template, r"(?i)\A\{\{(?:lang\|[^|]*+)?|\}\}\z", "")
+    arguments = F.regexp_extract_all(call, F.lit(_ARGUMENT))
+    filled = F.filter(arguments, lambda one: ~one.rlike(r"\A(?:[\w\s-]++=)?\s*+\z"))
+    as_value = _replacing((r"\A(?:[\w -]++=)? *+", ""))
+    as_item = _replacing((r"\s++", " "), (r"\A([\w -]+?) ?= ?", "$1: "), (r"\A ?", "\n* "))
+    values, items = (
+        F.transform(filled, lambda one: F.rtrim(shape(one))) for shape in (as_value, as_item)
     )
+    return F.when(call.contains("\n"), F.array_join(items, "")).otherwise(F.array_join(values, " "))
+
+
+def _unwrap_templates(text: Column) -> Column:
+    """Replace the innermost ``{{...}}`` until none is left, in one pass for each level."""
+
+    def peel(state: Column, _: Column) -> Column:
+        peeled = _around(_INNERMOST_TEMPLATE, _arguments)(state["text"])
+        is_done = ~state["text"].rlike(_INNERMOST_TEMPLATE)
+        advanced = F.struct(peeled.alias("text"), is_done.alias("done"))
+        return F.when(state["done"], state).otherwise(advanced)
+
+    levels = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"\{\{")))
+    start = F.struct(text.alias("text"), F.lit(False).alias("done"))
+    return F.aggregate(levels, start, peel)["text"]
 
 
 _table_rows = _replacing(
@@ -95,6 +136,7 @@ def _convert_tables(text: Column) -> Column:
 # Their order matters: lists and escapes must be done before headings and emphasis write # and *.
 _STEPS = {
     "literal passages": Step(["<nowiki>"], _protect_literals),
+    "formulas and code": Step(["</"], _around(_VERBATIM, _set_aside)),
     "comments, footnotes and layout tags": Step(
         ["<"],
         _replacing(
@@ -103,7 +145,7 @@ _STEPS = {
             (r"(?i)</?(?:ref\w*+|noinclude|onlyinclude|nowiki|div|span)\b[^<>]*+>", ""),
         ),
     ),
-    "templates": Step(["{{"], _drop_templates),
+    "templates": Step(["{{"], _unwrap_templates),
     "switches such as __TOC__": Step(["__"], _replacing((r"__[A-Z]++__", ""))),
     "redirects": Step(["\n#"], _replacing((r"(?i)\A\s++#REDIRECT\s*+:?\s*+", "\nRedirect to "))),
     "outer list markers, as indentation": Step(
@@ -113,7 +155,9 @@ _STEPS = {
     "bullets": Step(["*"], _replacing((r"\n( *+)\* *+", "\n$1- "))),
     "numbered items": Step(["\n#", " #"], _replacing((r"\n(?<pad> *+)# *+", "\n${pad}1. "))),
     "indented lines": Step(["\n:", " :"], _replacing((r"\n( *+): *+", "\n$1> "))),
-    "Markdown's own marks": Step(_MARKS, _swapping(*((mark, f"\\{mark}") for mark in _MARKS))),
+    "Markdown's own marks": Step(
+        _MARKS, _around(_ADDRESS, outside=_swapping(*((mark, f"\\{mark}") for mark in _MARKS)))
+    ),
     "defined terms": Step(["\n;"], _replacing((r"\n; *+(.*\S)", "\n**$1**"))),
     "horizontal rules": Step(["\n----"], _replacing((r"\n-{4,}+", "\n\n---"))),
     "headings": Step(
@@ -140,6 +184,7 @@ _STEPS = {
     ),
     "plain links": Step(["[["], _replacing((r"\[\[:?([^\[\]|]++)\|?\]\]", "[$1](<./$1>)"))),
     "tables": Step(["\n{|"], _convert_tables),
+    "what was set aside": Step(["\0"], _around(_SET_ASIDE, _put_back)),
 }
 
 

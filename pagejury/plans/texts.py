@@ -16,6 +16,7 @@ from pagejury.operators.enrichment import SummaryService
 from pagejury.operators.learning import member_scores
 from pagejury.operators.targets import DEFAULT_CATEGORY
 from pagejury.plans.inputs import Inputs
+from pagejury.scratch import pin
 from pagejury.sources.warehouse import Warehouse
 
 
@@ -28,7 +29,8 @@ def dump_text_to_markdown(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store every dump page's current wiki text together with its Markdown."""
-    pages = Inputs(spark, data_dir).dump_pages("body")
+    parsed = Inputs(spark, data_dir).parsed_dump().select("record_no", "page_id", "body")
+    pages = dump.drop_superseded(pin(parsed))
     return texts.convert_to_markdown(Warehouse.at(spark, out_dir), pages)
 
 

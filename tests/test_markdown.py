@@ -20,7 +20,20 @@ CASES = {
     "lists": ("* a\n**b\n# c\n#* d\n: e\n; f", "- a\n    - b\n1. c\n    - d\n> e\n**f**"),
     "redirect": ("#redirect [[A]]", "Redirect to [A](<./A>)"),
     "special characters": ("2*3 a_b C:\\d `e`", "2\\*3 a\\_b C:\\\\d \\`e\\`"),
-    "templates": ("a{{b|{{c|{d}}}|e}}f }} {{g", "af }} {{g"),
+    "templates": ("a{{b|{{c|{d}}}|e}}f }} {{g", "a{d} ef }} {{g"),
+    "inline templates": (
+        "He ran {{convert|5|km}} in {{lang|fr|Paris}}{{clear}}, {{q| text = to [[A|b]] |by=}}.",
+        "He ran 5 km in Paris, to [b](<./A>).",
+    ),
+    "box": ("{{Box\n| born = {{year|1901}}\n| died =\n| a\n}}\nb", "\n- born: 1901\n- a\nb"),
+    "deep templates": ("{{a|" * 300 + "b" + "}}" * 300, "b"),
+    "many templates": (f"{'word ' * 12}{{{{a|b}}}} " * 30_000, f"{'word ' * 12}b " * 30_000),
+    "addresses": (
+        "[http://a.test/b_c] http://d.test/_e f_",
+        "<http://a.test/b_c> http://d.test/_e f\\_",
+    ),
+    "formula": ("<math>a_{{1}} * \\b''</math> <code>c_d</code>", "$a_{{1}} * \\b''$ `c_d`"),
+    "code": ("<pre>* é_[[b]]\n# c</pre>", "\n```\n* é_[[b]]\n# c\n```\n"),
     "dropped": ("a<!-- b\n--><ref>c</ref><ref name=d/>e__TOC__[[Category:F]]", "ae"),
     "image": ("[[File:A.png|thumb|of [[B]]]]c<noinclude>d</noinclude>", "cd"),
     "literal": ("<nowiki>[[a]]</nowiki> ''b''", "&#91;&#91;a&#93;&#93; *b*"),
@@ -31,6 +44,11 @@ CASES = {
     "long caption": ("[[File:A.png|" + "word " * 40_000 + "]]b", "b"),
     "long": ("''a'' {{b}} [[c]] " * 20_000, "*a*  [c](<./c>) " * 20_000),
 }
+# Footnotes, tags, the redirect sign, and the names of templates and of their arguments.
+UNSEEN = (
+    r"(?is)<ref[^>]*/>|<ref.*?</ref>|</?noinclude>|\[\[Category:.*?\]\]|#REDIRECT"
+    r"|\{\{[^|}]*|\|[\w\s]+="
+)
 
 
 @pytest.fixture(scope="module")
@@ -48,5 +66,5 @@ def test_the_dump_loses_its_markup_and_keeps_its_words(spark):
     for _, body, markdown in rows(dump_text_to_markdown(spark, table_folder("sf0.01"))):
         assert (body is None) == (markdown is None)
         assert not re.search(r"\[\[|\]\]|'''|\{\{|^==|<ref", markdown or "", re.MULTILINE)
-        if body and not re.search(r"\{\{|<ref|#REDIRECT|\[\[Category", body):
-            assert set(re.findall(r"[^\W_]+", body)) <= set(re.findall(r"[^\W_]+", markdown))
+        visible = re.sub(UNSEEN, " ", body or "")
+        assert set(re.findall(r"[^\W_]+", visible)) <= set(re.findall(r"[^\W_]+", markdown or ""))
