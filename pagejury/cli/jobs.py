@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagejury import schemas
@@ -21,6 +23,8 @@ from pagejury.cli.options import (
 )
 from pagejury.jobs import judging, pageviews, staging, texts
 from pagejury.jobs.refresh import full_refresh
+from pagejury.jobs.trial import trial_models
+from pagejury.operators.dump_index import parse_index
 from pagejury.operators.news import collect_news
 from pagejury.sources.dump import read_dump_pages
 from pagejury.sources.exemplars import read_exemplars
@@ -114,6 +118,13 @@ def extract_texts(spark: SparkSession, args: Args) -> DataFrame:
     return texts.extract_target_texts(warehouse(spark, args), read_dump_pages(spark, args.dump))
 
 
+@command(option("folder", help="holds the dump's bzip2 files"), WAREHOUSE, DATA)
+def seek_texts(spark: SparkSession, args: Args) -> DataFrame:
+    """Store the wiki text of the stored targets, reading only the streams that the index names."""
+    index = parse_index(inputs(spark, args).read(schemas.DUMP_STREAM_INDEX))
+    return texts.seek_target_texts(warehouse(spark, args), args.folder, index)
+
+
 @command(option("labels", help="YAML files that list subjects under their label"), WAREHOUSE)
 def load_exemplars(spark: SparkSession, args: Args) -> DataFrame:
     """Replace the table of hand labels."""
@@ -129,11 +140,11 @@ def enrich(spark: SparkSession, args: Args) -> DataFrame:
     return texts.enrich_targets(warehouse(spark, args), inputs(spark, args), service, records)
 
 
-@command(WAREHOUSE, DATA, JUDGE, STORE)
+@command(option("--run", help="the same name resumes"), WAREHOUSE, DATA, JUDGE, STORE)
 def judge(spark: SparkSession, args: Args) -> DataFrame:
     """Judge the stored targets with a model and upsert the verdicts."""
-    store = options.store(spark, args)
-    judging.judge_targets(warehouse(spark, args), inputs(spark, args), options.judge(args), store)
+    store, wiki = options.store(spark, args), inputs(spark, args)
+    judging.judge_targets(warehouse(spark, args), wiki, options.judge(args), store, args.run)
     return store.read_with_changes().groupBy("change_kind").count()
 
 
@@ -146,6 +157,28 @@ def try_out(spark: SparkSession, args: Args) -> DataFrame:
     return judging.try_out(tables, with_news, options.judge(args))
 
 
+@command(
+    option("--run", required=True, help="the trial's name; the same name resumes"),
+    option("--against", action="append", default=[], metavar="MODEL", help="another candidate"),
+    WAREHOUSE,
+    DATA,
+    SUMMARIES,
+    JUDGE,
+)
+def trial(spark: SparkSession, args: Args) -> DataFrame:
+    """Rank candidate models by how well they agree with the hand labels."""
+    wiki, first = inputs(spark, args), options.judge(args)
+    return trial_models(
+        warehouse(spark, args),
+        wiki,
+        args.run,
+        exemplars=wiki.read(schemas.EXEMPLARS),
+        summaries=options.summaries(spark, args),
+        prompts=first.prompts,
+        models=[replace(first.model, name=name) for name in (args.model, *args.against)],
+    )
+
+
 @command(
     PAGEVIEW_FILES,
     option("--run", required=True, help="such as today's date; the same name resumes"),

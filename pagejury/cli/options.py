@@ -79,7 +79,6 @@ JUDGE = group(
     option("--pause", type=float, default=0.5, help="seconds that a caller waits after a call"),
     option("--concurrency", type=int, default=1, help="how many calls to make at once"),
     option("--calls-per-commit", type=int, default=Judge.calls_per_commit, help="calls per save"),
-    option("--retry-failed", action="store_true", help="ask again where a stored reply is invalid"),
 )
 STORE = group(
     option("--initial", metavar="LOCATION", help="holds a table 'verdicts' to start a new store"),
@@ -145,7 +144,7 @@ def judge(args: Args) -> Judge:
         flag_index=args.flag_index,
     )
     chosen = {name: Prompt(**prompts[name]) for name in args.dimension or prompts}
-    return Judge(model, chosen, args.calls_per_commit, args.retry_failed)
+    return Judge(model, chosen, args.calls_per_commit)
 
 
 def store(spark: SparkSession, args: Args) -> VerdictStore:

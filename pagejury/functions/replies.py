@@ -55,6 +55,16 @@ def parse_object(content: str) -> Column:
     )
 
 
+def has_nested_value(content: str) -> Column:
+    """Whether the column holds one JSON object with a list or an object for one of the keys.
+
+    ``parse_object`` cannot read such a value if it repeats a key, although that is valid JSON.
+    """
+    nested = rf'(?s)\A\s*+\{{.*"(?:{"|".join(ANSWER_TYPES)})"\s*+:\s*+[\[{{]'
+    is_one_value = F.expr(f"json_array_length(concat('[', {content}, ',0]')) = 2")
+    return F.col(content).rlike(nested) & is_one_value
+
+
 def has_answer_types(parsed: str) -> Column:
     """Whether every key of a parsed object is present with its JSON type. Nothing is coerced."""
     tests = [

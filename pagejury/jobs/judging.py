@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagejury import schemas
 from pagejury.functions.prompts import Prompt
-from pagejury.jobs.verdict_store import VerdictStore
+from pagejury.jobs.verdict_store import VerdictStore, now
 from pagejury.operators.enrichment import build_context, inference_inputs
-from pagejury.operators.inference import Model, build_requests, infer
+from pagejury.operators.inference import Model, build_requests, caller, queued
 from pagejury.operators.ranking import latest_per_key
-from pagejury.operators.replies import check_replies, split_failures, to_verdict
+from pagejury.operators.replies import VALID, check_replies, split_failures, to_verdict
 from pagejury.scratch import pin
-from pagejury.sources.commits import BatchLog
 from pagejury.sources.warehouse import Warehouse
 
 _REQUEST_KEY = ["page_title", "dimension", "request_hash"]
@@ -27,59 +27,51 @@ _REQUEST_KEY = ["page_title", "dimension", "request_hash"]
 class Judge:
     """A model with the prompts of the dimensions in which it judges.
 
-    Replies are stored after about every ``calls_per_commit`` calls, which is the most work that a
-    stop can lose; ``None`` stores them all at the end. A request whose reply is stored is not sent
-    again, unless that reply was invalid and ``retry_failed`` is set. Another text, prompt or model
-    makes another request.
+    Each caller stores its replies after every ``calls_per_commit`` calls, which is the most that it
+    loses in a stop. A request with a valid stored reply is never sent again; another text, prompt
+    or model makes another request.
     """
 
     model: Model
     prompts: Mapping[str, Prompt]
-    calls_per_commit: int | None = 1000
-    retry_failed: bool = False
+    calls_per_commit: int = 1000
 
-    def ask(self, warehouse: Warehouse, contexts: DataFrame) -> DataFrame:
-        """The checked reply on every context in every dimension, read from the log of replies."""
-        model = F.lit(self.model.name)
+    def ask(self, warehouse: Warehouse, contexts: DataFrame, run: str | None = None) -> DataFrame:
+        """The checked reply on every context in every dimension, read from the log of replies.
+
+        Failures are tried again in every new run. Giving the name of an earlier ``run`` resumes
+        that one, and repeats none of its calls.
+        """
+        model, run = F.lit(self.model.name), run or uuid.uuid4().hex
         fingerprint = F.xxhash64(model, F.lit(self.model.max_tokens), "page_id", "messages")
         requests = build_requests(contexts, self.prompts).withColumns(
-            {"model": model, "request_hash": fingerprint}
+            {"model": model, "request_hash": fingerprint, "run": F.lit(run), "replied_at": now()}
         )
         log = warehouse.log(schemas.RAW_REPLIES)
-        reusable = self._reusable_replies(log, requests)
-        first_new = log.next_id()
-        for share in self._shares(requests.join(reusable, _REQUEST_KEY, "left_anti")):
-            log.append(infer(share, self.model))
-
-        reused = reusable.join(requests, _REQUEST_KEY, "left_semi")
-        new = log.read(range(first_new, log.next_id()))
-        replies = new.unionByName(latest_per_key(reused, _REQUEST_KEY, ["batch"]))
-        return check_replies(replies, self.model.flag_index)
-
-    def _reusable_replies(self, log: BatchLog, requests: DataFrame) -> DataFrame:
-        """The batches that answer any of the requests. Of the others only the keys are read."""
-        if not log.ids():
-            return log.read()
-        answering = log.read().join(requests, _REQUEST_KEY, "left_semi")
-        stored = log.read(answering.agg(F.collect_set("batch")).first()[0])
-        if not self.retry_failed:
-            return stored
-        valid, _ = split_failures(check_replies(stored, self.model.flag_index))
-        return valid.select(stored.columns)
-
-    def _shares(self, requests: DataFrame) -> Iterable[DataFrame]:
-        """All the requests, in random shares of one commit each."""
-        count = math.ceil(requests.count() / self.calls_per_commit) if self.calls_per_commit else 1
-        if count <= 1:
-            return [requests] if count else []
-        queue = requests.withColumn("share", F.pmod("request_hash", F.lit(count)))
-        queue = pin(queue.hint("rebalance", "share"), partition_by="share")
-        return (queue.where(F.col("share") == share).drop("share") for share in range(count))
-
-
-def judge_contexts(warehouse: Warehouse, contexts: DataFrame, judge: Judge) -> DataFrame:
+        batches = log.ids()
+        reused = log.read(batches)
+        if batches:
+            # All replies of a run bear the time at which it first began.
+            if began := reused.where(F.col("run") == run).selectExpr("string(replied_at)").first():
+                requests = requests.withColumn("replied_at", F.lit(began[0]).cast("timestamp_ntz"))
+            reused = pin(self._reusable(reused.join(requests, _REQUEST_KEY, "left_semi"), run))
+            requests = requests.join(reused, _REQUEST_KEY, "left_anti")
+        queue, start_caller = queued(requests, self.model), partial(caller, self.model)
+        batch = max(batches, default=-1) + 1
+        new = log.write_in_chunks(batch, queue, start_caller, self.calls_per_commit)
+        return check_replies(new.unionByName(reused), self.model.flag_index)
+
+    def _reusable(self, stored: DataFrame, run: str) -> DataFrame:
+        checked = check_replies(stored, self.model.flag_index)
+        usable = checked.where((F.col("status") == VALID) | (F.col("run") == run))
+        return latest_per_key(usable.select(stored.columns), _REQUEST_KEY, ["batch"])
+
+
+def judge_contexts(
+    warehouse: Warehouse, contexts: DataFrame, judge: Judge, run: str | None = None
+) -> DataFrame:
     """The checked replies on the contexts. Those that failed replace the table of failed calls."""
-    checked = judge.ask(warehouse, contexts)
+    checked = judge.ask(warehouse, contexts, run)
     warehouse.table(schemas.FAILED_CALLS).replace(split_failures(checked)[1])
     return checked
 
@@ -90,10 +82,38 @@ def target_contexts(warehouse: Warehouse, wiki: Warehouse) -> DataFrame:
     return build_context(inference_inputs(wiki.read(schemas.WIKI_PAGE), targets, bodies))
 
 
-def judge_targets(warehouse: Warehouse, wiki: Warehouse, judge: Judge, store: VerdictStore) -> None:
-    """Judge the stored targets on their stored texts and upsert the valid answers."""
-    valid, _ = split_failures(judge_contexts(warehouse, target_contexts(warehouse, wiki), judge))
-    store.upsert(to_verdict(valid), order_by=["page_id", "dimension"])
+def judge_targets(
+    warehouse: Warehouse, wiki: Warehouse, judge: Judge, store: VerdictStore, run: str | None = None
+) -> DataFrame:
+    """Judge the stored targets on their stored texts, upsert the valid replies and return all."""
+    checked = judge_contexts(warehouse, target_contexts(warehouse, wiki), judge, run)
+    store.upsert(to_verdict(split_failures(checked)[0]))
+    return checked
+
+
+def judge_again(
+    warehouse: Warehouse, wiki: Warehouse, judge: Judge, store: VerdictStore, run: str
+) -> DataFrame:
+    """``judge_targets``, with a report on each target: what was done, and its verdict afterwards.
+
+    ``action`` is ``new``, ``changed`` or ``retried`` where the model was called, else ``reused``.
+    """
+    checked = judge_targets(warehouse, wiki, judge, store, run)
+    earlier = warehouse.log(schemas.RAW_REPLIES).read().where(F.col("run") != run)
+    requests = F.collect_set("request_hash").alias("asked")
+    asked = earlier.groupBy("page_id", "dimension").agg(requests)
+    action = (
+        F.when(F.col("run") != run, "reused")
+        .when(F.isnull("asked"), "new")
+        .when(F.array_contains("asked", F.col("request_hash")), "retried")
+        .otherwise("changed")
+    )
+    known = checked.join(asked, ["page_id", "dimension"], "left")
+    done = pin(known.select("page_id", *store.keys, action.alias("action"), "status"))
+    saved = F.lit(done.where("action = 'reused'").count()).cast("long").alias("calls_saved")
+    values = "canceled", "revocable", "confidence", "rationale", "penance"
+    stored = done.join(store.read(), list(store.keys), "left")
+    return stored.select("page_id", "action", "status", *values, saved)
 
 
 def try_out(warehouse: Warehouse, contexts: DataFrame, judge: Judge) -> DataFrame:

@@ -18,6 +18,12 @@ def load_ledger(warehouse: Warehouse, log: DataFrame) -> DataFrame:
     return warehouse.table(schemas.MOVEMENTS).append_new(movements, ["seq", "entry_no"])
 
 
+def rebuild_balances(warehouse: Warehouse, movements: DataFrame) -> DataFrame:
+    """Replace the table of balances, from which lookups are answered."""
+    held = ledger.positions(movements).where("account IS NOT NULL")
+    return warehouse.table(schemas.ACCOUNT_BALANCES).replace(held)
+
+
 def opening_supplies(log: DataFrame) -> DataFrame:
     """The tokens that the log's settled transfers leave in circulation, with their ``supply``."""
     supplies = ledger.total_supply(ledger.flatten_transfers(log))

@@ -1,25 +1,41 @@
-"""Loading page views and choosing the targets."""
+"""Loading page views and choosing the targets.
+
+Loads, backfills and the stream all keep one table of sums per source file, from which the months
+are added up. So each of them knows what the others have counted.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 
 from pagejury import schemas
 from pagejury.operators import views
 from pagejury.operators.categories import members_of
 from pagejury.operators.targets import Selection, attach_views, top_targets
 from pagejury.schemas import TableSpec
+from pagejury.scratch import cached, pin, short_lived_scratch
 from pagejury.sources import storage
-from pagejury.sources.warehouse import Warehouse
+from pagejury.sources.warehouse import CATALOG_PREFIX, Warehouse
 
 _APPLIED_MARKER = "_APPLIED"
 
 
 def load_months(warehouse: Warehouse, lines: DataFrame, project: str | None = None) -> DataFrame:
     """Store the monthly sums of dated lines in place of those months; other months stay."""
-    table = warehouse.table(schemas.MONTHLY_VIEWS)
-    table.ensure()
-    return table.replace_partitions(views.monthly_views(views.clean_pageviews(lines, project)))
+    with cached(views.file_views(views.clean_pageviews(lines, project))) as files:
+        return _replace_months(warehouse, files)
+
+
+def add_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Add the dated lines of whole files to their months. A file seen before replaces itself."""
+    with short_lived_scratch():
+        arrived = pin(views.file_views(views.clean_pageviews(lines)))
+        stored = views.in_months_of(warehouse.table(schemas.FILE_VIEWS).read_or_empty(), arrived)
+        file = ["ds", "file_name"]
+        others = stored.join(arrived.select(file).distinct(), file, "left_anti")
+        return _replace_months(warehouse, pin(others).unionByName(arrived))
 
 
 def rebuild_totals(warehouse: Warehouse) -> DataFrame:
@@ -60,6 +76,23 @@ def refresh_targets(
     return rebuild_targets(warehouse, wiki, selection)
 
 
+def rebuild_in_catalog(
+    spark: SparkSession,
+    database: str,
+    names: Mapping[str, str] | None = None,
+    selection: Selection = Selection(),
+) -> DataFrame:
+    """Rebuild the totals and then the targets among the tables of a catalog database.
+
+    ``names`` gives the tables that are not called as in ``schemas``. Returns all totals, with an
+    ``entity_type`` for the targets.
+    """
+    catalog = Warehouse(spark, f"{CATALOG_PREFIX}{database}", names=names or {})
+    totals = rebuild_totals(catalog)
+    targets = rebuild_targets(catalog, catalog, selection)
+    return totals.join(targets.drop("view_count"), "page_id", "left")
+
+
 def backfill(warehouse: Warehouse, load_id: int, lines: DataFrame) -> DataFrame:
     """Add dated lines to the stored months and totals, once per ``load_id``.
 
@@ -74,14 +107,20 @@ def backfill(warehouse: Warehouse, load_id: int, lines: DataFrame) -> DataFrame:
             months = loads.read([unfinished])
             totals = warehouse.table(schemas.TOTAL_VIEWS).read_or_empty()
             reports.write(unfinished, views.affected_pages(totals, months))
-            warehouse.table(schemas.MONTHLY_VIEWS).replace_partitions(months)
+            _replace_months(warehouse, months)
             rebuild_totals(warehouse)
             storage.touch(warehouse.spark, f"{loads.folder(unfinished)}/{_APPLIED_MARKER}")
 
     finish_logged_loads()
     if load_id not in loads.ids():
-        stored = warehouse.table(schemas.MONTHLY_VIEWS).read_or_empty()
-        late = views.monthly_views(views.clean_pageviews(lines))
+        stored = warehouse.table(schemas.FILE_VIEWS).read_or_empty()
+        late = views.file_views(views.clean_pageviews(lines))
         loads.write(load_id, views.add_to_months(stored, late))
         finish_logged_loads()
     return reports.read([load_id]).drop("batch")
+
+
+def _replace_months(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Store the sums of all files of some months, and those months' totals."""
+    warehouse.table(schemas.FILE_VIEWS).replace_partitions(files)
+    return warehouse.table(schemas.MONTHLY_VIEWS).replace_partitions(views.monthly_views(files))

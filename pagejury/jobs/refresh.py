@@ -51,7 +51,7 @@ def full_refresh(
         "total_views": lambda: pageviews.rebuild_totals(warehouse),
         "targets": lambda: pageviews.rebuild_targets(warehouse, wiki, selection),
         "bodies": lambda: enrich_targets(warehouse, wiki, summaries),
-        "verdicts": lambda: judge_targets(warehouse, wiki, judge, store),
+        "verdicts": lambda: judge_targets(warehouse, wiki, judge, store, f"refresh {run_name}"),
         "statistics_after": lambda: report("after"),
     }
     for name, stage in stages.items():

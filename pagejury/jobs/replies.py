@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pagejury import schemas
 from pagejury.jobs.verdict_store import ServingDatabase, VerdictStore
 from pagejury.operators.replies import (
-    REPLY_ORDER,
     check_replies,
     latest_replies,
     once_each,
@@ -18,10 +17,11 @@ from pagejury.operators.replies import (
 )
 from pagejury.operators.upsert import upsert
 from pagejury.operators.verdicts import pending_changes
-from pagejury.scratch import pin
+from pagejury.scratch import pin, short_lived_scratch
 from pagejury.sources.warehouse import Warehouse
 
 
+@short_lived_scratch()
 def validate_replies(warehouse: Warehouse, replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add each reply, once, to the table of valid or of failed replies, and return the two."""
     valid, failed = _set_failures_aside(warehouse, replies)
@@ -29,12 +29,14 @@ def validate_replies(warehouse: Warehouse, replies: DataFrame) -> tuple[DataFram
     return warehouse.table(schemas.VALID_REPLIES).append_new(rows, ["reply_id"]), failed
 
 
+@short_lived_scratch()
 def store_replies(warehouse: Warehouse, replies: DataFrame, store: VerdictStore) -> None:
     """Upsert the latest valid reply per key of the store, and set the failed ones aside."""
     valid, _ = _set_failures_aside(warehouse, replies)
-    store.upsert(to_verdict(valid), REPLY_ORDER)
+    store.upsert(to_verdict(valid))
 
 
+@short_lived_scratch()
 def record_runs(warehouse: Warehouse, wiki: Warehouse, replies: DataFrame) -> DataFrame:
     """Register the replies' runs and upsert one result per run and known page.
 
@@ -61,7 +63,7 @@ def publish(
     table = warehouse.table(schemas.VERDICT_CHANGES)
     changes = table.replace(pending_changes(serving.read(), wanted))
     if not changes.isEmpty():
-        serving.upsert(changes, order_by=["title"])
+        serving.upsert(changes)
     return changes
 
 

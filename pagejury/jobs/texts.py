@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from pagejury import schemas
 from pagejury.operators import dump, enrichment
+from pagejury.operators.dump_index import seek_ranges
 from pagejury.operators.enrichment import SummaryService
 from pagejury.operators.markdown import with_markdown
 from pagejury.operators.news import classify_news
-from pagejury.scratch import pin
-from pagejury.sources.dump import read_dump_index
+from pagejury.scratch import pin, short_lived_scratch
+from pagejury.sources.dump import read_dump_index, read_dump_ranges
 from pagejury.sources.warehouse import Warehouse
 
 CORE_TABLES = (schemas.RUNS, schemas.PAGE_TEXTS, schemas.TARGETS, schemas.NEWS, schemas.RUN_RESULTS)
@@ -29,6 +30,7 @@ def load_index(warehouse: Warehouse, path: str, drop_colon_titles: bool = False)
     return warehouse.table(schemas.DUMP_INDEX).replace(entries)
 
 
+@short_lived_scratch()
 def load_dump(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Replace the table of current pages, and set the invalid records aside."""
     is_invalid = F.isnull("page_id")
@@ -50,6 +52,19 @@ def extract_target_texts(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     return warehouse.table(schemas.TARGET_TEXTS).replace(texts)
 
 
+@short_lived_scratch()
+def seek_target_texts(warehouse: Warehouse, dump_dir: str, index: DataFrame) -> DataFrame:
+    """Like ``extract_target_texts``, but unpack only the streams in which ``index`` lists targets.
+
+    The index names the ``file_name`` of each entry. A target counts only where it is listed.
+    """
+    targets = warehouse.read(schemas.TARGETS)
+    pages = dump.select_pages(read_dump_ranges(seek_ranges(index, targets), dump_dir), targets)
+    texts = pages.where("array_contains(page_ids, page_id)").withColumnRenamed("body", "wiki_text")
+    return warehouse.table(schemas.TARGET_TEXTS).replace(texts)
+
+
+@short_lived_scratch()
 def enrich_targets(
     warehouse: Warehouse,
     wiki: Warehouse,
@@ -68,6 +83,7 @@ def enrich_targets(
     return warehouse.table(schemas.BODIES).replace(bodies)
 
 
+@short_lived_scratch()
 def load_news(warehouse: Warehouse, wiki: Warehouse, feed: DataFrame) -> DataFrame:
     """Add the feed's sound entries to the news table and the others to the rejects.
 
@@ -82,5 +98,5 @@ def load_news(warehouse: Warehouse, wiki: Warehouse, feed: DataFrame) -> DataFra
     rejects = warehouse.table(schemas.REJECTED_NEWS)
     earlier = rejects.read_or_empty().join(entries, "id", "left_anti")
     unsound = earlier.unionByName(entries.where(~is_sound)).join(news, "id", "left_anti")
-    rejected = rejects.replace(pin(unsound))
+    rejected = rejects.replace(unsound)
     return news.withColumn("load_status", F.lit("loaded")).unionByName(rejected)

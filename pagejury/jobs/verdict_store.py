@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagejury import schemas
 from pagejury.functions.hashing import surrogate_id
-from pagejury.operators.ranking import latest_per_key
 from pagejury.operators.upsert import changed_rows
 from pagejury.sources.database import Connect, upsert_rows
 from pagejury.sources.tables import Table
@@ -19,12 +19,20 @@ from pagejury.sources.warehouse import Warehouse
 BY_TITLE = ("title",)
 BY_TITLE_AND_DIMENSION = ("title", "dimension")
 
+# The one order of all writers. Time decides; then the place in a log of replies, or the page.
+_STAMP = ("replied_at", "reply_id", "page_id", "page_title", "dimension")
+
+
+def now() -> Column:
+    """This moment in UTC, fixed once and for all tasks."""
+    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
 
 class VerdictStore:
     """One verdict per key, starting from the verdicts in ``initial``.
 
     Keyed by title alone, a verdict in one dimension replaces that in another. Each row remembers
-    which reply or page it came from, so that an older reply cannot replace a newer one.
+    when and from which reply or page it came, so no job can replace it by an older one.
     """
 
     def __init__(
@@ -35,17 +43,20 @@ class VerdictStore:
         name: str | None = None,
     ) -> None:
         name = name or f"verdicts_by_{'_and_'.join(keys)}"
+        self.keys = tuple(keys)
         self._table = warehouse.keyed(schemas.VERDICT_STORE.named(name), keys, initial)
 
     def read(self) -> DataFrame:
         return self._table.read().select(schemas.VERDICTS.columns)
 
-    def upsert(self, verdicts: DataFrame, order_by: Sequence[str]) -> None:
-        """Commit the verdicts; of several for one key, that with the greatest ``order_by``."""
+    def upsert(self, verdicts: DataFrame) -> None:
+        """Commit the latest verdict of each key. Those without ``replied_at`` are made now."""
         current = self._table.read()
-        needed = [name for name in verdicts.columns if name in {*current.columns, *order_by}]
-        changes = changed_rows(current, verdicts.select(needed), order_by, self._table.keys)
-        self._table.commit(changes)
+        if "replied_at" not in verdicts.columns:
+            verdicts = verdicts.withColumn("replied_at", now())
+        stamped = verdicts.unionByName(current.limit(0), allowMissingColumns=True)
+        updates = stamped.select(current.columns)
+        self._table.commit(changed_rows(current, updates, _STAMP, self.keys, _supersedes))
 
     def read_with_changes(self) -> DataFrame:
         """The store with what its last commit did: ``inserted``, ``updated`` or ``kept``."""
@@ -65,7 +76,24 @@ class ServingDatabase:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def upsert(self, verdicts: DataFrame, order_by: Sequence[str]) -> None:
-        latest = latest_per_key(verdicts, BY_TITLE, order_by)
-        rows = latest.withColumn("id", surrogate_id(*BY_TITLE)).select(self.table.spec.columns)
+    def upsert(self, verdicts: DataFrame) -> None:
+        """Write the verdicts, of which there is one per title."""
+        rows = verdicts.withColumn("id", surrogate_id(*BY_TITLE)).select(self.table.spec.columns)
         upsert_rows(rows, self.connect, self.table.spec.name, BY_TITLE)
+
+
+def _supersedes(update: Column, stored: Column) -> Column:
+    """The later stamp wins, with two exceptions among the calls that the jobs make themselves.
+
+    A page whose text has gone back gets the reply on that text again. And pages without ids that
+    share a title are ranked by name, so that the order in which they arrive does not matter.
+    """
+    are_calls = update["reply_id"].isNull() & stored["reply_id"].isNull()
+    same_id = are_calls & update["page_id"].eqNullSafe(stored["page_id"])
+    same_name = update["page_title"] == stored["page_title"]
+    by_name = update["page_title"] > stored["page_title"]
+    return (
+        F.when(same_id & same_name & (update["dimension"] == stored["dimension"]), True)
+        .when(same_id & update["page_id"].isNull() & ~same_name, by_name)
+        .otherwise(update >= stored)
+    )

@@ -9,11 +9,15 @@ from pagejury.operators.ordering import OrderedGroups
 
 
 def parse_index(lines: DataFrame, drop_colon_titles: bool = False) -> DataFrame:
-    """The entries among ``line_text`` values of the form ``offset:id:title``."""
+    """The entries among ``line_text`` values of the form ``offset:id:title``.
+
+    Lines that describe several dump files keep their ``file_name``.
+    """
     entries = (
         lines.where(F.col("line_text").rlike(r"\A[0-9]{1,18}:[0-9]{1,18}:"))
-        .select(F.split("line_text", ":", 3).alias("pieces"))
+        .withColumn("pieces", F.split("line_text", ":", 3))
         .selectExpr(
+            *_file_column(lines),
             "try_cast(get(pieces, 0) AS BIGINT) AS stream_offset",
             "try_cast(get(pieces, 1) AS BIGINT) AS page_id",
             "get(pieces, 2) AS title",
@@ -24,16 +28,25 @@ def parse_index(lines: DataFrame, drop_colon_titles: bool = False) -> DataFrame:
 
 def seek_ranges(index: DataFrame, targets: DataFrame) -> DataFrame:
     """The byte range of each stream that holds a target, with those targets' ``page_ids``."""
+    file = _file_column(index)
     marks = targets.selectExpr("page_id", "page_id AS target_id")
-    entries = index.select("stream_offset", "page_id").distinct().join(marks, "page_id", "left")
-    streams = entries.groupBy("stream_offset").agg(
-        F.sort_array(F.collect_list("target_id")).alias("page_ids"),
-        F.count("*").alias("pages_in_stream"),
+    entries = index.select(*file, "stream_offset", "page_id").distinct()
+    streams = (
+        entries.join(marks, "page_id", "left")
+        .groupBy(*file, "stream_offset")
+        .agg(
+            F.sort_array(F.collect_list("target_id")).alias("page_ids"),
+            F.count("*").alias("pages_in_stream"),
+        )
     )
     backwards = streams.withColumn("falling", -F.col("stream_offset"))
     return (
-        OrderedGroups.of(backwards, [], ["falling"])
+        OrderedGroups.of(backwards, file, ["falling"])
         .with_previous("stream_offset", "end_offset")
         .rows.where("size(page_ids) > 0")
-        .select("stream_offset", "end_offset", "page_ids", "pages_in_stream")
+        .select(*file, "stream_offset", "end_offset", "page_ids", "pages_in_stream")
     )
+
+
+def _file_column(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name == "file_name"]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -63,21 +63,29 @@ def infer(requests: DataFrame, model: Model) -> DataFrame:
     Requests are taken in random order, and a call that raises fails only its own row. Every
     action on the result calls the model again, so store it before using it.
     """
+    schema = StructType([*requests.drop("messages").schema, *StructType.fromDDL(ANSWER_DDL)])
+    return queued(requests, model).mapInArrow(lambda batches: map(caller(model), batches), schema)
+
+
+def queued(requests: DataFrame, model: Model) -> DataFrame:
+    """The requests in one partition per caller, in a random order that is the same every time."""
     draw = seeded_draw(model.seed, "page_title", "dimension")
     tasks = model.concurrency or requests.sparkSession.sparkContext.defaultParallelism
-    queue = requests.repartition(tasks, draw).sortWithinPartitions(draw)
-    schema = StructType([*requests.drop("messages").schema, *StructType.fromDDL(ANSWER_DDL)])
+    return requests.repartition(tasks, draw).sortWithinPartitions(draw, "page_id", "messages")
+
+
+def caller(model: Model) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """Make a backend, and a function that puts its answers in the place of a batch's messages."""
+    backend = model.backend_factory()
 
-    def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        backend = model.backend_factory()
-        for batch in batches:
-            answers = [_call(backend, model, sent) for sent in batch["messages"].to_pandas()]
-            answered = batch.drop_columns(["messages"])
-            for field, values in zip(_ANSWER_TYPE, _as_arrow(answers).flatten()):
-                answered = answered.append_column(field, values)
-            yield answered
+    def answer_all(batch: pa.RecordBatch) -> pa.RecordBatch:
+        answers = [_call(backend, model, sent) for sent in batch["messages"].to_pandas()]
+        answered = batch.drop_columns(["messages"])
+        for field, values in zip(_ANSWER_TYPE, _as_arrow(answers).flatten()):
+            answered = answered.append_column(field, values)
+        return answered
 
-    return queue.mapInArrow(answer_all, schema)
+    return answer_all
 
 
 def _call(backend: Backend, model: Model, messages: Iterable[dict[str, str]]) -> tuple:

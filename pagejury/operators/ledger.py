@@ -91,6 +91,22 @@ def holding(movements: DataFrame, token_id: str, account: str | None = None) ->
     return held.withColumn("own", own).agg(*_exact_sums(supply="change", balance="own"))
 
 
+def look_up_balances(pairs: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each ``lookup_id``: whether its pair was ``seen``, and its ``balance``, 0 if not.
+
+    Case does not matter. A lookup that lacks the account or the token has no balance.
+    """
+    keys = ["account", "token_id"]
+    asked = pairs.select("lookup_id", *(F.lower(key).alias(key) for key in keys))
+    known = stored.select(*keys, "balance", F.lit(True).alias("seen"))
+    return lookup(asked, known, keys, spread_by="lookup_id", how="left").selectExpr(
+        "lookup_id",
+        *keys,
+        "seen IS TRUE AS seen",
+        "if(seen OR account IS NULL OR token_id IS NULL, balance, 0) AS balance",
+    )
+
+
 def reconcile_with_verdicts(log: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Flagged subjects without a supply, and supplies on subjects that are not flagged."""
     tokens = log.selectExpr("subject", f"{SINGLE_TOKEN} AS token_id").dropna().distinct()

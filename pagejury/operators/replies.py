@@ -25,6 +25,7 @@ def check_replies(replies: DataFrame, flag_index: int = answer.FLAG_TOKEN_INDEX)
     """
     status = (
         F.when(F.isnotnull("error"), "call_failed")
+        .when(F.isnull("_answer") & answer.has_nested_value("content"), "bad_fields")
         .when(F.isnull("_answer"), "bad_json")
         .when(~answer.has_answer_types("_answer"), "bad_fields")
         .when(F.isnull("confidence"), "no_confidence")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagejury.functions.hashing import surrogate_id
@@ -23,21 +24,26 @@ def upsert(
 
 
 def changed_rows(
-    current: DataFrame, updates: DataFrame, order_by: Sequence[str], keys: Sequence[str]
+    current: DataFrame,
+    updates: DataFrame,
+    order_by: Sequence[str],
+    keys: Sequence[str],
+    supersedes: Callable[[Column, Column], Column] = operator.ge,
 ) -> DataFrame:
     """The rows that an upsert writes, with a ``change_kind`` of ``inserted`` or ``updated``.
 
     Of several updates to a key, the one with the greatest ``order_by`` wins. A match keeps its
     ``id`` and takes every other value, nulls included. A new key gets an id derived from the key.
     If ``current`` has the ``order_by`` columns too, an update older than its row is ignored, so
-    that updates may be applied in any order and more than once.
+    that updates may be applied in any order and more than once. ``supersedes`` compares the two.
     """
     latest = latest_per_key(updates.drop("id", "change_kind"), keys, order_by)
     remembers_order = set(order_by) <= set(current.columns)
     stamp = F.struct(*(order_by if remembers_order else [F.lit(0)]))
     stored = current.select(*keys, "id", stamp.alias("_stamp"))
     is_new = F.col("_stamp").isNull()
-    winners = latest.join(stored, list(keys), "left").where(is_new | (stamp >= F.col("_stamp")))
+    wins = is_new | supersedes(stamp, F.col("_stamp"))
+    winners = latest.join(stored, list(keys), "left").where(wins)
     absent = {
         field.name: F.lit(None).cast(field.dataType)
         for field in current.schema

@@ -31,6 +31,12 @@ def monthly_views(lines: DataFrame) -> DataFrame:
     return lines.groupBy("ds", "page_id").agg(view_sum())
 
 
+def file_views(lines: DataFrame) -> DataFrame:
+    """Views per month, page and file, from clean lines. Lines of no named file count as one."""
+    name = F.col("file_name") if "file_name" in lines.columns else F.lit("")
+    return lines.groupBy("ds", "page_id", name.alias("file_name")).agg(view_sum())
+
+
 def total_views(views: DataFrame) -> DataFrame:
     """Views per page, from monthly views or straight from clean lines."""
     return views.groupBy("page_id").agg(view_sum())
@@ -53,7 +59,7 @@ def in_months_of(views: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def add_to_months(stored: DataFrame, late: DataFrame) -> DataFrame:
-    """The new content of the months that ``late`` touches, both being monthly views.
+    """The new content of the months that ``late`` touches, both being views per file.
 
     ``added_views`` is a row's share from ``late``, and null where it had none.
     """
@@ -61,23 +67,24 @@ def add_to_months(stored: DataFrame, late: DataFrame) -> DataFrame:
     return (
         in_months_of(stored, late)
         .unionByName(late.withColumn("added_views", F.col("view_count")), allowMissingColumns=True)
-        .groupBy("ds", "page_id")
+        .groupBy("ds", "page_id", "file_name")
         .agg(view_sum(), F.sum("added_views").alias("added_views"))
     )
 
 
 def affected_pages(totals: DataFrame, months: DataFrame) -> DataFrame:
     """How the result of ``add_to_months`` will change the total of each page that it adds to."""
+    touched = F.array_size(F.collect_set("ds")).alias("months_touched")
     added = (
         months.where("added_views IS NOT NULL")
         .groupBy("page_id")
-        .agg(F.sum("added_views").alias("added_views"), F.count("*").alias("months_touched"))
+        .agg(F.sum("added_views").alias("added_views"), touched)
     )
     return added.join(totals, "page_id", "left").select(
         "page_id",
         F.col("view_count").alias("views_before"),
         (F.zeroifnull("view_count") + F.col("added_views")).alias("views_after"),
-        F.col("months_touched").cast("int"),
+        "months_touched",
     )
 
 

@@ -28,6 +28,13 @@ def token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.balances(Inputs(spark, data_dir).movements())
 
 
+def lookup_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store all balances and answer a table of questions from them, with 0 for an unseen pair."""
+    inputs = Inputs(spark, data_dir)
+    stored = ledger_jobs.rebuild_balances(Warehouse.at(spark, out_dir), inputs.movements())
+    return ledger.look_up_balances(inputs.read(schemas.BALANCE_LOOKUPS), stored)
+
+
 def token_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supply of every token: minted minus burned."""
     return ledger.total_supply(Inputs(spark, data_dir).movements())

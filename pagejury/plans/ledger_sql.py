@@ -31,6 +31,13 @@ SELECT account, token_id, sum(received) AS received, sum(sent) AS sent,
 FROM legs GROUP BY account, token_id
 """
 
+LOOKUP_BALANCES = f"""
+SELECT lookup_id, account, token_id, known IS NOT NULL AS seen,
+       CASE WHEN known THEN balance WHEN account || token_id IS NOT NULL THEN 0 END AS balance
+FROM (SELECT lookup_id, lower(account) AS account, lower(token_id) AS token_id FROM balance_lookups)
+LEFT JOIN (SELECT *, true AS known FROM ({TOKEN_BALANCES})) USING (account, token_id)
+"""
+
 TOKEN_SUPPLY = f"WITH {MOVEMENTS} SELECT * FROM supplies"
 
 LEDGER_OVERDRAFTS = f"""

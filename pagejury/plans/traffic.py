@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from pagejury.operators import traffic, views
 from pagejury.operators.forecast import forecast_views
 from pagejury.operators.targets import DEFAULT_CATEGORY
 from pagejury.plans.inputs import Inputs
-from pagejury.sources.warehouse import Warehouse
+from pagejury.sources.warehouse import CATALOG_PREFIX, Warehouse
 
 HOME_PROJECT = "en.wiki"
 
@@ -43,6 +45,24 @@ def backfill_late_pageviews(
     return pageviews.backfill(warehouse, 1, lines.where(~on_time))
 
 
+def rebuild_catalog_tables(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
+    """Load the wiki's tables and the monthly views into the catalog, and rebuild the rest there.
+
+    Without a ``database``, one is made that lasts for this application.
+    """
+    if database is None:
+        database = f"wiki_{uuid.uuid4().hex}"
+        place = scratch_folder(spark, "catalog")
+        spark.sql(f"CREATE DATABASE {database} LOCATION {{place}}", place=place)
+    inputs, catalog = Inputs(spark, data_dir), Warehouse(spark, f"{CATALOG_PREFIX}{database}")
+    for spec in (schemas.WIKI_PAGE, schemas.CATEGORYLINKS, schemas.LINKTARGET):
+        catalog.table(spec).replace(inputs.read(spec))
+    catalog.table(schemas.MONTHLY_VIEWS).replace_partitions(inputs.monthly_views())
+    return pageviews.rebuild_in_catalog(spark, database)
+
+
 def daily_view_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's busiest day, which shows subjects that were suddenly in the news."""
     return traffic.busiest_days(traffic.daily_views(Inputs(spark, data_dir).clean_lines()))

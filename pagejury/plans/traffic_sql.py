@@ -1,6 +1,6 @@
 """The page-view queries in DuckDB SQL."""
 
-from pagejury.plans.inputs_sql import LINES, VIEWS
+from pagejury.plans.inputs_sql import LINES, TARGETS, VIEWS
 
 PROJECT_TOTAL_VIEWS = f"""
 WITH {LINES}
@@ -51,3 +51,8 @@ SELECT ds, page_id, view_count AS estimated_views,
        (sum(view_count) OVER (PARTITION BY ds))::BIGINT AS month_views
 FROM monthly QUALIFY month_views > 0 AND 500 * view_count >= month_views
 """
+
+REBUILD_CATALOG_TABLES = f"""
+WITH {TARGETS}
+SELECT page_id, totals.view_count, entity_type FROM totals LEFT JOIN targets USING (page_id)
+"""

@@ -66,6 +66,14 @@ LEDGER_LOG = TableSpec(
     "seq bigint, logged_at timestamp_ntz, kind string, sender string, recipient string, "
     "subject string, ids array<string>, amounts array<string>",
 )
+DUMP_STREAMS = TableSpec(
+    "dump_streams", "stream_no bigint, file_name string, stream_offset bigint, stream_bytes binary"
+)
+DUMP_STREAM_INDEX = TableSpec(
+    "dump_stream_index", "line_no bigint, file_name string, line_text string"
+)
+SUMMARY_UPDATES = PAGE_SUMMARIES.named("summary_updates")
+BALANCE_LOOKUPS = TableSpec("balance_lookups", "lookup_id bigint, account string, token_id string")
 
 RAW_TABLES = (
     PAGEVIEW_LINES,
@@ -80,6 +88,10 @@ RAW_TABLES = (
     VERDICTS,
     EXEMPLARS,
     LEDGER_LOG,
+    DUMP_STREAMS,
+    DUMP_STREAM_INDEX,
+    SUMMARY_UPDATES,
+    BALANCE_LOOKUPS,
 )
 
 # Page views and targets
@@ -91,8 +103,8 @@ STAGING_PLAN = TableSpec(
 MONTHLY_VIEWS = TableSpec("monthly_views", "ds date, page_id bigint, view_count bigint", ("ds",))
 TOTAL_VIEWS = TableSpec("total_views", "page_id bigint, view_count bigint")
 PROJECT_VIEWS = TableSpec("project_views", f"{TOTAL_VIEWS.ddl}, month_count int")
-STREAMED_VIEWS = TableSpec("streamed_views", MONTHLY_VIEWS.ddl)
-VIEW_LOADS = TableSpec("view_loads", f"{MONTHLY_VIEWS.ddl}, added_views bigint")
+FILE_VIEWS = TableSpec("file_views", f"{MONTHLY_VIEWS.ddl}, file_name string", ("ds",))
+VIEW_LOADS = TableSpec("view_loads", f"{FILE_VIEWS.ddl}, added_views bigint")
 BACKFILL_REPORTS = TableSpec(
     "backfill_reports",
     "page_id bigint, views_before bigint, views_after bigint, months_touched int",
@@ -122,7 +134,7 @@ REJECTED_NEWS = TableSpec("rejected_news", f"{NEWS.ddl}, load_status string")
 RAW_REPLIES = TableSpec(
     "raw_replies",
     "page_id bigint, page_title string, page_type string, dimension string, model string, "
-    f"request_hash bigint, {ANSWER_DDL}",
+    f"request_hash bigint, run string, replied_at timestamp_ntz, {ANSWER_DDL}",
 )
 FAILED_CALLS = TableSpec(
     "failed_calls",
@@ -139,7 +151,7 @@ VALID_REPLIES = TableSpec(
 VERDICT_STORE = TableSpec(
     "verdict_store",
     f"{VERDICTS.ddl}, page_title string, replied_at timestamp_ntz, reply_id bigint, "
-    "change_kind string",
+    "page_id bigint, change_kind string",
 )
 VERDICT_CHANGES = TableSpec(
     "verdict_changes",
@@ -168,6 +180,8 @@ RUN_RESULTS = TableSpec(
     "rationale string, revocable boolean, penance string",
     ("instance_id",),
 )
+TRIAL_BODIES = BODIES.named("trial_bodies")
+TRIAL_FAILURES = FAILED_CALLS.named("trial_failures")
 MODEL_ACCURACY = TableSpec("model_accuracy", "model string, vote_count bigint, accuracy double")
 REPLY_HEALTH = TableSpec(
     "reply_health",
@@ -195,4 +209,5 @@ REJECTED_REQUESTS = TableSpec(
 BALANCES = TableSpec(
     "balances", "account string, token_id string, balance decimal(38,0), last_seq bigint"
 )
+ACCOUNT_BALANCES = BALANCES.named("account_balances")
 SUPPLIES = TableSpec("supplies", "token_id string, supply decimal(38,0)")

@@ -29,7 +29,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def short_lived_scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Let the scratch folders made within a ``with`` block end with it.
+    """Let the scratch folders made within a ``with`` block, or a decorated job, end with it.
 
     The block is given ``keep``, a ``pin`` for the results that must outlive it.
     """
@@ -39,7 +39,7 @@ def short_lived_scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield keep
 
 
-def pin(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, into a scratch table, and return that table.
 
     This cuts lineage and frees the shuffle files behind the rows. It also gives the planner their
@@ -48,7 +48,7 @@ def pin(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "pinned")
     with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
-        rows.write.parquet(path, mode="append", partitionBy=partition_by)
+        rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 

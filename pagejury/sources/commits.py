@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagejury.operators.ranking import latest_per_key
 from pagejury.operators.upsert import overlay
 from pagejury.schemas import TableSpec
+from pagejury.scratch import cached
 from pagejury.sources import storage
+from pagejury.sources.files import open_location
 from pagejury.sources.tables import conform, empty_frame
 
 SNAPSHOT_INTERVAL = 16
 
+Convert = Callable[[pa.RecordBatch], pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -59,6 +66,36 @@ class BatchLog:
         """Store ``rows`` as the next batch and return them."""
         return self.write(self.next_id(), rows)
 
+    def write_in_chunks(
+        self, batch_id: int, inputs: DataFrame, start_task: Callable[[], Convert], chunk_rows: int
+    ) -> DataFrame:
+        """Convert costly ``inputs`` into a new batch in which each chunk counts once it is whole.
+
+        This is one Spark job, and a stop keeps every finished chunk. ``inputs`` must come in fixed
+        partitions and order, so that a task that is tried again can skip its finished chunks.
+        """
+        storage.touch(self.spark, f"{self.folder(batch_id)}/{storage.SUCCESS_MARKER}")
+        location = storage.qualified(self.spark, self.folder(batch_id))
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            convert, (system, folder) = start_task(), open_location(location)
+            chunks = (
+                batch.slice(start, chunk_rows)
+                for batch in batches
+                for start in range(0, len(batch), chunk_rows)
+            )
+            for number, chunk in enumerate(chunks):
+                task = TaskContext.get()
+                name = f"part-{task.partitionId():05d}-{number:05d}.parquet"
+                if not system.get_file_info(f"{folder}/{name}").is_file:
+                    unfinished = f"{folder}/.{name}.{task.taskAttemptId()}"
+                    pq.write_table(pa.table(convert(chunk)), unfinished, filesystem=system)
+                    system.move(unfinished, f"{folder}/{name}")
+                yield pa.record_batch({"name": [name]})
+
+        inputs.mapInArrow(write, "name string").write.save(format="noop", mode="append")
+        return self.read([batch_id])
+
 
 class KeyedTable:
     """A table updated by key, where a commit costs as much as the rows that it changes.
@@ -104,5 +141,7 @@ class KeyedTable:
         version = self.version() + 1
         rows = conform(changes.withColumn("version", F.lit(version)), self._log.spec)
         if version % SNAPSHOT_INTERVAL == 0:
-            rows = overlay(self.read(), rows, self.keys)
-        self._log.write(version, rows)
+            with cached(rows):
+                self._log.write(version, overlay(self.read(), rows, self.keys))
+        else:
+            self._log.write(version, rows)

@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import bz2
+from collections.abc import Iterator
+from contextlib import suppress
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagejury.operators.dump_index import parse_index
+from pagejury.operators.skew import shuffle_partitions
+from pagejury.sources import storage
+from pagejury.sources.files import open_location
 
+# Record numbers leave room for 2**12 records in each stored byte.
+_ROW_BITS = 12
+_BZIP2_MAGIC = b"BZh"
+_UNPACKED_BYTES = 1 << 22
 _PAGE_START = "<page>"
 _PAGE_END = "</page>"
 
@@ -16,15 +28,44 @@ def read_dump_pages(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's XML source gives a whole file to one task and stops at the first ill-formed record.
     Reading text that is cut at the closing tag splits even one bzip2 file over the cluster, and
-    confines any damage to its own record.
+    confines any damage to its own record. The files of a dump follow each other by path.
     """
     pieces = spark.read.text(path, lineSep=_PAGE_END)
+    has_parts = len(pieces.inputFiles()) > 1
+    pieces = pieces.select("value", "_metadata.file_path", _place_in_file().alias("record_no"))
+    if has_parts:
+        # One row per file, of which the scan's plan holds a list anyway.
+        pieces = pieces.join(F.broadcast(_file_starts(spark, path)), "file_path")
+        pieces = pieces.withColumn("record_no", F.col("file_start") + F.col("record_no"))
     record = F.substr("value", F.instr("value", _PAGE_START))
     return pieces.where(F.col("value").contains(_PAGE_START)).select(
-        _place_in_file().alias("record_no"), F.concat(record, F.lit(_PAGE_END)).alias("page_xml")
+        "record_no", F.concat(record, F.lit(_PAGE_END)).alias("page_xml")
     )
 
 
+def read_dump_ranges(ranges: DataFrame, folder: str) -> DataFrame:
+    """Each range's ``page_ids`` with every ``page_xml`` in it. No other bytes are read.
+
+    A range is whole bzip2 streams of ``file_name``, from ``stream_offset`` up to ``end_offset`` or,
+    if that is null, the end. A range that does not begin at a stream holds no records.
+    """
+    spark = ranges.sparkSession
+    folder = storage.qualified(spark, folder)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            system, path = open_location(f"{folder}/{row['file_name']}")
+            with system.open_input_file(path) as file:
+                for records in _records_between(file, row["stream_offset"], row["end_offset"]):
+                    ids = pa.repeat(pa.scalar(row["page_ids"]), len(records))
+                    yield pa.record_batch({"page_ids": ids, "page_xml": records})
+
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    place = "file_name", "stream_offset"
+    in_order = ranges.repartition(tasks, *place).sortWithinPartitions(*place)
+    return in_order.mapInArrow(unpack, "page_ids array<bigint>, page_xml string")
+
+
 def read_dump_index(spark: SparkSession, path: str, drop_colon_titles: bool = False) -> DataFrame:
     """The well-formed entries of an ``offset:id:title`` file."""
     return parse_index(spark.read.text(path).toDF("line_text"), drop_colon_titles)
@@ -33,4 +74,26 @@ def read_dump_index(spark: SparkSession, path: str, drop_colon_titles: bool = Fa
 def _place_in_file() -> Column:
     """A number that rises through a file: the split's byte offset, then the row in its task."""
     row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    return F.shiftleft("_metadata.file_block_start", 12) + row_in_task
+    return F.shiftleft("_metadata.file_block_start", _ROW_BITS) + row_in_task
+
+
+def _file_starts(spark: SparkSession, path: str) -> DataFrame:
+    """For each file, a number above all places in the files before it."""
+    files = spark.read.load(path, "binaryFile").select("_metadata.file_path", "length")
+    before = F.sum("length").over(Window.orderBy("file_path")) - F.col("length")
+    return files.select("file_path", F.shiftleft(before, _ROW_BITS).alias("file_start"))
+
+
+def _records_between(file: pa.NativeFile, start: int, end: int | None) -> Iterator[list[str]]:
+    """The records of a byte range, a bounded number at a time."""
+    length = min(end or file.size(), file.size()) - start
+    if length <= 0 or file.read_at(len(_BZIP2_MAGIC), start) != _BZIP2_MAGIC:
+        return
+    rest = b""
+    # A wrong offset after this range can cut its last stream short.
+    with bz2.open(file.get_stream(start, length)) as streams, suppress(EOFError):
+        while text := streams.read1(_UNPACKED_BYTES):
+            *pieces, rest = (rest + text).split(_PAGE_END.encode())
+            parts = (piece.decode(errors="replace").partition(_PAGE_START) for piece in pieces)
+            if records := [tag + content + _PAGE_END for _, tag, content in parts if tag]:
+                yield records

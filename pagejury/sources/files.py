@@ -2,28 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type
 
 from pagejury.sources import storage
 
 _MANIFEST = pa.struct(
-    {"path": pa.string(), "length": pa.int64(), "modificationTime": pa.timestamp("ms", "UTC")}
+    {"path": pa.string(), "length": pa.int64(), "modificationTime": pa.timestamp("us", "UTC")}
 )
 
 
-def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """A manifest of the files directly in ``folder``, unopened. A missing folder has none.
+def list_files(spark: SparkSession, folders: str | Sequence[str], glob: str = "*") -> DataFrame:
+    """A manifest of the files directly in some folders, unopened. A missing folder has none.
 
-    This asks the file system just as Spark's ``binaryFile`` source does. Unlike that, it keeps
-    empty files and names that begin with ``.`` or ``_``.
+    The executors list the folders, each in one bulk request. Unlike Spark's ``binaryFile`` source,
+    this keeps empty files and names that begin with ``.`` or ``_``.
     """
-    files = pa.array(storage.file_details(spark, f"{folder}/{glob}"), _MANIFEST)
-    return spark.createDataFrame(pa.Table.from_struct_array(files))
+    folders = [folders] if isinstance(folders, str) else folders
+    locations = [storage.qualified(spark, folder) for folder in folders]
+
+    def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for location in (locations[at] for batch in batches for at in batch["id"].to_pylist()):
+            system, path = open_location(location)
+            files = [
+                (f"{location}/{file.base_name}", file.size, file.mtime_ns // 10**3)
+                for file in system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+                if file.is_file and fnmatchcase(file.base_name, glob)
+                # Hadoop keeps a checksum beside each local file that it writes.
+                if not fnmatchcase(file.base_name, ".*.crc")
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(files, _MANIFEST))
+
+    tasks = spark.range(len(locations), numPartitions=max(1, len(locations)))
+    return tasks.mapInArrow(list_all, from_arrow_type(_MANIFEST))
 
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, partial
+from posixpath import split
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -12,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pagejury.functions.filenames import month_start
 from pagejury.operators.views import dated_lines
 from pagejury.schemas import PAGEVIEW_FILE_DDL, TableSpec
+from pagejury.sources import storage
 from pagejury.sources.arrivals import arrivals
 from pagejury.sources.tables import empty_frame
 
@@ -36,11 +39,23 @@ def read_pageview_stream(
 
 
 def combine_months(spark: SparkSession, files: Iterable[tuple[str, str]]) -> DataFrame:
-    """The lines of files with any name, each given as a pair of ``YYYYMM`` stamp and path."""
-    reader = spark.read.schema(PAGEVIEW_FILE_DDL).options(**_FILE_FORMAT)
-    months = [reader.csv(path).withColumn("ds", month_start(F.lit(stamp))) for stamp, path in files]
-    no_lines = empty_frame(spark, TableSpec("lines", f"{PAGEVIEW_FILE_DDL}, ds date"))
-    return reduce(DataFrame.unionByName, months, no_lines).where("ds IS NOT NULL")
+    """The lines of files with any name, each given as a pair of ``YYYYMM`` stamp and path.
+
+    All files are read in one scan. A file that is listed twice counts twice.
+    """
+    qualified = cache(partial(storage.qualified, spark))
+    parts = ((stamp, *split(path)) for stamp, path in files)
+    listed = [(stamp, f"{qualified(folder or '.')}/{name}") for stamp, folder, name in parts]
+    if not listed:
+        ddl = f"file_name string, {PAGEVIEW_FILE_DDL}, ds date"
+        return empty_frame(spark, TableSpec("lines", ddl))
+    stamps, paths = zip(*listed)
+    months = F.broadcast(spark.createDataFrame(pa.table({"stamp": stamps, "path": paths})))
+    scan = spark.read.schema(PAGEVIEW_FILE_DDL).options(**_FILE_FORMAT).csv(sorted(set(paths)))
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path"
+    lines = scan.selectExpr("_metadata.file_name", "*", path).join(months, "path", "left")
+    stamp = F.expr("coalesce(stamp, raise_error(path || ' must be listed by its own name'))")
+    return lines.withColumn("ds", month_start(stamp)).drop("path", "stamp").where("ds IS NOT NULL")
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -45,14 +46,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(target) or ()]
 
 
-def file_details(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
-    """Path, length and modification time in milliseconds of the files that match a glob pattern."""
-    system, target = resolve(spark, pattern)
-    return [
-        (status.getPath().toString(), status.getLen(), status.getModificationTime())
-        for status in system.globStatus(target) or ()
-        if status.isFile()
-    ]
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file of metadata."""
+    system, target = resolve(spark, path)
+    with closing(system.create(target)) as file:
+        file.write(data)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, target = resolve(spark, path)
+    if not system.rename(target, resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pagejury.schemas import TableSpec
-from pagejury.scratch import pin
+from pagejury.scratch import pin, short_lived_scratch
 from pagejury.session import setting
 from pagejury.sources import storage
 
@@ -52,8 +55,9 @@ class Table(ABC):
         self._save(self._writer(empty_frame(self.spark, self.spec)), mode)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Rebuild the table from ``rows``, which must not depend on it."""
-        self._save(self._writer(rows), "overwrite")
+        """Rebuild the table from ``rows``. If computing them fails, the earlier rows stay."""
+        with short_lived_scratch():
+            self._save(self._writer(pin(conform(rows, self.spec))), "overwrite")
         return self.read()
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,7 +81,12 @@ class Table(ABC):
 
 @dataclass(frozen=True)
 class ParquetTable(Table):
-    """A Parquet file, or a folder of them."""
+    """A Parquet file, or a folder of them.
+
+    A replacement is written to a hidden folder beside the table, and the two then change places,
+    so that folder holds the version before. A divided table keeps its schema in Parquet's summary
+    file, since without rows it has no other.
+    """
 
     path: str
 
@@ -86,8 +95,28 @@ class ParquetTable(Table):
         return rows.select(self.spec.columns) if self.spec.partition_by else rows
 
     def read_or_empty(self) -> DataFrame:
-        present = storage.exists(self.spark, self.path)
-        return self.read() if present else empty_frame(self.spark, self.spec)
+        return self.read() if self._is_present() else empty_frame(self.spark, self.spec)
+
+    def ensure(self, recreate: bool = False) -> None:
+        if self._is_present():
+            if recreate:
+                self.replace(empty_frame(self.spark, self.spec))
+        elif self.spec.partition_by:
+            self._write_schema()
+        else:
+            super().ensure()
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        is_present = self._is_present()
+        storage.require_replaceable(self.spark, self.path)
+        other = ParquetTable(self.spark, self.spec, self._beside("other"))
+        other._save(self._writer(rows), "overwrite")
+        if is_present:
+            storage.rename(self.spark, self.path, self._beside("leaving"))
+            self._finish_switch()
+        else:
+            storage.rename(self.spark, other.path, self.path)
+        return self.read()
 
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
         self._save(self._writer(rows).option("partitionOverwriteMode", "dynamic"), "overwrite")
@@ -97,6 +126,28 @@ class ParquetTable(Table):
         if mode == "overwrite":
             storage.require_replaceable(self.spark, self.path)
         writer.parquet(self.path, mode=mode, partitionBy=list(self.spec.partition_by))
+        if self.spec.partition_by:
+            self._write_schema()
+
+    def _write_schema(self) -> None:
+        summary = io.BytesIO()
+        pq.write_metadata(to_arrow_schema(self.spec.schema), summary)
+        storage.write_bytes(self.spark, f"{self.path}/_common_metadata", summary.getvalue())
+
+    def _is_present(self) -> bool:
+        """Whether the table exists, after completing a switch that a stop has interrupted."""
+        if storage.exists(self.spark, self._beside("leaving")):
+            self._finish_switch()
+        return storage.exists(self.spark, self.path)
+
+    def _finish_switch(self) -> None:
+        if not storage.exists(self.spark, self.path):
+            storage.rename(self.spark, self._beside("other"), self.path)
+        storage.rename(self.spark, self._beside("leaving"), self._beside("other"))
+
+    def _beside(self, role: str) -> str:
+        folder, slash, name = self.path.rstrip("/").rpartition("/")
+        return f"{folder}{slash}.{name}.{role}"
 
 
 @dataclass(frozen=True)
@@ -143,7 +194,7 @@ class JdbcTable(Table):
         """Spark cannot delete single rows over JDBC, so this rewrites the whole table."""
         rows = pin(conform(rows, self.spec))
         replaced = rows.select(*self.spec.partition_by).distinct()
-        kept = pin(self.read_or_empty().join(replaced, replaced.columns, "left_anti"))
+        kept = self.read_or_empty().join(replaced, replaced.columns, "left_anti")
         return self.replace(kept.unionByName(rows))
 
     def _save(self, writer: DataFrameWriter, mode: str) -> None:

@@ -20,13 +20,14 @@ JDBC_PREFIX = "jdbc:"
 class Warehouse:
     """Tables under ``location``: a folder, ``catalog:<database>`` or a JDBC URL.
 
-    ``jdbc_options`` gives Spark's JDBC options per table name. Logs, keyed tables and stream
-    checkpoints need a folder.
+    ``jdbc_options`` gives Spark's JDBC options per table name, and ``names`` the tables that are
+    stored under another name. Logs, keyed tables and stream checkpoints need a folder.
     """
 
     spark: SparkSession
     location: str = field(repr=False)
     jdbc_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict, repr=False)
+    names: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str | None = None) -> Warehouse:
@@ -34,6 +35,8 @@ class Warehouse:
         return cls(spark, location or scratch_folder(spark, "warehouse"))
 
     def table(self, spec: TableSpec) -> Table:
+        if spec.name in self.names:
+            spec = spec.named(self.names[spec.name])
         if self.location.startswith(JDBC_PREFIX):
             return JdbcTable(self.spark, spec, self.location, self.jdbc_options.get(spec.name, {}))
         if self.location.startswith(CATALOG_PREFIX):

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pagejury import schemas
-from pagejury.jobs.pageviews import refresh_targets
+from pagejury.jobs.pageviews import add_files, rebuild_targets, rebuild_totals
 from pagejury.operators.targets import Selection
-from pagejury.operators.views import clean_pageviews, in_months_of, monthly_views
 from pagejury.sources.warehouse import Warehouse
 from pagejury.streaming.runner import start
 
@@ -20,15 +18,15 @@ def stream_pageviews(
     selection: Selection = Selection(),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Reload the months that each batch of dated lines touches, and rank the targets anew.
+    """Add each batch of files to the months that it touches, and rank the targets anew.
 
-    A month is the sum of all that the stream has seen of it. So no file is too late, a second file
-    adds to its month, and a file that a batch job has loaded before does not count twice.
+    No file is too late, a second file adds to its month, and a file that a batch job has loaded
+    before does not count twice.
     """
-    sums = warehouse.log(schemas.STREAMED_VIEWS)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        arrived = sums.write(batch_id, monthly_views(clean_pageviews(batch)))
-        refresh_targets(warehouse, wiki, in_months_of(sums.read(), arrived), selection)
+    def load(batch: DataFrame, _: int) -> None:
+        add_files(warehouse, batch)
+        rebuild_totals(warehouse)
+        rebuild_targets(warehouse, wiki, selection)
 
     return start(warehouse, "pageviews", lines, load, interval)

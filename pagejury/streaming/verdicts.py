@@ -31,9 +31,9 @@ def stream_verdicts(
     """
 
     def judge_batch(batch: DataFrame, batch_id: int) -> None:
-        valid, failed = split_failures(judge.ask(warehouse, batch))
+        valid, failed = split_failures(judge.ask(warehouse, batch, f"stream batch {batch_id}"))
         warehouse.log(schemas.FAILED_CALLS).write(batch_id, failed)
-        store.upsert(to_verdict(valid), order_by=["page_title"])
+        store.upsert(to_verdict(valid).drop("page_id"))
 
     return start(warehouse, "contexts", contexts, judge_batch, interval)
 

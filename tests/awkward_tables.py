@@ -115,6 +115,10 @@ def _texts(draw):
             (title, pick(["ok"] * 8 + ["error"]), pick([None, "", *(" 🎻" * n for n in range(9))]))
             for title in TITLES[:-2]
         ],
+        "summary_updates": [
+            (title, "ok" if number % 4 else "error", "x" * number)
+            for number, title in enumerate(TITLES[::2])
+        ],
         "news_entries": _with_copies(draw, news),
     }
 
@@ -184,4 +188,6 @@ def _ledger(draw):
             [pick(["0", "1", "007", "9" * 30] * 5 + ["9" * 39, "-1", None]) for _ in range(size)],
         )
 
-    return {"ledger_log": _with_copies(draw, [row(10 * number) for number in range(200)])}
+    log = _with_copies(draw, [row(10 * number) for number in range(200)])
+    pairs = product([*accounts, "", " 0xa", "0xa"], [None, "0X1", "0x3", "0x4", ""])
+    return {"ledger_log": log, "balance_lookups": [(n, *pair) for n, pair in enumerate(pairs)]}

@@ -14,10 +14,12 @@ def noted_calls(notes):
     return [json.loads(line) for line in notes.read_text().splitlines()] if notes.exists() else []
 
 
-def fake_judge(notes, dimensions=("honesty",), model_settings=None, **settings):
+def fake_judge(notes, dimensions=("honesty",), model_settings=None, stop_after=None, **settings):
     """Flags a text that says "bad"; "down", "cut" and "odd" make it fail in three ways."""
 
     def backend(request):
+        if stop_after and notes.exists() and notes.read_text().count("\n") >= stop_after:
+            raise SystemExit("stopped")
         with notes.open("a") as file:
             file.write(json.dumps(request._asdict()) + "\n")
         body = request.messages[1]["content"].split("\n\n")[1]

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 from datetime import date
 
 import duckdb
 import pytest
+from pyspark.errors import PythonException
 
 from pagejury import schemas
 from pagejury.jobs import judging, replies
 from pagejury.jobs.refresh import full_refresh
+from pagejury.jobs.trial import trial_models
 from pagejury.jobs.verdict_store import ServingDatabase, VerdictStore
 from pagejury.operators.enrichment import build_context
+from pagejury.operators.replies import check_replies, to_verdict
 from pagejury.plans.judging import build_model_requests
 from pagejury.plans.steps_sql import BUILD_MESSAGES
 from pagejury.plans.targets_sql import TOP_TARGETS
-from pagejury.sources.commits import BatchLog
 from pagejury.sources.warehouse import Warehouse
 from tests.fakes import fake_connection, fake_judge, fake_summaries, noted_calls
 from tests.helpers import answer, assert_rows, frame, reply, rows, sql_rows, verdict, write_tables
@@ -66,29 +69,93 @@ def test_calls_come_in_random_order_with_a_pause(spark, warehouse, notes):
 
 
 def test_only_new_changed_or_retried_requests_are_sent(spark, warehouse, notes):
-    fake_judge(notes).ask(warehouse, contexts(spark, A="same", B="old", C="down", D="gone"))
+    judge = fake_judge(notes)
+    judge.ask(warehouse, contexts(spark, A="same", B="old", C="down", D="gone"), "monday")
     pages = contexts(spark, A="same", B="new", C="down")
     expected = [("A", "same"), ("B", "new"), ("C", None)]
-    for retry_failed, calls in [(False, 5), (True, 6), (False, 6)]:
-        checked = fake_judge(notes, retry_failed=retry_failed).ask(warehouse, pages)
-        assert rows(checked, "title", "rationale") == expected
+    for run, calls in [("monday", 5), ("tuesday", 6), ("tuesday", 6), (None, 7)]:
+        assert rows(judge.ask(warehouse, pages, run), "title", "rationale") == expected
         assert len(noted_calls(notes)) == calls
 
 
-def test_a_stop_keeps_the_committed_replies(spark, warehouse, notes, monkeypatch):
+def test_a_stop_keeps_the_committed_replies(spark, warehouse, notes):
     pages = contexts(spark, **{f"P{number}": "" for number in range(12)})
-    judge = fake_judge(notes, dimensions=["honesty", "fair_play"], calls_per_commit=8)
-    append = BatchLog.append
-
-    def append_and_stop(self, batch):
-        append(self, batch)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(BatchLog, "append", append_and_stop)
-        judge.ask(warehouse, pages)
-    assert 0 < len(noted_calls(notes)) < 24
-    assert judge.ask(warehouse, pages).count() == len(noted_calls(notes)) == 24
+    settings = notes, ["honesty", "fair_play"], {"concurrency": 1}
+    with pytest.raises(PythonException, match="stopped"):
+        fake_judge(*settings, stop_after=16, calls_per_commit=8).ask(warehouse, pages)
+    assert len(noted_calls(notes)) == 16
+    assert fake_judge(*settings).ask(warehouse, pages).count() == len(noted_calls(notes)) == 24
+
+
+def test_more_commits_take_no_more_jobs(spark, tmp_path, notes):
+    pages, jobs = contexts(spark, **{f"P{number}": "" for number in range(40)}), []
+    for calls_per_commit in (1, 1000):
+        name = f"every {calls_per_commit}"
+        spark.sparkContext.setJobGroup(name, name)
+        judge = fake_judge(notes, calls_per_commit=calls_per_commit)
+        assert judge.ask(Warehouse(spark, str(tmp_path / name)), pages).count() == 40
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(name)))
+    assert jobs[0] <= jobs[1] + 1
+
+
+def test_a_replayed_log_does_not_undo_a_newer_call(spark, warehouse, notes):
+    store, logged = VerdictStore(warehouse), log(spark, reply(1))
+    replies.store_replies(warehouse, logged, store)
+    for text in ("first", "second", "first"):
+        store.upsert(to_verdict(fake_judge(notes).ask(warehouse, contexts(spark, Page_1=text))))
+        replies.store_replies(warehouse, logged, store)
+        assert rows(store.read(), "rationale") == [(text,)]
+    assert len(noted_calls(notes)) == 2
+
+
+def test_a_nested_value_with_a_repeated_key_is_a_bad_field(spark):
+    contents = ['{"is_toxic":{"a":1,"a":2}}', '{"is_toxic":{"a":1,"a":2}} x', '{"is_toxic":{"a"}}']
+    checked = check_replies(log(spark, *(reply(n, content=c) for n, c in enumerate(contents))))
+    expected = ["bad_fields", "bad_json", "bad_json"]
+    assert rows(checked, "reply_id", "status") == list(enumerate(expected))
+
+
+def test_the_next_run_reports_what_it_had_to_ask(spark, warehouse, notes, tmp_path):
+    pages = [(page, 0, title) for page, title in enumerate("ABCD")]
+    wiki = Warehouse(spark, write_tables(tmp_path / "wiki", wiki_page=pages))
+    targets = frame(spark, schemas.TARGETS, [(page, 1, 1) for page in range(4)])
+    warehouse.table(schemas.TARGETS).replace(targets)
+    store = VerdictStore(warehouse)
+    for run, texts in [("one", ["same", "old", "down"]), ("two", ["same", "cut", "down", "late"])]:
+        bodies = [(page, "", "summary", text) for page, text in enumerate(texts)]
+        warehouse.table(schemas.BODIES).replace(frame(spark, schemas.BODIES, bodies))
+        report = judging.judge_again(warehouse, wiki, fake_judge(notes), store, run)
+    assert rows(report, "page_id", "action", "status", "rationale", "calls_saved") == [
+        (0, "reused", "valid", "same", 1),
+        (1, "changed", "bad_json", "old", 1),
+        (2, "retried", "call_failed", None, 1),
+        (3, "new", "valid", "late", 1),
+    ]
+    assert len(noted_calls(notes)) == 6
+
+
+def test_a_trial_records_each_model_once(spark, warehouse, notes, tmp_path):
+    pages = [(page, 0, title) for page, title in enumerate(["A_a", "B", "C", "D"])]
+    wiki = Warehouse(spark, write_tables(tmp_path / "wiki", wiki_page=pages))
+    labels = [("A a", "canceled")] * 2 + [("B", "safe"), ("C", "safe"), ("C", "canceled")]
+    judge = fake_judge(notes)
+    for _ in range(2):
+        ranking = trial_models(
+            warehouse,
+            wiki,
+            "spring",
+            exemplars=frame(spark, schemas.EXEMPLARS, labels),
+            summaries=fake_summaries(tmp_path / "lookups", {"A_a": "bad", "B": "down"}),
+            prompts=judge.prompts,
+            models=[replace(judge.model, name=name) for name in ("elm", "ash")],
+        )
+    expected = [("ash", 2, 1, 1, 0.5, 1), ("elm", 2, 1, 1, 0.5, 2)]
+    assert rows(ranking.drop("mean_confidence")) == expected
+    results = warehouse.read(schemas.RUN_RESULTS).join(warehouse.read(schemas.RUNS), "instance_id")
+    assert rows(results, "instance_name") == [("trial spring (ash)",), ("trial spring (elm)",)]
+    failures = warehouse.read(schemas.TRIAL_FAILURES)
+    assert rows(failures, "model", "title") == [("ash", "B"), ("elm", "B")]
+    assert len(noted_calls(notes)) == 4
 
 
 def test_a_refresh_resumes_without_repeating_a_call(spark, warehouse, notes, tmp_path, monkeypatch):

@@ -50,6 +50,20 @@ def test_targets_are_the_most_viewed_members(spark, warehouse, wiki):
     assert rows(pageviews.rebuild_targets(warehouse, wiki, Selection("Unknown"))) == []
 
 
+def test_a_catalog_rebuild_keeps_no_earlier_row(spark, wiki):
+    spark.sql("CREATE DATABASE rebuilt")
+    names = {"monthly_views": "by_month", "targets": "chosen"}
+    catalog = Warehouse(spark, "catalog:rebuilt", names=names)
+    for spec in (schemas.WIKI_PAGE, schemas.CATEGORYLINKS, schemas.LINKTARGET):
+        catalog.table(spec).replace(wiki.read(spec))
+    for page in (1, 2):
+        months = lines(spark, (JANUARY, page, 3), (MARCH, page, 4), (MARCH, 9, 0))
+        catalog.table(schemas.MONTHLY_VIEWS).replace(months)
+        totals = pageviews.rebuild_in_catalog(spark, "rebuilt", names)
+        assert rows(totals) == [(page, 7, 1), (9, 0, None)]
+        assert rows(spark.table("rebuilt.chosen")) == [(page, 7, 1)]
+
+
 def test_a_category_with_very_many_ids_is_joined_instead(wiki, monkeypatch):
     monkeypatch.setattr(categories, "_MAX_PUSHED_IDS", 1)
     members = pageviews.read_members(wiki, "Living_people")

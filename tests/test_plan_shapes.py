@@ -36,3 +36,11 @@ def test_a_value_is_parsed_once(plan_of, name, parser):
 )
 def test_no_product_of_tables_and_no_python(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|EvalPython|MapIn", plan_of(name))
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "scans"),
+    [("target_coverage", "(?:logprobs|reply_id)", 1), ("reconcile_tokens_with_verdicts", "kind", 1)],
+)
+def test_a_lookup_does_not_plan_its_facts_again(plan_of, name, column, scans):
+    assert len(re.findall(rf"FileScan parquet \[[^\]]*\b{column}#", plan_of(name))) == scans

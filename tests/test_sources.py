@@ -8,7 +8,7 @@ import json
 import random
 import re
 from datetime import date
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 from urllib.parse import parse_qs, urlparse
 
@@ -19,16 +19,18 @@ from pyspark.sql import functions as F
 
 from pagejury import schemas
 from pagejury.functions.replies import ANSWER_JSON_SCHEMA
+from pagejury.jobs import texts
 from pagejury.scratch import pin, short_lived_scratch
 from pagejury.session import setting
 from pagejury.sources import commits, storage, web
 from pagejury.sources.dump import read_dump_index, read_dump_pages
 from pagejury.sources.exemplars import read_exemplars
+from pagejury.sources.files import list_files
 from pagejury.sources.json_lines import export_json, read_json
 from pagejury.sources.pageviews import combine_months, read_pageviews
 from pagejury.sources.warehouse import Warehouse
 from tests.awkward_tables import page_xml
-from tests.helpers import arrow_table, assert_rows, frame, rows
+from tests.helpers import arrow_table, assert_rows, frame, physical_plan, rows
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
@@ -56,6 +58,54 @@ def test_the_caller_may_give_each_file_its_month(spark, tmp_path):
     assert rows(lines, "ds", "view_count") == [(JANUARY, 3), (FEBRUARY, 3)]
 
 
+def test_listed_files_are_read_in_one_scan(spark, tmp_path):
+    paths = [tmp_path / name for name in ("a b.txt", "c+d%20.txt", "é.txt")]
+    for count, path in enumerate(paths):
+        path.write_text(f"en A 1 app {count} A3\n")
+    lines = combine_months(spark, [("202401", str(path)) for path in [*paths, paths[0]]])
+    assert physical_plan(lines).count("FileScan") == 1
+    assert rows(lines, "view_count") == [(0,), (0,), (1,), (2,)]
+    with pytest.raises(PySparkException, match="listed by its own name"):
+        combine_months(spark, [("202401", str(tmp_path))]).collect()
+
+
+def test_the_executors_list_all_files(spark, tmp_path):
+    (tmp_path / "folder").mkdir()
+    manifest = list_files(spark, [str(tmp_path), str(tmp_path / "missing")])
+    for name, text in {"empty": "", "_hidden": "ab", "folder/below": "c"}.items():
+        (tmp_path / name).write_text(text)
+    expected = [(f"file:{tmp_path}/_hidden", 2), (f"file:{tmp_path}/empty", 0)]
+    assert rows(manifest, "path", "length") == expected
+
+
+def test_the_later_file_of_a_dump_has_the_current_text(spark, warehouse, tmp_path):
+    (tmp_path / "a dump").mkdir()
+    parts = [[(1, "old"), (3, "only" * 99), (2, "old")], [(1, "new"), (2, "new")]]
+    for number, part in enumerate(parts):
+        records = "".join(page_xml(page, "T", text) for page, text in part)
+        (tmp_path / "a dump" / f"part{number}.xml").write_text(records)
+    pages = texts.load_dump(warehouse, read_dump_pages(spark, str(tmp_path / "a dump")))
+    assert rows(pages, "page_id", "body") == [(1, "new"), (2, "new"), (3, "only" * 99)]
+
+
+def test_only_the_listed_streams_are_unpacked(spark, warehouse, tmp_path):
+    def stream(*pages):
+        return bz2.compress("".join(page_xml(page, "T", f"é{page}") for page in pages).encode())
+
+    # The third stream is damaged on purpose, and the last one has no entry.
+    streams = [stream(1, 2), stream(3, 4), b"BZh9 damaged", stream(6), stream(7)]
+    (tmp_path / "a.bz2").write_bytes(b"".join(streams))
+    (tmp_path / "b.bz2").write_bytes(stream(8))
+    starts = [0, *accumulate(map(len, streams))]
+    listed = [(1, 0), (3, 0), (4, starts[1]), (5, starts[2]), (7, starts[3])]
+    entries = [("a.bz2", *entry) for entry in listed] + [("b.bz2", 8, 0), ("b.bz2", 9, 10**6)]
+    index = frame(spark, "file_name string, page_id bigint, stream_offset bigint", entries * 2)
+    targets = [(page, 1, 1) for page in (1, 3, 4, 6, 7, 8, 9)]
+    warehouse.table(schemas.TARGETS).replace(frame(spark, schemas.TARGETS, targets))
+    found = texts.seek_target_texts(warehouse, str(tmp_path), index)
+    assert rows(found) == [(page, f"é{page}") for page in (1, 4, 7, 8)]
+
+
 def test_the_index_keeps_colons_in_titles_unless_asked(spark, tmp_path):
     path = tmp_path / "index.txt"
     path.write_text(f"600:10: A \n5000000000:11:B: 2\n7:8:\njunk\n\n1:2\n-1:2:x\n{'9' * 19}:1:x\n")
@@ -138,6 +188,43 @@ def test_tables_behave_alike_in_a_folder_and_the_catalog(spark, warehouse, kind)
     assert rows(table.read()) == [] and table.read().schema == schemas.MONTHLY_VIEWS.schema
 
 
+@pytest.mark.parametrize("spec", [schemas.MONTHLY_VIEWS, schemas.RUN_RESULTS, schemas.NEWS])
+def test_an_empty_table_has_its_schema_on_storage(spark, warehouse, spec):
+    table = warehouse.table(spec)
+    for recreate in (False, True):
+        table.ensure(recreate)
+        stored = spark.read.parquet(table.path)
+        assert stored.schema == spec.schema and stored.count() == 0
+
+
+@pytest.mark.parametrize("kind", ["folder", "catalog"])
+def test_a_failed_replacement_leaves_the_earlier_rows(spark, warehouse, kind):
+    tables = warehouse if kind == "folder" else Warehouse(spark, "catalog:default")
+    table = tables.table(schemas.TOTAL_VIEWS.named("replaced"))
+    table.replace(frame(spark, table.spec, [(1, 1)]))
+    views = "if(id < 7, 2, raise_error('stop')) AS view_count"
+    with pytest.raises(PySparkException):
+        table.replace(spark.range(8).selectExpr("id AS page_id", views))
+    for count in (2, 4):
+        doubled = table.read().withColumn("view_count", 2 * F.col("view_count"))
+        assert rows(table.replace(doubled)) == [(1, count)]
+
+
+def test_an_interrupted_switch_is_completed(spark, warehouse, monkeypatch):
+    table = warehouse.table(schemas.TOTAL_VIEWS)
+    table.replace(frame(spark, table.spec, [(1, 1)]))
+    rename = storage.rename
+
+    def rename_and_stop(*paths):
+        rename(*paths)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "rename", rename_and_stop)
+        table.replace(frame(spark, table.spec, [(2, 2)]))
+    assert rows(table.read_or_empty()) == [(2, 2)]
+
+
 def test_an_append_ignores_what_a_killed_one_left_behind(spark, warehouse):
     table = warehouse.table(schemas.TOTAL_VIEWS)
     finished_task = Path(table.path, "_temporary/0/task_202501010000_0001_m_000000")
@@ -186,8 +273,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 def test_short_lived_scratch_removes_only_its_own_folders(spark):
     before = pin(spark.range(3))
-    with short_lived_scratch():
+    with short_lived_scratch() as keep:
         within = pin(spark.range(3))
+        kept = keep(within)
+    assert kept.count() == 3
     after = pin(spark.range(3))
     left = [storage.exists(spark, table.inputFiles()[0]) for table in (before, within, after)]
     assert left == [True, False, True]

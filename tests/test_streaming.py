@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pagejury import schemas
-from pagejury.jobs.pageviews import load_months
+from pagejury.jobs.pageviews import backfill, load_months
+from pagejury.jobs.replies import store_replies
 from pagejury.jobs.verdict_store import VerdictStore
 from pagejury.operators.enrichment import build_context, summary_bodies
 from pagejury.session import setting
@@ -100,6 +101,20 @@ def test_each_page_view_file_counts_once(spark, warehouse, inbox, tmp_path, with
     assert rows(warehouse.read(schemas.TARGETS)) == [(1, 7, 1), (2, 3, 1)]
 
 
+def test_a_late_file_adds_to_what_other_jobs_have_loaded(spark, warehouse, inbox, tmp_path):
+    wiki = Warehouse(spark, write_tables(tmp_path / "wiki"))
+    loaded, backfilled = (tmp_path / f"pageviews-{day}-user.csv" for day in (202401, 20240130))
+    loaded.write_text("en A 1 app 100 A100\nen B 2 app 50 A50\n")
+    backfilled.write_text("en C 3 app 1 A1\n")
+    load_months(warehouse, read_pageviews(spark, str(loaded)))
+    backfill(warehouse, 1, read_pageviews(spark, str(backfilled)))
+    (inbox / backfilled.name).write_text(backfilled.read_text())
+    (inbox / "pageviews-20240131-user.csv").write_text("en A 1 app 7 A7\n")
+    lines = read_pageview_stream(spark, str(inbox))
+    runner.wait_for([pageviews.stream_pageviews(warehouse, wiki, lines)])
+    assert rows(warehouse.read(schemas.TOTAL_VIEWS)) == [(1, 107), (2, 50), (3, 1)]
+
+
 def test_contexts_are_judged_once(warehouse, deliver, tmp_path):
     store, judge = VerdictStore(warehouse), fake_judge(tmp_path / "calls")
 
@@ -113,6 +128,9 @@ def test_contexts_are_judged_once(warehouse, deliver, tmp_path):
     assert rows(store.read(), "title", "rationale") == [("A a", "wins"), ("B b", "wins")]
     assert rows(warehouse.log(schemas.FAILED_CALLS).read(), "title") == [("C",)]
     assert len(noted_calls(tmp_path / "calls")) == 5
+    logged = frame(warehouse.spark, schemas.MODEL_REPLIES, [reply(1, page_title="A_a")])
+    store_replies(warehouse, logged, store)
+    assert rows(store.read(), "rationale") == [("wins",), ("wins",)]
 
 
 FIRST_REPLIES = [reply(1, minute=70), reply(2, 2), reply(3, error="x")]
