@@ -14,6 +14,8 @@ TERMS_PER_STEP = 400
 DESCENT_STEPS = 80
 LEARNING_RATE = 0.3
 
+_ENTRIES_PER_STEP = 1 << 19
+
 # A sparse row is an array of these, sorted by term.
 ENTRY = np.dtype([("term", np.uint32), ("value", np.float32)])
 
@@ -31,23 +33,31 @@ class TermMatrix:
     @classmethod
     def of(cls, sparse_rows: Sequence[np.ndarray]) -> TermMatrix:
         """The matrix of the terms that at least two of the rows have."""
-        ordered = np.sort(np.concatenate([row["term"] for row in sparse_rows]))
-        terms = sorted_distinct(ordered[1:][ordered[1:] == ordered[:-1]])
-        columns, values = zip(*(_known_entries(terms, row) for row in sparse_rows))
-        rows = np.repeat(np.arange(len(columns), dtype=np.int32), [len(own) for own in columns])
-        return cls(len(columns), terms, rows, np.concatenate(columns), np.concatenate(values))
+        terms = _repeated(np.concatenate([row["term"] for row in sparse_rows]))
+        room, end = sum(map(len, sparse_rows)), 0
+        rows, columns, values = (np.empty(room, kind) for kind in (np.int32, np.int32, np.float32))
+        for number, row in enumerate(sparse_rows):
+            places, known = _known_entries(terms, row)
+            start, end = end, end + len(places)
+            rows[start:end], columns[start:end], values[start:end] = number, places, known
+        return cls(len(sparse_rows), terms, rows[:end], columns[:end], values[:end])
 
     def only(self, wanted: np.ndarray) -> TermMatrix:
         """The columns marked in ``wanted``."""
         kept = wanted[self.columns]
-        rows, columns = self.rows[kept].astype(int), (np.cumsum(wanted) - 1)[self.columns[kept]]
+        rows, columns = self.rows[kept], (np.cumsum(wanted, dtype=np.int32) - 1)[self.columns[kept]]
         return TermMatrix(self.height, self.terms[wanted], rows, columns, self.values[kept])
 
     def row_sums(self, per_term: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, per_term[self.columns] * self.values, self.height)
 
     def term_sums(self, per_row: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, per_row[self.rows] * self.values, len(self.terms))
+        sums = np.zeros(len(self.terms))
+        for start in range(0, len(self.rows), _ENTRIES_PER_STEP):
+            part = slice(start, start + _ENTRIES_PER_STEP)
+            products = per_row[self.rows[part]] * self.values[part]
+            sums += np.bincount(self.columns[part], products, len(sums))
+        return sums
 
 
 @dataclass(frozen=True)
@@ -121,6 +131,11 @@ def _descend(
     return point, errors
 
 
+def _repeated(terms: np.ndarray) -> np.ndarray:
+    terms.sort()
+    return sorted_distinct(terms[1:][terms[1:] == terms[:-1]])
+
+
 def _known_entries(known: np.ndarray, sparse_row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places among the sorted ``known`` terms, and the values, of a row's known terms."""
     places = np.searchsorted(known, sparse_row["term"]).astype(np.int32)

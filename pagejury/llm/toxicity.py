@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagejury.llm.arrays import HASH_BASE, hash_each
+from pagejury.llm.arrays import HASH_BASE, hash_each, rows_of
 from pagejury.llm.frames import for_each_row, utf8
 from pagejury.llm.logistic import ENTRY, LinearModel, TermMatrix, fit_logistic
 from pagejury.llm.words import words
@@ -136,13 +136,14 @@ def _draw_sample(
         chosen = F.broadcast(in_turn.limit(max_rows))
         terms = for_each_row(lambda text: _terms(text).tobytes(), pa.binary())("text")
         sample = pin(texts.join(chosen, "id").withColumn("terms", terms).drop("text"))
-        last_turn = _last_turn_within(sample, max_terms)
-        rows = sample.where((F.col("turn") <= last_turn) & (F.length("terms") > 0)).collect()
-    rows = [row for _, row in sorted({(row.turn, row.terms): row for row in rows}.items())]
-    flag_rows = [tuple(row.flags) for row in rows]
+        is_drawn = (F.col("turn") <= _last_turn_within(sample, max_terms)) & (F.length("terms") > 0)
+        table = sample.where(is_drawn).select("turn", "terms", "flags", "size").toArrow()
+    distinct = {(turn, terms): rest for turn, terms, *rest in rows_of(table.to_batches())}
+    rows = [(terms, tuple(flags), size) for (_, terms), (flags, size) in sorted(distinct.items())]
+    flag_rows = [flags for _, flags, _ in rows]
     drawn = Counter(flag_rows)
-    weights = np.array([row.size / drawn[flags] for row, flags in zip(rows, flag_rows)])
-    term_sets = [np.frombuffer(row.terms, ENTRY) for row in rows]
+    weights = np.array([size / drawn[flags] for _, flags, size in rows])
+    term_sets = [np.frombuffer(terms, ENTRY) for terms, _, _ in rows]
     return term_sets, flag_rows, weights * len(rows) / max(weights.sum(), 1)
 
 
