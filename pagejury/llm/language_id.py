@@ -120,9 +120,10 @@ def _ngram_counts(text: bytes) -> np.ndarray:
 
 
 def _vector(text: bytes, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Square roots damp frequent n-grams and, unlike logarithms, do so alike at any length."""
     counts = _ngram_counts(text)
     features = np.flatnonzero(counts > 0)
-    return features, unit_rows((1 + np.log(counts[features], dtype=np.float32)) * idf[features])
+    return features, unit_rows(np.sqrt(counts[features], dtype=np.float32) * idf[features])
 
 
 def _inverse_frequencies(examples: DataFrame, total: int) -> np.ndarray:

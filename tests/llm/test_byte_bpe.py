@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 import unicodedata
 
-import pytest
 import tiktoken
 
 from pagejury.llm.byte_bpe import ByteBpe
