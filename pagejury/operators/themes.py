@@ -21,6 +21,7 @@ from pagejury.scratch import pin, short_lived_scratch
 
 # All words are hashed into so many buckets for a first sketch of the themes.
 _SKETCH_BUCKETS = 1024
+_UNMIXING_STEPS = 100
 
 
 def theme_report(verdicts: DataFrame, themes: int = 8, terms_per_theme: int = 5) -> DataFrame:
@@ -100,7 +101,15 @@ def _word_profiles(together: np.ndarray, themes: int) -> np.ndarray:
         profiles.append(together[anchor] / np.linalg.norm(together[anchor]))
         explained = unexplained[anchor]
         unexplained = unexplained - np.outer(explained, explained) / explained[anchor]
-    return np.array(profiles)
+    return _unmixed(np.array(profiles), together)
+
+
+def _unmixed(profiles: np.ndarray, together: np.ndarray) -> np.ndarray:
+    """Part the themes that share an anchor's bucket, by non-negative matrix factorisation."""
+    factors = profiles * np.sqrt(together.trace() / len(profiles))
+    for _ in range(_UNMIXING_STEPS):
+        factors *= 0.5 + 0.5 * (factors @ together) / (factors @ factors.T @ factors + 1e-12)
+    return factors / (np.linalg.norm(factors, axis=1, keepdims=True) + 1e-12)
 
 
 def _top_terms(themed: DataFrame, count: int) -> DataFrame:

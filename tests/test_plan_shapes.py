@@ -39,8 +39,8 @@ def test_no_product_of_tables_and_no_python(plan_of, name):
 
 
 @pytest.mark.parametrize(
-    ("name", "column", "scans"),
-    [("target_coverage", "(?:logprobs|reply_id)", 1), ("reconcile_tokens_with_verdicts", "kind", 1)],
+    ("name", "column"),
+    [("target_coverage", "(?:logprobs|reply_id)"), ("reconcile_tokens_with_verdicts", "kind")],
 )
-def test_a_lookup_does_not_plan_its_facts_again(plan_of, name, column, scans):
-    assert len(re.findall(rf"FileScan parquet \[[^\]]*\b{column}#", plan_of(name))) == scans
+def test_a_lookup_does_not_plan_its_facts_again(plan_of, name, column):
+    assert len(re.findall(rf"FileScan parquet \[[^\]]*\b{column}#", plan_of(name))) == 1
