@@ -70,11 +70,12 @@ def lookup(
         .orderBy(F.desc("count"), "_hot_key")
         .limit(partitions)
         .select("_hot_key", slice_count.alias("_slices"))
-        .toArrow()
+        .collect()
     )
-    if not heaviest.num_rows:
+    if not heaviest:
         return facts.join(table, list(keys), how)
-    hot_keys = F.broadcast(facts.sparkSession.createDataFrame(heaviest))
+    listed = ", ".join(f"({key}L, {count}L)" for key, count in heaviest)
+    hot_keys = F.broadcast(facts.sparkSession.sql(f"VALUES {listed} AS hot(_hot_key, _slices)"))
 
     def with_slice(rows: DataFrame, slice_no: Column) -> DataFrame:
         marked = rows.join(hot_keys, key_hash == F.col("_hot_key"), "left")
