@@ -7,6 +7,9 @@
 3. Two tiles meet if they share a signature, and all overlaps between them are verified by one
    matrix product. No pair of documents is ever shuffled unless ``similar_pairs`` asks for it.
 
+Counting links takes every such meeting. Finding only the groups does not: a crowd of near copies
+is first connected by one meeting per tile, and from then on meets only what lies outside it.
+
 Shingles are compared by their 64-bit hashes.
 """
 
@@ -23,7 +26,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from pagejury.llm.arrays import hash_each, merge_batches, sorted_distinct, window_hashes
-from pagejury.llm.components import LINK_SUMMARY, label_groups, summarise_links
+from pagejury.llm.components import (
+    LINK_SUMMARY,
+    connected_components,
+    label_groups,
+    summarise_links,
+)
 from pagejury.llm.corpus_counts import Census
 from pagejury.llm.frames import row_key, unused_name, utf8
 from pagejury.llm.prefixes import signatures
@@ -31,10 +39,13 @@ from pagejury.operators.skew import lookup
 from pagejury.scratch import pin, short_lived_scratch
 
 TILE_SHINGLES = 100_000
+CROWD_TILES = 32
 
 # What a node weighs in a tile besides its shingles; this bounds the nodes of a tile.
 _NODE_WEIGHT = 200
 _MATRIX_CELLS = 1 << 21
+_MEETINGS_PER_SLICE = 256
+_PAIRS = "a bigint, b bigint, jaccard double"
 _SETS = pa.schema(
     {
         "digest": pa.binary(),
@@ -53,6 +64,7 @@ class JaccardJoin:
     Words are cut at ASCII white space, and A to Z are lower-cased. A text with fewer words has one
     shingle; a null or blank text has none and links with nothing. Texts are read whole. Ids only
     name rows and groups: repeated rows are copies, and a null id is last in its group.
+    ``tile_shingles`` and ``crowd_tiles``, the most tiles that are no crowd, change only the plan.
     """
 
     threshold: float = 0.75
@@ -60,6 +72,7 @@ class JaccardJoin:
     id_col: str = "doc_id"
     text_col: str = "text"
     tile_shingles: int = TILE_SHINGLES
+    crowd_tiles: int = CROWD_TILES
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -70,14 +83,21 @@ class JaccardJoin:
 
         ``component_id`` is the least id reachable by links, and ``kept`` marks the row that has it.
         """
-        return self._grouped(docs).select(
+        return self._grouped(docs, self._all_links).select(
             F.col("key.id").alias(self.id_col), "n_shingles", "component_id", "n_links", "kept"
         )
 
+    def components(self, docs: DataFrame) -> DataFrame:
+        """``groups`` without ``n_links``, which spares the comparisons within a crowd."""
+        return self._grouped(docs, self._connecting_links).select(
+            F.col("key.id").alias(self.id_col), "n_shingles", "component_id", "kept"
+        )
+
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
         """One row of each group, unchanged: that with the least id."""
         key = unused_name(docs, "key")
-        kept = self._grouped(docs).where("kept").select(F.col("key").alias(key))
+        grouped = self._grouped(docs, self._connecting_links)
+        kept = grouped.where("kept").select(F.col("key").alias(key))
         keyed = docs.withColumn(key, row_key(self.id_col, self.text_col))
         return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 
@@ -88,18 +108,19 @@ class JaccardJoin:
         """
         with short_lived_scratch() as keep:
             nodes = _fold_copies(self._shingle_sets(docs))
-            found = self._verify(nodes, _pairs, "a bigint, b bigint, jaccard double")
+            tiles = self._tiles(nodes)
+            found = self._verify(tiles, _all_meetings(tiles), _pairs, _PAIRS)
             for end in "ab":
                 found = found.join(nodes.selectExpr(f"node AS {end}", f"first_id AS {end}_id"), end)
             ends = ["least(a_id, b_id) AS left_id", "greatest(a_id, b_id) AS right_id"]
             return keep(found.selectExpr(*ends, "jaccard"))
 
-    def _grouped(self, docs: DataFrame) -> DataFrame:
+    def _grouped(self, docs: DataFrame, links_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
         with short_lived_scratch() as keep:
             sets = self._shingle_sets(docs)
             nodes = _fold_copies(sets)
             names = nodes.select("node", "digest", "first_id", "copies")
-            groups = label_groups(names, self._verify(nodes, _summary, LINK_SUMMARY))
+            groups = label_groups(names, links_of(nodes))
             copies = nodes.selectExpr("digest", "copies AS count")
             members = sets.where("shared IS NOT NULL").select("key", "digest", "n_shingles")
             grouped = lookup(members, groups, ["digest"], "key", key_counts=copies)
@@ -131,8 +152,33 @@ class JaccardJoin:
         texts = docs.select(key.alias("key"), text.alias("text"))
         return pin(Census(shingles, describe, _SETS, np.uint32).run(texts))
 
-    def _verify(self, nodes: DataFrame, report: Callable[..., dict], schema: str) -> DataFrame:
-        """The columns that ``report`` gives for each pair of tiles with a common signature."""
+    def _all_links(self, nodes: DataFrame) -> DataFrame:
+        """Summaries that count every link once."""
+        tiles = self._tiles(nodes)
+        return self._summaries(tiles, _all_meetings(tiles))
+
+    def _connecting_links(self, nodes: DataFrame) -> DataFrame:
+        """Summaries of enough links to connect every group; their counts mean nothing."""
+        tiles = self._tiles(nodes)
+        if tiles.groupBy("family").count().where(F.col("count") > self.crowd_tiles).isEmpty():
+            return self._summaries(tiles, _all_meetings(tiles))
+        first = pin(self._summaries(tiles, _meetings_with_fullest(tiles)))
+        connected = connected_components(first.select("node", "root"))
+        sizes = connected.groupBy("component").count()
+        crowds = pin(sizes.where(F.col("count") * _NODE_WEIGHT > self.tile_shingles))
+        in_crowds = lookup(connected, crowds, ["component"], "node", key_counts=crowds)
+        family = F.expr("struct(component AS crowd, if(isnull(component), family, NULL) AS least)")
+        regrouped = nodes.join(in_crowds.drop("count"), "node", "left").withColumn("family", family)
+        tiles = self._tiles(pin(regrouped))
+        return first.union(self._summaries(tiles, _meetings_across_crowds(tiles)))
+
+    def _summaries(self, tiles: DataFrame, meetings: DataFrame) -> DataFrame:
+        return self._verify(tiles, meetings, _summary, LINK_SUMMARY)
+
+    def _verify(
+        self, tiles: DataFrame, meetings: DataFrame, report: Callable[..., dict], schema: str
+    ) -> DataFrame:
+        """The columns that ``report`` gives within each tile and for each meeting of two."""
         ratio = self._ratio
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,10 +188,16 @@ class JaccardJoin:
                 for left, right in zip(*batch.columns, strict=True)
             )
 
-        tiles = self._tiles(nodes)
-        left = tiles.selectExpr("tile AS left_tile", "members AS left")
-        right = tiles.selectExpr("tile AS right_tile", "members AS right")
-        between = _tile_pairs(tiles).join(left, "left_tile").join(right, "right_tile")
+        between = meetings = pin(meetings)
+        for side, other in (("left", "right"), ("right", "left")):
+            between = lookup(
+                between,
+                tiles.selectExpr(f"tile AS {side}_tile", f"members AS {side}"),
+                [f"{side}_tile"],
+                spread_by=f"{other}_tile",
+                rows_per_slice=_MEETINGS_PER_SLICE,
+                key_counts=meetings.groupBy(f"{side}_tile").count(),
+            )
         within = tiles.where("meets_itself").selectExpr("members AS left", "NULL AS right")
         return between.select("left", "right").union(within).mapInArrow(verify, schema)
 
@@ -162,7 +214,7 @@ class JaccardJoin:
         )
         meets_itself = (F.size("signatures") < F.col("postings")).alias("meets_itself")
         tile = F.monotonically_increasing_id().alias("tile")
-        return pin(tiles.select(tile, "members", "signatures", meets_itself))
+        return pin(tiles.select(tile, "family", "members", "signatures", meets_itself))
 
 
 class _Tile:
@@ -233,11 +285,41 @@ def _fold_copies(sets: DataFrame) -> DataFrame:
     return pin(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _tile_pairs(tiles: DataFrame) -> DataFrame:
+def _index(tiles: DataFrame, *more: str) -> DataFrame:
+    """A row for each signature of each tile, with the tile's number of nodes."""
+    signature = "explode(signatures) AS signature"
+    return tiles.selectExpr("tile", "size(members) AS nodes", signature, *more)
+
+
+def _all_meetings(tiles: DataFrame) -> DataFrame:
     """The pairs of different tiles that have a signature in common, the smaller tile left."""
-    index = tiles.selectExpr("tile", "size(members) AS nodes", "explode(signatures) AS signature")
-    left = index.toDF("left_tile", "left_nodes", "signature")
-    right = index.toDF("right_tile", "right_nodes", "signature")
+    left = _index(tiles).toDF("left_tile", "left_nodes", "signature")
+    right = _index(tiles).toDF("right_tile", "right_nodes", "signature")
     in_order = "left_nodes < right_nodes OR left_nodes = right_nodes AND left_tile < right_tile"
     meetings = left.join(right, "signature").where(in_order)
     return meetings.select("left_tile", "right_tile").distinct()
+
+
+def _meetings_with_fullest(tiles: DataFrame) -> DataFrame:
+    """At most one meeting per tile: with the fullest of those that share a signature with it."""
+    index = _index(tiles)
+    holders = index.groupBy("signature").agg(
+        F.max(F.struct("nodes", "tile")).alias("fullest"), F.count("*").alias("count")
+    )
+    partners = index.join(holders.where("count > 1"), "signature").groupBy("tile")
+    meetings = partners.agg(F.max("fullest")["tile"]).toDF("left_tile", "right_tile")
+    return meetings.where("left_tile != right_tile")
+
+
+def _meetings_across_crowds(tiles: DataFrame) -> DataFrame:
+    """All meetings but those within one crowd, which are never even listed.
+
+    A party is a crowd, or a tile outside any. A tile first finds the other parties that hold a
+    signature, and only then their tiles.
+    """
+    index = _index(tiles, "coalesce(family.crowd, -1 - tile) AS party")
+    parties = index.select("signature", "party").distinct()
+    left = index.selectExpr("tile AS left_tile", "signature", "party AS own_party")
+    right = index.selectExpr("tile AS right_tile", "signature", "party")
+    visits = left.join(parties, "signature").where("own_party < party")
+    return visits.join(right, ["signature", "party"]).select("left_tile", "right_tile").distinct()

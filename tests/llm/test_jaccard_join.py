@@ -57,6 +57,34 @@ def test_groups_match_brute_force(spark, as_if_large, threshold, tile_shingles):
     assert_rows(JaccardJoin(threshold, tile_shingles=tile_shingles).groups(docs), expected)
 
 
+@pytest.mark.parametrize("threshold", [0.75, 0.6])
+def test_connecting_crowds_first_gives_the_same_components(spark, as_if_large, threshold):
+    records = [*enumerate(TEXTS), *ODD_ROWS]
+    ids, sets = [doc_id for doc_id, _ in records], [shingles(text) for _, text in records]
+    least = Fraction(str(threshold))
+    groups = groups_by_brute_force(ids, lambda a, b: jaccard(sets[a], sets[b]) >= least)
+    expected = [
+        (doc_id, len(own), name, name == doc_id)
+        for doc_id, own, (_, name) in zip(ids, sets, groups)
+    ]
+    join = JaccardJoin(threshold, tile_shingles=1500, crowd_tiles=2)
+    assert_rows(join.components(with_clashing_columns(documents(spark, records))), expected)
+
+
+def test_a_crowd_needs_about_one_meeting_per_tile(spark, as_if_large, monkeypatch):
+    counts, verify = [], JaccardJoin._verify
+
+    def counting(self, tiles, meetings, *rest):
+        counts.append((tiles.count(), meetings.count()))
+        return verify(self, tiles, meetings, *rest)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    crowd = documents(spark, [(seed, edited(BASE, seed, 1)) for seed in range(4000)])
+    assert rows(JaccardJoin(tile_shingles=3000).drop_duplicates(crowd), "doc_id") == [(0,)]
+    tiles = counts[0][0]
+    assert tiles > 400 and sum(meetings for _, meetings in counts) <= tiles
+
+
 def test_pairs_are_those_of_the_representatives(spark):
     texts = TEXTS[:40]
     first_ids = {frozenset(shingles(text)): texts.index(text) for text in texts}
