@@ -50,14 +50,15 @@ class Census:
         dealt = texts.select(block_of(count, "key").alias("block"), "key", "text")
         blocks = by_block(dealt, "block")
         questions = blocks.applyInArrow(
-            lambda block: self._ask(block, count),
+            lambda block: _after_release(self._ask(block, count)),
             "bucket int, block int, codes binary, counts binary",
         )
         answers = by_block(questions, "bucket").applyInArrow(
-            lambda bucket: self._add_up(bucket), "bucket int, block int, counts binary"
+            lambda bucket: _after_release(self._add_up(bucket)),
+            "bucket int, block int, counts binary",
         )
         return blocks.cogroup(by_block(answers, "block")).applyInArrow(
-            lambda block, totals: self._conclude(block, totals),
+            lambda block, totals: _after_release(self._conclude(block, totals)),
             StructType([texts.schema["key"], *from_arrow_schema(self.schema)]),
         )
 
@@ -97,3 +98,13 @@ class Census:
         owners = np.repeat(np.arange(len(texts)), [len(described[text]) for text in texts])
         rows = to_batch([row for text in texts for row in described[text]], self.schema)
         return pa.table(rows).add_column(0, block.schema.field("key"), block["key"].take(owners))
+
+
+def _after_release(result: pa.Table) -> pa.Table:
+    """Hand freed memory back to the system; a reused worker would hold it through later stages.
+
+    NumPy shares its allocator with Arrow's system pool.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return result

@@ -188,18 +188,8 @@ class JaccardJoin:
                 for left, right in zip(*batch.columns, strict=True)
             )
 
-        between = meetings = pin(meetings)
-        for side, other in (("left", "right"), ("right", "left")):
-            between = lookup(
-                between,
-                tiles.selectExpr(f"tile AS {side}_tile", f"members AS {side}"),
-                [f"{side}_tile"],
-                spread_by=f"{other}_tile",
-                rows_per_slice=_MEETINGS_PER_SLICE,
-                key_counts=meetings.groupBy(f"{side}_tile").count(),
-            )
         within = tiles.where("meets_itself").selectExpr("members AS left", "NULL AS right")
-        return between.select("left", "right").union(within).mapInArrow(verify, schema)
+        return meetings.select("left", "right").union(within).mapInArrow(verify, schema)
 
     def _tiles(self, nodes: DataFrame) -> DataFrame:
         weight = F.sum(F.col("n_shingles") + _NODE_WEIGHT)
@@ -291,24 +281,45 @@ def _index(tiles: DataFrame, *more: str) -> DataFrame:
     return tiles.selectExpr("tile", "size(members) AS nodes", signature, *more)
 
 
+def _side(tiles: DataFrame, side: str) -> DataFrame:
+    """The tiles as one side of a meeting, which holds the members of both."""
+    return tiles.selectExpr(f"tile AS {side}_tile", f"members AS {side}")
+
+
+def _meetings(tiles: DataFrame, pairs: DataFrame) -> DataFrame:
+    distinct = pairs.select("left_tile", "right_tile").distinct()
+    visits = distinct.join(_side(tiles, "left"), "left_tile")
+    return visits.join(_side(tiles, "right"), "right_tile")
+
+
 def _all_meetings(tiles: DataFrame) -> DataFrame:
     """The pairs of different tiles that have a signature in common, the smaller tile left."""
     left = _index(tiles).toDF("left_tile", "left_nodes", "signature")
     right = _index(tiles).toDF("right_tile", "right_nodes", "signature")
     in_order = "left_nodes < right_nodes OR left_nodes = right_nodes AND left_tile < right_tile"
-    meetings = left.join(right, "signature").where(in_order)
-    return meetings.select("left_tile", "right_tile").distinct()
+    return _meetings(tiles, left.join(right, "signature").where(in_order))
 
 
 def _meetings_with_fullest(tiles: DataFrame) -> DataFrame:
-    """At most one meeting per tile: with the fullest of those that share a signature with it."""
+    """At most one meeting per tile: with the fullest of those that share a signature with it.
+
+    A whole crowd may choose the same tile, so its meetings are sliced.
+    """
     index = _index(tiles)
     holders = index.groupBy("signature").agg(
         F.max(F.struct("nodes", "tile")).alias("fullest"), F.count("*").alias("count")
     )
     partners = index.join(holders.where("count > 1"), "signature").groupBy("tile")
-    meetings = partners.agg(F.max("fullest")["tile"]).toDF("left_tile", "right_tile")
-    return meetings.where("left_tile != right_tile")
+    pairs = partners.agg(F.max("fullest")["tile"]).toDF("left_tile", "right_tile")
+    pairs = pin(pairs.where("left_tile != right_tile"))
+    return lookup(
+        pairs.join(_side(tiles, "left"), "left_tile"),
+        _side(tiles, "right"),
+        ["right_tile"],
+        spread_by="left_tile",
+        rows_per_slice=_MEETINGS_PER_SLICE,
+        key_counts=pairs.groupBy("right_tile").count(),
+    )
 
 
 def _meetings_across_crowds(tiles: DataFrame) -> DataFrame:
@@ -322,4 +333,4 @@ def _meetings_across_crowds(tiles: DataFrame) -> DataFrame:
     left = index.selectExpr("tile AS left_tile", "signature", "party AS own_party")
     right = index.selectExpr("tile AS right_tile", "signature", "party")
     visits = left.join(parties, "signature").where("own_party < party")
-    return visits.join(right, ["signature", "party"]).select("left_tile", "right_tile").distinct()
+    return _meetings(tiles, visits.join(right, ["signature", "party"]))
