@@ -50,7 +50,9 @@ def assert_keeps_other_columns(result, *replaced):
 def groups_by_brute_force(ids, is_linked):
     """The number of links and the least reachable id of each row, given by place."""
     places = range(len(ids))
-    links = [[other for other in places if other != one and is_linked(one, other)] for one in places]
+    links = [
+        [other for other in places if other != one and is_linked(one, other)] for one in places
+    ]
     names = {}
     for start in sorted(places, key=lambda place: (ids[place] is None, ids[place])):
         pending = [start]

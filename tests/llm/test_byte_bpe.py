@@ -31,7 +31,9 @@ def test_ids_match_the_library_and_decode_to_the_text(spark):
     ]
     records = [*enumerate(texts), (None, "no id"), (3, texts[3])]
     bpe = multilingual_bpe()
-    result, encode = bpe.round_trip(with_clashing_columns(documents(spark, records))), library_encoder(bpe)
+    result, encode = bpe.round_trip(
+        with_clashing_columns(documents(spark, records))
+    ), library_encoder(bpe)
     encoded = [(id_, encode(text or ""), (text or "").encode()) for id_, text in records]
     expected = [(id_, ids, len(ids), decoded) for id_, ids, decoded in encoded]
     assert_rows(result.select("doc_id", "token_ids", "n_tokens", "decoded"), expected)
@@ -42,7 +44,9 @@ def test_ids_match_the_library_and_decode_to_the_text(spark):
 def test_the_leftmost_of_equal_pairs_merges_and_whole_tokens_stay(spark):
     bpe = ByteBpe(BYTES | {b"aa": 256, b"xyz": 257})
     result = bpe.encode(documents(spark, [(1, "aaa"), (2, "xyz"), (3, "xyzaa")]))
-    assert rows(result, "doc_id", "token_ids") == [(1, [256, 97]), (2, [257]), (3, [120, 121, 122, 256])]
+    assert rows(result, "doc_id", "token_ids") == [
+        (1, [256, 97]), (2, [257]), (3, [120, 121, 122, 256])
+    ]
     assert rows(bpe.round_trip(documents(spark, []))) == []
 
 
@@ -56,6 +60,8 @@ def test_stacked_trees_merge_like_single_ones():
 
 def test_unknown_ids_decode_to_null(spark):
     id_lists = [[104, 105], None, [], [104, None], [-1], [256], [0xC3]]
-    decoded = ByteBpe(BYTES).decode(frame(spark, "id int, token_ids array<int>", enumerate(id_lists)))
+    decoded = ByteBpe(BYTES).decode(
+        frame(spark, "id int, token_ids array<int>", enumerate(id_lists))
+    )
     expected = [b"hi", None, b"", None, None, None, b"\xc3"]
     assert rows(decoded, "id", "decoded") == list(enumerate(expected))

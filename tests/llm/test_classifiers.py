@@ -36,7 +36,9 @@ def with_abuse(first_id, count):
 @pytest.fixture(scope="module")
 def language_model(spark):
     unusable = [(-1, None, "xx"), (-2, "1234 !", "xx"), (-3, "uvw xyz", None)]
-    return fit_language_model(documents(spark, in_languages(0, 400) + unusable), sample_per_language=50)
+    return fit_language_model(
+        documents(spark, in_languages(0, 400) + unusable), sample_per_language=50
+    )
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +46,9 @@ def chain(spark):
     texts, labels = map(list, zip(*with_abuse(0, 600)))
     texts += [texts[0], (None, "snarfhead"), (700, None), (701, "unlabelled")]
     labels += [labels[0], (None, 0, 0, 0), (1, None, None, None), (700, 1, 1, 1), (702, 1, 0, 0)]
-    docs, labels = map(with_clashing_columns, (documents(spark, texts), frame(spark, FLAGS, labels)))
+    docs, labels = map(
+        with_clashing_columns, (documents(spark, texts), frame(spark, FLAGS, labels))
+    )
     return fit_toxicity_chain(docs, labels, CATEGORIES)
 
 
@@ -115,4 +119,6 @@ def test_toxicity_of_held_out_sample_documents(spark):
     scored = chain.score(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"))
     outcomes = rows(scored.selectExpr("toxic = 1", "toxicity.toxic >= 0.5"))
     caught = outcomes.count((True, True))
-    assert caught > 10 * outcomes.count((True, False)) and caught > 20 * outcomes.count((False, True))
+    assert caught > 10 * outcomes.count(
+        (True, False)
+    ) and caught > 20 * outcomes.count((False, True))

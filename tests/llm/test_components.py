@@ -43,7 +43,9 @@ def test_every_text_learns_the_counts_of_the_whole_corpus(spark):
         pa.schema({"word": pa.binary(), "count": pa.int64()}),
     )
     counts = Counter(word for text in texts for word in text.split())
-    expected = [(key, word, counts[word]) for key, text in enumerate(texts) for word in text.split()]
+    expected = [
+        (key, word, counts[word]) for key, text in enumerate(texts) for word in text.split()
+    ]
     assert_rows(census.run(frame(spark, "key bigint, text binary", enumerate(texts))), expected)
 
 

@@ -28,7 +28,19 @@ TEXTS = [
     *(prose(500 + seed, 40) for seed in range(20)),
     *(prose(4, length) for length in (7, 8, 19, 24, 25)),
     *[LONG, edited(LONG, 0, 900)],
-    *[None, None, "", " \n", "one two", "ONE\ttwo ", "one two three", "École", "école", "a\xa0b", "a b"],
+    *[
+        None,
+        None,
+        "",
+        " \n",
+        "one two",
+        "ONE\ttwo ",
+        "one two three",
+        "École",
+        "école",
+        "a\xa0b",
+        "a b",
+    ],
 ]
 ODD_ROWS = [(None, BASE), (None, "alone"), (900, "twice over"), (900, "twice over"), (5, "other")]
 

@@ -24,7 +24,9 @@ def levenshtein(one, other):
 def mistyped(line, chance):
     for _ in range(chance.randrange(4)):
         place = chance.randint(0, len(line))
-        line = line[:place] + chance.choice(["", "a", "é", "😀"]) + line[place + chance.randrange(2) :]
+        line = line[:place] + chance.choice(["", "a", "é", "😀"]) + line[
+            place + chance.randrange(2) :
+        ]
     return line
 
 

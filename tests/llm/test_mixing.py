@@ -19,7 +19,9 @@ def shared_out(sizes, weights, budget, max_epochs):
     targets, remaining = {}, dict(weights)
     while remaining:
         level = (budget - sum(targets.values())) / sum(remaining.values())
-        full = [name for name, weight in remaining.items() if weight * level > max_epochs * sizes[name]]
+        full = [
+            name for name, weight in remaining.items() if weight * level > max_epochs * sizes[name]
+        ]
         for name in full or list(remaining):
             targets[name] = min(remaining.pop(name) * level, max_epochs * sizes[name])
     return targets
@@ -29,7 +31,9 @@ def shared_out(sizes, weights, budget, max_epochs):
 def docs(spark):
     chance = random.Random(0)
     sources = [name for name, count in ROWS_PER_SOURCE.items() for _ in range(count)]
-    records = [(id_, "w\xa0w\t" * chance.randint(1, 80), None, name) for id_, name in enumerate(sources)]
+    records = [
+        (id_, "w\xa0w\t" * chance.randint(1, 80), None, name) for id_, name in enumerate(sources)
+    ]
     records += [(-1, None, None, "silent"), (-2, " \n", None, "b"), (-3, "w " * 50_000, None, "Z")]
     return documents(spark, records)
 
@@ -41,14 +45,21 @@ def test_sources_come_near_their_targets(docs, as_if_large, share):
     by_source = defaultdict(list)
     for row in plan.collect():
         by_source[row.source].append(row)
-    sizes = {name: sum(len((r.text or "").encode().split()) for r in own) for name, own in by_source.items()}
+    sizes = {
+        name: sum(len((r.text or "").encode().split()) for r in own)
+        for name, own in by_source.items()
+    }
     weights = {name: 1 + place % 3 for place, name in enumerate(ROWS_PER_SOURCE)}
     for name, target in shared_out(sizes, weights, share * sum(sizes.values()), 3).items():
         own, rate = by_source[name], target / (sizes[name] or 1)
-        assert all(row.source_size == sizes[name] and math.isclose(row.target, target) for row in own)
+        assert all(
+            row.source_size == sizes[name] and math.isclose(row.target, target) for row in own
+        )
         assert {row.copies for row in own} <= {math.floor(rate), math.ceil(rate)}
         assert abs(sum(row.copies for row in own) - rate * len(own)) <= 1
-        assert abs(sum(row.copies * row.size for row in own) - target) <= max(row.size for row in own)
+        assert abs(
+            sum(row.copies * row.size for row in own) - target
+        ) <= max(row.size for row in own)
 
 
 def test_only_the_seed_changes_the_mix(docs):

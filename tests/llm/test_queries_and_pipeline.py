@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from hashlib import sha256
 
@@ -18,20 +19,37 @@ from tests.llm.corpus import assert_keeps_other_columns, edited, prose, with_cla
 from tests.llm.test_byte_bpe import library_encoder
 from tests.llm.test_substring_dedup import by_brute_force
 
+# Each query, with how many rows it gives for the odd corpus below.
+ROWS_OF_ODD_CORPUS = {
+    "document_languages": 9,
+    "embedding_duplicates": 7,
+    "source_mix": 9,
+    "toxicity_scores": 9,
+    "warc_round_trip": 5,
+    "near_duplicate_documents": 9,
+    "repeated_substrings": 9,
+    "nearest_sign_codes": 2,
+    "token_round_trip": 9,
+    "deduplicated_lines": 9,
+}
+
 
 @pytest.fixture(scope="module")
 def sample():
     return table_folder("sf0.01")
 
 
-def write_corpus(folder, docs, labels):
+def write_corpus(folder, docs=(), labels=(), vectors=(), pages=()):
     docs = [dict(zip(DOCUMENTS.columns, record)) for record in docs]
-    for spec, records in ((DOCUMENTS, docs), (LABELS, labels)):
+    tables = (DOCUMENTS, docs), (LABELS, labels), (EMBEDDINGS, vectors), (PAGES, pages)
+    for spec, records in tables:
         pq.write_table(arrow_table(spec, records), folder / f"{spec.name}.parquet")
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["warc_round_trip", "near_duplicate_documents", "nearest_sign_codes"])
+@pytest.mark.parametrize(
+    "name", ["warc_round_trip", "near_duplicate_documents", "nearest_sign_codes"]
+)
 def test_query_matches_its_sql(spark, sample, name):
     with duckdb.connect() as connection:
         for spec in (DOCUMENTS, EMBEDDINGS, PAGES):
@@ -42,6 +60,23 @@ def test_query_matches_its_sql(spark, sample, name):
     assert_rows(result, list(zip(*expected.to_pydict().values())))
 
 
+@pytest.mark.parametrize("name", ROWS_OF_ODD_CORPUS)
+def test_query_on_empty_tables(spark, tmp_path, name):
+    assert rows(getattr(queries, name)(spark, write_corpus(tmp_path))) == []
+
+
+@pytest.mark.parametrize(("name", "count"), ROWS_OF_ODD_CORPUS.items())
+def test_query_on_odd_rows(spark, tmp_path, name, count):
+    docs = [(None,), (2, None, "en"), (3, ""), (4, " \r\n\0"), (5, "😀" * 3000, "de", "")]
+    docs += [(-6, "ab " * 20_000, "en"), (2**63 - 1, "x"), *[(7, prose(7, 200), "en", "web")] * 2]
+    labels = [(None, 1, 1), (2, 0, 1), (3, None, None), (7, 1, 0), (7, 1, 0), (99, 0, 1)]
+    vectors = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (None, [1.0, 2.0]), (1, [0.0, 0.0])]
+    vectors += [(100, None), (200, []), (300, [None, math.nan])]
+    pages = [(None, None, None), (1, "a b\r\n", ""), *[(2, "u", "é" * 600)] * 2, (3, "", "é" * 600)]
+    folder = write_corpus(tmp_path, docs, labels, [(*vector, None) for vector in vectors], pages)
+    assert len(getattr(queries, name)(spark, folder).collect()) == count
+
+
 def test_held_out_languages(spark, sample):
     found = queries.document_languages(spark, sample).join(read(spark, sample, DOCUMENTS), "doc_id")
     assert found.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.93
@@ -92,4 +127,4 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
 
 def test_an_empty_corpus(spark, tmp_path):
-    assert rows(corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))) == []
+    assert rows(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []

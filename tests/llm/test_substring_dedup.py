@@ -24,7 +24,9 @@ from tests.llm.corpus import (
 
 def by_brute_force(records, width):
     texts = [(text or "").encode() for _, text in records]
-    windows = [[hash(text[at : at + width]) for at in range(len(text) - width + 1)] for text in texts]
+    windows = [
+        [hash(text[at : at + width]) for at in range(len(text) - width + 1)] for text in texts
+    ]
     counts = Counter(window for own in windows for window in own)
     for (doc_id, _), text, own in zip(records, texts, windows):
         spans = []
@@ -57,7 +59,9 @@ def test_suffixes_and_common_prefixes(tmp_path, capacity):
         for letters in [2, 3, 20] * (8 if capacity == 5 else 200)
     ]
     for strings in collections:
-        order = sorted((own[at:], no, at) for no, own in enumerate(strings) for at in range(len(own)))
+        order = sorted(
+            (own[at:], no, at) for no, own in enumerate(strings) for at in range(len(own))
+        )
         expected = [
             (no, at, len(commonprefix([suffix, previous[0]])))
             for previous, (suffix, no, at) in zip([((),), *order], order)

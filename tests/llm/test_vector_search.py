@@ -44,7 +44,9 @@ def test_cells_are_visited_nearest_first():
 def test_recall_of_pairs_just_above_the_threshold(spark):
     chance = np.random.default_rng(1)
     ones = unit_rows(chance.normal(size=(3000, 64)))
-    vectors = np.concatenate([ones, turned(ones[:2000], 0.901, chance), turned(ones[2000:], 0.899, chance)])
+    vectors = np.concatenate(
+        [ones, turned(ones[:2000], 0.901, chance), turned(ones[2000:], 0.899, chance)]
+    )
     table = frame(spark, VECTORS, enumerate((3 * vectors).tolist()))
     groups = EmbeddingDedup().groups(table)
     linked = rows(groups.where("n_links > 0"))
@@ -101,7 +103,9 @@ def test_shards_and_blocks_give_the_same_neighbours(spark):
     chance = random.Random(0)
     records = [(id_, chance.randbytes(4) if id_ % 3 else b"same") for id_ in range(900)]
     records += [(1000, b"ab"), (1001, b"ac"), *records[:50]]
-    table = with_clashing_columns(frame(spark, CODES, [*records, (None, b"same"), (2000, None), (2020, b"")]))
+    table = with_clashing_columns(
+        frame(spark, CODES, [*records, (None, b"same"), (2000, None), (2020, b"")])
+    )
     found = nearest_codes(table.where("vec_id % 20 = 0"), table, 5, shard_rows=70, block_queries=20)
     expected = [
         (query_id, rank, id_, distance)
@@ -114,5 +118,7 @@ def test_shards_and_blocks_give_the_same_neighbours(spark):
 
 def test_sign_codes(spark):
     vectors = [[1.0, -1.0, 0.0, 2.0, 0.0, 0.0, 0.0, 0.5, math.inf], None, [], [None], [math.nan]]
-    coded = frame(spark, VECTORS, enumerate(vectors)).select("vec_id", sign_code(F.col("embedding")))
+    coded = frame(spark, VECTORS, enumerate(vectors)).select(
+        "vec_id", sign_code(F.col("embedding"))
+    )
     assert rows(coded) == [(0, b"\x91\x80"), (1, None), (2, None), (3, None), (4, None)]

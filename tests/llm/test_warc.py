@@ -28,7 +28,9 @@ REFERS_TO = {None: 0, -1: 0, 3: 4}
 @pytest.fixture
 def archive(spark, tmp_path):
     archive = WarcArchive(spark, str(tmp_path / "crawl 1"))
-    archive.write(with_clashing_columns(frame(spark, PAGES, RECORDS)).repartition(2), file_bytes=8000)
+    archive.write(
+        with_clashing_columns(frame(spark, PAGES, RECORDS)).repartition(2), file_bytes=8000
+    )
     return archive
 
 
@@ -62,7 +64,9 @@ def test_the_files_can_be_read_without_the_index(archive, tmp_path):
     kinds = [head["WARC-Type"] for head in heads]
     assert kinds.count("warcinfo") > 2 and len(kinds) - kinds.count("warcinfo") == len(RECORDS)
     responses = {head["WARC-Record-ID"] for head in heads if head["WARC-Type"] == "response"}
-    assert [head["WARC-Refers-To"] in responses for head in heads if "WARC-Profile" in head] == [True] * 3
+    assert [
+        head["WARC-Refers-To"] in responses for head in heads if "WARC-Profile" in head
+    ] == [True] * 3
 
 
 def test_only_the_selected_records_are_unpacked(archive, tmp_path):
@@ -85,4 +89,6 @@ def test_an_empty_archive_is_written_once(spark, tmp_path):
 
 def test_near_ranges_are_read_together():
     ranges = [(0, 10), (10, 20), (25, 30), (36, 40), (40, 200), (200, 210)]
-    assert list(coalesce_ranges(ranges, 5, 100)) == [ranges[:3], ranges[3:4], ranges[4:5], ranges[5:]]
+    assert list(coalesce_ranges(ranges, 5, 100)) == [
+        ranges[:3], ranges[3:4], ranges[4:5], ranges[5:]
+    ]
