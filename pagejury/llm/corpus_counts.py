@@ -19,11 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from pagejury.llm.arrays import pack, run_bounds, to_batch, unpack
+from pagejury.llm.arrays import pack, rows_of, run_bounds, to_batch, unpack
 from pagejury.llm.frames import block_count, block_of, by_block
+from pagejury.operators.skew import lookup
+from pagejury.scratch import pin
 
 BLOCK_BYTES = 8 << 20
 
+# What a row weighs besides its text; this bounds the rows of a block.
+_ROW_BYTES = 32
+
 
 @dataclass(frozen=True)
 class Census:
@@ -43,61 +48,96 @@ class Census:
         """The rows that describe each binary ``text``, each with the ``key`` of its row.
 
         Blocks hold ``BLOCK_BYTES`` of ``weight``, which is the length of the text by default.
+        Rows with equal keys must have equal texts. If the copies of one row would overfill a
+        block, copies are folded before the count and get their description by a join.
         """
-        weight = F.octet_length("text") if weight is None else weight
-        total = texts.agg(F.sum(weight)).first()[0] or 0
-        count = block_count(texts.sparkSession, total, BLOCK_BYTES)
-        dealt = texts.select(block_of(count, "key").alias("block"), "key", "text")
+        weight = F.sum((F.octet_length("text") if weight is None else weight) + _ROW_BYTES)
+        copies = F.count("*").alias("copies")
+        loads = texts.groupBy(F.xxhash64("key")).agg(copies, weight.alias("weight"))
+        overfills = (F.col("copies") > 1) & (F.col("weight") > BLOCK_BYTES)
+        total, must_fold = loads.agg(F.sum("weight"), F.bool_or(overfills)).first()
+        if not must_fold:
+            return self._described(texts.withColumn("copies", F.lit(1)), total or 0)
+        folded = pin(texts.groupBy("key", "text").agg(copies))
+        described = pin(self._described(folded, folded.agg(weight).first()[0]))
+        origins = texts.select("key", F.spark_partition_id().alias("origin"))
+        counts = folded.selectExpr("key", "copies AS count")
+        return lookup(origins, described, ["key"], "origin", key_counts=counts).drop("origin")
+
+    def _described(self, texts: DataFrame, total_weight: float) -> DataFrame:
+        """``run`` for rows that each count as many times as they have ``copies``."""
+        fingerprints, code_type = self.fingerprints, self.code_type
+        describing = fingerprints, self.describe, self.schema
+        count = block_count(texts.sparkSession, total_weight, BLOCK_BYTES)
+        dealt = texts.select(block_of(count, "key").alias("block"), "key", "text", "copies")
         blocks = by_block(dealt, "block")
         questions = blocks.applyInArrow(
-            lambda block: _after_release(self._ask(block, count)),
+            lambda block: _after_release(_ask(block, fingerprints, code_type, count)),
             "bucket int, block int, codes binary, counts binary",
         )
         answers = by_block(questions, "bucket").applyInArrow(
-            lambda bucket: _after_release(self._add_up(bucket)),
+            lambda bucket: _after_release(_add_up(bucket, code_type)),
             "bucket int, block int, counts binary",
         )
         return blocks.cogroup(by_block(answers, "block")).applyInArrow(
-            lambda block, totals: _after_release(self._conclude(block, totals)),
+            lambda block, totals: _after_release(_conclude(block, totals, *describing)),
             StructType([texts.schema["key"], *from_arrow_schema(self.schema)]),
         )
 
-    def _ask(self, block: pa.Table, bucket_count: int) -> pa.Table:
-        copies = Counter(block["text"].to_pylist())
-        prints = [np.tile(self.fingerprints(text), count) for text, count in copies.items()]
-        distinct, counts = np.unique(np.concatenate(prints), return_counts=True)
-        buckets = ((distinct >> 32) * bucket_count >> 32).astype(np.int32)
-        bounds = run_bounds(buckets)
-        return pa.table(
-            {
-                "bucket": buckets[bounds[:-1]],
-                "block": pa.repeat(block["block"][0], len(bounds) - 1),
-                "codes": pack(distinct.astype(self.code_type), bounds),
-                "counts": pack(counts.astype(np.uint32), bounds),
-            }
-        )
 
-    def _add_up(self, bucket: pa.Table) -> pa.Table:
-        codes, bounds = unpack(bucket["codes"], self.code_type)
-        counts, _ = unpack(bucket["counts"], np.uint32)
-        places = np.unique_inverse(codes).inverse_indices
-        totals = np.bincount(places, counts).clip(max=2**32 - 1).astype(np.uint32)
-        addresses = bucket.select(["bucket", "block"])
-        return addresses.append_column("counts", pack(totals[places], bounds))
-
-    def _conclude(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = block["text"].to_pylist()
-        prints = {text: self.fingerprints(text) for text in dict.fromkeys(texts)}
-        _, places = np.unique(np.concatenate(list(prints.values())), return_inverse=True)
-        totals, _ = unpack(answers.sort_by("bucket")["counts"], np.uint32)
-        counts = np.split(totals[places], np.cumsum([len(own) for own in prints.values()]))
-        described = {
-            text: list(self.describe(text, own, own_counts))
-            for (text, own), own_counts in zip(prints.items(), counts)
+def _ask(block: pa.Table, fingerprints: Callable, code_type: type, bucket_count: int) -> pa.Table:
+    copies = Counter()
+    for text, count in rows_of(block.select(["text", "copies"]).to_batches()):
+        copies[text] += count
+    prints = [fingerprints(text) for text in copies]
+    distinct, counts = np.unique(np.concatenate(prints), return_counts=True)
+    for own, count in zip(prints, copies.values(), strict=True):
+        if count > 1:
+            np.add.at(counts, np.searchsorted(distinct, own), count - 1)
+    buckets = ((distinct >> 32) * bucket_count >> 32).astype(np.int32)
+    bounds = run_bounds(buckets)
+    return pa.table(
+        {
+            "bucket": buckets[bounds[:-1]],
+            "block": pa.repeat(block["block"][0], len(bounds) - 1),
+            "codes": pack(distinct.astype(code_type), bounds),
+            "counts": pack(_saturated(counts), bounds),
         }
-        owners = np.repeat(np.arange(len(texts)), [len(described[text]) for text in texts])
-        rows = to_batch([row for text in texts for row in described[text]], self.schema)
-        return pa.table(rows).add_column(0, block.schema.field("key"), block["key"].take(owners))
+    )
+
+
+def _add_up(bucket: pa.Table, code_type: type) -> pa.Table:
+    codes, bounds = unpack(bucket["codes"], code_type)
+    counts, _ = unpack(bucket["counts"], np.uint32)
+    places = np.unique_inverse(codes).inverse_indices
+    totals = _saturated(np.bincount(places, counts))
+    addresses = bucket.select(["bucket", "block"])
+    return addresses.append_column("counts", pack(totals[places], bounds))
+
+
+def _conclude(
+    block: pa.Table,
+    answers: pa.Table,
+    fingerprints: Callable,
+    describe: Callable,
+    schema: pa.Schema,
+) -> pa.Table:
+    texts = block["text"].to_pylist()
+    prints = {text: fingerprints(text) for text in dict.fromkeys(texts)}
+    _, places = np.unique(np.concatenate(list(prints.values())), return_inverse=True)
+    totals, _ = unpack(answers.sort_by("bucket")["counts"], np.uint32)
+    counts = np.split(totals[places], np.cumsum([len(own) for own in prints.values()]))
+    described = {
+        text: list(describe(text, own, own_counts))
+        for (text, own), own_counts in zip(prints.items(), counts)
+    }
+    owners = np.repeat(np.arange(len(texts)), [len(described[text]) for text in texts])
+    rows = to_batch([row for text in texts for row in described[text]], schema)
+    return pa.table(rows).add_column(0, block.schema.field("key"), block["key"].take(owners))
+
+
+def _saturated(counts: np.ndarray) -> np.ndarray:
+    return counts.clip(max=2**32 - 1).astype(np.uint32)
 
 
 def _after_release(result: pa.Table) -> pa.Table:
