@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator, Reversible
+from collections.abc import Callable, Iterable, Iterator, Reversible
 from itertools import chain, groupby, islice, pairwise
-from operator import itemgetter
+from operator import itemgetter, neg, pos
 
 from pagejury.llm.spill import DiskQueue, Spill
 
@@ -35,34 +35,45 @@ def sorted_suffixes(
     ``strings`` come by rising number. Equal suffixes of different strings keep that order.
     """
     strings = spill.tape((no, symbols, _valleys(symbols)) for no, symbols in strings if symbols)
-    ends = (_suffix_at(no, symbols, len(symbols) - 1, valleys) for no, symbols, valleys in strings)
-    upward = _induce(_sorted_valleys(strings, spill), ends, 1, spill)
+    ends = (
+        (no, len(symbols) - 1, symbols[-1], 1, symbols[valleys[-1] if valleys else 0 : -1])
+        for no, symbols, valleys in strings
+    )
+    upward = _induce(_sorted_valleys(strings, spill), ends, pos, spill)
     falling = spill.tape((suffix, common) for suffix, common, induced in upward if induced)
-    downward = _induce(_backwards(falling), (), -1, spill)
+    downward = _induce(_backwards(falling), (), neg, spill)
     places = spill.tape((suffix[:2], common) for suffix, common, _ in downward)
     return ((*place, common) for place, common in _backwards(places))
 
 
 def _induce(
-    seeds: Iterator[tuple[Suffix, int]], ends: Iterable[Suffix], direction: int, spill: Spill
+    seeds: Iterator[tuple[Suffix, int]],
+    ends: Iterable[Suffix],
+    priority: Callable[[int], int],
+    spill: Spill,
 ) -> Iterator[tuple[Suffix, int, bool]]:
     """Merge sorted ``seeds`` with what they induce: each suffix, its common prefix, and if induced.
 
+    A sweep visits first symbols by rising ``priority``, which thus gives its direction.
     Induced suffixes with equal first symbols are ordered by the ranks of their successors, and
     share one symbol more than those. For that range minimum, ``since[d]`` tells from which rank
     on all suffixes have shared more than ``d`` symbols with the current one.
     """
     queue = DiskQueue(spill)
     for suffix in ends:
-        queue.push((direction * suffix[2], -1, (), suffix))
+        queue.push((priority(suffix[2]), -1, (), suffix))
     waiting, seed = queue.heap, next(seeds, None)
+    seed_turn = seed and priority(seed[0][2])
     rank, since = 0, ()
     last_symbol = last_successor = last_repeats = None
     while waiting or seed:
-        if induced := bool(waiting) and (not seed or waiting[0][0] <= direction * seed[0][2]):
-            _, successor, successor_since, suffix = queue.pop()
+        if waiting and (not seed or waiting[0][0] <= seed_turn):
+            turn, successor, successor_since, suffix = queue.pop()
         else:
-            successor, (suffix, common), seed = None, seed, next(seeds, None)
+            turn, successor, (suffix, common) = seed_turn, None, seed
+            seed = next(seeds, None)
+            seed_turn = seed and priority(seed[0][2])
+        induced = successor is not None
         number, position, symbol, repeats, before = suffix
         if symbol != last_symbol:
             common = 0
@@ -71,13 +82,13 @@ def _induce(
         elif last_successor is not None:
             # A falling and a rising suffix part where the first of their runs ends.
             common = min(repeats, last_repeats)
-        since = since[:common] + (rank - 1,) * (common - len(since))
+        since = since[:common] + (rank - 1,) * (common - len(since)) if common else ()
         yield suffix, common, induced
-        if before and direction * (earlier := before[-1]) >= direction * symbol + (not induced):
-            run = repeats + 1 if earlier == symbol else 1
-            longer = number, position - 1, earlier, run, before[:-1]
-            queue.push((direction * earlier, rank, since, longer))
-        rank, last_symbol, last_successor, last_repeats = rank + 1, symbol, successor, repeats
+        if before and ((due := priority(before[-1])) > turn or induced and due == turn):
+            run = repeats + 1 if due == turn else 1
+            queue.push((due, rank, since, (number, position - 1, before[-1], run, before[:-1])))
+        last_symbol, last_successor, last_repeats = symbol, successor, repeats
+        rank += 1
 
 
 def _sorted_valleys(strings: Strings, spill: Spill) -> Iterator[tuple[Suffix, int]]:
@@ -92,7 +103,7 @@ def _sorted_valleys(strings: Strings, spill: Spill) -> Iterator[tuple[Suffix, in
     by_rank = spill.sort(
         (
             rank,
-            _suffix_at(number, symbols, valleys[index], valleys[max(index - 1, 0) : index]),
+            _suffix_at(number, symbols, valleys[index], valleys[index - 1] if index else 0),
             _parting(symbols, valleys, index, with_previous),
             _parting(symbols, valleys, index, with_next)[1],
         )
@@ -133,8 +144,8 @@ def _valleys(symbols: Symbols) -> list[int]:
     return valleys
 
 
-def _suffix_at(number: int, symbols: Symbols, position: int, earlier_valleys: list[int]) -> Suffix:
-    before = symbols[earlier_valleys[-1] if earlier_valleys else 0 : position]
+def _suffix_at(number: int, symbols: Symbols, position: int, previous_valley: int) -> Suffix:
+    before = symbols[previous_valley:position]
     return number, position, symbols[position], _run_end(symbols, position) - position, before
 
 
@@ -143,8 +154,11 @@ def _parting(symbols: Symbols, valleys: list[int], index: int, names: int) -> tu
 
     That stretch includes the run at its end, into which a common prefix can reach.
     """
-    start, end, *_ = *valleys[index + names : index + names + 2], len(symbols), len(symbols)
-    return start - valleys[index], symbols[start : _run_end(symbols, end)]
+    following = index + names
+    if following >= len(valleys):
+        return len(symbols) - valleys[index], ()
+    end = _run_end(symbols, valleys[following + 1]) if following + 1 < len(valleys) else None
+    return valleys[following] - valleys[index], symbols[valleys[following] : end]
 
 
 def _run_end(symbols: Symbols, start: int) -> int:

@@ -5,11 +5,13 @@ Their files belong to one task attempt and are never read by another.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import pickle
 import uuid
 import weakref
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import batched, chain, islice
 
@@ -19,6 +21,18 @@ from pagejury.sources.files import open_location
 FAN_IN = 64
 
 
+@contextmanager
+def without_cycle_collection() -> Iterator[None]:
+    """Spare Python its searches for reference cycles among the tuples here, which form none."""
+    was_enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_enabled:
+            gc.enable()
+
+
 @dataclass(frozen=True)
 class Spill:
     """Each structure holds about ``capacity`` items in memory, and the rest under ``folder``."""

@@ -30,7 +30,7 @@ from pagejury.llm.arrays import rows_of, run_bounds, to_batch, window_hashes, wi
 from pagejury.llm.corpus_counts import Census
 from pagejury.llm.frames import block_count, for_each_row, row_key, utf8, with_results
 from pagejury.llm.induced_sort import sorted_suffixes
-from pagejury.llm.spill import Spill
+from pagejury.llm.spill import Spill, without_cycle_collection
 from pagejury.operators.skew import lookup
 from pagejury.scratch import pin, scratch_folder, short_lived_scratch
 
@@ -124,8 +124,9 @@ class SubstringDedup:
         shard = _Shard(self.min_bytes, max(1, self.min_bytes // self.symbols_per_window), spill)
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for matches in batched(shard.matches(rows_of(batches)), _ROWS_PER_BATCH):
-                yield to_batch(matches, _MATCHES)
+            with without_cycle_collection():
+                for matches in batched(shard.matches(rows_of(batches)), _ROWS_PER_BATCH):
+                    yield to_batch(matches, _MATCHES)
 
         shards = block_count(spark, pieces.count(), self.pieces_per_shard)
         dealt = pieces.repartition(shards, "anchor").select("digest", "anchor_at", "text")
