@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -136,10 +137,12 @@ def _draw_sample(
         chosen = F.broadcast(in_turn.limit(max_rows))
         terms = for_each_row(lambda text: _terms(text).tobytes(), pa.binary())("text")
         sample = pin(texts.join(chosen, "id").withColumn("terms", terms).drop("text"))
+        if not sample.groupBy("id").count().where("count > 1").isEmpty():
+            sample = pin(sample.distinct())
         is_drawn = (F.col("turn") <= _last_turn_within(sample, max_terms)) & (F.length("terms") > 0)
         table = sample.where(is_drawn).select("turn", "terms", "flags", "size").toArrow()
-    distinct = {(turn, terms): rest for turn, terms, *rest in rows_of(table.to_batches())}
-    rows = [(terms, tuple(flags), size) for (_, terms), (flags, size) in sorted(distinct.items())]
+    in_order = sorted(rows_of(table.to_batches()), key=itemgetter(0, 1))
+    rows = [(terms, tuple(flags), size) for _, terms, flags, size in in_order]
     flag_rows = [flags for _, flags, _ in rows]
     drawn = Counter(flag_rows)
     weights = np.array([size / drawn[flags] for _, flags, size in rows])

@@ -11,6 +11,7 @@ from pagejury.llm import toxicity
 from pagejury.llm.language_id import fit_language_model
 from pagejury.llm.tables import DOCUMENTS, LABELS, read
 from pagejury.llm.toxicity import fit_toxicity_chain
+from pagejury.llm.words import words
 from tests.helpers import assert_rows, frame, rows, table_folder
 from tests.llm.corpus import assert_keeps_other_columns, documents, prose, with_clashing_columns
 
@@ -52,6 +53,12 @@ def chain(spark):
     return fit_toxicity_chain(docs, labels, CATEGORIES)
 
 
+def test_words_end_at_digits_and_signs_but_not_at_marks():
+    text = "¿Qué?\tIT'S 2nd—Größe😀café 語、हिन्दी"
+    assert words(text.encode()) == ["qué", "it", "s", "nd", "größe", "café", "語", "हिन्दी"]
+    assert words(b"") == words(b" 12 \xff!") == []
+
+
 def test_held_out_texts_get_their_language(spark, language_model):
     assert sorted(set(language_model.languages)) == ["aa", "bb", "cc"]
     assert language_model.languages.count("cc") > 1
@@ -98,6 +105,16 @@ def test_the_chain_reads_odd_texts_whole(spark, chain):
     assert scores[None] == scores[1] == 0
 
 
+def test_copies_of_some_rows_do_not_crowd_others_out_of_the_sample(spark):
+    texts, labels = map(list, zip(*with_abuse(0, 200)))
+    labels, probe = frame(spark, FLAGS, labels), documents(spark, texts[:20])
+    plain, crowded = (
+        fit_toxicity_chain(documents(spark, own), labels, ["insult"], max_terms=50_000)
+        for own in (texts, texts + texts[:5] * 500)
+    )
+    assert rows(crowded.score(probe), "toxicity.*") == rows(plain.score(probe), "toxicity.*")
+
+
 def test_later_models_learn_from_out_of_fold_predictions(spark, monkeypatch):
     """Labels that only memorising can fit must look unpredictable to the next model."""
     texts = [(id_, f"{prose(id_, 40, 'abcde')} common") for id_ in range(300)]
@@ -119,6 +136,5 @@ def test_toxicity_of_held_out_sample_documents(spark):
     scored = chain.score(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"))
     outcomes = rows(scored.selectExpr("toxic = 1", "toxicity.toxic >= 0.5"))
     caught = outcomes.count((True, True))
-    assert caught > 10 * outcomes.count(
-        (True, False)
-    ) and caught > 20 * outcomes.count((False, True))
+    assert caught > 10 * outcomes.count((True, False))
+    assert caught > 20 * outcomes.count((False, True))
