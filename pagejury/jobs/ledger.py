@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pagejury import schemas
 from pagejury.operators import ledger
@@ -37,10 +38,9 @@ def decide_requests(warehouse: Warehouse, requests: DataFrame, opening: DataFram
     even while the ``opening`` supplies do not show it.
     """
     decisions = warehouse.log(schemas.ISSUE_DECISIONS)
-    earlier = decisions.read()
-    issued = as_mints(earlier).where("amount > 0").selectExpr("token_id", "amount AS supply")
-    supply = opening.unionByName(issued.join(opening, "token_id", "left_anti"))
-    undecided = pin(requests.join(earlier, "seq", "left_anti"))
+    undecided, supply = pin(requests), opening
+    if batches := decisions.ids():
+        undecided, supply = _left_open(decisions.read(batches), undecided, opening)
     decisions.append(first_issuance(undecided, supply))
     return decisions.read().drop("batch")
 
@@ -51,3 +51,19 @@ def issue_tokens(warehouse: Warehouse, log: DataFrame) -> DataFrame:
     warehouse.table(schemas.ISSUED_MINTS).replace(as_mints(decisions))
     warehouse.table(schemas.REJECTED_REQUESTS).replace(decisions.where("decision = 'rejected'"))
     return decisions
+
+
+def _left_open(
+    earlier: DataFrame, requests: DataFrame, opening: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The stored ``requests`` that have no ``earlier`` decision, and the supplies of their tokens.
+
+    The history is cut down to the range and the tokens of these requests before it is joined.
+    """
+    first, last = requests.agg(F.min("seq"), F.max("seq")).first()
+    in_range = earlier.where(F.col("seq").between(F.lit(first), F.lit(last)))
+    undecided = pin(requests.join(in_range, "seq", "left_anti"))
+    asked = undecided.select("token_id").distinct()
+    issued = as_mints(earlier).where("amount > 0").selectExpr("token_id", "amount AS supply")
+    opening, issued = (rows.join(asked, "token_id", "left_semi") for rows in (opening, issued))
+    return undecided, opening.unionByName(issued.join(opening, "token_id", "left_anti"))
