@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pagejury.llm.clustering import k_means, unit_rows
 from pagejury.llm.frames import for_each_row, utf8, with_fields
-from pagejury.llm.words import words
+from pagejury.llm.words import spaced_words
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -62,7 +62,7 @@ class LanguageModel:
         if not self.languages or not any(map(str.isalpha, text.decode(errors="ignore"))):
             return UNDETERMINED, 0.0
         features, weights = _vector(text, self.idf)
-        cosines = weights @ self.centroids[features]
+        cosines = weights @ self.centroids.take(features, axis=0)
         return self.languages[cosines.argmax()], min(float(cosines.max()), 1.0)
 
 
@@ -112,8 +112,10 @@ def fit_language_model(
 
 
 def _ngram_counts(text: bytes) -> np.ndarray:
-    letters = np.frombuffer(f" {' '.join(words(text))} ".encode(), np.uint8)
-    ngrams = [letters.astype(np.uint32)]
+    spaced = np.frombuffer(f" {spaced_words(text)} ".encode(), np.uint8)
+    in_word = spaced != ord(" ")
+    letters = spaced.compress(np.append(True, in_word[1:] | in_word[:-1])).astype(np.uint32)
+    ngrams = [letters]
     for length in range(1, LONGEST_NGRAM):
         ngrams.append(ngrams[-1][:-1] << 8 | letters[length:])
     return np.bincount(np.concatenate(ngrams) * _SPREAD >> (32 - FEATURE_BITS), minlength=FEATURES)

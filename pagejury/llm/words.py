@@ -1,14 +1,28 @@
-"""The words that the classifiers see."""
+"""The words that the classifiers see.
+
+A word is a run of anything but digits and signs. Unlike a class of letters, this keeps combining
+marks within their words.
+"""
 
 from __future__ import annotations
 
 import re
 
-# Runs of anything but digits and the signs of Latin-1, general and East Asian punctuation and
-# emoji. Unlike a class of letters, this keeps combining marks within their words.
-_WORD = re.compile(r"[^\x00-@\[-`{-\xbf -⯿　-〿\U0001f000-\U0001faff]+")
+_ASCII_SIGNS = bytes(code for code in range(128) if not chr(code).isalpha())
+_ASCII_SIGNS_TO_SPACES = bytes.maketrans(_ASCII_SIGNS, b" " * len(_ASCII_SIGNS))
+# The signs of Latin-1, general and East Asian punctuation and emoji, and their first UTF-8 bytes.
+_OTHER_SIGN = re.compile(r"[\x80-\xbf -⯿　-〿\U0001f000-\U0001faff]")
+_OTHER_SIGN_LEADS = b"\xc2\xe2\xe3\xf0"
 
 
 def words(text: bytes) -> list[str]:
     """The lower-cased words of a UTF-8 text."""
-    return _WORD.findall(text.decode(errors="ignore").lower())
+    return spaced_words(text).split()
+
+
+def spaced_words(text: bytes) -> str:
+    """A UTF-8 text in lower case, with a space for every character outside its words."""
+    lowered = text.translate(_ASCII_SIGNS_TO_SPACES).decode(errors="ignore").lower()
+    if any(lead in text for lead in _OTHER_SIGN_LEADS):
+        return _OTHER_SIGN.sub(" ", lowered)
+    return lowered
