@@ -6,6 +6,8 @@ import numpy as np
 
 ITERATIONS = 12
 
+_THINNING_ROWS = 1024
+
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1; zero rows stay zero."""
@@ -18,6 +20,21 @@ def relative_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.square(centroids).sum(axis=1) - 2 * (points @ centroids.T)
 
 
+def thinned(directions: np.ndarray, cosine: float) -> np.ndarray:
+    """The unit vectors, in order, that have less than ``cosine`` with each one kept before them."""
+    kept = []
+    for part in np.array_split(directions, 1 + len(directions) // _THINNING_ROWS):
+        for earlier in kept:
+            part = part[(part @ earlier.T < cosine).all(axis=1)]
+        followers, stays = np.triu(part @ part.T >= cosine, 1), np.ones(len(part), bool)
+        for row in np.flatnonzero(followers.any(axis=1)):
+            if stays[row]:
+                stays &= ~followers[row]
+        if stays.any():
+            kept.append(part[stays])
+    return np.concatenate([directions[:0], *kept])
+
+
 def k_means(points: np.ndarray, count: int, spherical: bool = False) -> np.ndarray:
     """Up to ``count`` centroids, of length 1 if ``spherical``.
 

@@ -12,7 +12,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 from operator import itemgetter
 
 import numpy as np
@@ -27,7 +27,7 @@ from pagejury.llm.arrays import (
     sorted_distinct,
     to_matrix,
 )
-from pagejury.llm.clustering import unit_rows
+from pagejury.llm.clustering import thinned, unit_rows
 from pagejury.llm.components import LINK_SUMMARY, label_groups, summarise_links
 from pagejury.llm.frames import block_count
 from pagejury.llm.product_grid import ProductGrid
@@ -145,13 +145,22 @@ class EmbeddingDedup:
         )
 
     def _fit(self, nodes: DataFrame, length: int, count: int) -> tuple[ProductGrid, int]:
-        """The grid, and how many cells each vector must visit by a held-out part of the sample."""
+        """The grid, and how many cells each vector must visit by a held-out part of the sample.
+
+        Near copies are thinned out for the fit, or a large group would draw many codewords and be
+        cut into more cells than its members visit. The visits must do both for pairs at the
+        threshold, wherever they lie, and for the sample's own links, which such groups dominate.
+        """
         drawn = nodes.orderBy("digest").limit(max(2, self.sample_values // length))
         sample = _directions(drawn.select("vector").toArrow()["vector"])
         held_out, fitted = np.split(sample, [max(1, len(sample) // 8)])
         codewords = min(math.ceil(math.sqrt(count / self.rows_per_cell)), MAX_CODEWORDS)
-        grid = ProductGrid.fit(fitted, codewords)
-        return grid, grid.cells_for_recall(held_out, self.threshold, self.target_recall)
+        cosine, recall = self.threshold, self.target_recall
+        grid = ProductGrid.fit(thinned(fitted, cosine), codewords)
+        return grid, max(
+            grid.cells_for_recall(thinned(held_out, cosine), cosine, recall),
+            grid.cells_for_links(held_out, cosine, recall),
+        )
 
 
 @dataclass(frozen=True)
@@ -189,10 +198,8 @@ class _Vectors:
     def links_from(self, visitors: _Vectors, threshold: float) -> Iterator[dict[str, np.ndarray]]:
         """Link summaries between these residents and the visitors of their cells."""
         guests_of = _rows_by_value(visitors.cells)
-        for cell, hosts in _rows_by_value(self.cells[:, :1]).items():
-            guests = guests_of.get(cell, ())
-            step = max(1, _MATRIX_CELLS // len(hosts))
-            for some in (guests[start : start + step] for start in range(0, len(guests), step)):
+        for cell, residents in _rows_by_value(self.cells[:, :1]).items():
+            for some, hosts in _tiles(guests_of.get(cell, ()), residents):
                 nodes = visitors.nodes[some], self.nodes[hosts]
                 linked = visitors.directions[some] @ self.directions[hosts].T >= threshold
                 linked &= nodes[0][:, None] != nodes[1]
@@ -228,6 +235,14 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[dic
                 yield from residents.links_from(_Vectors(visitors), threshold)
 
 
+def _tiles(guests: np.ndarray, hosts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs in tiles, square in a crowded cell, as a tile's summary grows with its sides."""
+    width = min(len(hosts), math.isqrt(_MATRIX_CELLS))
+    height = _MATRIX_CELLS // width
+    for top, left in product(range(0, len(guests), height), range(0, len(hosts), width)):
+        yield guests[top : top + height], hosts[left : left + width]
+
+
 def _hit_counter(queries: list[list[float]], threshold: float) -> Callable[[str], Column]:
     """A column function: to how many of the queries each vector is close."""
     targets = _directions(pa.array(queries)).T

@@ -69,9 +69,33 @@ class ProductGrid:
         towards = sum(other * random.normal(size=(len(other), 1)) for other in others)
         towards += 0.1 * unit_rows(random.normal(size=ones.shape))
         aside = unit_rows(towards - ones * (towards * ones).sum(axis=1, keepdims=True))
-        vectors = np.concatenate([ones, cosine * ones + np.sqrt(1 - cosine**2) * aside])
-        partner_cells = np.roll(next(self.traverse(vectors)), CALIBRATION_PAIRS)
-        met = np.zeros(CALIBRATION_PAIRS, bool)
+        return self._cells_to_meet(ones, cosine * ones + np.sqrt(1 - cosine**2) * aside, recall)
+
+    def cells_for_links(self, sample: np.ndarray, cosine: float, recall: float) -> int:
+        """How many cells to visit so that ``recall`` of the links in a shuffled sample are found.
+
+        Links are drawn, not vectors, because a group's links grow with the square of its size.
+        If the sample has few, its closest pairs show where the table has more, and are moved
+        together until they link.
+        """
+        sample = sample[:CALIBRATION_PAIRS]
+        if len(sample) < 2:
+            return 1
+        rows, columns = np.triu_indices(len(sample), 1)
+        cosines = (sample @ sample.T)[rows, columns]
+        least = min(cosine, np.sort(cosines)[-CALIBRATION_PAIRS:][0])
+        drawn = np.random.default_rng(0).choice(np.flatnonzero(cosines >= least), CALIBRATION_PAIRS)
+        ones, others = sample[rows[drawn]], sample[columns[drawn]]
+        angles = np.arccos(np.clip(cosines[drawn, None], cosine, 1)) / 2
+        middles = np.cos(angles) * unit_rows(ones + others)
+        aside = np.sin(angles) * unit_rows(ones - others)
+        return self._cells_to_meet(middles + aside, middles - aside, recall)
+
+    def _cells_to_meet(self, ones: np.ndarray, partners: np.ndarray, recall: float) -> int:
+        """After how many cells, in ``recall`` of the pairs, one has visited the other's own."""
+        vectors = np.concatenate([ones, partners])
+        partner_cells = np.roll(next(self.traverse(vectors)), len(ones))
+        met = np.zeros(len(ones), bool)
         for count, cells in enumerate(self.traverse(vectors), 1):
             met |= (cells == partner_cells).reshape(2, -1).any(axis=0)
             if met.mean() >= recall:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pagejury.llm.clustering import unit_rows
+from pagejury.llm.clustering import thinned, unit_rows
 from pagejury.llm.embedding_dedup import EmbeddingDedup
 from pagejury.llm.hamming_search import MultiIndex, nearest_codes, sign_code
 from pagejury.llm.product_grid import ProductGrid
@@ -67,6 +67,47 @@ def test_a_crowded_cell_is_split_without_losing_links(spark, as_if_large):
     assert_rows(EmbeddingDedup(shard_values=32 * 40).groups(table), expected)
 
 
+@pytest.mark.parametrize("cosine", [0.999, 0.95])
+def test_a_large_group_of_near_copies_keeps_its_links(spark, cosine):
+    chance = np.random.default_rng(3)
+    vectors = unit_rows(chance.normal(size=(6000, 32)))
+    vectors[:2500] = turned(np.repeat(vectors[:1], 2500, axis=0), cosine, chance)
+    expected = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    table = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    # One row per cell gives this table the grid that 192,000 rows get by default.
+    groups = EmbeddingDedup(rows_per_cell=1).groups(table)
+    found = np.array([links for _, links in sorted(rows(groups, "vec_id", "n_links"))])
+    assert (found <= expected).all()
+    assert found.sum() / expected.sum() > 0.96
+    if cosine == 0.999:
+        assert (found == expected).all()
+
+
+def test_thinning_keeps_the_first_of_near_copies():
+    chance = np.random.default_rng(4)
+    centres = unit_rows(chance.normal(size=(700, 32)))
+    copies = turned(np.tile(centres, (3, 1)), 0.99, chance)
+    assert np.array_equal(thinned(np.concatenate([centres, copies]), 0.9), centres)
+
+
+@pytest.mark.parametrize("cosine", [0.99, 0.89])
+def test_visits_cover_a_group_that_lies_across_many_cells(cosine):
+    chance = np.random.default_rng(5)
+    others = unit_rows(chance.normal(size=(4000, 64)))
+    group = turned(np.repeat(others[:1], 22_000, axis=0), cosine, chance)
+    sample, unseen = chance.permutation(np.concatenate([others, group[:2000]])), group[2000:]
+    grid = ProductGrid.fit(sample[2000:], 100)
+    visits = grid.cells_for_links(sample[:2000], 0.9, 0.97)
+    met = []
+    for part in np.split(unseen[:10_000], 20):
+        links = np.argwhere(part @ unseen[10_000:].T >= 0.9)
+        links = links[:: 1 + len(links) // 100]
+        ones = grid.nearest_cells(part[links[:, 0]], visits)
+        partners = grid.nearest_cells(unseen[10_000 + links[:, 1]], visits)
+        met.extend(((ones == partners[:, :1]) | (partners == ones[:, :1])).any(axis=1))
+    assert len(met) > 200 and np.mean(met) > 0.95
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     records = [
