@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 PERCENTILES = (50, 75, 90, 95, 99)
 EVERYTHING = "*"
+LINES_PER_TASK = 500_000
 
 # One entry of a view_sequence: a day character, from A (day 1) to _ (day 31), and a count.
 _DAY_ENTRY = "[A-_][0-9]{1,12}"
@@ -17,20 +19,34 @@ _SKETCH_BITS = 14
 _RANK_ACCURACY = 2000
 
 
-def daily_views(lines: DataFrame) -> DataFrame:
+def daily_views(lines: DataFrame, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
     """Per page and month, the list of its ``days``' views, from the clean lines' sequences.
 
     A damaged sequence is ignored whole, and so is an entry for a day that its month lacks.
+
+    A month's sums are far larger in memory than in a compressed file or shuffle, so tasks are
+    sized by ``lines_per_task`` and not by bytes. For that the lines are counted once, now.
     """
-    entries = lines.where(F.col("view_sequence").rlike(rf"\A(?:{_DAY_ENTRY})++\z")).select(
-        "page_id",
-        "ds",
-        F.explode(F.regexp_extract_all("view_sequence", F.lit(_DAY_ENTRY), 0)).alias("entry"),
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(lines.count() / lines_per_task))
+    # Each input partition is summed apart first, so that no task gets all lines of a busy page.
+    sequences = lines.where(F.col("view_sequence").rlike(rf"\A(?:{_DAY_ENTRY})++\z")).select(
+        "page_id", "ds", F.spark_partition_id().alias("part"), "view_sequence"
+    )
+    keys = "page_id", "ds", "part"
+    entries = sequences.repartition(tasks, *keys).select(
+        *keys, F.explode(F.regexp_extract_all("view_sequence", F.lit(_DAY_ENTRY), 0)).alias("entry")
     )
     # One row per month, not per day, keeps the aggregate and its shuffle a tenth of the size.
-    sums = ", ".join(f"sum(if(day = {ord('A') + day}, views, 0))" for day in range(31))
-    return (
+    day_sums = (f"sum(if(day = {ord('A') + day}, views, 0)) AS day_{day}" for day in range(31))
+    parts = (
         entries.selectExpr("*", "ascii(entry) AS day", "bigint(substr(entry, 2)) AS views")
+        .groupBy(*keys)
+        .agg(*map(F.expr, day_sums))
+    )
+    sums = ", ".join(f"sum(day_{day})" for day in range(31))
+    return (
+        parts.repartition(tasks, "page_id")
         .groupBy("page_id", "ds")
         .agg(F.expr(f"slice(array({sums}), 1, day(last_day(ds))) AS days"))
     )
@@ -38,12 +54,18 @@ def daily_views(lines: DataFrame) -> DataFrame:
 
 def busiest_days(daily: DataFrame) -> DataFrame:
     """Each viewed page's total, its number of active days, and its earliest busiest day."""
-    months = daily.withColumn("peak", F.array_max("days"))
-    peak_day = F.expr("date_add(ds, int(array_position(days, peak)) - 1)")
+    # The aggregate below sorts its input, so the lists of days are dropped before it.
+    months = daily.withColumn("peak", F.array_max("days")).selectExpr(
+        "page_id",
+        "peak",
+        "date_add(ds, int(array_position(days, peak)) - 1) AS peak_day",
+        "aggregate(days, 0L, (total, views) -> total + views) AS total",
+        "size(array_remove(days, 0L)) AS active",
+    )
     pages = months.groupBy("page_id").agg(
-        F.expr("sum(aggregate(days, 0L, (total, views) -> total + views)) AS daily_total"),
-        F.expr("int(sum(size(array_remove(days, 0L)))) AS active_days"),
-        F.min_by(peak_day, F.struct(-F.col("peak"), "ds")).alias("peak_day"),
+        F.sum("total").alias("daily_total"),
+        F.sum("active").cast("int").alias("active_days"),
+        F.min_by("peak_day", F.struct(-F.col("peak"), "peak_day")).alias("peak_day"),
         F.max("peak").alias("peak_views"),
     )
     return pages.where("daily_total > 0")
