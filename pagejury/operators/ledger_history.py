Shuffle ordinary tokens once in daily_token_history

Symptom: daily_token_history wrote and read 153 MB of shuffle for 11 MB of ledger.
Evidence: After 29 MB to drop repeated log rows, both legs of each movement were regrouped by account-day, account, token-day and token (43, 42, 27 and 12 MB), each time with long hex ids and hardly fewer rows.
Fix: Store the movements once in scratch and send each ordinary token to one task that works out its whole history; tasks grow in number with the rows. Only busy tokens are still summed step by step, so they stay spread out. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 382 -> 380 s, shuffle 1.58 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.68 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 226 -> 75 MB; at 6 GB of input CPU 931 -> 662 s, shuffle 9.59 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 4.13 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 520 -> 201 MB; with hot keys, at 1 GB of input CPU 348 -> 361 s, shuffle 1.53 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.64 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 226 -> 75 MB.

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pagejury.functions.amounts import from_limbs, limbs, negated, sign_of_limbs
 from pagejury.operators.ledger import SINGLE_TOKEN, flatten_transfers, legs
 from pagejury.operators.ordering import OrderedGroups
-from pagejury.operators.skew import lookup
+from pagejury.operators.skew import lookup, split_hot_keys
 from pagejury.scratch import pin
 
 POSITION = ["account", "token_id"]
+MOVEMENTS_PER_TASK = 100_000
 
 
 def overdrafts(movements: DataFrame) -> DataFrame:
@@ -60,41 +61,73 @@ def holdings_at_request(log: DataFrame) -> DataFrame:
 def daily_history(movements: DataFrame) -> DataFrame:
     """Per token and active day: the amounts moved, the closing supply and the number of holders.
 
-    Movements are summed per day first, so no window here is longer than the calendar.
+    An ordinary token's movements are shuffled once, to the task that works out its whole history.
+    A busy token's are summed per day before each window, so that the calendar bounds its windows.
     """
-    flows = {
-        "minted": "if(account IS NULL, sent, NULL)",
-        "burned": "if(account IS NULL, received, NULL)",
-        "transferred": "if(between_accounts, received, NULL)",
-    }
-    amounts = {**flows, "gained": "if(account IS NULL, NULL, change)"}
-    account_days = (
-        legs(movements)
-        .groupBy(*POSITION, F.to_date("logged_at").alias("ledger_date"))
-        .agg(*_limb_sums({name: limbs(amount) for name, amount in amounts.items()}))
+    busy, ordinary = split_hot_keys(pin(movements), "token_id", MOVEMENTS_PER_TASK)
+    change = _limb_sums({"change": _limbs_of("change")})
+    account_days = _dated_changes(busy).groupBy(*POSITION, "ledger_date", "flow").agg(*change)
+    busy_changes = (
+        _with_new_holders(account_days)
+        .groupBy("token_id", "ledger_date", "flow")
+        .agg(*change, F.sum("new_holders").alias("new_holders"))
+    )
+    ordinary_changes = _with_new_holders(_dated_changes(ordinary))
+    return _token_days(ordinary_changes).unionByName(_token_days(busy_changes))
+
+
+def _dated_changes(movements: DataFrame) -> DataFrame:
+    """Each leg's date and the limbs of its change. One leg of a movement names its ``flow``."""
+    flow = """
+        CASE WHEN account IS NULL THEN if(sent IS NULL, 'burned', 'minted')
+             WHEN between_accounts AND sent IS NULL THEN 'transferred' END"""
+    return legs(movements).selectExpr(
+        *POSITION,
+        "to_date(logged_at) AS ledger_date",
+        f"{flow} AS flow",
+        *(f"{limb} AS {column}" for limb, column in zip(limbs("change"), _limbs_of("change"))),
     )
 
-    def gained_so_far(window: str) -> list[str]:
-        return [f"sum({limb}) {window}" for limb in _limbs_of("gained")]
 
-    by_account = "OVER (PARTITION BY account, token_id ORDER BY ledger_date)"
-    token_days = (
-        account_days.selectExpr("*", f"int({sign_of_limbs(*gained_so_far(by_account))} > 0) AS has")
+def _with_new_holders(changes: DataFrame) -> DataFrame:
+    """The changes that have a ``flow`` or ``new_holders``.
+
+    That is 1 or -1 in one row of each day on which an account starts or stops holding the token.
+    """
+    # The rows of a day tie in this order, so the sum is the closing balance in all of them.
+    by_account = "OVER (PARTITION BY token_id, account ORDER BY ledger_date)"
+    sign = sign_of_limbs(*(f"sum({limb}) {by_account}" for limb in _limbs_of("change")))
+    return (
+        changes.selectExpr("*", f"int(account IS NOT NULL AND {sign} > 0) AS has")
         .selectExpr("*", f"has - lag(has, 1, 0) {by_account} AS new_holders")
-        .groupBy("token_id", "ledger_date")
-        .agg(
-            F.sum("new_holders").alias("new_holders"),
-            *_limb_sums({name: _limbs_of(name) for name in amounts}),
-        )
+        .where("flow IS NOT NULL OR new_holders <> 0")
     )
-    by_token = "OVER (PARTITION BY token_id ORDER BY ledger_date)"
-    return token_days.selectExpr(
+
+
+def _token_days(changes: DataFrame) -> DataFrame:
+    """The history from any number of changes per token and day, in one sort and one window."""
+    so_far = "OVER (PARTITION BY token_id ORDER BY ledger_date)"
+    that_day = "OVER (PARTITION BY token_id ORDER BY ledger_date RANGE CURRENT ROW)"
+
+    def total(condition: str, window: str) -> str:
+        sums = (f"sum(if({condition}, {limb}, NULL)) {window}" for limb in _limbs_of("change"))
+        return from_limbs(*sums)
+
+    # Mints and burns are changes of the null account, whose balance is the supply negated.
+    amounts = {
+        "minted": negated(total("flow = 'minted'", that_day)),
+        "burned": total("flow = 'burned'", that_day),
+        "transferred": total("flow = 'transferred'", that_day),
+        "closing_supply": negated(total("flow IN ('minted', 'burned')", so_far)),
+    }
+    days = changes.selectExpr(
         "token_id",
         "ledger_date",
-        *(f"{from_limbs(*_limbs_of(name))} AS {name}" for name in flows),
-        f"{from_limbs(*gained_so_far(by_token))} AS closing_supply",
-        f"sum(new_holders) {by_token} AS holder_count",
+        *(f"{amount} AS {name}" for name, amount in amounts.items()),
+        f"sum(new_holders) {so_far} AS holder_count",
+        f"row_number() {so_far} = rank() {so_far} AS opens_day",
     )
+    return days.where("opens_day").drop("opens_day")
 
 
 def _limbs_of(name: str) -> tuple[str, str]:

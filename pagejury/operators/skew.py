@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 10_000
 
+_BUCKETS_PER_PARTITION = 64
+_HOT_SHARE_OF_PARTITION = 1 / 8
 _TINY_TABLE_BYTES = 1 << 19
 _SMALLEST_SPLIT_BYTES = 1 << 22
 
@@ -36,6 +39,26 @@ def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if is_small else rows
 
 
+def split_hot_keys(rows: DataFrame, key: str, rows_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of the hot keys, left where they are, and all other rows, partitioned by ``key``.
+
+    No key is in both parts. The first should be aggregated before it is shuffled; the second needs
+    no further shuffle for any window, aggregate or join that has ``key`` among its keys.
+
+    The rows are counted once, now, in buckets of keys, so that the number of counts is bounded by
+    the shuffle partitions. If a bucket would fill much of a partition, all its keys count as hot.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    buckets = _BUCKETS_PER_PARTITION * partitions
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    limit = _HOT_SHARE_OF_PARTITION * total / partitions
+    is_hot = bucket.isin([number for number, size in sizes.items() if size > limit])
+    tasks = max(partitions, math.ceil(total / rows_per_task))
+    return rows.where(is_hot), rows.where(~is_hot).repartition(tasks, key)
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 import os
+import re
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -79,6 +82,14 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result):
+    """Compute the result, and give the rows that each of its shuffles carried, to three digits."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    return list(map(float, re.findall(r"ShuffleQueryStage .*rowCount=(.+)\)", plan.getvalue())))
+
+
 def answer(is_toxic=True, revocable=True, rationale="why", penance="how"):
     """A model's answer, made up for the tests."""
     values = dict(is_toxic=is_toxic, revocable=revocable, rationale=rationale, penance=penance)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pagejury.operators.ordering import OrderedGroups
 from pagejury.operators.ranking import random_pick, shuffle_rows, top_per_group
 from pagejury.operators.runs import exact_median
-from pagejury.operators.skew import lookup
+from pagejury.operators.skew import lookup, split_hot_keys
 from tests.helpers import assert_rows, frame, physical_plan, rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -54,6 +54,18 @@ def test_lookup_equals_a_join_and_spreads_the_hot_key(spark, events, how):
     assert largest_share(joined.withColumn("task", F.spark_partition_id()), "task") < 0.3
 
 
+@pytest.mark.parametrize("count", [ROW_COUNT, 4 * ROW_COUNT])
+def test_hot_keys_are_set_apart_and_more_rows_make_more_tasks(spark, count):
+    key = "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id DIV 5 END AS key"
+    table = spark.range(count).selectExpr("id", key)
+    hot, others = split_hot_keys(table, "key", rows_per_task=500)
+    assert rows(hot.union(others)) == rows(table)
+    hot_keys = set(rows(hot, "key"))
+    assert hot_keys >= {(None,), (-1,)} and hot_keys.isdisjoint(rows(others, "key"))
+    sizes = [size for (size,) in rows(others.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) > count / 2 and max(sizes) < 500
+
+
 @pytest.mark.parametrize("limit", [3, 1500])
 def test_top_per_group_equals_a_full_ranking(events, limit):
     keyed = events.where("key IS NOT NULL")
