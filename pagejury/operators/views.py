Shuffle the lines of ordinary pages once in pageview_load_audit

Symptom: pageview_load_audit wrote and read 193 MB of shuffle for 46 MB of input.
Evidence: Lines were shuffled by all their fields to find repeats (138 MB), then by file, project and page (31 MB), then by page for the join (23 MB). The first shuffle scattered each page's lines, so little was summed before the next.
Fix: Shuffle an ordinary page's lines once, by page id, where one sort finds the repeats and feeds the join; the month is then read once per result row. Tasks grow in number with the lines. Busy ids, null among them, are still summed first, so they stay spread out. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 539 -> 481 s, shuffle 2.12 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.95 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 604 -> 118 MB; at 6 GB of input CPU 2528 -> 1171 s, shuffle 12.47 -> 7.42 GB, spill 6.50 -> 0.00 GB, read 2.56 -> 5.71 GB, longest task 41 -> 16 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 532 -> 451 s, shuffle 2.02 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.93 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 604 -> 202 MB.

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagejury.functions.filenames import file_stamp, month_start, named_month, names_a_month
+from pagejury.operators.skew import split_hot_keys
 from pagejury.scratch import pin
 
-_LINE_FIELDS = ("project", "page_title", "page_id", "access_method", "view_count", "view_sequence")
+AUDITED_LINES_PER_TASK = 500_000
+
+# The fields with few values come first: side by side, they compress better in a shuffle.
+_LINE_FIELDS = ("project", "access_method", "page_id", "page_title", "view_count", "view_sequence")
 
 
 def dated_lines(lines: DataFrame) -> DataFrame:
@@ -91,31 +95,63 @@ def affected_pages(totals: DataFrame, months: DataFrame) -> DataFrame:
 def load_audit(lines: DataFrame, pages: DataFrame) -> DataFrame:
     """Account for every raw line, per file and project: what is counted, dropped or suspect.
 
-    Lines are reduced to one row per file, project and page before they meet the page table, so
-    a page with a great many lines is no hot key in that join.
+    An ordinary page's lines are shuffled once, by its id, both to find the repeats and to meet the
+    page table. Those of a page with a great many lines are first reduced to one row per file and
+    project, so it is no hot key in that join.
     """
-    distinct_lines = lines.groupBy("file_name", *_LINE_FIELDS).agg(F.count("*").alias("copies"))
-    per_page = distinct_lines.groupBy("file_name", "project", "page_id").agg(
-        F.sum("copies").alias("lines"),
-        F.sum(F.col("copies") - 1).alias("repeats"),
-        F.sum(F.col("copies") * F.col("view_count")).alias("views"),
+    busy, ordinary = split_hot_keys(
+        lines.select("file_name", *_LINE_FIELDS), "page_id", AUDITED_LINES_PER_TASK
     )
-    checked = per_page.join(pages.select("page_id", F.lit(True).alias("known")), "page_id", "left")
+    known = pages.select("page_id", F.lit(True).alias("known"))
+    per_line = _tally_per_line(ordinary).join(known, "page_id", "left")
+    per_page = _tally_per_page(busy).join(known, "page_id", "left")
+    checked = per_line.unionByName(per_page)
 
     def sum_where(condition: Column, column: str) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col(column))))
 
     has_id = F.col("page_id").isNotNull()
-    counted = has_id & F.col("ds").isNotNull()
-    return (
-        checked.withColumn("ds", month_start(file_stamp(F.col("file_name"))))
-        .groupBy("file_name", "project", "ds")
-        .agg(
-            F.sum("lines").alias("line_count"),
-            sum_where(~has_id, "lines").alias("lines_without_id"),
-            sum_where(has_id & F.col("known").isNull(), "lines").alias("lines_unknown_id"),
-            F.sum("repeats").alias("repeated_lines"),
-            sum_where(counted, "views").alias("views_kept"),
-            sum_where(~counted, "views").alias("views_dropped"),
-        )
+    totals = checked.groupBy("file_name", "project").agg(
+        F.sum("lines").alias("line_count"),
+        sum_where(~has_id, "lines").alias("lines_without_id"),
+        sum_where(has_id & F.col("known").isNull(), "lines").alias("lines_unknown_id"),
+        F.sum("repeats").alias("repeated_lines"),
+        sum_where(has_id, "views").alias("views_with_id"),
+        sum_where(~has_id, "views").alias("views_without_id"),
+    )
+    return totals.withColumn("ds", month_start(file_stamp(F.col("file_name")))).selectExpr(
+        "file_name",
+        "project",
+        "ds",
+        "line_count",
+        "lines_without_id",
+        "lines_unknown_id",
+        "repeated_lines",
+        "if(ds IS NULL, 0, views_with_id) AS views_kept",
+        "if(ds IS NULL, views_with_id, 0) + views_without_id AS views_dropped",
+    )
+
+
+def _tally_per_line(lines: DataFrame) -> DataFrame:
+    """The ``lines``, ``repeats`` and ``views`` that a line adds to its file, project and page."""
+    # With the page first, the sort for this window also serves a join on the page.
+    others = [field for field in _LINE_FIELDS if field != "page_id"]
+    copies = Window.partitionBy("page_id", "file_name", *others).orderBy("page_id")
+    return lines.withColumn("copy_no", F.row_number().over(copies)).selectExpr(
+        "file_name",
+        "project",
+        "page_id",
+        "1 AS lines",
+        "int(copy_no > 1) AS repeats",
+        "view_count AS views",
+    )
+
+
+def _tally_per_page(lines: DataFrame) -> DataFrame:
+    """``_tally_per_line``, summed by aggregates that spread a page's lines over all tasks."""
+    distinct_lines = lines.groupBy("file_name", *_LINE_FIELDS).agg(F.count("*").alias("copies"))
+    return distinct_lines.groupBy("file_name", "project", "page_id").agg(
+        F.sum("copies").alias("lines"),
+        F.sum(F.col("copies") - 1).alias("repeats"),
+        F.sum(F.col("copies") * F.col("view_count")).alias("views"),
     )
